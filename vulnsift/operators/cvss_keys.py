@@ -1,0 +1,76 @@
+"""The keys of a publisher's CVSS object: four have typed columns, and the rest travel in a map.
+
+Stored tables thus keep one schema whatever publishers add. `widen` gives every key its own column on request.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from vulnsift.functions.nested import last_wins_map
+from vulnsift.functions.sql import literal, one_of, struct
+from vulnsift.sources.schemas import CVSS_KEYS
+
+MAX_CVSS_COLUMNS = 2000
+
+
+def split_cvss_keys(keys: str) -> dict[str, str]:
+    """Expressions for the typed keys and ``otherKeys``, from a CVSS object parsed as a map of texts."""
+
+    def last(key: str) -> str:
+        return f"get(reverse(map_values({keys})), int(array_position(reverse(map_keys({keys})), '{key}')) - 1)"
+
+    others = f"filter(map_entries({keys}), entry -> NOT {one_of('entry.key', CVSS_KEYS)})"
+    typed = {key: last(key) for key in CVSS_KEYS}
+    return typed | {"baseScore": f"try_cast({typed['baseScore']} AS DOUBLE)", "otherKeys": last_wins_map(others)}
+
+
+@dataclass(frozen=True)
+class WideTable:
+    """The result of `widen`.
+
+    Attributes:
+        rows: The table with one column per CVSS key, and without the maps.
+        cvss_columns: Each CVSS column that is filled anywhere, and its name in ``rows``. Spark cannot tell apart
+            names that differ only in case, so such a column is stored with a number after its name.
+    """
+
+    rows: DataFrame
+    cvss_columns: dict[str, str]
+
+
+def _filled_keys(rows: DataFrame, prefixes: Sequence[str]) -> list[tuple[str, str]]:
+    """The ``(prefix, key)`` pairs that have a value in any row. They make up a schema, so their number is checked."""
+    lists = []
+    for prefix in prefixes:
+        typed = ", ".join(f"IF({prefix}{key} IS NULL, NULL, '{key}')" for key in CVSS_KEYS)
+        others = f"map_keys(map_filter({prefix}otherKeys, (key, value) -> value IS NOT NULL))"
+        keys = f"concat(array({typed}), coalesce({others}, array()))"
+        lists.append(f"transform({keys}, key -> {struct(prefix=literal(prefix), key='key')})")
+    pairs = rows.selectExpr(f"inline(concat({', '.join(lists)}))").where("key IS NOT NULL").distinct()
+    found = pairs.orderBy("prefix", "key").take(MAX_CVSS_COLUMNS + 1)
+    if len(found) > MAX_CVSS_COLUMNS:
+        raise ValueError(f"over {MAX_CVSS_COLUMNS} distinct CVSS keys; read them from the otherKeys maps instead")
+    return [(row.prefix, row.key) for row in found]
+
+
+def widen(rows: DataFrame, *prefixes: str) -> WideTable:
+    """Give each key in the ``<prefix>otherKeys`` maps a column, prefixed unless it already starts that way."""
+    sources: dict[str, list[str]] = {}
+    for prefix, key in _filled_keys(rows, prefixes):
+        value = f"{prefix}{key}" if key in CVSS_KEYS else f"{prefix}otherKeys[{literal(key)}]"
+        sources.setdefault(key if key.startswith(prefix) else prefix + key, []).append(value)
+
+    typed = {prefix + key for prefix in prefixes for key in CVSS_KEYS}
+    columns = {name: name for name in rows.columns if name not in {f"{prefix}otherKeys" for prefix in prefixes}}
+    stored_names = {}
+    for name, values in sources.items():
+        stored_name, taken, numbers = name, {each.lower() for each in columns}, count(2)
+        while stored_name not in typed and stored_name.lower() in taken:
+            stored_name = f"{name}_{next(numbers)}"
+        as_text = ", ".join(f"string({value})" for value in values)
+        columns[stored_name] = values[0] if len(values) == 1 else f"coalesce({as_text})"
+        stored_names[name] = stored_name
+    return WideTable(rows.selectExpr(*columns.values()).toDF(*columns), stored_names)

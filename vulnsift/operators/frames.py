@@ -1,0 +1,146 @@
+"""Relational patterns that several operators share. Expressions are SQL text."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vulnsift.functions.decoding import file_status, json_attempt, json_outcome, utf8_text
+from vulnsift.functions.sql import literal, lookup, one_of, rows_of, struct
+
+
+def _aliased(columns: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in columns.items()]
+
+
+def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
+    """Select the ``kept`` expressions, then the ``computed`` ones under their names."""
+    return rows.selectExpr(*kept, *_aliased(computed))
+
+
+def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Append columns."""
+    return project(rows, "*", **computed)
+
+
+def extend_once(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Append costly columns that will be filtered on.
+
+    Catalyst pushes a filter below a projection by pasting in a copy of the expression for every use of it.
+    The output of a one-row generator cannot be pasted, so the work is done once per row.
+    """
+    return rows.selectExpr("*", rows_of([struct(**computed)]))
+
+
+def aggregate(rows: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
+    """Group by the named columns."""
+    return rows.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
+
+
+def tally(rows: DataFrame, variants: Sequence[Mapping[str, object]], /, **conditions: str) -> DataFrame:
+    """One row per variant, even for empty input: its own fields, and the rows that meet each condition under it.
+
+    The columns of ``rows`` must allow few combinations, such as flags and bands. Rows are counted once per
+    combination, and the conditions, which see a combination as the struct ``kind``, run over those counts only.
+    """
+    kinds = aggregate(rows, *rows.columns, n_rows="count(*)").coalesce(1)
+    listed = rows_of(struct(**{name: literal(value) for name, value in variant.items()}) for variant in variants)
+    grid = project(kinds, kinds="collect_list(struct(*))").selectExpr("kinds", listed)
+    totals = {
+        name: f"aggregate(kinds, 0L, (total, kind) -> total + IF({condition}, kind.n_rows, 0))"
+        for name, condition in conditions.items()
+    }
+    return project(grid, "* EXCEPT (kinds)", **totals)
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 as ``place``.
+
+    Spark applies the limit in every map task before the shuffle, so a hot key never gathers in one task.
+    """
+    numbered = extend(rows, place=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+    return numbered.where(f"place <= {count}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The whole first row of each key."""
+    return top_per_key(rows, keys, order, 1).drop("place")
+
+
+def with_json(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Parse a text column strictly, appending ``is_json`` and the ``value`` in the declared schema."""
+    attempted = extend(rows, json_attempt=json_attempt(text, schema))
+    return attempted.selectExpr("* EXCEPT (json_attempt)", rows_of([json_outcome("json_attempt", text, schema)]))
+
+
+def with_file_status(files: DataFrame, schema: str) -> DataFrame:
+    """Parse binary ``content`` into ``value``, with a ``file_status`` of valid, bad_utf8 or bad_json."""
+    parsed = with_json(extend(files, text=utf8_text("content")), "text", schema)
+    return project(parsed, "* EXCEPT (text, is_json)", file_status=file_status("text", "is_json"))
+
+
+def distinct_days(rows: DataFrame, column: str, day: str | None = None) -> list[date]:
+    """The dates that a column holds, or that the expression ``day`` finds in its distinct values, in order.
+
+    The calendar bounds their number, however many rows there are.
+    """
+    found = extend_once(rows.select(column).distinct(), day=day or column).where("day IS NOT NULL")
+    return sorted(row.day for row in found.collect())
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A frame to select constants from, for rows that a report must show even when nothing falls under them."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
+def each_day(spark: SparkSession, days: Sequence[date], name: str) -> DataFrame:
+    """One row per date."""
+    return one_row(spark).selectExpr(f"explode(CAST({literal(list(days))} AS ARRAY<DATE>)) AS {name}")
+
+
+def days_served(days: Iterable[date], source_of: Callable[[date], date | None]) -> dict[date, list[date]]:
+    """Group dates by the dated input that each uses, leaving out those that have none."""
+    served = {}
+    for day in days:
+        if source := source_of(day):
+            served.setdefault(source, []).append(day)
+    return served
+
+
+def repeat_for_days(rows: DataFrame, day: str, served: Mapping[date, Sequence[date]], name: str) -> DataFrame:
+    """Repeat each row for all the dates that its own ``day`` serves, as column ``name``; drop the other rows."""
+    days = lookup(day, {source: list(targets) for source, targets in served.items()})
+    return rows.where(one_of(day, served)).selectExpr("*", f"explode(CAST({days} AS ARRAY<DATE>)) AS {name}")
+
+
+def previous_day(day: str, days: Sequence[date]) -> str:
+    """The date before ``day`` in an ordered list; null for the first."""
+    return f"CAST({lookup(day, {later: earlier for earlier, later in pairwise(days)})} AS DATE)"
+
+
+def compare_with_previous(
+    rows: DataFrame, days: Sequence[date], *, day: str, key: str, value: str, order: str = "0"
+) -> DataFrame:
+    """Line up each key's value on consecutive ``days`` as ``old`` and ``new``, null where the key is absent.
+
+    Every row is sent to its own day and to the next, so one aggregation does the work of a self-join. Of a key's
+    rows on one day, the lowest in ``order`` counts. The first day gives no rows.
+    """
+    next_day = f"CAST({lookup(day, dict(pairwise(days)))} AS DATE)"
+    roles = rows_of([struct(**{day: day}, is_new="true"), struct(**{day: next_day}, is_new="false")])
+    sent = project(rows, key, roles, value=value, position=order).where(f"{day} > {literal(min(days, default=None))}")
+    return aggregate(
+        sent,
+        day,
+        key,
+        old="min_by(value, IF(is_new, NULL, position))",
+        new="min_by(value, IF(is_new, position, NULL))",
+    )
