@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsift.functions.decoding import file_status, json_attempt, json_outcome, utf8_text
+from vulnsift.functions.decoding import file_status, is_json, json_attempt, json_outcome, utf8_text
 from vulnsift.functions.sql import literal, lookup, one_of, rows_of, struct
 
 
@@ -87,6 +87,12 @@ def with_file_status(files: DataFrame, schema: str) -> DataFrame:
     return project(parsed, "* EXCEPT (text, is_json)", file_status=file_status("text", "is_json"))
 
 
+def checked_files(files: DataFrame) -> DataFrame:
+    """Append the ``file_status`` alone, which needs no schema."""
+    texts = extend(files, text=utf8_text("content"))
+    return extend_once(texts, file_status=file_status("text", is_json("text"))).drop("text")
+
+
 def distinct_days(rows: DataFrame, column: str, day: str | None = None) -> list[date]:
     """The dates that a column holds, or that the expression ``day`` finds in its distinct values, in order.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from vulnsift.functions import paths
-from vulnsift.functions.decoding import file_status, is_json, json_string, utf8_text
+from vulnsift.functions.decoding import json_string
 from vulnsift.functions.sql import literal
 from vulnsift.operators.cvss_keys import WideTable, split_cvss_keys
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project, with_file_status
+from vulnsift.operators.frames import aggregate, checked_files, extend, first_per_key, project, with_file_status
 
 # Within one element of a record's metrics, the first of these that is present counts.
 _CVSS_VERSIONS = ("cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0")
@@ -35,10 +35,8 @@ _VERSION_LABEL = "concat(coalesce(item.version, 'Unspecified'), ' (', coalesce(i
 
 def audit_files(files: DataFrame) -> DataFrame:
     """The ``file_status`` and ``byte_size`` of every JSON file, those in the root included."""
-    texts = extend(files.where(paths.is_json_file("file_path")), text=utf8_text("content"))
-    return project(
-        texts, "file_path", file_status=file_status("text", is_json("text")), byte_size="bigint(length(content))"
-    )
+    checked = checked_files(files.where(paths.is_json_file("file_path")))
+    return project(checked, "file_path", "file_status", byte_size="bigint(length(content))")
 
 
 def parse_files(files: DataFrame, schema: str = RECORD) -> DataFrame:

@@ -1 +1,29 @@
 """Queries that learn from the data."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vulnsift.models import kev_likelihood, severity_text, signal_weights
+from vulnsift.operators.sensitivity import first_submissions
+from vulnsift.plans import evidence
+from vulnsift.queries import RUN_DATE
+from vulnsift.session import scratch_folder
+from vulnsift.sources.tables import LandedTables, read_table
+
+
+def kev_likelihood_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For every catalogued CVE, how much it looks like the known-exploited ones."""
+    report = evidence.report(LandedTables(spark, data_dir), run_date)
+    return kev_likelihood.train_and_predict(report, scratch_folder(spark, "kev-likelihood"))
+
+
+def signal_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each source says about known exploitation."""
+    return signal_weights.fit_signal_weights(first_submissions(read_table(spark, data_dir, "scoring_inputs")))
+
+
+def severity_from_description(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For every described CVE, the base severity that its text suggests."""
+    reconciled = evidence.reconciled(LandedTables(spark, data_dir), run_date)
+    return severity_text.train_and_predict(reconciled, scratch_folder(spark, "severity-text"))

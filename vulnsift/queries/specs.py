@@ -1,19 +1,24 @@
 """SQL statements of what the queries return, written for DuckDB with each landed table as a view of its name.
 
-They share no logic with the Spark code, which makes them an independent check of it. A file may open with a line
-``-- uses: a, b``, and then reads the results of ``a.sql`` and ``b.sql`` as tables.
+They share no logic with the Spark code, which makes them an independent check of it. SQL cannot open zip archives,
+so statements that depend on them expect one more view, ``vulncheck_members(file_path, problem, payload)``.
+
+A file may open with a line such as ``-- uses: a, b(c)``. It can then read the result of ``a.sql`` as the table ``a``,
+and that of ``b.sql``, run with ``c`` as its table ``given``, as ``b_of_c``.
 """
 
 import re
+from datetime import date
 from functools import cache
 from importlib.resources import files
 
 from vulnsift.functions.cvss.v4 import top_scores
+from vulnsift.queries import RUN_DATE
 
 
 def _cvss4_top_scores() -> str:
-    rows = ", ".join(f"('{''.join(map(str, classes))}', {tenths})" for classes, tenths in top_scores().items())
-    return f"SELECT * FROM (VALUES {rows}) AS scores(macrovector, tenths)"
+    rows = ", ".join(f"({''.join(map(str, classes))}, {tenths})" for classes, tenths in top_scores().items())
+    return f"SELECT * FROM (VALUES {rows}) AS scores(macrovector, tenths)\n"
 
 
 @cache
@@ -24,23 +29,27 @@ def _statements() -> dict[str, str]:
     return written | {"cvss4_top_scores": _cvss4_top_scores()}
 
 
-def _uses(statement: str) -> list[str]:
+def _tables_used(name: str) -> dict[str, str]:
     """All that a statement depends on, each after its own dependencies."""
-    header = re.match(r"-- uses: (.+)", statement)
-    direct = header[1].split(", ") if header else []
-    return list(dict.fromkeys(name for each in direct for name in (*_uses(_statements()[each]), each)))
-
-
-def with_dependencies(statement: str) -> str:
-    """Make a statement self-contained."""
-    tables = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _uses(statement))
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
+    header = re.match(r"-- uses: (.+)", _statements()[name])
+    tables = {}
+    for used, given in re.findall(r"(\w+)(?:\((\w+)\))?", header[1] if header else ""):
+        tables |= _tables_used(given or used) | {given or used: _statements()[given or used]}
+        if given:
+            tables[f"{used}_of_{given}"] = _self_contained(used, given=f"FROM {given}\n")
+    return tables
 
 
-def spec(name: str) -> str:
-    """The self-contained statement of that name."""
-    return with_dependencies(_statements()[name])
+def _self_contained(name: str, **more_tables: str) -> str:
+    tables = ", ".join(f"{table} AS (\n{sql})" for table, sql in (more_tables | _tables_used(name)).items())
+    return f"WITH {tables}\nSELECT * FROM (\n{_statements()[name]})\n" if tables else _statements()[name]
 
 
 def has_spec(name: str) -> bool:
     return name in _statements()
+
+
+def spec(name: str, run_date: date = RUN_DATE, legacy: bool = False) -> str:
+    """The statement of that name, ready to run."""
+    policy = "'legacy'" if legacy else "'count'"
+    return _self_contained(name).replace("{run_date}", f"DATE '{run_date}'").replace("{policy}", policy)

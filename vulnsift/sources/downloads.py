@@ -16,9 +16,7 @@ Where order decides between repeats, it is that of the file paths and then of th
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +24,7 @@ from vulnsift.errors import EmptyFeedError
 from vulnsift.functions import paths
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators.cvss_keys import split_cvss_keys
-from vulnsift.operators.frames import extend, project, with_file_status
+from vulnsift.operators.frames import checked_files, extend, project, with_file_status
 from vulnsift.sources.file_tree import read_file_tree
 from vulnsift.sources.schemas import NVD_METRIC_LISTS
 from vulnsift.sources.storage import Folder
@@ -70,21 +68,27 @@ def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     return with_file_status(files, schema).drop("content")
 
 
-def damaged_documents(documents: DataFrame, feed: str) -> DataFrame:
-    """Rows of ``(feed, download, problem)`` for the documents that could not be parsed."""
-    damaged = documents.where("file_status != 'valid'")
+def damaged_documents(files: DataFrame, feed: str) -> DataFrame:
+    """Rows of ``(feed, download, problem)`` for the listed files that are not valid JSON."""
+    damaged = checked_files(files).where("file_status != 'valid'")
     return project(damaged, feed=literal(feed), download="path", problem="file_status")
 
 
+def _unfold(documents: DataFrame, items: str, names: str, **header: str) -> DataFrame:
+    """A row per item. The header is split off first, or every row would carry a copy of its whole document."""
+    return project(documents, **header, items=items).selectExpr(*header, f"posexplode(items) AS ({names})")
+
+
 def nvd_page_entries(pages: DataFrame) -> DataFrame:
     """One row per entry of the sound `NVD_PAGE` documents, with its ``page_position`` and ``seq`` in the fetch.
 
     ``entry_id`` orders the entries of a run by fetch and then by ``seq``; fetch numbers must be below 2**31.
     """
-    entries = project(
+    entries = _unfold(
         pages,
-        "run_date",
-        "posexplode(value.vulnerabilities.cve) AS (page_position, cve)",
+        "value.vulnerabilities.cve",
+        "page_position, cve",
+        run_date="run_date",
         fetch_id="bigint(fetch_id)",
         start_index="coalesce(value.startIndex, 0)",
         total_results="value.totalResults",
@@ -110,11 +114,8 @@ def nvd_page_entries(pages: DataFrame) -> DataFrame:
 
 def kev_catalogue_entries(catalogues: DataFrame) -> DataFrame:
     """One row per entry of the sound `KEV_CATALOGUE` documents, with its ``entry_position``."""
-    entries = project(
-        catalogues,
-        "path",
-        "posexplode(value.vulnerabilities) AS (entry_position, entry)",
-        catalog_version="value.catalogVersion",
+    entries = _unfold(
+        catalogues, "value.vulnerabilities", "entry_position, entry", path="path", catalog_version="value.catalogVersion"
     )
     return project(
         entries,
@@ -188,34 +189,24 @@ _DOCUMENT_FEEDS: dict[str, tuple[str, str, Callable[[DataFrame], DataFrame]]] =
 }
 
 
-@dataclass(frozen=True)
 class Downloads:
     """`Feeds` in a folder of downloads, for the runs from ``first_run`` through ``last_run``."""
 
-    spark: SparkSession
-    folder: str
-    first_run: date
-    last_run: date
-
-    def _location(self, feed: str) -> str:
-        folder = Folder(self.spark, self.folder)
-        if not folder.find(feed):
-            raise EmptyFeedError(feed)
-        return folder / feed
-
-    @cached_property
-    def _files(self) -> dict[str, DataFrame]:
-        files = {
-            feed: list_documents(self.spark, self._location(feed), partitioned=feed == "nvd")
+    def __init__(self, spark: SparkSession, folder: str, first_run: date, last_run: date):
+        self.spark = spark
+        self._folder = Folder(spark, folder)
+        self._epss_days = [first_run + timedelta(offset) for offset in range(-1, (last_run - first_run).days + 1)]
+        self._files = {
+            feed: list_documents(spark, self._location(feed), partitioned=feed == "nvd")
             for feed, _, _ in _DOCUMENT_FEEDS.values()
         }
-        if "run_date" not in files["nvd"].columns:
+        if "run_date" not in self._files["nvd"].columns:
             raise EmptyFeedError("nvd")
-        return files
 
-    @cached_property
-    def _documents(self) -> dict[str, DataFrame]:
-        return {feed: parse_documents(self._files[feed], schema) for feed, schema, _ in _DOCUMENT_FEEDS.values()}
+    def _location(self, feed: str) -> str:
+        if not self._folder.find(feed):
+            raise EmptyFeedError(feed)
+        return self._folder / feed
 
     def table(self, name: str) -> DataFrame:
         match name:
@@ -228,15 +219,13 @@ class Downloads:
             case "exploitdb_rows":
                 return read_exploit_index(self.spark, self._location("exploitdb"), {"codes": "STRING"})
             case "epss_scores":
-                offsets = range(-1, (self.last_run - self.first_run).days + 1)
-                days = [self.first_run + timedelta(offset) for offset in offsets]
-                return read_epss_files(self.spark, self._location("epss"), days)
-        feed, _, to_rows = _DOCUMENT_FEEDS[name]
-        return to_rows(self._documents[feed])
+                return read_epss_files(self.spark, self._location("epss"), self._epss_days)
+        feed, schema, to_rows = _DOCUMENT_FEEDS[name]
+        return to_rows(parse_documents(self._files[feed], schema))
 
     def nvd_runs(self) -> DataFrame:
         return self._files["nvd"].select("run_date")
 
     def unreadable_files(self, nvd_days: Iterable[date]) -> list[DataFrame]:
-        in_use = self._documents | {"nvd": self._documents["nvd"].where(one_of("run_date", nvd_days))}
-        return [damaged_documents(documents, feed) for feed, documents in in_use.items()]
+        in_use = self._files | {"nvd": self._files["nvd"].where(one_of("run_date", nvd_days))}
+        return [damaged_documents(files, feed) for feed, files in in_use.items()]
