@@ -1,9 +1,29 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write_tables
+from tests.odd_tables import OddTables
 from tests.support import local_session
+from vulnsift.sources.tables import LandedTables
+from vulnsift.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).tables())
+
+
+@pytest.fixture
+def land(spark, tmp_path_factory):
+    """Lands the given tables, and the others empty, in a new folder."""
+    return lambda **tables: LandedTables(spark, write_tables(tmp_path_factory.mktemp("landed"), tables))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -5,6 +5,8 @@ import math
 import os
 import zipfile
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -29,6 +31,18 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -57,7 +57,7 @@ def notes_with_repository(notes: DataFrame) -> DataFrame:
 
 
 def _open_envelopes(envelopes: DataFrame) -> DataFrame:
-    """``download``, the decoded ``text``, and the ``wrapping_problem`` that left it null, if any."""
+    """``download``, the decoded ``text``, and the ``wrapping_problem`` that stood in its way, if any."""
     packed = project(envelopes, "content", download="sha", packed=without_white_space("content"))
     return project(
         extend(packed, payload=base64_bytes("packed")),
@@ -73,9 +73,9 @@ def _open_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def _outcome(opened: DataFrame, has_right_shape: str, cve_ids: str, *kept: str) -> DataFrame:
     problem = f"""CASE
-        WHEN {has_right_shape} THEN NULL
-        WHEN text IS NOT NULL THEN 'bad_json'
-        ELSE coalesce(wrapping_problem, 'bad_utf8')
+        WHEN wrapping_problem IS NOT NULL THEN wrapping_problem
+        WHEN text IS NULL THEN 'bad_utf8'
+        WHEN NOT ({has_right_shape}) THEN 'bad_json'
     END"""
     return project(opened, "download", "content", *kept, problem=problem, cve_ids=cve_ids)
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnsift.functions.cvss.vectors import V2, V3
 from vulnsift.operators import scoring, sensitivity, temporal
 from vulnsift.operators.scoring import SCORE_COLUMNS
+from vulnsift.plans.rescoring import rescore_and_report
 from vulnsift.policy import Policy
+from vulnsift.queries import RUN_DATE, scratch_warehouse
 from vulnsift.sources.tables import read_table
 
 _RESCORED = ("exploit_maturity", "temporal_vector", *SCORE_COLUMNS)
@@ -16,8 +18,8 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-score every row, with exploit maturity set by how many sources flag it."""
-    scored = scoring.rescore(_submissions(spark, data_dir))
+    """Re-score every row, with exploit maturity set by how many sources flag it, and list those left unscored."""
+    scored = rescore_and_report(_submissions(spark, data_dir), ["row_id", "cve_id"], scratch_warehouse(spark), RUN_DATE)
     return scored.selectExpr("row_id", "cve_id", "Sum_of_Flagging_Sources", *_RESCORED)
 
 

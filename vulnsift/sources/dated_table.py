@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from vulnsift.errors import NotPublishedError
 from vulnsift.functions.sql import literal
@@ -51,7 +51,7 @@ class DatedTable:
         """The latest published date that is earlier than ``day``."""
         return max((each for each in self.published() if each < day), default=None)
 
-    def read(self, *days: date, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, *days: date, schema: StructType | None = None) -> DataFrame:
         """The published rows of the given dates, or of all. Passing the schema saves reading a file for it."""
         published = self.published()
         missing = [str(day) for day in days if day not in published]
@@ -59,8 +59,10 @@ class DatedTable:
             raise NotPublishedError(f"{self.folder.location} has nothing for {', '.join(missing) or 'any date'}")
         return self.read_revisions([published[day] for day in days or published], schema)
 
-    def read_revisions(self, locations: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    def read_revisions(self, locations: Sequence[str], schema: StructType | None) -> DataFrame:
         """The rows in these revision folders, published or not, with their date."""
+        if schema and self.date_column not in schema.names:
+            schema = StructType([*schema, StructField(self.date_column, DateType())])
         reader = self.spark.read.option("basePath", self.folder.location)
         return reader.load(list(locations), "parquet", schema).drop("revision")
 

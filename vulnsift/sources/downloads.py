@@ -18,6 +18,7 @@ Where order decides between repeats, it is that of the file paths and then of th
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
@@ -160,7 +161,12 @@ def read_exploit_index(
 
     A file whose header differs from the others' fails the read rather than shift values between columns.
     """
-    rows = spark.read.options(pathGlobFilter="*.csv", enforceSchema=False, **_QUOTED_CSV).csv(folder)
+    try:
+        rows = spark.read.options(pathGlobFilter="*.csv", enforceSchema=False, **_QUOTED_CSV).csv(folder)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise EmptyFeedError("exploitdb") from error
+        raise
     return project(rows, **{name: f"try_cast(nullif({name}, '') AS {kind})" for name, kind in columns.items()})
 
 

@@ -55,6 +55,11 @@ class Warehouse:
         """Damaged envelopes and archives, content included."""
         return self._table("quarantine", "run_date")
 
+    @cached_property
+    def unscored_rows(self) -> DatedTable:
+        """The rows handed in for scoring that got no score, each with the ``verdict`` that says why."""
+        return self._table("unscored_rows", "run_date")
+
     @cached_property
     def full_reports(self) -> DatedTable:
         return self._table("full_reports", "report_date")
