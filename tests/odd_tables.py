@@ -114,7 +114,7 @@ class OddTables:
             return self.pick("text", 3, {"a": 1}, [1, [2]]) if self.random.random() < 0.05 else value
 
         def metrics() -> dict:
-            extra = {self.pick("attackVector", "AttackVector", "Description", "Mitre_x", "x", "a.b c"): self.mostly("N")}
+            extra = {self.pick("scope", "Scope", "Description", "Mitre_x", "x", "a.b c"): self.mostly("N")}
             names = self.random.sample(["cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0", "other"], 2)
             return {name: self.mostly(self.cvss() | extra, ({},)) for name in names}
 
@@ -176,6 +176,7 @@ class OddTables:
             "catalog_version": self.mostly(edition, ("2025.02.30", "2025.3.7", "2025-03-07", "2025.03.07\n")) or "",
             "cve_id": self.id(),
             "date_added": self.day_text(DAYS[0]),
+            "due_date": self.day_text(DAYS[11]),
             "known_ransomware_campaign_use": self.mostly(self.pick("Known", "Unknown"), ("known", "Known ", "")),
         }
 

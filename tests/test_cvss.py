@@ -182,6 +182,6 @@ def test_each_reason_why_a_vector_cannot_be_scored(spark):
         (f"{V3_CRITICAL}/E:nonsense/E:U", "3.0", "valid"),
         ("/".join(reversed(V2_HIGH.split("/"))), "2.0", "valid"),
     ]
-    rows = [dict(row_id=n, nvd_vectorstring=vector, nvd_version=version) for n, (vector, version, _) in enumerate(cases)]
+    rows = [dict(row_id=n, nvd_vectorstring=text, nvd_version=version) for n, (text, version, _) in enumerate(cases)]
     verdicts = column(audit_vectors(frame(spark, "scoring_inputs", rows)), "row_id", "verdict")
     assert verdicts == {n: verdict for n, (*_, verdict) in enumerate(cases)}

@@ -81,10 +81,11 @@ def test_the_legacy_run(spark, odd_dir):
 
 
 def test_a_backfill_equals_running_each_date_alone(spark, odd_dir):
+    columns = "coalesce(temporal_severity, 'UNSCORED'), Sum_of_Flagging_Sources"
     expected = []
     for day in map(march, range(2, 8)):
         if all(accepted for *_, accepted in sql_views(odd_dir).sql(spec("feed_status", day)).fetchall()):
-            rows = stated_report(odd_dir, "coalesce(temporal_severity, 'UNSCORED'), Sum_of_Flagging_Sources", run_date=day)
+            rows = stated_report(odd_dir, columns, run_date=day)
             for band, size in Counter(band for band, _ in rows).items():
                 expected.append((day, band, size, sum(n for each, n in rows if each == band)))
     assert_same_rows(reports.report_backfill(spark, odd_dir).collect(), expected)

@@ -26,7 +26,8 @@ def write_files(root: Path, files: dict) -> str:
 def page(start_index: int, *entries: dict) -> dict:
     cvss = {"version": "3.1", "vectorString": V3_CRITICAL, "baseScore": 9.8, "attackVector": "NETWORK"}
     usual = {"metrics": {"cvssMetricV31": [{"type": "Primary", "cvssData": cvss}]}}
-    return {"startIndex": start_index, "totalResults": 9, "vulnerabilities": [{"cve": usual | each} for each in entries]}
+    listed = [{"cve": usual | each} for each in entries]
+    return {"startIndex": start_index, "totalResults": 9, "vulnerabilities": listed}
 
 
 def probabilities(*lines: str) -> bytes:
@@ -58,7 +59,8 @@ DOWNLOADS = {
 
 
 def test_the_daily_job_reads_every_format(spark, tmp_path, warehouse):
-    published = run_daily(spark, write_files(tmp_path, DOWNLOADS), warehouse.location, RUN_DATE, input_format="downloads")
+    folder = write_files(tmp_path, DOWNLOADS)
+    published = run_daily(spark, folder, warehouse.location, RUN_DATE, input_format="downloads")
     (row,) = published.full.read().collect()
     assert (row.CVE_ID, row.Sum_of_Flagging_Sources, row.EPSS, row.temporal_score) == (cve(1), 10, 0.7, 9.8)
     assert (row.NVD_CPEs, row.NVD_baseScore, row.NVD_otherKeys) == ('[{"nodes":[]}]', 9.8, {"attackVector": "NETWORK"})
@@ -85,7 +87,12 @@ def test_entries_keep_their_place_in_the_fetch(spark, tmp_path):
 
 def test_the_trees_give_the_right_files_and_the_empty_ones(spark, tmp_path):
     manifest = download_scans.tree_manifest(spark, write_files(tmp_path / "with space", DOWNLOADS)).collect()
-    wanted = ["mitre/2099/0xxx/deep/er/a.json", "mitre/2099/empty.json", f"github/2099/{cve(1)}.md", "vulncheck/list.zip"]
+    wanted = [
+        "mitre/2099/0xxx/deep/er/a.json",
+        "mitre/2099/empty.json",
+        f"github/2099/{cve(1)}.md",
+        "vulncheck/list.zip",
+    ]
     sizes = {f"{row.corpus}/{row.file_path}": row.byte_size for row in manifest}
     assert sizes == {name: len(as_bytes(DOWNLOADS[name])) for name in wanted}
 

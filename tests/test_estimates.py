@@ -84,7 +84,8 @@ def test_holdout_labels_and_giveaways_never_reach_the_likelihood_model(spark, od
     altered = report.selectExpr(f"* EXCEPT ({hidden})", f"IF({IS_HOLDOUT}, 1 - KEV, KEV) AS KEV")
     usual = column(kev_likelihood.train_and_predict(report, f"{tmp_path}/usual"), "CVE_ID", "probability")
     kev_likelihood.train_and_predict(altered, f"{tmp_path}/altered")
-    assert column(kev_likelihood.predict(report, f"{tmp_path}/altered"), "CVE_ID", "probability") == pytest.approx(usual)
+    from_saved_copy = kev_likelihood.predict(report, f"{tmp_path}/altered")
+    assert column(from_saved_copy, "CVE_ID", "probability") == pytest.approx(usual)
     assert all(0 <= chance <= 1 for chance in usual.values())
 
 
@@ -108,5 +109,6 @@ def test_only_severities_seen_in_training_are_suggested(spark, tmp_path, trained
     ]
     schema = "CVE_ID STRING, NVD_Description STRING, Mitre_Description STRING, NVD_vectorString STRING"
     others = ("'3.1' AS NVD_version", "string(NULL) AS Mitre_version", "string(NULL) AS Mitre_vectorString")
-    result = severity_text.train_and_predict(spark.createDataFrame(rows, schema).selectExpr("*", *others), str(tmp_path))
+    reconciled = spark.createDataFrame(rows, schema).selectExpr("*", *others)
+    result = severity_text.train_and_predict(reconciled, str(tmp_path))
     assert column(result, "CVE_ID", "predicted_severity") == dict.fromkeys([trained_id, cve(1), cve(6)], prediction)

@@ -24,7 +24,8 @@ from vulnsift.queries.catalogue import feed_status
 
 
 def mentioned(spark, feed: mentions.MentionFeed, rows: list[dict]) -> list[str]:
-    return sorted(row.CVE_ID for row in feed.mentions(frame(spark, feed.table, rows)).collect())
+    found = mentions.mentions_in([feed.findings(frame(spark, feed.table, rows))])
+    return sorted(row.CVE_ID for row in found.collect())
 
 
 def test_only_the_latest_edition_and_its_first_entries_count(land):

@@ -4,22 +4,17 @@ import json
 import random
 from datetime import date, datetime
 
-from tests.builders import column
 from tests.odd_tables import ODD_TEXTS
 from vulnsift.functions.dates import dotted_date, hour_start, leading_date
-from vulnsift.functions.decoding import base64_bytes, is_json
+from vulnsift.functions.decoding import base64_bytes, is_json, on_json
 from vulnsift.functions.nested import last_wins_map
 from vulnsift.functions.sql import literal
 from vulnsift.operators.epss import percent_text
-from vulnsift.operators.frames import with_json
-
-
-def texts(spark, values):
-    return spark.createDataFrame([(value,) for value in values], "text STRING")
 
 
 def evaluated(spark, expression: str, values) -> dict:
-    return dict(texts(spark, values).selectExpr("text", expression).collect())
+    texts = spark.createDataFrame([(value,) for value in values], "text STRING")
+    return dict(texts.selectExpr("text", expression).collect())
 
 
 def python_accepts(text: str) -> bool:
@@ -42,14 +37,14 @@ def test_json_is_judged_as_python_judges_it(spark):
         cases.add(sound[:at] + chance.choice(['', *'{}[]",:\\ \n\x0c0-.ex']) + sound[at + chance.choice((0, 1, 99)) :])
     expected = {text: python_accepts(text) for text in cases}
     assert evaluated(spark, is_json("text"), cases) == expected
-    assert column(with_json(texts(spark, cases), "text", "STRUCT<a: ARRAY<STRING>>"), "text", "is_json") == expected
+    assert evaluated(spark, on_json("text", "STRUCT<a: ARRAY<STRING>>", "true", "false"), cases) == expected
 
 
 def test_a_mistyped_value_spares_its_neighbours(spark):
     text = '{"items": [{"n": 1}, "text", {"n": 3}], "other": 7, "name": "kept"}'
     schema = "STRUCT<items: ARRAY<STRUCT<n: INT>>, other: ARRAY<INT>, name: STRING>"
-    (row,) = with_json(texts(spark, [text]), "text", schema).collect()
-    assert row.value.asDict(recursive=True) == {"items": [{"n": 1}, None, {"n": 3}], "other": None, "name": "kept"}
+    value = evaluated(spark, on_json("text", schema), [text])[text]
+    assert value.asDict(recursive=True) == {"items": [{"n": 1}, None, {"n": 3}], "other": None, "name": "kept"}
 
 
 def test_only_standard_base64_decodes(spark):

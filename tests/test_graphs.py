@@ -27,7 +27,10 @@ def test_groups_spread_over_many_tasks_and_buffers(spark, links_at_once):
         *(["the largest hub", f"spoke{n}"] for n in range(200)),
         *([f"é{chance.randrange(300)}" for _ in range(chance.randrange(4))] for _ in range(200)),
     ]
-    scattered = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
     with settings(spark, scattered):
         groups = connected_groups(spark.createDataFrame([(each,) for each in sets], "ids ARRAY<STRING>"), links_at_once)
         assert_same_rows(groups.collect(), merged_by_hand(sets))
@@ -39,7 +42,7 @@ def test_no_sets_give_no_groups(spark):
 
 def test_replacements_are_followed_through_long_chains_and_into_loops(spark):
     pointers = {f"chain{n}": f"chain{n + 1}" for n in range(70)}
-    pointers |= {"self": "self", "a": "b", "b": "c", "c": "a", "tail": "a", "lost": "nowhere", "x": "end", "end": None}
+    pointers |= {"self": "self", "a": "b", "b": "c", "c": "a", "tail": "a", "lost": "nowhere", "x": "end", "end": ""}
     rows = [("1", name, "REJECTED", target) for name, target in pointers.items()]
     rows += [("1", "chain70", "PUBLISHED", "a"), ("2", "chain70", "REJECTED", "a")]
     expected = [

@@ -68,6 +68,13 @@ def test_bundles_keep_records_whole_and_a_rerun_replaces_them(land, warehouse):
     assert column(stored.where("dataset != '2099'"), "file_path", "file_status") == REASONS
 
 
+def test_json_arrays_of_records_load_like_the_tree(spark):
+    arrays = [file_row("2099.json", [record(cve(2)), None, record(cve(1))]), file_row("2098.json", '[{"cut": 1},')]
+    table = mitre.records(mitre.flatten_files(mitre.files_in_json_arrays(frame(spark, "mitre_files", arrays))))
+    positions = {cve(2): "2099/0000000000.json", cve(1): "2099/0000000002.json"}
+    assert column(table, "Mitre_CVE_ID", "file_path") == positions
+
+
 def test_keys_that_would_share_a_column_name_are_kept_apart(land, warehouse):
     keys = {"scope": "a", "Scope": "b", "Description": "c", "Mitre_own": "d", "never": None}
     feeds = land(mitre_files=[record_file(cve(1), metrics=[{"cvssV3_1": keys}])])

@@ -22,13 +22,13 @@ def winners(snapshot) -> dict:
 
 
 def test_version_outranks_type_and_odd_lists_are_passed_over(spark):
-    old = [metric(V2_HIGH, "2.0")]
+    old, odd = [metric(V2_HIGH, "2.0")], [metric(kind="Other")]
     several = [None, metric("second", kind="Secondary"), metric("first"), metric("later")]
     table = entries(
         spark,
         nvd_entry(1, cve(1), metrics={"cvssMetricV31": [metric("newer", kind="Secondary")], "cvssMetricV2": old}),
         nvd_entry(2, cve(2), metrics={"cvssMetricV31": several}),
-        nvd_entry(3, cve(3), metrics={"cvssMetricV4": [], "cvssMetricV31": [metric(kind="Other")], "cvssMetricV2": old}),
+        nvd_entry(3, cve(3), metrics={"cvssMetricV4": [], "cvssMetricV31": odd, "cvssMetricV2": old}),
         nvd_entry(4, cve(4), metrics={"cvssMetricV40": [metric(V4_CRITICAL, "4.0")]}),
     )
     chosen = {1: "newer", 2: "first", 3: V2_HIGH}

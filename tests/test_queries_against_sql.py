@@ -1,23 +1,40 @@
 """Every query that SQL can state must return what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, shared_tables
+from tests.support import assert_same_rows, shared_tables, sql_views
 from vulnsift.queries.index import QUERIES
 from vulnsift.queries.specs import has_spec, spec
 
-STATED = [name for name in QUERIES if has_spec(name)]
 
+@pytest.fixture(scope="module")
+def folders(odd_dir) -> dict[str, str]:
+    return {"shared": shared_tables("sf0.01"), "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, started a few at a time: on tables this small each would leave most cores idle."""
+
+    def run(name: str, tables: str) -> tuple[list, list]:
+        result = QUERIES[name](spark, folders[tables])
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shared_tables(spark, name):
-    data_dir = shared_tables("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec(name))
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, spec(name))
+@pytest.mark.parametrize("tables", ["shared", "odd"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
+def test_a_query_returns_what_its_statement_does(results, folders, name, tables):
+    expected = sql_views(folders[tables]).sql(spec(name))
+    columns, rows = results[name, tables].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("other", [[(1, None)], [(1, "")] * 2, []])

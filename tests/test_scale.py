@@ -36,7 +36,7 @@ def test_ten_feeds_meet_in_one_shuffle_with_python_only_to_unzip(spark):
 
 def test_a_summary_reads_only_the_days_and_columns_that_it_needs(spark):
     plan = plan_of(spark, "severity_shift")
-    read, pushed = (" ".join(re.findall(rf"^{label}: .*", plan, re.MULTILINE)) for label in ("ReadSchema", "PushedFilters"))
+    read, pushed = (" ".join(re.findall(rf"{label}: .*", plan)) for label in ("ReadSchema", "PushedFilters"))
     assert not re.search("descriptions|configurations|weaknesses", read)
     assert all(f"({name}," in pushed for name in ("run_date", "file_name", "catalog_version"))
 

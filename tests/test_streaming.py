@@ -49,14 +49,15 @@ def test_a_live_table_merges_compacts_and_ignores_replays(spark, tmp_path):
 
 def test_a_late_page_never_overwrites_a_newer_one(deliver):
     deliver("nvd_entries", catalogues.nvd_table, nvd_entry(1, cve(1), march(7)), nvd_entry(2, cve(2), march(5)))
-    late = [nvd_entry(9, cve(1), march(6)), nvd_entry(3, cve(2), march(5)), nvd_entry(4, cve(2), vuln_status="Rejected")]
-    job = deliver("nvd_entries", catalogues.nvd_table, *late)
+    late = [nvd_entry(9, cve(1), march(6)), nvd_entry(3, cve(2), march(5))]
+    job = deliver("nvd_entries", catalogues.nvd_table, *late, nvd_entry(4, cve(2), vuln_status="Rejected"))
     assert column(job.read(), "NVD_CVE_ID", "entry_id") == {cve(1): 1, cve(2): 3}
 
 
 def test_a_change_is_announced_once_in_its_first_batch(deliver):
     assert deliver("nvd_entries", catalogues.nvd_change_feed, nvd_entry(1, cve(1))).read().count() == 1
-    job = deliver("nvd_entries", catalogues.nvd_change_feed, nvd_entry(2, cve(1)), nvd_entry(3, cve(1), vuln_status=None))
+    repeated, changed = nvd_entry(2, cve(1)), nvd_entry(3, cve(1), vuln_status=None)
+    job = deliver("nvd_entries", catalogues.nvd_change_feed, repeated, changed)
     assert sorted(row.vuln_status for row in job.read().collect()) == ["", "Analyzed"]
 
 

@@ -50,7 +50,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the reports of a range of past days."""
-    settings = dict(policy=_policy(options), input_format=options.input_format)
+    settings = dict(policy=_policy(options), input_format=options.input_format, full_only=options.full_only)
     backfill(spark, options.input, options.output, options.first_date, options.last_date, **settings)
 
 
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--wide", action="store_true", help="also publish a report with a column per CVSS key")
     past.add_argument("--first-date", type=date.fromisoformat, required=True)
     past.add_argument("--last-date", type=date.fromisoformat, required=True)
+    past.add_argument("--full-only", action="store_true", help="leave out the partial reports and their exports")
     for arguments in (daily, past):
         arguments.add_argument("--input-format", choices=("tables", "downloads"), default="tables")
         arguments.add_argument("--maturity", choices=("count", "rules"), default="count")

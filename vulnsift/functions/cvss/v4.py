@@ -10,7 +10,7 @@ import json
 from functools import cache
 from itertools import product
 
-from vulnsift.functions.cvss.vectors import V4, weight
+from vulnsift.functions.cvss.vectors import weight
 from vulnsift.functions.sql import first_match, struct
 
 # Metric values of the CVSS v4.0 standard, most severe first. A value's level is its position.

@@ -5,10 +5,15 @@ inside a wrapper, ``{"values": [<text>], "seal": <hash of the text>}``. The pars
 element in the list only if the text is exactly one JSON value.
 """
 
-from vulnsift.functions.sql import literal, struct
+from vulnsift.functions.sql import let, literal, struct
 
 _RFC_8259 = literal(
-    {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+    {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "maxStringLen": str(2**31 - 1),
+        "columnNameOfCorruptRecord": "trouble",
+    }
 )
 
 
@@ -27,39 +32,43 @@ def utf8_text(content: str) -> str:
     return f"try_validate_utf8(CAST({content} AS STRING))"
 
 
-def json_attempt(text: str, schema: str) -> str:
-    """Parse ``text`` with a declared schema. Store the result as a column and hand it to `json_outcome`."""
+def _parse_sealed(text: str, schema: str) -> str:
     wrapped = f"""concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
     return f"from_json({wrapped}, {literal(f'values ARRAY<{schema}>, seal BIGINT, trouble STRING')}, {_RFC_8259})"
 
 
-def is_clean(attempt: str, text: str) -> str:
-    """Whether a `json_attempt` found exactly one value, and that value fits the schema."""
-    return f"({attempt}.trouble IS NULL AND {attempt}.seal = xxhash64({text}) AND size({attempt}.values) = 1)"
+def _is_clean(parsed: str, text: str) -> str:
+    return f"({parsed}.trouble IS NULL AND {parsed}.seal <=> xxhash64({text}) AND size({parsed}.values) <=> 1)"
 
 
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value (RFC 8259); false for null."""
-    return f"exists(array({json_attempt(text, 'STRING')}), parsed -> {is_clean('parsed', text)} IS TRUE)"
+    return let("untyped", _parse_sealed(text, "STRING"), _is_clean("untyped", text))
 
 
-def json_outcome(attempt: str, text: str, schema: str) -> str:
-    """``struct(is_json, value)`` for a `json_attempt`.
+def on_json(text: str, schema: str, result: str = "value", otherwise: str = "NULL") -> str:
+    """``result``, which sees the parsed text as ``value``, if the text is exactly one JSON value.
 
-    Most texts fit the schema and are done after that one parse. The others are looked at again, to tell broken
-    syntax from a mistyped value, which becomes null without harming its neighbours.
+    Most texts fit the schema and are done after one parse. The others are looked at again, to tell broken syntax
+    from a mistyped value, which becomes null without harming its neighbours.
     """
-    salvaged = f"coalesce(try_variant_get(try_parse_json({text}), '$', {literal(schema)}), get({attempt}.values, 0))"
-    return f"""CASE
-        WHEN {is_clean(attempt, text)} THEN {struct(is_json="true", value=f"{attempt}.values[0]")}
-        WHEN {is_json(text)} THEN {struct(is_json="true", value=salvaged)}
-        ELSE {struct(is_json="false", value="NULL")}
-    END"""
+    salvaged = f"coalesce(try_variant_get(try_parse_json({text}), '$', {literal(schema)}), get(typed.values, 0))"
+    found = f"CASE WHEN {_is_clean('typed', text)} THEN typed.values WHEN {is_json(text)} THEN array({salvaged}) END"
+    outcome = f"transform({let('typed', _parse_sealed(text, schema), found)}, value -> {result})[0]"
+    return f"coalesce({outcome}, {otherwise})"
 
 
-def file_status(text: str, well_formed: str) -> str:
-    """The verdict on a JSON file, from its `utf8_text` and whether that is one JSON value."""
-    return f"CASE WHEN {text} IS NULL THEN 'bad_utf8' WHEN {well_formed} THEN 'valid' ELSE 'bad_json' END"
+def file_status(content: str) -> str:
+    """``valid``, ``bad_utf8`` or ``bad_json`` for the bytes of a JSON file."""
+    verdict = f"CASE WHEN text IS NULL THEN 'bad_utf8' WHEN {is_json('text')} THEN 'valid' ELSE 'bad_json' END"
+    return let("text", utf8_text(content), verdict)
+
+
+def json_file(content: str, schema: str, result: str = "value") -> str:
+    """A struct of the `file_status` and, as ``value``, what `on_json` makes of a valid file, from one parse."""
+    valid = struct(file_status="'valid'", value=result)
+    damaged = struct(file_status="IF(text IS NULL, 'bad_utf8', 'bad_json')", value="NULL")
+    return let("text", utf8_text(content), on_json("text", schema, valid, damaged))
 
 
 def json_string(variant: str) -> str:

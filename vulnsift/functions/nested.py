@@ -1,6 +1,6 @@
 """Array and map helpers that tolerate null lists, empty lists and repeated keys."""
 
-from vulnsift.functions.sql import literal
+from vulnsift.functions.sql import let, literal
 
 
 def first_with(structs: str, field: str, wanted: str) -> str:
@@ -8,6 +8,14 @@ def first_with(structs: str, field: str, wanted: str) -> str:
     return f"get({structs}, int(array_position({structs}.{field}, {literal(wanted)})) - 1)"
 
 
+def each(items: str) -> str:
+    """A generator of an array's elements, for arrays that are costly to compute.
+
+    Below a plain ``explode`` of a column, Catalyst adds a filter for empty arrays, which computes them twice more.
+    """
+    return f"explode(coalesce({items}, array()))"
+
+
 def last_wins_map(entries: str) -> str:
     """A map from an array of ``(key, value)`` structs, keeping the last value of a repeated key.
 
@@ -15,6 +23,6 @@ def last_wins_map(entries: str) -> str:
     """
     order = "sort_array(transform(entries, (entry, i) -> named_struct('key', entry.key, 'position', i)))"
     last = "filter(sorted, (item, i) -> NOT item.key <=> get(sorted, i + 1).key)"
-    distinct = f"transform(array({order}), sorted -> transform({last}, item -> entries[item.position]))[0]"
+    distinct = let("sorted", order, f"transform({last}, item -> entries[item.position])")
     has_repeats = "size(array_distinct(entries.key)) < size(entries)"
-    return f"map_from_entries(transform(array({entries}), entries -> IF({has_repeats}, {distinct}, entries))[0])"
+    return f"map_from_entries({let('entries', entries, f'IF({has_repeats}, {distinct}, entries)')})"

@@ -49,6 +49,11 @@ def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") ->
     return f"CASE {cases} ELSE {otherwise} END"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def struct(**fields: str) -> str:
     """A struct of named expressions."""
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"

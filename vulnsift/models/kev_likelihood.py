@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from vulnsift.functions.sql import rows_of, struct
 from vulnsift.models import IS_HOLDOUT, report_quality
 from vulnsift.operators.frames import aggregate, extend, project
-from vulnsift.policy import SIGNALS
+from vulnsift.policy import KNOWN_EXPLOITED_SIGNALS, SIGNALS
 from vulnsift.session import checkpoint_and_count
 
-# These say outright that a CVE is exploited. Neither they nor anything computed from them may be an input.
-_GIVEAWAYS = ("KEV", "Ransomware_Affiliation", "Vulncheck_KEV")
-
 _EPSS = "least(1D, greatest(0D, EPSS))"
 _FEATURES = (
-    *(signal for signal in SIGNALS if signal not in _GIVEAWAYS),
+    *(signal for signal in SIGNALS if signal not in KNOWN_EXPLOITED_SIGNALS),
     f"rint(sqrt({_EPSS}) * 100) / 100",
     "EPSS IS NULL",
     "coalesce(rint(base_score), 0)",
@@ -58,9 +55,11 @@ def _area_under_roc(positives: np.ndarray, negatives: np.ndarray) -> float | Non
 def _holdout_quality(scored: DataFrame) -> dict:
     """Compare the model with the exploit probability alone, from a histogram of fixed size for each."""
     rankings = {"model": "probability", "epss": "epss_alone"}
-    steps = rows_of(struct(ranking=f"'{name}'", step=f"int({score} * {_ROC_STEPS})") for name, score in rankings.items())
-    holdout = scored.where("is_holdout").selectExpr("label", "probability", steps)
-    histogram = aggregate(holdout, "ranking", "step", ones="sum(label)", zeros="sum(1 - label)", mass="sum(probability)")
+    steps = [struct(ranking=f"'{name}'", step=f"int({score} * {_ROC_STEPS})") for name, score in rankings.items()]
+    holdout = scored.where("is_holdout").selectExpr("label", "probability", rows_of(steps))
+    histogram = aggregate(
+        holdout, "ranking", "step", ones="sum(label)", zeros="sum(1 - label)", mass="sum(probability)"
+    )
     cells, quality = sorted(histogram.collect()), {}
     for name in rankings:
         ones, zeros, mass = np.array([cell[2:] for cell in cells if cell.ranking == name], float).reshape(-1, 3).T

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from vulnsift.functions.cvss.severity import score, severity
-from vulnsift.functions.sql import literal, matches, rows_of, struct
+from vulnsift.functions.cve_ids import id_year, is_well_formed, tidied
+from vulnsift.functions.sql import literal, rows_of, struct
 from vulnsift.operators.catalogue import Evidence, feed_holdings
 from vulnsift.operators.frames import aggregate, extend, one_row, project, union_by_name
 from vulnsift.operators.mentions import MENTION_FEEDS
@@ -15,9 +16,6 @@ from vulnsift.session import checkpoint
 
 FEED_NAMES = ("nvd", "mitre", "kev", "epss", *(feed.name for feed in MENTION_FEEDS))
 
-_ASCII_WHITE_SPACE = " \t\n\v\f\r"
-_ASCII_LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
-
 
 def feed_status(evidence: Evidence, run_date: date) -> DataFrame:
     """One row per feed, empty ones included: its distinct ids, the date of its data, and whether it is usable."""
@@ -39,10 +37,9 @@ def gap_rollup(reconciled: DataFrame) -> DataFrame:
 
     Subtotals are added up from the finest counts, where ``rollup`` would triple the CVEs themselves.
     """
-    year = literal(r"\ACVE-([0-9]{4})-")
     labelled = extend(
         reconciled,
-        year=f"coalesce(nullif(regexp_extract(CVE_ID, {year}), ''), 'other')",
+        year=f"coalesce({id_year('CVE_ID')}, 'other')",
         body="coalesce(Mitre_Assigner_Org, 'Unknown Assigner Org')",
     )
     sides = {"n_both": "", "n_missing_nvd": "NVD", "n_missing_mitre": "MITRE"}
@@ -100,11 +97,6 @@ def orphans(enriched: DataFrame) -> DataFrame:
     ids = checkpoint(
         project(enriched, "CVE_ID", signals=f"IF(CVE_TrueUp_Missing IS NULL, concat_ws(',', {names}), NULL)")
     )
-    trimmed = f"btrim(CVE_ID, {literal(_ASCII_WHITE_SPACE)})"
-    flagged = extend(
-        ids.where("signals != ''"),
-        well_formed=matches("CVE_ID", r"\ACVE-[0-9]{4}-[0-9]{4,}\z"),
-        tidied=f"translate({trimmed}, '{_ASCII_LOWER_CASE}', '{_ASCII_LOWER_CASE.upper()}')",
-    )
+    flagged = extend(ids.where("signals != ''"), well_formed=is_well_formed("CVE_ID"), tidied=tidied("CVE_ID"))
     catalogued = project(ids.where("signals IS NULL"), tidied="CVE_ID", likely_id="CVE_ID")
     return flagged.join(catalogued, "tidied", "left").drop("tidied")

@@ -9,7 +9,6 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.nested import last_wins_map
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.sources.schemas import CVSS_KEYS
 
@@ -18,13 +17,10 @@ MAX_CVSS_COLUMNS = 2000
 
 def split_cvss_keys(keys: str) -> dict[str, str]:
     """Expressions for the typed keys and ``otherKeys``, from a CVSS object parsed as a map of texts."""
-
-    def last(key: str) -> str:
-        return f"get(reverse(map_values({keys})), int(array_position(reverse(map_keys({keys})), '{key}')) - 1)"
-
-    others = f"filter(map_entries({keys}), entry -> NOT {one_of('entry.key', CVSS_KEYS)})"
-    typed = {key: last(key) for key in CVSS_KEYS}
-    return typed | {"baseScore": f"try_cast({typed['baseScore']} AS DOUBLE)", "otherKeys": last_wins_map(others)}
+    return {key: f"{keys}['{key}']" for key in CVSS_KEYS} | {
+        "baseScore": f"try_cast({keys}['baseScore'] AS DOUBLE)",
+        "otherKeys": f"map_filter({keys}, (name, text) -> NOT {one_of('name', CVSS_KEYS)})",
+    }
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsift.functions.decoding import file_status, is_json, json_attempt, json_outcome, utf8_text
+from vulnsift.functions.decoding import json_file
 from vulnsift.functions.sql import literal, lookup, one_of, rows_of, struct
 
 
@@ -46,7 +46,7 @@ def tally(rows: DataFrame, variants: Sequence[Mapping[str, object]], /, **condit
     The columns of ``rows`` must allow few combinations, such as flags and bands. Rows are counted once per
     combination, and the conditions, which see a combination as the struct ``kind``, run over those counts only.
     """
-    kinds = aggregate(rows, *rows.columns, n_rows="count(*)").coalesce(1)
+    kinds = aggregate(rows, *rows.columns, n_rows="count(*)")
     listed = rows_of(struct(**{name: literal(value) for name, value in variant.items()}) for variant in variants)
     grid = project(kinds, kinds="collect_list(struct(*))").selectExpr("kinds", listed)
     totals = {
@@ -75,22 +75,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def with_json(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Parse a text column strictly, appending ``is_json`` and the ``value`` in the declared schema."""
-    attempted = extend(rows, json_attempt=json_attempt(text, schema))
-    return attempted.selectExpr("* EXCEPT (json_attempt)", rows_of([json_outcome("json_attempt", text, schema)]))
-
-
-def with_file_status(files: DataFrame, schema: str) -> DataFrame:
-    """Parse binary ``content`` into ``value``, with a ``file_status`` of valid, bad_utf8 or bad_json."""
-    parsed = with_json(extend(files, text=utf8_text("content")), "text", schema)
-    return project(parsed, "* EXCEPT (text, is_json)", file_status=file_status("text", "is_json"))
-
-
-def checked_files(files: DataFrame) -> DataFrame:
-    """Append the ``file_status`` alone, which needs no schema."""
-    texts = extend(files, text=utf8_text("content"))
-    return extend_once(texts, file_status=file_status("text", is_json("text"))).drop("text")
+def parse_json_files(files: DataFrame, schema: str, result: str = "value") -> DataFrame:
+    """Append the ``file_status`` of binary ``content``, and as ``value`` what ``result`` makes of a valid file."""
+    return files.selectExpr("*", rows_of([json_file("content", schema, result)]))
 
 
 def distinct_days(rows: DataFrame, column: str, day: str | None = None) -> list[date]:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from vulnsift.functions.nested import each
 from vulnsift.functions.sql import literal, rows_of, struct
 from vulnsift.operators import mentions, mitre
 from vulnsift.operators.frames import aggregate, project, union_by_name
@@ -60,7 +61,7 @@ def exploit_chain_groups(exploits: DataFrame, module_envelopes: DataFrame) -> Da
     """Group the CVEs that indexed exploits and modules name together, so that they can be patched together."""
     named = [
         project(exploits, ids=f"regexp_extract_all(codes, {literal(mentions.EXPLOIT_INDEX_ID)}, 0)"),
-        project(mentions.unwrap_modules(module_envelopes), ids="explode(coalesce(modules, array()))"),
+        project(mentions.read_modules(module_envelopes, by_module=True), ids=each("cve_ids")),
     ]
     return connected_groups(union_by_name(named)).withColumnRenamed("node", "CVE_ID")
 
@@ -73,7 +74,7 @@ def resolve_replacements(records: DataFrame) -> DataFrame:
     The record nearest to an end always finishes, so when a pass finishes none, all that remain lead into loops.
     """
     is_rejected = "Mitre_Report_State = 'REJECTED'"
-    points_on = f"({is_rejected} AND Mitre_Replaced_By IS NOT NULL)"
+    points_on = f"({is_rejected} AND Mitre_Replaced_By != '')"
     starts = project(
         mitre.one_per_cve(records),
         CVE_ID="Mitre_CVE_ID",

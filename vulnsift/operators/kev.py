@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.dates import dotted_date
-from vulnsift.functions.sql import lookup, one_of
+from vulnsift.functions.dates import dotted_date, leading_date
+from vulnsift.functions.sql import literal, lookup, one_of
 from vulnsift.operators.frames import compare_with_previous, distinct_days, first_per_key, previous_day, project
 
 EDITION_DATE = dotted_date("catalog_version")
@@ -29,6 +29,7 @@ def listings(entries: DataFrame, editions: Iterable[date | None]) -> DataFrame:
         entries.where(f"{one_of('catalog_version', versions)} AND cve_id != ''"),
         "kev_entry_id",
         "date_added",
+        "due_date",
         CVE_ID="cve_id",
         KEV="1",
         Ransomware_Affiliation="IF(known_ransomware_campaign_use = 'Known', 1, 0)",
@@ -46,6 +47,12 @@ def one_per_cve(edition: DataFrame) -> DataFrame:
     return first_per_key(edition, ["CVE_ID"], "kev_entry_id").drop("kev_entry_id")
 
 
+def past_due(edition: DataFrame, run_date: date) -> DataFrame:
+    """The CVEs of an edition whose ``due_date`` lies before the run date, with their ``days_overdue``."""
+    deadlines = project(one_per_cve(edition), "CVE_ID", due_date=leading_date("due_date"))
+    return project(deadlines, "*", days_overdue=f"datediff({literal(run_date)}, due_date)").where("days_overdue > 0")
+
+
 def edition_changes(entries: DataFrame) -> DataFrame:
     """What each edition added, removed, or newly tied to or cleared of ransomware, against the one before."""
     editions = edition_dates(entries)

@@ -1,27 +1,21 @@
 """The six feeds whose signal is that they mention a CVE at all.
 
-Ids are taken as the feeds spell them. Three feeds arrive wrapped in base64 envelopes or zip archives; unwrapping
-them gives one row per ``download``, with its ``content`` as it came, the ``cve_ids`` in it, and its ``problem``,
-which is null for a sound one. Reading a feed never shuffles, so it works on streams too.
+Ids are taken as the feeds spell them. Reading a feed appends to each landed row the ``cve_ids`` in it. Three feeds
+arrive wrapped in base64 envelopes or zip archives; their rows also get a ``problem``, which is null for a sound one.
+None of this shuffles, so it works on streams too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vulnsift.functions import paths
-from vulnsift.functions.decoding import (
-    base64_bytes,
-    is_clean,
-    json_attempt,
-    json_string,
-    utf8_text,
-    without_white_space,
-)
-from vulnsift.functions.sql import literal, matches, struct
-from vulnsift.operators.frames import aggregate, extend, extend_once, first_per_key, project, with_json
+from vulnsift.functions.decoding import base64_bytes, json_string, on_json, utf8_text, without_white_space
+from vulnsift.functions.nested import each
+from vulnsift.functions.sql import let, literal, matches, struct
+from vulnsift.operators.frames import aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.tasks import archives
 
 # How each feed spells an id, and the fixed texts of the notes and archives.
@@ -33,86 +27,83 @@ NOTE_WITHOUT_REPOSITORIES = "No PoCs found on GitHub currently."
 ARCHIVE_MEMBER = "vulncheck_known_exploited_vulnerabilities.json"
 
 
-def _first_id(rows: DataFrame, text: str, pattern: str) -> DataFrame:
-    return extend_once(rows, CVE_ID=f"regexp_extract({text}, {literal(pattern)}, 0)").where("CVE_ID != ''")
+def _first_id(text: str, pattern: str) -> str:
+    """An array of the first match; empty if there is none."""
+    return f"array_remove(array(regexp_extract({text}, {literal(pattern)}, 0)), '')"
 
 
-def indexed_exploits(rows: DataFrame) -> DataFrame:
-    """The rows of the exploit index that name a CVE, with the first id in their ``codes`` as ``CVE_ID``."""
-    return _first_id(rows, "codes", EXPLOIT_INDEX_ID)
+def read_exploit_codes(rows: DataFrame) -> DataFrame:
+    """A row of the exploit index mentions the first id among its codes."""
+    return extend(rows, cve_ids=_first_id("coalesce(codes, '')", EXPLOIT_INDEX_ID))
 
 
-def analysed_paths(nodes: DataFrame) -> DataFrame:
-    """The files and folders of the analysis repository that name a CVE, with the first id as ``CVE_ID``."""
-    return _first_id(nodes, "tree_path", ANALYSIS_PATH_ID)
+def read_analysis_paths(nodes: DataFrame) -> DataFrame:
+    """A file or folder of the analysis repository mentions the first id in its path."""
+    return extend(nodes, cve_ids=_first_id("coalesce(tree_path, '')", ANALYSIS_PATH_ID))
 
 
-def notes_with_repository(notes: DataFrame) -> DataFrame:
-    """The notes whose repository list opens with the CVE that the file is named after, as ``CVE_ID``."""
-    candidates = notes.where(
-        f"{paths.is_note_file('file_path')} AND NOT contains(content, {literal(NOTE_WITHOUT_REPOSITORIES)})"
-    )
-    listed = _first_id(candidates, f"get(split(content, {literal(NOTE_LIST_START)}, 2), 1)", NOTE_ID)
-    return listed.where(f"concat(CVE_ID, '.md') = {paths.file_name('file_path')}")
-
-
-def _open_envelopes(envelopes: DataFrame) -> DataFrame:
-    """``download``, the decoded ``text``, and the ``wrapping_problem`` that stood in its way, if any."""
-    packed = project(envelopes, "content", download="sha", packed=without_white_space("content"))
-    return project(
-        extend(packed, payload=base64_bytes("packed")),
-        "download",
-        "content",
-        text=utf8_text("payload"),
-        wrapping_problem="""CASE
-            WHEN packed IS NULL OR packed = '' THEN 'no_content'
-            WHEN payload IS NULL THEN 'bad_base64'
-        END""",
-    )
+def read_notes(notes: DataFrame) -> DataFrame:
+    """A note mentions the CVE that it is named after if its list of repositories opens with that id."""
+    listed = f"regexp_extract(get(split(content, {literal(NOTE_LIST_START)}, 2), 1), {literal(NOTE_ID)}, 0)"
+    own_id = f"regexp_extract(file_path, {literal(rf'/({NOTE_ID})\.md\z')})"
+    counts = f"""{paths.is_note_file("file_path")}
+        AND NOT contains(content, {literal(NOTE_WITHOUT_REPOSITORIES)})
+        AND {listed} = {own_id}"""
+    return extend(notes, cve_ids=f"array_remove(array(IF({counts}, {own_id}, '')), '')")
+
+
+def _damaged(problem: str) -> str:
+    return struct(problem=problem, cve_ids="NULL")
+
+
+def _with_ids(cve_ids: str, is_sound: str = "value IS NOT NULL") -> str:
+    return struct(problem=f"IF({is_sound}, NULL, 'bad_json')", cve_ids=cve_ids)
+
 
+def _from_bytes(payload: str, from_text: str) -> str:
+    return let("text", utf8_text(payload), f"IF(text IS NULL, {_damaged(literal('bad_utf8'))}, {from_text})")
 
-def _outcome(opened: DataFrame, has_right_shape: str, cve_ids: str, *kept: str) -> DataFrame:
-    problem = f"""CASE
-        WHEN wrapping_problem IS NOT NULL THEN wrapping_problem
-        WHEN text IS NULL THEN 'bad_utf8'
-        WHEN NOT ({has_right_shape}) THEN 'bad_json'
-    END"""
-    return project(opened, "download", "content", *kept, problem=problem, cve_ids=cve_ids)
 
+def _from_envelope(from_text: str) -> str:
+    """What ``from_text`` makes of the ``text`` inside base64 ``content``."""
+    decoded = f"IF(payload IS NULL, {_damaged(literal('bad_base64'))}, {_from_bytes('payload', from_text)})"
+    opened = f"IF(packed != '', {let('payload', base64_bytes('packed'), decoded)}, {_damaged(literal('no_content'))})"
+    return let("packed", without_white_space("content"), opened)
 
-def unwrap_modules(envelopes: DataFrame) -> DataFrame:
-    """Open envelopes of module metadata. ``modules`` holds one list of ids per module."""
-    parsed = with_json(_open_envelopes(envelopes), "text", "MAP<STRING, STRUCT<references: ARRAY<STRING>>>")
+
+def _unwrapped(rows: DataFrame, outcome: str) -> DataFrame:
+    return extend(rows, outcome=outcome).selectExpr("* EXCEPT (outcome)", "outcome.*")
+
+
+def read_modules(envelopes: DataFrame, by_module: bool = False) -> DataFrame:
+    """An envelope of module metadata mentions every CVE reference; if ``by_module``, in one list per module."""
     ids = "filter(listed, item -> startswith(item, 'CVE-'))"
-    modules = extend(parsed, modules=f"transform(array_compact(map_values(value).references), listed -> {ids})")
-    return _outcome(modules, "value IS NOT NULL", "flatten(modules)", "modules")
+    lists = f"transform(array_compact(map_values(value).references), listed -> {ids})"
+    found = _with_ids(lists if by_module else f"flatten({lists})")
+    schema = "MAP<STRING, STRUCT<references: ARRAY<STRING>>>"
+    return _unwrapped(envelopes, _from_envelope(on_json("text", schema, found, _damaged(literal("bad_json")))))
 
 
-def unwrap_checks(envelopes: DataFrame) -> DataFrame:
-    """Open envelopes of scanner checks, one JSON object per line. A broken line spares the envelope's others."""
-    is_not_blank = matches("line", r"\S")
-    lines = rf"filter(split(text, '\n'), line -> {is_not_blank})"
-    is_object = f"{is_clean('parsed', 'line')} AND get(parsed.values, 0) IS NOT NULL"
-    outcome = f"IF({is_object}, {struct(id=json_string('parsed.values[0].ID'))}, NULL)"
-    read_line = f"transform(array({json_attempt('line', 'STRUCT<ID: VARIANT>')}), parsed -> {outcome})[0]"
-    checks = extend_once(_open_envelopes(envelopes), checks=f"transform({lines}, line -> {read_line})")
-    return _outcome(checks, "forall(checks, item -> item IS NOT NULL)", "filter(checks.id, id -> id != '')")
+def read_checks(envelopes: DataFrame) -> DataFrame:
+    """An envelope of scanner checks has one JSON object per line. A broken line spares the others."""
+    lines = rf"filter(split(text, '\n'), line -> {matches('line', r'\S')})"
+    checks = f"transform({lines}, line -> {on_json('line', 'STRUCT<ID: VARIANT>')})"
+    found = _with_ids(_strings_among("checks.ID"), is_sound="forall(checks, item -> item IS NOT NULL)")
+    return _unwrapped(envelopes, _from_envelope(let("checks", checks, found)))
 
 
-def unwrap_archives(files: DataFrame) -> DataFrame:
-    """Open zipped lists of known-exploited CVEs. Python only unzips; the JVM parses."""
+def read_archives(files: DataFrame) -> DataFrame:
+    """A zipped list of known-exploited CVEs mentions all of them. Python only unzips; the JVM parses."""
     members = files.select("file_path", "content").mapInArrow(
         partial(archives.extract_member, ARCHIVE_MEMBER), archives.MEMBER_COLUMNS
     )
-    opened = project(members, "content", download="file_path", text=utf8_text("payload"), wrapping_problem="problem")
-    ids = f"transform(flatten(array_compact(value.cve)), item -> {json_string('item')})"
-    parsed = with_json(opened, "text", "ARRAY<STRUCT<cve: ARRAY<VARIANT>>>")
-    return _outcome(parsed, "value IS NOT NULL", f"filter({ids}, id -> id != '')")
+    found = _with_ids(_strings_among("flatten(array_compact(value.cve))"))
+    from_text = on_json("text", "ARRAY<STRUCT<cve: ARRAY<VARIANT>>>", found, _damaged(literal("bad_json")))
+    return _unwrapped(members, f"IF(payload IS NULL, {_damaged('zip_problem')}, {_from_bytes('payload', from_text)})")
 
 
-def mentions_in(downloads: DataFrame) -> DataFrame:
-    """One row of ``(feed, CVE_ID)`` per mention in the rows of `MentionFeed.downloads`."""
-    return project(downloads, "feed", CVE_ID="explode(coalesce(cve_ids, array()))")
+def _strings_among(variants: str) -> str:
+    return f"filter(transform({variants}, item -> {json_string('item')}), id -> id != '')"
 
 
 @dataclass(frozen=True)
@@ -123,7 +114,6 @@ class MentionFeed:
         name: What reports and errors call it.
         table: The landed table that it is read from.
         signal: The column that it sets.
-        read: Gives rows with a ``CVE_ID``, or for a wrapped feed one row per download.
         download: For a wrapped feed, the column that names a download.
         repeats_by: The column by which landed rows are repeats that count once, if there can be any.
     """
@@ -135,15 +125,10 @@ class MentionFeed:
     download: str | None = None
     repeats_by: str | None = None
 
-    def mentions(self, landed: DataFrame) -> DataFrame:
-        """One row of ``(feed, CVE_ID)`` per mention."""
-        if self.download:
-            return mentions_in(self.downloads(landed))
-        return project(self.read(landed), feed=literal(self.name), CVE_ID="CVE_ID")
-
-    def downloads(self, landed: DataFrame) -> DataFrame:
-        """For a wrapped feed, one row of ``(feed, download, problem, cve_ids)`` per landed row."""
-        return project(self.read(landed), f"{literal(self.name)} AS feed", "download", "problem", "cve_ids")
+    def findings(self, landed: DataFrame) -> DataFrame:
+        """``feed`` and ``cve_ids`` for each landed row; for a wrapped feed also ``download`` and ``problem``."""
+        account = dict(download=self.download, problem="problem") if self.download else {}
+        return project(self.read(landed), feed=literal(self.name), **account, cve_ids="cve_ids")
 
     def without_repeats(self, landed: DataFrame) -> DataFrame:
         """Only counts need this; flags are the same with repeats."""
@@ -154,12 +139,17 @@ class MentionFeed:
         return aggregate(mentions, "CVE_ID", **{self.signal: "1"}, n_mentions="count(*)")
 
 
-EXPLOITDB = MentionFeed("exploitdb", "exploitdb_rows", "ExploitDB", indexed_exploits, repeats_by="codes")
-METASPLOIT = MentionFeed("metasploit", "metasploit_blobs", "Metasploit_Module", unwrap_modules, "sha", "sha")
-GITHUB_POC = MentionFeed("github_poc", "github_notes", "POC_In_Github", notes_with_repository)
-PROJECT_ZERO = MentionFeed("project_zero", "project_zero_tree", "Google_Project_Zero", analysed_paths)
-NUCLEI = MentionFeed("nuclei", "nuclei_blobs", "Nuclei", unwrap_checks, "sha", "sha")
-VULNCHECK = MentionFeed("vulncheck", "vulncheck_archives", "Vulncheck_KEV", unwrap_archives, "file_path")
+def mentions_in(findings: Iterable[DataFrame]) -> DataFrame:
+    """One row of ``(feed, CVE_ID)`` per mention in the `MentionFeed.findings` of any feeds."""
+    return project(union_by_name(findings), "feed", CVE_ID=each("cve_ids"))
+
+
+EXPLOITDB = MentionFeed("exploitdb", "exploitdb_rows", "ExploitDB", read_exploit_codes, repeats_by="codes")
+METASPLOIT = MentionFeed("metasploit", "metasploit_blobs", "Metasploit_Module", read_modules, "sha", "sha")
+GITHUB_POC = MentionFeed("github_poc", "github_notes", "POC_In_Github", read_notes)
+PROJECT_ZERO = MentionFeed("project_zero", "project_zero_tree", "Google_Project_Zero", read_analysis_paths)
+NUCLEI = MentionFeed("nuclei", "nuclei_blobs", "Nuclei", read_checks, "sha", "sha")
+VULNCHECK = MentionFeed("vulncheck", "vulncheck_archives", "Vulncheck_KEV", read_archives, "file_path")
 
 MENTION_FEEDS = (EXPLOITDB, METASPLOIT, GITHUB_POC, PROJECT_ZERO, NUCLEI, VULNCHECK)
 WRAPPED_FEEDS = tuple(feed for feed in MENTION_FEEDS if feed.download)

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 
 from vulnsift.functions import paths
-from vulnsift.functions.decoding import json_string
-from vulnsift.functions.sql import literal
+from vulnsift.functions.decoding import file_status, json_string
+from vulnsift.functions.nested import last_wins_map
+from vulnsift.functions.sql import let, literal, struct
 from vulnsift.operators.cvss_keys import WideTable, split_cvss_keys
-from vulnsift.operators.frames import aggregate, checked_files, extend, first_per_key, project, with_file_status
+from vulnsift.operators.frames import aggregate, extend, first_per_key, parse_json_files, project
 
 # Within one element of a record's metrics, the first of these that is present counts.
 _CVSS_VERSIONS = ("cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0")
 
 # Ids are VARIANT so that a number or a list is not mistaken for one.
-RECORD_ID = "STRUCT<cveMetadata: STRUCT<cveId: VARIANT>>"
+_CVE_ID = json_string("value.cveMetadata.cveId")
+_RECORD_ID = "STRUCT<cveMetadata: STRUCT<cveId: VARIANT>>"
 RECORD = f"""STRUCT<
     cveMetadata: STRUCT<
         cveId: VARIANT, state: STRING, datePublished: STRING, dateUpdated: STRING, assignerShortName: STRING
@@ -35,47 +37,51 @@ _VERSION_LABEL = "concat(coalesce(item.version, 'Unspecified'), ' (', coalesce(i
 
 def audit_files(files: DataFrame) -> DataFrame:
     """The ``file_status`` and ``byte_size`` of every JSON file, those in the root included."""
-    checked = checked_files(files.where(paths.is_json_file("file_path")))
-    return project(checked, "file_path", "file_status", byte_size="bigint(length(content))")
+    return project(
+        files.where(paths.is_json_file("file_path")),
+        "file_path",
+        file_status=file_status("content"),
+        byte_size="bigint(length(content))",
+    )
 
 
-def parse_files(files: DataFrame, schema: str = RECORD) -> DataFrame:
-    """Every record file with its ``file_status``, its parsed ``value`` and its ``Mitre_CVE_ID``, if it has one."""
-    parsed = with_file_status(files.where(paths.is_record_file("file_path")), schema)
-    return extend(parsed, Mitre_CVE_ID=f"nullif({json_string('value.cveMetadata.cveId')}, '')")
+def identify_files(files: DataFrame) -> DataFrame:
+    """Every record file with its ``file_status`` and its ``cve_id``, if it has one."""
+    parsed = parse_json_files(files.where(paths.is_record_file("file_path")), _RECORD_ID, _CVE_ID)
+    return project(parsed, "* EXCEPT (value)", cve_id="nullif(value, '')")
+
+
+def _flat_record() -> str:
+    meta, cna = "value.cveMetadata", "value.containers.cna"
+    versions = f"array_join(transform(get({cna}.affected, 0).versions, item -> {_VERSION_LABEL}), '; ')"
+    flat = struct(
+        Mitre_CVE_ID=_CVE_ID,
+        Mitre_Date_Published=f"coalesce({meta}.datePublished, 'Unknown Date Published')",
+        Mitre_Date_Updated=f"coalesce({meta}.dateUpdated, 'Unknown Date Updated')",
+        Mitre_Description=f"coalesce(get({cna}.descriptions, 0).value, '')",
+        Mitre_Problem_Description=f"coalesce(get(get({cna}.problemTypes, 0).descriptions, 0).description, '')",
+        Mitre_References=f"coalesce(array_join({cna}.references.url, '; '), '')",
+        Mitre_Assigner_Org=f"coalesce({meta}.assignerShortName, 'Unknown Assigner Org')",
+        Mitre_Impacted_Product=f"coalesce(get({cna}.affected, 0).product, 'Unknown Product')",
+        Mitre_Impacted_Product_Versions=f"coalesce({versions}, 'No versions available')",
+        Mitre_Report_State=f"coalesce({meta}.state, '')",
+        Mitre_Replaced_By=f"coalesce({json_string(f'get({cna}.replacedBy, 0)')}, '')",
+        Mitre_PacketStorm=f"exists({cna}.references.url, url -> {_IS_EXPLOIT_PAGE}) IS TRUE",
+        **{f"Mitre_{key}": value for key, value in split_cvss_keys("cvss").items()},
+    )
+    preferred = f"coalesce({', '.join(f'item.{name}' for name in _CVSS_VERSIONS)})"
+    chosen = f"get(array_compact(transform({cna}.metrics, item -> {preferred})), 0)"
+    return let("cvss", last_wins_map(f"map_entries({chosen})"), flat)
 
 
 def flatten_files(files: DataFrame) -> DataFrame:
-    """One flat ``Mitre_`` row per record that has an id, and one with no id per file that cannot be decoded.
+    """One flat ``Mitre_`` row per record that has an id, and one of nulls per file that cannot be decoded.
 
     ``file_status`` tells them apart, so a single pass yields both the table and the list of skipped files.
     """
-    chosen = f"coalesce({', '.join(f'item.{name}' for name in _CVSS_VERSIONS)})"
-    parts = extend(
-        parse_files(files).where("file_status != 'valid' OR Mitre_CVE_ID IS NOT NULL"),
-        meta="value.cveMetadata",
-        cna="value.containers.cna",
-        cvss=f"get(array_compact(transform(value.containers.cna.metrics, item -> {chosen})), 0)",
-    )
-    versions = f"array_join(transform(get(cna.affected, 0).versions, item -> {_VERSION_LABEL}), '; ')"
-    return project(
-        parts,
-        "file_path",
-        "file_status",
-        "Mitre_CVE_ID",
-        Mitre_Date_Published="coalesce(meta.datePublished, 'Unknown Date Published')",
-        Mitre_Date_Updated="coalesce(meta.dateUpdated, 'Unknown Date Updated')",
-        Mitre_Description="coalesce(get(cna.descriptions, 0).value, '')",
-        Mitre_Problem_Description="coalesce(get(get(cna.problemTypes, 0).descriptions, 0).description, '')",
-        Mitre_References="coalesce(array_join(cna.references.url, '; '), '')",
-        Mitre_Assigner_Org="coalesce(meta.assignerShortName, 'Unknown Assigner Org')",
-        Mitre_Impacted_Product="coalesce(get(cna.affected, 0).product, 'Unknown Product')",
-        Mitre_Impacted_Product_Versions=f"coalesce({versions}, 'No versions available')",
-        Mitre_Report_State="coalesce(meta.state, '')",
-        Mitre_Replaced_By=f"nullif({json_string('get(cna.replacedBy, 0)')}, '')",
-        Mitre_PacketStorm=f"exists(cna.references.url, url -> {_IS_EXPLOIT_PAGE}) IS TRUE",
-        **{f"Mitre_{key}": value for key, value in split_cvss_keys("cvss").items()},
-    )
+    parsed = parse_json_files(files.where(paths.is_record_file("file_path")), RECORD, _flat_record())
+    wanted = parsed.where("file_status != 'valid' OR value.Mitre_CVE_ID != ''")
+    return wanted.selectExpr("file_path", "file_status", "value.*")
 
 
 def records(flattened: DataFrame) -> DataFrame:
@@ -94,6 +100,22 @@ def one_per_cve(table: DataFrame) -> DataFrame:
     return first_per_key(table, ["Mitre_CVE_ID"], "file_path")
 
 
+def files_in_bundles(bundled: DataFrame) -> DataFrame:
+    """Packed records as ``(file_path, content)`` again, so that every operator on the tree can read the bundles."""
+    return project(bundled.where("file_status = 'valid'"), "file_path", content="binary(record)")
+
+
+def files_in_json_arrays(arrays: DataFrame) -> DataFrame:
+    """The same for files that each hold a JSON array of records, such as ``2024.json``. A damaged one gives nothing.
+
+    A record's path is the file's name without its extension, and then its position.
+    """
+    parsed = parse_json_files(arrays.where(paths.is_json_file("file_path")), "ARRAY<STRING>")
+    elements = parsed.selectExpr("file_path", "posexplode(value) AS (position, record)")
+    path = "format_string('%s/%010d.json', left(file_path, length(file_path) - length('.json')), position)"
+    return project(elements, file_path=path, content="binary(record)")
+
+
 def bundle_sizes(bundled: DataFrame) -> DataFrame:
     """Per ``bundle``: the files packed, the files skipped and the distinct CVEs."""
     return aggregate(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from vulnsift.functions.dates import leading_date
+from vulnsift.functions.decoding import on_json
 from vulnsift.functions.nested import first_with, last_wins_map
 from vulnsift.functions.sql import first_match, literal, matches, struct
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project, with_json
+from vulnsift.operators.frames import aggregate, extend, first_per_key, project
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.sources.schemas import CVSS_KEYS, NVD_METRIC_LISTS
 
@@ -135,11 +136,10 @@ def affected_products(catalogue: DataFrame, *kept: str) -> DataFrame:
 
     The catalogue has one row per CVE. The ``kept`` columns are carried along.
     """
-    trees = with_json(catalogue.select("CVE_ID", *kept, "NVD_CPEs"), "NVD_CPEs", _CONFIGURATIONS)
     candidates = "flatten(array_compact(flatten(array_compact(value.nodes)).cpeMatch))"
     vulnerable = f"filter({candidates}, item -> to_json(item.vulnerable) = 'true' AND item.criteria LIKE 'cpe:2.3:%')"
     unescaped_colon = literal(r"(?<!\\):")
     names = f"transform(array_distinct({vulnerable}.criteria), name -> split(name, {unescaped_colon}, 6))"
-    criteria = project(trees, "CVE_ID", *kept, fields=f"explode({names})").where("size(fields) >= 5")
-    products = project(criteria, "CVE_ID", *kept, vendor="fields[3]", product="fields[4]")
+    criteria = project(catalogue, "CVE_ID", *kept, fields=f"explode({on_json('NVD_CPEs', _CONFIGURATIONS, names)})")
+    products = project(criteria.where("size(fields) >= 5"), "CVE_ID", *kept, vendor="fields[3]", product="fields[4]")
     return aggregate(products, "CVE_ID", "vendor", "product", *kept, n_criteria="int(count(*))")

@@ -72,18 +72,19 @@ def applied_rows(
 
 def upsert(*tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Merge flat NVD tables. Each CVE keeps its whole newest row, and none is deleted."""
-    return first_per_key(union_by_name(tables), [*within, "NVD_CVE_ID"], NEWEST_FIRST)
+    return first_per_key(union_by_name(tables), ["NVD_CVE_ID", *within], NEWEST_FIRST)
 
 
-def rows_by_snapshot(
-    entries: DataFrame,
-    calendar: RunCalendar,
-    served: Mapping[date, Sequence[date]],
-    name: str,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The `applied_rows` of each run, once for every date that the run serves, which becomes column ``name``."""
-    return repeat_for_days(applied_rows(entries, calendar, served, policy), "run_date", served, name)
+def many_snapshots(versions: DataFrame, served: Mapping[date, Sequence[date]]) -> DataFrame:
+    """Several snapshots at once, from flat rows that have a ``source_date`` and the snapshots each source serves.
+
+    A row stays in force until its CVE's next source. That is settled first, so rows are copied to their snapshots
+    only after the last shuffle.
+    """
+    next_source = "lead(source_date) OVER (PARTITION BY NVD_CVE_ID ORDER BY source_date)"
+    timed = extend(upsert(versions, within=["source_date"]), replaced_on=next_source)
+    copies = repeat_for_days(timed, "source_date", served, "snapshot_date")
+    return copies.where("replaced_on IS NULL OR snapshot_date < replaced_on").drop("source_date", "replaced_on")
 
 
 def ledger(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:

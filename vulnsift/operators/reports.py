@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from vulnsift.functions.cvss.severity import SEVERITIES, is_urgent, or_unscored
 from vulnsift.functions.dates import leading_date
+from vulnsift.functions.nested import each
 from vulnsift.functions.sql import literal, one_of, rows_of, struct
 from vulnsift.operators import mentions, nvd
 from vulnsift.operators.frames import aggregate, compare_with_previous, extend, project, tally, union_by_name
@@ -55,9 +56,7 @@ def severity_counts(report: DataFrame) -> DataFrame:
     """The size of each base and each temporal severity, with its ``place`` from the largest down."""
     kinds = [struct(kind=literal(kind), severity=or_unscored(f"{kind}_severity")) for kind in ("base", "temporal")]
     sizes = aggregate(report.selectExpr(rows_of(kinds)), "kind", "severity", n_cves="count(*)")
-    # There are at most twelve groups, so one task can finish, rank and sort them without further shuffles.
-    ranked = extend(sizes.coalesce(1), place="row_number() OVER (PARTITION BY kind ORDER BY n_cves DESC, severity)")
-    return ranked.orderBy("kind", "place")
+    return extend(sizes, place="row_number() OVER (PARTITION BY kind ORDER BY n_cves DESC, severity)")
 
 
 def severity_totals(report: DataFrame, bands: Sequence[str] = SEVERITIES) -> DataFrame:
@@ -144,9 +143,10 @@ def product_ranking(report: DataFrame) -> DataFrame:
 
 def lead_times(snapshot: DataFrame, exploits: DataFrame, edition: DataFrame) -> DataFrame:
     """The days from each NVD CVE's publication to its first indexed exploit and to its known-exploited listing."""
+    released = leading_date("date_published")
     sightings = union_by_name(
         [
-            project(mentions.indexed_exploits(exploits), "CVE_ID", exploit_date=leading_date("date_published")),
+            project(mentions.read_exploit_codes(exploits), CVE_ID=each("cve_ids"), exploit_date=released),
             project(edition, "CVE_ID", "kev_entry_id", kev_date=leading_date("date_added")),
         ]
     )

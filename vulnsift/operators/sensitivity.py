@@ -1,7 +1,7 @@
 """What the scores owe to the choice of policy, sources and threshold.
 
-Each study scores a CVE for the two maturity levels that its variants can lead to, and derives all the variants
-from those. None repeats the scoring job or multiplies rows.
+Each study scores a CVE at most twice, in the same pass, and derives all its variants from those scores. None reads
+its input again or multiplies rows.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,13 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.cvss.severity import severity
+from vulnsift.functions.cvss.severity import is_urgent, or_unscored, severity
 from vulnsift.functions.sql import first_match
 from vulnsift.operators import epss
 from vulnsift.operators.frames import aggregate, extend, first_per_key, project, tally
 from vulnsift.operators.scoring import rescore, score_scenarios
 from vulnsift.operators.temporal import maturity_by_count, maturity_by_rules
-from vulnsift.policy import SIGNALS
+from vulnsift.policy import KNOWN_EXPLOITED_SIGNALS, SIGNALS, Policy
 
 _BITS = {signal: 1 << position for position, signal in enumerate(SIGNALS)}
 _SIGNAL_BITS = " + ".join(f"{signal} * {bit}" for signal, bit in _BITS.items())
@@ -58,6 +58,24 @@ def policy_comparison(rows: DataFrame) -> DataFrame:
     )
 
 
+def legacy_impact(rows: DataFrame) -> DataFrame:
+    """Cross the temporal severities under the legacy policy and the current one, unscored CVEs included."""
+    legacy = project(
+        rescore(rows, Policy(legacy=True)),
+        *rows.columns,
+        legacy_score="temporal_score",
+        legacy_severity=or_unscored("temporal_severity"),
+    )
+    return aggregate(
+        extend(rescore(legacy), current_severity=or_unscored("temporal_severity")),
+        "legacy_severity",
+        "current_severity",
+        n_cves="count(*)",
+        n_raised="count_if(temporal_score > legacy_score)",
+        n_lowered="count_if(temporal_score < legacy_score)",
+    )
+
+
 def signal_ablation(rows: DataFrame) -> DataFrame:
     """Per signal: the CVEs that it flags, flags alone, and whose score or severity would fall without it.
 
@@ -125,3 +143,34 @@ def threshold_sweep(enriched: DataFrame, percents: Sequence[int] = range(10, 100
         n_high=f"{band} = 'HIGH'",
         n_score_changed=f"{is_on} != kind.is_on_now AND kind.score_differs",
     )
+
+
+def triage_coverage(enriched: DataFrame) -> DataFrame:
+    """For each way of choosing what to fix: how many scored CVEs it picks, and how many known-exploited among them.
+
+    ``coverage`` is the share of the known-exploited that are picked, and ``efficiency`` their share of the picks.
+    Temporal scores are computed without the known-exploited lists, which would give the answer away.
+    """
+    blind = maturity_by_count(" - ".join(["Sum_of_Flagging_Sources", *KNOWN_EXPLOITED_SIGNALS]))
+    picks = project(
+        score_scenarios(enriched, blind_tenths=blind).where("blind_tenths IS NOT NULL"),
+        is_exploited="KEV = 1",
+        by_base=is_urgent(severity("base_tenths", "cvss_family")),
+        by_temporal=is_urgent(severity("blind_tenths", "cvss_family")),
+        by_probability="EPSS_Above_Threshold = 1",
+    )
+    strategies = {
+        "base_severity": "kind.by_base",
+        "temporal_severity": "kind.by_temporal",
+        "probability": "kind.by_probability",
+        "temporal_severity_or_probability": "kind.by_temporal OR kind.by_probability",
+    }
+    is_picked = first_match((f"strategy = '{name}'", rule) for name, rule in strategies.items())
+    totals = tally(
+        picks,
+        [dict(strategy=name) for name in strategies],
+        n_picked=is_picked,
+        n_caught=f"{is_picked} AND kind.is_exploited",
+        n_exploited="kind.is_exploited",
+    )
+    return extend(totals, coverage="try_divide(n_caught, n_exploited)", efficiency="try_divide(n_caught, n_picked)")

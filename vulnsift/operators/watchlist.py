@@ -1,18 +1,17 @@
 """Answers for the CVEs that teams list against their assets.
 
 The watchlist is the largest table and the most lopsided: one famous CVE or one big team can hold a third of it.
-Lookups by CVE are salted, and anything per team is reduced by a finer key first. Rows with the same ``watch_id``
-are resent copies. Ids are matched exactly as typed.
+Lookups by CVE are salted for the ids in ``hot``, which `hot_cves` finds, and anything per team is reduced by a finer
+key first. Rows with the same ``watch_id`` are resent copies. Ids are matched exactly as typed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from vulnsift.functions.cvss.severity import is_urgent
+from vulnsift.functions.cve_ids import is_well_formed, tidied, with_plain_hyphens
 from vulnsift.functions.sql import one_of, rows_of, struct
 from vulnsift.operators import epss, kev
-from vulnsift.operators.frames import aggregate, project, top_per_key
+from vulnsift.operators.frames import aggregate, extend, project, top_per_key
 from vulnsift.operators.skew import HotKeys, find_hot_keys, look_up
 
 
@@ -21,24 +20,24 @@ def hot_cves(listings: DataFrame) -> HotKeys:
     return find_hot_keys(listings, "cve_id")
 
 
-def _answer_each(listings: DataFrame, answers: DataFrame, keys: Sequence[str] = ("cve_id",)) -> DataFrame:
-    """Left-join answers to listings, each listing once."""
-    return look_up(listings.distinct(), answers, keys, "left", hot=hot_cves(listings), spread_by="watch_id")
+def _answer_each(listings: DataFrame, answers: DataFrame, hot: HotKeys, *more_keys: str) -> DataFrame:
+    """Left-join answers to listings by CVE, each listing once."""
+    return look_up(listings.distinct(), answers, ["cve_id", *more_keys], "left", hot=hot, spread_by="watch_id")
 
 
-def feeds_knowing(listings: DataFrame, holdings: DataFrame) -> DataFrame:
+def feeds_knowing(listings: DataFrame, holdings: DataFrame, hot: HotKeys) -> DataFrame:
     """Per team, listed CVE and feed that holds it, the team's listings. ``holdings`` has ``(feed, CVE_ID)`` rows."""
     listed = aggregate(listings.where("cve_id != ''"), "team_id", "cve_id", n_listings="count(DISTINCT watch_id)")
     held = project(holdings, "feed", cve_id="CVE_ID").distinct()
-    known = look_up(listed, held, ["cve_id"], "inner", hot=hot_cves(listings), spread_by="team_id")
+    known = look_up(listed, held, ["cve_id"], "inner", hot=hot, spread_by="team_id")
     return known.select("team_id", "cve_id", "feed", "n_listings")
 
 
-def with_ransomware_flags(listings: DataFrame, edition: DataFrame) -> DataFrame:
+def with_kev_flags(listings: DataFrame, edition: DataFrame, hot: HotKeys) -> DataFrame:
     """Each listing, with whether a known-exploited edition has its CVE and ties it to ransomware."""
     flags = project(kev.one_per_cve(edition), cve_id="CVE_ID", flag="Ransomware_Affiliation")
     return project(
-        _answer_each(listings.select("watch_id", "team_id", "cve_id"), flags),
+        _answer_each(listings.select("watch_id", "team_id", "cve_id"), flags, hot),
         "watch_id",
         "team_id",
         "cve_id",
@@ -47,14 +46,14 @@ def with_ransomware_flags(listings: DataFrame, edition: DataFrame) -> DataFrame:
     )
 
 
-def with_probability(listings: DataFrame, file_lines: DataFrame) -> DataFrame:
+def with_probability(listings: DataFrame, file_lines: DataFrame, hot: HotKeys) -> DataFrame:
     """Each listing, with its CVE's ``EPSS`` in the dated lines of one file; null, never 0, if it has none."""
     answers = project(epss.daily_scores(file_lines), "EPSS", cve_id="CVE_ID")
-    answered = _answer_each(listings.select("watch_id", "team_id", "cve_id"), answers)
+    answered = _answer_each(listings.select("watch_id", "team_id", "cve_id"), answers, hot)
     return answered.select("watch_id", "team_id", "cve_id", "EPSS")
 
 
-def with_probability_as_listed(listings: DataFrame, lines: DataFrame) -> DataFrame:
+def with_probability_as_listed(listings: DataFrame, lines: DataFrame, hot: HotKeys) -> DataFrame:
     """Each listing, with the ``EPSS`` that a lookup would have returned on the day it was listed.
 
     The file depends on the day alone, so it is chosen before the join, which leaves a plain equi-join.
@@ -64,21 +63,21 @@ def with_probability_as_listed(listings: DataFrame, lines: DataFrame) -> DataFra
     chosen = f"CASE WHEN {one_of(day, files)} THEN {day} WHEN {one_of(day_before, files)} THEN {day_before} END"
     scores = epss.daily_scores(epss.dated_lines(lines, files))
     answers = project(scores, "EPSS", cve_id="CVE_ID", data_date="score_date")
-    answered = _answer_each(project(listings, "watch_id", "cve_id", data_date=chosen), answers, ["cve_id", "data_date"])
+    answered = _answer_each(project(listings, "watch_id", "cve_id", data_date=chosen), answers, hot, "data_date")
     return answered.select("watch_id", "cve_id", "data_date", "EPSS")
 
 
-def priorities(listings: DataFrame, report: DataFrame, count: int = 20) -> DataFrame:
+def priorities(listings: DataFrame, report: DataFrame, hot: HotKeys, count: int = 20) -> DataFrame:
     """Each team's most urgent scored CVEs, by temporal score and then by probability, with the assets affected."""
     details = ("base_score", "temporal_score", "temporal_severity", "EPSS")
     listed = aggregate(listings.where("cve_id != ''"), "team_id", "cve_id", n_assets="count(DISTINCT asset_id)")
     scored = project(report.where("temporal_score IS NOT NULL"), *details, cve_id="CVE_ID")
-    matched = look_up(listed, scored, ["cve_id"], "inner", hot=hot_cves(listings), spread_by="team_id")
+    matched = look_up(listed, scored, ["cve_id"], "inner", hot=hot, spread_by="team_id")
     top = top_per_key(matched, ["team_id"], "temporal_score DESC, EPSS DESC NULLS LAST, cve_id", count)
     return top.selectExpr("team_id", "place", "cve_id AS CVE_ID", *details, "n_assets")
 
 
-def exposure(listings: DataFrame, report: DataFrame) -> DataFrame:
+def exposure(listings: DataFrame, report: DataFrame, hot: HotKeys) -> DataFrame:
     """Per team, its urgent CVEs and the assets that they touch, before and after re-scoring. Counts are exact.
 
     Seven distinct counts would copy every row seven times. They concern only three kinds of thing, so each
@@ -90,7 +89,7 @@ def exposure(listings: DataFrame, report: DataFrame) -> DataFrame:
         was_urgent=is_urgent("base_severity"),
         is_urgent=is_urgent("temporal_severity"),
     )
-    judged = look_up(listings, urgency, ["cve_id"], "left", hot=hot_cves(listings), spread_by="watch_id")
+    judged = look_up(listings, urgency, ["cve_id"], "left", hot=hot, spread_by="watch_id")
     parts = [
         struct(listing="watch_id", cve="NULL", asset="NULL"),
         struct(listing="NULL", cve="nullif(cve_id, '')", asset="NULL"),
@@ -118,6 +117,26 @@ def exposure(listings: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
+def overdue(listings: DataFrame, past_due: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per team and listed CVE that is past its due date: by how many days, and on how many assets."""
+    deadlines = project(past_due, "due_date", "days_overdue", cve_id="CVE_ID")
+    matched = look_up(listings, deadlines, ["cve_id"], "inner", hot=hot, spread_by="watch_id")
+    return aggregate(matched, "team_id", "cve_id", "due_date", "days_overdue", n_assets="count(DISTINCT asset_id)")
+
+
+def id_repairs(listings: DataFrame, report: DataFrame) -> DataFrame:
+    """Each listed spelling that becomes a catalogued id once its case, padding and hyphens are put right.
+
+    Spellings are counted before the join, so a CVE brings one row per way of mistyping it, however famous it is.
+    """
+    mistyped = listings.where(f"NOT {is_well_formed('cve_id')}")
+    spellings = aggregate(mistyped, "cve_id", n_listings="count(DISTINCT watch_id)", n_teams="count(DISTINCT team_id)")
+    repaired = extend(spellings, likely_id=with_plain_hyphens(tidied("cve_id"))).where("likely_id != cve_id")
+    catalogued = project(report.where("CVE_TrueUp_Missing IS NOT NULL"), "temporal_severity", likely_id="CVE_ID")
+    found = repaired.join(catalogued, "likely_id")
+    return found.select("cve_id", "likely_id", "temporal_severity", "n_listings", "n_teams")
+
+
 def estimated_reach(listings: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per listed CVE, about how many assets and teams it touches, and when it was last listed.
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
 from vulnsift.operators import catalogue, reports
-from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS
+from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
 from vulnsift.plans import evidence
 from vulnsift.plans.feed_loads import store_downloads
 from vulnsift.plans.mitre_load import snapshot_mitre
 from vulnsift.plans.nvd_refresh import refresh_nvd
-from vulnsift.plans.publishing import ReportSet, complete_reports
+from vulnsift.plans.publishing import ReportSet, complete_reports, summarise
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import concurrently
 from vulnsift.sources.downloads import Downloads
@@ -46,10 +46,9 @@ def _store_evidence(feeds: Feeds, warehouse: Warehouse, run_date: date, policy:
     """Decode each costly feed once, into the warehouse, and return the day's evidence as read from there."""
 
     def mentions() -> DataFrame:
-        unwrapped = [feed.downloads(feeds.table(feed.table)) for feed in WRAPPED_FEEDS]
         unreadable = feeds.unreadable_files(nvd_days=dates_between(run_date.replace(day=1), run_date))
-        stored = store_downloads([*unwrapped, *unreadable], warehouse, run_date)
-        return stored.unionByName(evidence.mentions(feeds, PLAIN_FEEDS))
+        stored = store_downloads([*evidence.findings(feeds, WRAPPED_FEEDS), *unreadable], warehouse, run_date)
+        return mentions_in([stored, *evidence.findings(feeds, PLAIN_FEEDS)])
 
     tables = concurrently(
         feeds.spark,
@@ -112,11 +111,15 @@ def backfill(
     *,
     policy: Policy = DEFAULT_POLICY,
     input_format: InputFormat = "tables",
+    full_only: bool = False,
 ) -> DataFrame:
     """Publish the reports of a range of dates as each day would have seen them, and return them as read back.
 
     All dates are computed together, so the feeds are decoded once. A date on which some feed has no rows publishes
     nothing, is noted in the run log, and doesn't hold up the others.
+
+    Args:
+        full_only: Leave out the partial reports and their exports, for a history that is only analysed.
     """
     if not (days := dates_between(first_date, last_date)):
         raise ValueError(f"{last_date} is before {first_date}")
@@ -124,12 +127,14 @@ def backfill(
     with warehouse.run_log.attempt("backfill", last_date) as record:
         feeds = _open_feeds(spark, input_location, input_format, first_date, last_date)
         full = warehouse.full_reports.stage(evidence.reports_for_dates(feeds, days, policy), *days)
-        written = complete_reports(full, warehouse)
-        record.update({str(day): asdict(summary) for day, summary in written.summaries.items()}, policy=asdict(policy))
-        complete = [day for day, summary in written.summaries.items() if not summary.empty_feeds]
-        for day in days:
-            if day in complete:
-                written.publish(day)
+        written = None if full_only else complete_reports(full, warehouse)
+        summaries = written.summaries if written else summarise(full.read(), days)
+        record.update({str(day): asdict(summary) for day, summary in summaries.items()}, policy=asdict(policy))
+        complete = []
+        for day, summary in summaries.items():
+            if summary.empty_feeds:
+                log.warning("no report for %s: no rows from %s", day, ", ".join(summary.empty_feeds))
             else:
-                log.warning("no report for %s: no rows from %s", day, ", ".join(written.summaries[day].empty_feeds))
-    return full.read(*complete) if complete else full.read().limit(0)
+                (written or full).publish(day)
+                complete.append(day)
+    return full.read(*complete) if complete else full.read().where("false")

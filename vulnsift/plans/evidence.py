@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from vulnsift.functions.sql import literal
 from vulnsift.operators import catalogue, epss, kev, mitre, nvd_snapshots, reports
 from vulnsift.operators.catalogue import Evidence
-from vulnsift.operators.frames import days_served, distinct_days, extend, repeat_for_days, union_by_name
-from vulnsift.operators.mentions import MENTION_FEEDS, MentionFeed
+from vulnsift.operators.frames import days_served, distinct_days, extend, repeat_for_days
+from vulnsift.operators.mentions import MENTION_FEEDS, MentionFeed, mentions_in
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import concurrently
@@ -47,8 +47,20 @@ def epss_file(feeds: Feeds, run_date: date) -> DataFrame:
     return epss.current_file(feeds.table("epss_scores"), run_date)
 
 
-def mentions(feeds: Feeds, among: Iterable[MentionFeed] = MENTION_FEEDS) -> DataFrame:
-    return union_by_name(feed.mentions(feeds.table(feed.table)) for feed in among)
+def findings(feeds: Feeds, among: Iterable[MentionFeed]) -> list[DataFrame]:
+    return [feed.findings(feeds.table(feed.table)) for feed in among]
+
+
+def mentions(feeds: Feeds) -> DataFrame:
+    return mentions_in(findings(feeds, MENTION_FEEDS))
+
+
+def holdings(feeds: Feeds, run_date: date) -> DataFrame:
+    """Which ids each of the eight intelligence feeds holds on the run date."""
+    sources = concurrently(
+        feeds.spark, lambda: kev_edition(feeds, run_date), lambda: epss_file(feeds, run_date), lambda: mentions(feeds)
+    )
+    return catalogue.feed_holdings(*sources)
 
 
 def gather(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> Evidence:
@@ -70,7 +82,8 @@ def gather_for_dates(feeds: Feeds, run_dates: Sequence[date], policy: Policy = D
     def dated_nvd() -> DataFrame:
         calendar = nvd_calendar(feeds)
         _, served = calendar.ingredients(run_dates)
-        return nvd_snapshots.rows_by_snapshot(feeds.table("nvd_entries"), calendar, served, "report_date", policy)
+        applied = nvd_snapshots.applied_rows(feeds.table("nvd_entries"), calendar, served, policy)
+        return repeat_for_days(applied, "run_date", served, "report_date")
 
     def dated_kev() -> DataFrame:
         entries = feeds.table("kev_entries")

@@ -44,23 +44,23 @@ def load_epss(feeds: Feeds, run_date: date, threshold: float = EPSS_THRESHOLD) -
 
 
 def store_downloads(downloads: Sequence[DataFrame], warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Store unwrapped downloads, as the record of which were skipped and why, and return the mentions in them."""
+    """Store unwrapped downloads, as the record of which were skipped and why, and return them as read back."""
     rows, counts = counted(union_by_name(downloads), n_damaged="problem IS NOT NULL")
     stored = warehouse.downloads.write(rows, run_date)
     if n_damaged := counts.get["n_damaged"]:
         log.warning("%d damaged downloads, listed in %s", n_damaged, warehouse.downloads.folder.location)
-    return mentions_in(stored)
+    return stored
 
 
 def load_mentions(feed: MentionFeed, feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:
     """One mention feed as one row per id, with its signal and ``n_mentions``."""
     landed = feeds.table(feed.table)
     if feed.download:
-        found = store_downloads([feed.downloads(feed.without_repeats(landed))], warehouse, run_date)
+        found = mentions_in([store_downloads([feed.findings(feed.without_repeats(landed))], warehouse, run_date)])
         require_rows(**{feed.name: found})
         return feed.count(found)
-    require_rows(**{feed.name: feed.mentions(landed)})
-    return feed.count(feed.mentions(feed.without_repeats(landed)))
+    require_rows(**{feed.name: mentions_in([feed.findings(landed)])})
+    return feed.count(mentions_in([feed.findings(feed.without_repeats(landed))]))
 
 
 def load_enriched(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -73,7 +73,9 @@ def load_enriched(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY)
 
 def _damaged(feeds: Feeds, feed: MentionFeed) -> DataFrame:
     damaged = feed.read(feeds.table(feed.table)).where("problem IS NOT NULL")
-    return project(damaged, feed=literal(feed.name), download="download", reason="problem", content="binary(content)")
+    return project(
+        damaged, feed=literal(feed.name), download=feed.download, reason="problem", content="binary(content)"
+    )
 
 
 def quarantine_downloads(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:

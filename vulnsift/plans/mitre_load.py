@@ -47,11 +47,11 @@ def bundle_years(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFram
     a small year becomes one, and a crowded year is split over many tasks.
     """
     files = project(
-        mitre.parse_files(feeds.table("mitre_files"), mitre.RECORD_ID),
+        mitre.identify_files(feeds.table("mitre_files")),
         "file_path",
         "file_status",
+        "cve_id",
         bundle=paths.top_folder("file_path"),
-        cve_id="Mitre_CVE_ID",
         record=f"IF({_IS_SKIPPED}, NULL, CAST(content AS STRING))",
     )
     is_plain_name = matches("bundle", r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z")

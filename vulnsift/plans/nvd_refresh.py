@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from vulnsift.errors import EmptyFeedError
-from vulnsift.functions.sql import one_of
+from vulnsift.functions.sql import literal, one_of
 from vulnsift.operators import nvd_audit, nvd_snapshots
-from vulnsift.operators.frames import first_per_key, repeat_for_days
+from vulnsift.operators.frames import extend, first_per_key
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.plans.evidence import nvd_calendar
 from vulnsift.policy import DEFAULT_POLICY, Policy
@@ -43,12 +43,14 @@ def _snapshots_of(
 ) -> DataFrame:
     """The rows of the given snapshots, each built on the newest earlier one that is stored."""
     bases, runs = calendar.ingredients(days, snapshots.published())
-    changes = nvd_snapshots.rows_by_snapshot(entries, calendar, runs, "target_date", policy)
-    tables = [changes]
+    changes = nvd_snapshots.applied_rows(entries, calendar, runs, policy)
+    versions = extend(changes, source_date="run_date")
     if bases:
-        stored = snapshots.read(*bases, schema=changes.drop("target_date").schema)
-        tables.append(repeat_for_days(stored, "snapshot_date", bases, "target_date").drop("snapshot_date"))
-    return nvd_snapshots.upsert(*tables, within=["target_date"]).withColumnRenamed("target_date", "snapshot_date")
+        stored = snapshots.read(*bases, schema=changes.schema)
+        versions = versions.unionByName(stored.withColumnRenamed("snapshot_date", "source_date"))
+    if len(days) == 1:
+        return extend(nvd_snapshots.upsert(versions.drop("source_date")), snapshot_date=literal(days[0]))
+    return nvd_snapshots.many_snapshots(versions, bases | runs)
 
 
 def load_full_listing(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:

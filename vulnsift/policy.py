@@ -17,6 +17,10 @@ SIGNALS = (
     "Mitre_PacketStorm",
 )
 
+# The signals that say outright that a CVE is exploited. Whatever is judged by how well it finds such CVEs must do
+# without them.
+KNOWN_EXPLOITED_SIGNALS = ("KEV", "Ransomware_Affiliation", "Vulncheck_KEV")
+
 EPSS_THRESHOLD = 0.4
 
 

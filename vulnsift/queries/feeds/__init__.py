@@ -14,7 +14,7 @@ from vulnsift.sources.tables import LandedTables, read_table
 
 def kev_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current known-exploited catalogue as two signals per CVE: listed, and used by ransomware."""
-    return feed_loads.load_kev(LandedTables(spark, data_dir), run_date).drop("date_added")
+    return feed_loads.load_kev(LandedTables(spark, data_dir), run_date).drop("date_added", "due_date")
 
 
 def kev_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

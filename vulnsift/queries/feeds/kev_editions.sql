@@ -5,7 +5,8 @@ SELECT
     1 AS KEV,
     if(known_ransomware_campaign_use = 'Known', 1, 0) AS Ransomware_Affiliation,
     data_date,
-    date_added
+    date_added,
+    due_date
 FROM kev_dated_entries
 WHERE cve_id != ''
 QUALIFY row_number() OVER (PARTITION BY data_date, cve_id ORDER BY kev_entry_id) = 1

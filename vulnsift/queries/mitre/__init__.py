@@ -9,6 +9,8 @@ from vulnsift.plans import evidence, mitre_load
 from vulnsift.queries import RUN_DATE, scratch_warehouse
 from vulnsift.sources.tables import LandedTables, read_table
 
+_EXTRAS = ("Mitre_Replaced_By", "Mitre_otherKeys")
+
 
 def mitre_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON file is valid in encoding and syntax."""
@@ -25,7 +27,13 @@ def mitre_catalogue_load(spark: SparkSession, data_dir: str, run_date: date = RU
     """Flatten the records and store them as the day's snapshot: one row per file with an id."""
     feeds = LandedTables(spark, data_dir)
     snapshot = mitre_load.snapshot_mitre(feeds, scratch_warehouse(spark), run_date, allow_empty=True)
-    return snapshot.drop("Mitre_Replaced_By", "Mitre_otherKeys")
+    return snapshot.drop(*_EXTRAS)
+
+
+def mitre_bundle_reload(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Pack the files by year, and build the flat table from the bundles alone, as later reads of a big tree should."""
+    bundled = mitre_load.bundle_years(LandedTables(spark, data_dir), scratch_warehouse(spark), run_date)
+    return mitre.records(mitre.flatten_files(mitre.files_in_bundles(bundled))).drop(*_EXTRAS)
 
 
 def mitre_year_union(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

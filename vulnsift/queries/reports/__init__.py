@@ -68,9 +68,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def report_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, n_days: int = 6) -> DataFrame:
-    """Publish the reports of the last days as each would have seen them, and return the severity trend."""
-    first_date = run_date - timedelta(n_days - 1)
-    return reports.severity_trend(backfill(spark, data_dir, scratch_warehouse(spark).location, first_date, run_date))
+    """Publish the full reports of the last days as each would have seen them, and return the severity trend."""
+    first_date, location = run_date - timedelta(n_days - 1), scratch_warehouse(spark).location
+    return reports.severity_trend(backfill(spark, data_dir, location, first_date, run_date, full_only=True))
 
 
 def report_day_diff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -94,6 +94,11 @@ def epss_threshold_sweep(spark: SparkSession, data_dir: str, run_date: date = RU
     return sensitivity.threshold_sweep(evidence.enriched(LandedTables(spark, data_dir), run_date))
 
 
+def triage_strategy_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much work each way of prioritising makes, and how many known-exploited CVEs it catches."""
+    return sensitivity.triage_coverage(evidence.enriched(LandedTables(spark, data_dir), run_date))
+
+
 def cwe_risk_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which kinds of weakness stay severe and get exploited."""
     return reports.weakness_profile(evidence.report(LandedTables(spark, data_dir), run_date))

@@ -74,6 +74,11 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.policy_comparison(sensitivity.first_submissions(_submissions(spark, data_dir)))
 
 
+def legacy_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How severities move for a user who gives up the legacy policy."""
+    return sensitivity.legacy_impact(sensitivity.first_submissions(_submissions(spark, data_dir)))
+
+
 def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What losing each intelligence source would do to the scores."""
     return sensitivity.signal_ablation(sensitivity.first_submissions(_submissions(spark, data_dir)))

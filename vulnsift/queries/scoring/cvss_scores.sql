@@ -3,7 +3,7 @@
 WITH v2_parts AS (
     SELECT
         *,
-        10.41::DOUBLE * (1 - list_product([1 - [0, 0.275, 0.660][strpos('NPC', m[x])]::DOUBLE FOR x IN ['C', 'I', 'A']]))
+        10.41 * (1 - list_product([1 - [0, 0.275, 0.660][strpos('NPC', m[x])]::DOUBLE FOR x IN ['C', 'I', 'A']]))
             AS impact,
         20::DOUBLE * [0.395, 0.646, 1.0][strpos('LAN', m['AV'])] * [0.35, 0.61, 0.71][strpos('HML', m['AC'])]
             * [0.45, 0.56, 0.704][strpos('MSN', m['Au'])] AS ease

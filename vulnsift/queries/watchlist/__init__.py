@@ -1,56 +1,71 @@
 """Queries on the CVEs that teams list against their assets."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.operators import catalogue, watchlist
+from vulnsift.operators import kev, watchlist
+from vulnsift.operators.skew import HotKeys
 from vulnsift.plans import evidence
 from vulnsift.queries import RUN_DATE
 from vulnsift.session import concurrently
-from vulnsift.sources.tables import LandedTables, read_table
+from vulnsift.sources.tables import Feeds, LandedTables, read_table
+
+
+def _against(
+    spark: SparkSession,
+    data_dir: str,
+    operator: Callable[[DataFrame, DataFrame, HotKeys], DataFrame],
+    known: Callable[[Feeds], DataFrame],
+) -> DataFrame:
+    """Set the listings against what is ``known`` from the feeds, finding the hot CVEs while that is prepared."""
+    feeds = LandedTables(spark, data_dir)
+    listings = feeds.table("watchlist")
+    return operator(listings, *concurrently(spark, lambda: known(feeds), lambda: watchlist.hot_cves(listings)))
 
 
 def watchlist_feed_lookup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which intelligence feeds know the CVEs that each team lists."""
-    feeds = LandedTables(spark, data_dir)
-    sources = concurrently(
-        spark,
-        lambda: evidence.kev_edition(feeds, run_date),
-        lambda: evidence.epss_file(feeds, run_date),
-        lambda: evidence.mentions(feeds),
-    )
-    return watchlist.feeds_knowing(feeds.table("watchlist"), catalogue.feed_holdings(*sources))
+    return _against(spark, data_dir, watchlist.feeds_knowing, lambda feeds: evidence.holdings(feeds, run_date))
 
 
 def watchlist_ransomware_lookup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every listing, whether its CVE is known to be exploited and used by ransomware."""
-    feeds = LandedTables(spark, data_dir)
-    return watchlist.with_ransomware_flags(feeds.table("watchlist"), evidence.kev_edition(feeds, run_date))
+    return _against(spark, data_dir, watchlist.with_kev_flags, lambda feeds: evidence.kev_edition(feeds, run_date))
 
 
 def watchlist_epss_lookup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every listing, the current exploit probability of its CVE."""
-    feeds = LandedTables(spark, data_dir)
-    return watchlist.with_probability(feeds.table("watchlist"), evidence.epss_file(feeds, run_date))
+    return _against(spark, data_dir, watchlist.with_probability, lambda feeds: evidence.epss_file(feeds, run_date))
 
 
 def watchlist_epss_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listing, the exploit probability as it stood on the day of listing."""
-    feeds = LandedTables(spark, data_dir)
-    return watchlist.with_probability_as_listed(feeds.table("watchlist"), feeds.table("epss_scores"))
+    return _against(spark, data_dir, watchlist.with_probability_as_listed, lambda feeds: feeds.table("epss_scores"))
 
 
 def watchlist_priorities(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each team's twenty most urgent CVEs after re-scoring."""
-    feeds = LandedTables(spark, data_dir)
-    return watchlist.priorities(feeds.table("watchlist"), evidence.report(feeds, run_date))
+    return _against(spark, data_dir, watchlist.priorities, lambda feeds: evidence.report(feeds, run_date))
 
 
 def watchlist_exposure(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much re-scoring shrinks each team's urgent workload, in CVEs and in assets."""
+    return _against(spark, data_dir, watchlist.exposure, lambda feeds: evidence.report(feeds, run_date))
+
+
+def watchlist_overdue_kev(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The known-exploited CVEs that each team lists although the date for fixing them has passed."""
+    return _against(
+        spark, data_dir, watchlist.overdue, lambda feeds: kev.past_due(evidence.kev_edition(feeds, run_date), run_date)
+    )
+
+
+def watchlist_id_repairs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The mistyped ids that hide a catalogued CVE from every lookup, with the severity that goes unnoticed."""
     feeds = LandedTables(spark, data_dir)
-    return watchlist.exposure(feeds.table("watchlist"), evidence.report(feeds, run_date))
+    return watchlist.id_repairs(feeds.table("watchlist"), evidence.report(feeds, run_date))
 
 
 def exposed_assets_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def counted(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on the returned frame count in passing all ``n_rows``, and those that meet each condition."""
+    """Have the next action on the returned frame count all ``n_rows``, and those that meet each condition."""
     observation = Observation()
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in dict(conditions, n_rows="true").items())
     return rows.observe(observation, *counts), observation

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
 from vulnsift.functions import paths
+from vulnsift.functions.decoding import file_status
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators.cvss_keys import split_cvss_keys
-from vulnsift.operators.frames import checked_files, extend, project, with_file_status
+from vulnsift.operators.frames import extend, extend_once, parse_json_files, project
 from vulnsift.sources.file_tree import read_file_tree
 from vulnsift.sources.schemas import NVD_METRIC_LISTS
 from vulnsift.sources.storage import Folder
@@ -66,12 +67,12 @@ def list_documents(spark: SparkSession, folder: str, partitioned: bool = False)
 
 def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file."""
-    return with_file_status(files, schema).drop("content")
+    return parse_json_files(files, schema).drop("content")
 
 
 def damaged_documents(files: DataFrame, feed: str) -> DataFrame:
     """Rows of ``(feed, download, problem)`` for the listed files that are not valid JSON."""
-    damaged = checked_files(files).where("file_status != 'valid'")
+    damaged = extend_once(files, file_status=file_status("content")).where("file_status != 'valid'")
     return project(damaged, feed=literal(feed), download="path", problem="file_status")
 
 
@@ -115,9 +116,8 @@ def nvd_page_entries(pages: DataFrame) -> DataFrame:
 
 def kev_catalogue_entries(catalogues: DataFrame) -> DataFrame:
     """One row per entry of the sound `KEV_CATALOGUE` documents, with its ``entry_position``."""
-    entries = _unfold(
-        catalogues, "value.vulnerabilities", "entry_position, entry", path="path", catalog_version="value.catalogVersion"
-    )
+    header = dict(path="path", catalog_version="value.catalogVersion")
+    entries = _unfold(catalogues, "value.vulnerabilities", "entry_position, entry", **header)
     return project(
         entries,
         "catalog_version",

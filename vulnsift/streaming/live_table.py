@@ -61,7 +61,7 @@ class LiveTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return self._spark.createDataFrame([], self._stored_schema).limit(0)
+            return self._spark.createDataFrame([], self._stored_schema).where("false")
         return self._spark.read.schema(self._stored_schema).parquet(*(self._folder / part.name for part in parts))
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:

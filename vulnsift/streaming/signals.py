@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from vulnsift.operators import epss
 from vulnsift.operators.catalogue import mention_flags
-from vulnsift.operators.frames import aggregate, extend, union_by_name
-from vulnsift.operators.mentions import MENTION_FEEDS
+from vulnsift.operators.frames import aggregate, extend
+from vulnsift.operators.mentions import MENTION_FEEDS, mentions_in
 from vulnsift.policy import EPSS_THRESHOLD
 from vulnsift.streaming.job import StreamJob, each_batch
 from vulnsift.streaming.live_table import LiveTable
@@ -21,7 +21,7 @@ def _ever_flagged(rows: DataFrame) -> DataFrame:
 
 def mention_table(streams: Mapping[str, DataFrame], location: str) -> StreamJob:
     """Keep, per id, which of the six mention feeds have ever named it. ``streams`` go by landed table name."""
-    mentions = union_by_name(feed.mentions(streams[feed.table]) for feed in MENTION_FEEDS if feed.table in streams)
+    mentions = mentions_in(feed.findings(streams[feed.table]) for feed in MENTION_FEEDS if feed.table in streams)
     table = LiveTable(mentions.sparkSession, f"{location}/table", mention_flags(mentions).schema, _ever_flagged)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

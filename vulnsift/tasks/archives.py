@@ -11,8 +11,10 @@ import pyarrow as pa
 
 from vulnsift.tasks.batches import in_batches
 
-MEMBER_COLUMNS = "file_path STRING, content BINARY, problem STRING, payload BINARY"
-_MEMBER_SCHEMA = pa.schema(dict(file_path=pa.string(), content=pa.binary(), problem=pa.string(), payload=pa.binary()))
+MEMBER_COLUMNS = "file_path STRING, content BINARY, zip_problem STRING, payload BINARY"
+_MEMBER_SCHEMA = pa.schema(
+    dict(file_path=pa.string(), content=pa.binary(), zip_problem=pa.string(), payload=pa.binary())
+)
 
 # What the zip module and its decompressors raise on damaged, encrypted or unsupported archives.
 _DAMAGE = (
