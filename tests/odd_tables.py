@@ -12,6 +12,7 @@ from vulnsift.sources.schemas import NVD_METRIC_LISTS
 ODD_TEXTS = (
     *("", " ", "\t", "null", "NaN", "ALL", "#x", "=1+1", "'", '"', '""', 'a"b,c', "a\\", '\\"', "a;b|c"),
     *("line\nbreak", "line\r\nbreak", "line\rbreak", "end\n", "naïve ✓", "\U0001f600", "～", "${env:HOME}", "%s"),
+    *("\x00", "a\x00b", "\x1f", "\x85", "\u2028", "\ufeffx", "\xa0"),
 )
 ODD_IDS = (
     *(f" {cve(1)}", f"{cve(2)}\n", f"\x0b{cve(3)}\t", cve(4).lower(), cve(5).replace("-", "‑")),

@@ -1,4 +1,4 @@
-from tests.builders import RUN_DATE, column, cve, smallest_feeds
+from tests.builders import RUN_DATE, column, cve, frame, smallest_feeds
 from vulnsift.cli import main
 
 
@@ -13,3 +13,10 @@ def test_a_query_shows_its_rows_or_exits_with_failure(spark, land, capsys):
     assert main([*arguments, "2025-03-06"], spark) == 0
     assert cve(1) in capsys.readouterr().out
     assert main([*arguments, "2025-03-09"], spark) == 1
+
+
+def test_a_stream_catches_up_and_exports_its_table(spark, tmp_path):
+    frame(spark, "nvd_entries", smallest_feeds()["nvd_entries"]).write.parquet(f"{tmp_path}/nvd_entries.parquet")
+    locations = ["--input", str(tmp_path), "--output", f"{tmp_path}/live", "--export", f"{tmp_path}/copy"]
+    assert main(["stream", "nvd-table", *locations], spark) == 0
+    assert column(spark.read.parquet(f"{tmp_path}/copy"), "NVD_CVE_ID", "entry_id") == {cve(1): 1, cve(2): 3}

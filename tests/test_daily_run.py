@@ -1,3 +1,4 @@
+import codecs
 import csv
 import json
 from collections import Counter
@@ -45,15 +46,16 @@ def test_a_rerun_replaces_its_own_date_unless_it_fails(spark, land, warehouse):
     backfill(spark, land(**tables).folder, warehouse.location, march(6), march(7))
     first = warehouse.partial_reports.published()
 
-    with pytest.raises(EmptyFeedError) as failure:
-        run_daily(spark, land(**tables | dict(epss_scores=[], github_notes=[])).folder, warehouse.location, RUN_DATE)
-    assert failure.value.feeds == ("epss", "github_poc")
+    for emptied in ({"epss_scores": "epss"}, {"github_notes": "github_poc", "nuclei_blobs": "nuclei"}):
+        with pytest.raises(EmptyFeedError) as failure:
+            run_daily(spark, land(**tables | dict.fromkeys(emptied, [])).folder, warehouse.location, RUN_DATE)
+        assert failure.value.feeds == tuple(emptied.values())
     assert warehouse.partial_reports.published() == first
 
     tables["exploitdb_rows"].pop()
     run_daily(spark, land(**tables).folder, warehouse.location, RUN_DATE)
     assert Counter(row.report_date for row in warehouse.partial_reports.read().collect()) == {march(6): 3, march(7): 2}
-    assert statuses(warehouse) == ["succeeded", "failed", "succeeded"]
+    assert statuses(warehouse) == ["succeeded", "failed", "failed", "succeeded"]
 
 
 def test_a_run_stopped_just_before_publishing_shows_nothing(spark, land, warehouse):
@@ -134,7 +136,8 @@ def test_text_survives_both_forms_of_the_partial_report(spark, land, warehouse):
     assert stored == texts | {cve(1): "", cve(2): "", cve(3): None}
     exported = {}
     for part in Path(warehouse.partial_reports_csv.published()[RUN_DATE].removeprefix("file:")).glob("*.csv"):
-        with part.open(newline="", encoding="utf-8") as lines:
+        assert part.read_bytes().startswith(codecs.BOM_UTF8 + b"CVE_ID,")
+        with part.open(newline="", encoding="utf-8-sig") as lines:
             exported |= {row["CVE_ID"]: row["NVD_Description"] for row in csv.DictReader(lines)}
     assert not any(text.startswith(("=", "+", "-", "@")) for text in exported.values())
     restored = {cve_id: text.removeprefix("'") for cve_id, text in exported.items()}
@@ -146,7 +149,7 @@ def test_the_wide_report_has_a_plain_column_for_every_key(spark, land):
     tables["mitre_files"].append(record_file(cve(2), metrics=[{"cvssV3_1": {"baseScore": 5, "scope": "CHANGED"}}]))
     tables["nvd_entries"][2]["metrics"]["cvssMetricV31"][0]["cvssData"]["otherKeys"] = {"scope": "UNCHANGED"}
     wide = reports.full_report_wide(spark, land(**tables).folder)
-    assert {kind for _, kind in wide.dtypes} == {"string", "int", "double", "boolean", "date"}
+    assert {kind for _, kind in wide.dtypes} == {"string", "int", "bigint", "double", "boolean", "date"}
     (row,) = wide.where(f"CVE_ID = '{cve(2)}'").collect()
     assert (row.NVD_scope, row.Mitre_scope, row.Mitre_baseScore, row.temporal_score) == ("UNCHANGED", "CHANGED", 5, 8.5)
     assert json.loads(row.NVD_Reference_Urls) == {"https://vendor.example/fix": ["Patch"]}

@@ -31,7 +31,7 @@ def python_accepts(text: str) -> bool:
 def test_json_is_judged_as_python_judges_it(spark):
     sound = '{"a": [1, -2.5e3, true, null, {"b": "c\\n\\u00e9"}], "skipped": {"d": [0, "e"]}, "a": []}'
     chance = random.Random(1)
-    cases = {"", " ", "NaN", "[1,]", "01", "1,2", "{'a': 1}", '"\t"', "﻿{}", "{} {}", '1],"seal":0}', "/**/1"}
+    cases = {"", " ", "NaN", "[1,]", "01", "1,2", "{'a': 1}", '"\t"', "\ufeff{}", "{} {}", '1],"seal":0}', "/**/1"}
     for _ in range(4000):
         at = chance.randrange(len(sound) + 1)
         cases.add(sound[:at] + chance.choice(['', *'{}[]",:\\ \n\x0c0-.ex']) + sound[at + chance.choice((0, 1, 99)) :])
@@ -40,6 +40,12 @@ def test_json_is_judged_as_python_judges_it(spark):
     assert evaluated(spark, on_json("text", "STRUCT<a: ARRAY<STRING>>", "true", "false"), cases) == expected
 
 
+def test_a_very_long_string_is_still_json(spark):
+    length = on_json("text", "STRING", "length(value)")
+    huge = spark.range(1).selectExpr("""concat('"', repeat('a', int(id) + 25000000), '"') AS text""")
+    assert huge.selectExpr(length).first()[0] == 25_000_000
+
+
 def test_a_mistyped_value_spares_its_neighbours(spark):
     text = '{"items": [{"n": 1}, "text", {"n": 3}], "other": 7, "name": "kept"}'
     schema = "STRUCT<items: ARRAY<STRUCT<n: INT>>, other: ARRAY<INT>, name: STRING>"

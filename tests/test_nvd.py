@@ -8,7 +8,7 @@ from vulnsift import EmptyFeedError, Policy
 from vulnsift.operators import nvd, nvd_audit
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.plans import evidence
-from vulnsift.plans.nvd_refresh import load_full_listing, refresh_nvd
+from vulnsift.plans.nvd_refresh import keep_ledger, load_full_listing, refresh_nvd
 from vulnsift.sources.tables import LandedTables
 from vulnsift.sources.warehouse import Warehouse
 
@@ -96,7 +96,6 @@ def test_updates_win_by_position_and_delete_nothing(land, warehouse):
     snapshot = refresh_nvd(land(nvd_entries=HISTORY), warehouse, RUN_DATE)
     assert winners(snapshot) == {cve(1): 5, cve(2): 2, cve(3): 3, cve(4): 4, cve(5): 8}
     assert list(warehouse.nvd_snapshots().published()) == [march(5), march(6), march(7)]
-    assert warehouse.nvd_snapshots().newest_before(RUN_DATE) == march(6)
     assert column(warehouse.short_fetches.read(), "run_date", "n_received") == {march(5): 4}
 
 
@@ -110,6 +109,23 @@ def test_an_update_builds_on_the_stored_snapshot_and_replaces_only_its_own(land,
     assert sorted(winners(warehouse.nvd_snapshots().read(RUN_DATE)).values()) == [2, 3, 4, 5, 21]
 
 
+def test_a_day_without_entries_uses_the_last_snapshot_untouched(land, warehouse):
+    feeds = land(nvd_entries=HISTORY)
+    latest, stored = winners(refresh_nvd(feeds, warehouse, RUN_DATE)), warehouse.nvd_snapshots().published()
+    assert winners(refresh_nvd(feeds, warehouse, march(8))) == latest
+    assert warehouse.nvd_snapshots().published() == stored
+
+
+def test_the_ledger_describes_what_is_stored(land, warehouse):
+    load_full_listing(land(nvd_entries=[nvd_entry(0, cve(9), march(1))]), warehouse, march(1))
+    expected = [
+        (march(5), "rebuild", march(1), 4, 4, 0, 1),
+        (march(6), "update", march(5), 4, 0, 1, 0),
+        (march(7), "update", march(6), 5, 1, 0, 0),
+    ]
+    assert_same_rows(keep_ledger(land(nvd_entries=HISTORY), warehouse).collect(), expected)
+
+
 def test_running_daily_equals_catching_up(spark, odd_dir, warehouse, tmp_path):
     feeds, at_once = LandedTables(spark, odd_dir), Warehouse(spark, str(tmp_path / "at_once"))
     for day in evidence.nvd_calendar(feeds).days[:6]:

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, settings, shared_tables
 from vulnsift.operators.ranking import with_global_rank
-from vulnsift.operators.skew import HotKeys, find_hot_keys, look_up
+from vulnsift.operators.skew import find_hot_keys, look_up
 from vulnsift.queries.index import QUERIES
 from vulnsift.session import shared_folder
 
@@ -52,9 +52,8 @@ def lopsided(spark):
 
 
 def test_hot_keys_are_found_and_sized(lopsided):
-    hot = find_hot_keys(lopsided, "key", rows_per_slice=100)
-    assert (set(hot.values), hot.slices) == ({"it's hot", None}, 30)
-    assert find_hot_keys(lopsided, "key") == HotKeys()
+    assert find_hot_keys(lopsided, "key", rows_per_slice=100) == {"it's hot": 30, None: 30}
+    assert find_hot_keys(lopsided, "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

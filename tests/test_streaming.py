@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import V2_HIGH, V3_CRITICAL, column, cve, epss_line, file_row, frame, march, nvd_entry, record
 from tests.support import assert_same_rows
 from vulnsift.operators.frames import first_per_key
-from vulnsift.operators.skew import HotKeys
 from vulnsift.sources.tables import stream_table
 from vulnsift.streaming import catalogues, scores, signals, watchlist
 from vulnsift.streaming.live_table import LiveTable
@@ -98,7 +97,7 @@ def listing(watch_id: int, team_id: int, hour: int, cve_id: str = cve(1)) -> dic
     return dict(watch_id=watch_id, team_id=team_id, cve_id=cve_id, listed_at=datetime(2025, 3, 1, hour, 30))
 
 
-HOT = HotKeys((cve(1),), slices=3)
+HOT = {cve(1): 3}
 
 
 def test_a_resent_listing_raises_no_second_alert(spark, deliver):

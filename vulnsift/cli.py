@@ -36,6 +36,11 @@ _SIMPLE_STREAMS = {
 }
 
 
+def probability(text: str) -> float:
+    """Check a threshold while the arguments are parsed, before Spark starts."""
+    return Policy(epss_threshold=float(text)).epss_threshold
+
+
 def _policy(options: argparse.Namespace) -> Policy:
     return Policy(maturity=options.maturity, epss_threshold=options.epss_threshold, legacy=options.legacy)
 
@@ -86,6 +91,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.start(options.every).awaitTermination()
     else:
         job.catch_up()
+        if options.export:
+            job.read().write.parquet(options.export)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     for arguments in (daily, past):
         arguments.add_argument("--input-format", choices=("tables", "downloads"), default="tables")
         arguments.add_argument("--maturity", choices=("count", "rules"), default="count")
-        arguments.add_argument("--epss-threshold", type=float, default=EPSS_THRESHOLD)
+        arguments.add_argument("--epss-threshold", type=probability, default=EPSS_THRESHOLD)
         arguments.add_argument("--legacy", action="store_true", help="match legacy reports, defects included")
 
     command("refresh-nvd", _refresh_nvd).add_argument("--run-date", type=date.fromisoformat, required=True)
@@ -128,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=(*_SIMPLE_STREAMS, "mentions", "urgent-alerts", "hourly-counts"))
     stream.add_argument("--run-date", type=date.fromisoformat, help="the day that listings are checked against")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    afterwards = stream.add_mutually_exclusive_group()
+    afterwards.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    afterwards.add_argument("--export", help="a new location for a plain Parquet copy of the caught-up table")
 
     query = command("query", _query, needs_output=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
@@ -144,6 +153,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         options.run(spark or build_session(), options)
     except EmptyFeedError as error:
-        log.error("nothing was published: %s", error)
+        log.error("no result was published: %s", error)
         return 1
     return 0

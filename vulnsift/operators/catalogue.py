@@ -17,7 +17,7 @@ from vulnsift.operators.mentions import MENTION_FEEDS
 from vulnsift.policy import EPSS_THRESHOLD, SIGNALS
 
 # Each catalogue column, in report order, and the group in which it crosses the shuffle. Catalyst prunes a group
-# from scan and shuffle if none of its columns is used.
+# from scan and shuffle if none of its columns is used. The unprefixed ones name the entry and the file that won.
 NVD_COLUMNS = {
     "NVD_Source_Identifier": "nvd_details",
     "NVD_Date_Published": "nvd_details",
@@ -34,6 +34,8 @@ NVD_COLUMNS = {
     "NVD_baseScore": "nvd_details",
     "NVD_baseSeverity": "nvd_details",
     "NVD_otherKeys": "nvd_details",
+    "run_date": "nvd_details",
+    "entry_id": "nvd_details",
 }
 MITRE_COLUMNS = {
     "Mitre_Date_Published": "mitre_details",
@@ -52,6 +54,7 @@ MITRE_COLUMNS = {
     "Mitre_baseScore": "mitre_details",
     "Mitre_baseSeverity": "mitre_details",
     "Mitre_otherKeys": "mitre_details",
+    "file_path": "mitre_details",
 }
 
 _MISSING_SIDE = """CASE

@@ -20,10 +20,13 @@ def _contracted(links: DataFrame, links_at_once: int) -> tuple[DataFrame, int]:
     """Join the parents of every node to one another, shorten whatever else shares a task, store and count.
 
     The first contraction leaves a node one link per buffer, so a node with very many sends few into the shuffle.
+    Its input is sorted so that a task that is run again cuts the same buffers, and sends the same links.
     """
-    in_task = partial(contract, links_at_once)
-    by_node = links.mapInArrow(in_task, LINK_COLUMNS).repartition("node").sortWithinPartitions("node")
-    stored, totals = checkpoint_and_count(by_node.mapInArrow(in_task, LINK_COLUMNS))
+
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("node", "parent").mapInArrow(partial(contract, links_at_once), LINK_COLUMNS)
+
+    stored, totals = checkpoint_and_count(in_tasks(in_tasks(links).repartition("node")))
     return stored, totals["n_rows"]
 
 

@@ -87,12 +87,12 @@ def many_snapshots(versions: DataFrame, served: Mapping[date, Sequence[date]]) -
     return copies.where("replaced_on IS NULL OR snapshot_date < replaced_on").drop("source_date", "replaced_on")
 
 
-def ledger(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Per run of the calendar: the size of its snapshot, and the ids that it added, replaced and dropped."""
+def ledger(snapshots: DataFrame, snapshot_dates: Sequence[date], calendar: RunCalendar) -> DataFrame:
+    """Per run: the size of its snapshot, and the ids added, replaced and dropped since the newest earlier one."""
     before_all = date.min
     changes = compare_with_previous(
         snapshots,
-        [before_all, *calendar.days],
+        [before_all, *snapshot_dates],
         day="snapshot_date",
         key="NVD_CVE_ID",
         value="entry_id",
@@ -106,10 +106,10 @@ def ledger(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
         n_replaced="count_if(old != new)",
         n_dropped="count_if(old IS NOT NULL AND new IS NULL)",
     )
-    return counts.selectExpr(
+    return counts.where(one_of("snapshot_date", calendar.days)).selectExpr(
         "snapshot_date",
         f"IF({one_of('snapshot_date', calendar.rebuilds)}, 'rebuild', 'update') AS run_kind",
-        f"{previous_day('snapshot_date', calendar.days)} AS previous_date",
+        f"{previous_day('snapshot_date', snapshot_dates)} AS previous_date",
         "* EXCEPT (snapshot_date)",
     )
 

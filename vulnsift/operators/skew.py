@@ -6,42 +6,35 @@ finds the table below its size threshold.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.sql import one_of
+from vulnsift.functions.sql import lookup, one_of
 from vulnsift.operators.frames import aggregate, extend
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 1000
 
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Key values, null among them, whose rows are spread over ``slices`` tasks."""
-
-    values: tuple = ()
-    slices: int = 1
+# Key values, null among them, and the number of slices that each one's rows are dealt into.
+HotKeys = Mapping[object, int]
 
 
 def find_hot_keys(
     rows: DataFrame, key: str, n_rows: int | None = None, rows_per_slice: int = ROWS_PER_SLICE
 ) -> HotKeys:
-    """The keys with more rows than one task should join, from a count that reads only the key column.
+    """The keys with more rows than one slice should hold, from a count that reads only the key column.
 
     A key that is not among the `MAX_HOT_KEYS` largest holds under a thousandth of the rows, and is joined unsalted.
     Passing a known ``n_rows`` saves the count when the whole table fits one slice.
     """
     if n_rows is not None and n_rows <= rows_per_slice:
-        return HotKeys()
+        return {}
     sizes = aggregate(rows, key, n_rows="count(*)").where(f"n_rows > {rows_per_slice}")
     largest = sizes.orderBy("n_rows", ascending=False).take(MAX_HOT_KEYS)
-    if not largest:
-        return HotKeys()
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(tuple(row[0] for row in largest), min(math.ceil(largest[0].n_rows / rows_per_slice), 4 * width))
+    # A few slices per task even out the load; more would only mean more copies.
+    most = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {value: min(math.ceil(size / rows_per_slice), most) for value, size in largest}
 
 
 def look_up(
@@ -52,9 +45,11 @@ def look_up(
     Rows whose first key is hot are dealt into slices by a hash of ``spread_by``, so a retried task deals them the
     same way, and the table's rows for that key are copied to every slice.
     """
-    if not hot.values:
+    if not hot:
         return rows.join(table, list(keys), how)
-    is_hot = one_of(keys[0], hot.values)
-    dealt = extend(rows, salt=f"IF({keys[0]} IS NULL OR {is_hot}, int(pmod(xxhash64({spread_by}), {hot.slices})), 0)")
-    copied = extend(table, salt=f"explode(sequence(0, IF({is_hot}, {hot.slices - 1}, 0)))")
+    named = {value: slices for value, slices in hot.items() if value is not None}
+    slices = f"IF({one_of(keys[0], named)}, {lookup(keys[0], named)}, 1)"
+    row_slices = f"IF({keys[0]} IS NULL, {hot.get(None, 1)}, {slices})"
+    dealt = extend(rows, salt=f"int(pmod(xxhash64({spread_by}), {row_slices}))")
+    copied = extend(table, salt=f"explode(sequence(0, {slices} - 1))")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")

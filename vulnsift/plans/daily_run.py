@@ -12,7 +12,7 @@ from vulnsift.errors import EmptyFeedError
 from vulnsift.operators import catalogue, reports
 from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
 from vulnsift.plans import evidence
-from vulnsift.plans.feed_loads import store_downloads
+from vulnsift.plans.feed_loads import non_empty, store_downloads
 from vulnsift.plans.mitre_load import snapshot_mitre
 from vulnsift.plans.nvd_refresh import refresh_nvd
 from vulnsift.plans.publishing import ReportSet, complete_reports, summarise
@@ -54,8 +54,8 @@ def _store_evidence(feeds: Feeds, warehouse: Warehouse, run_date: date, policy:
         feeds.spark,
         lambda: refresh_nvd(feeds, warehouse, run_date, policy, catch_up=False),
         lambda: snapshot_mitre(feeds, warehouse, run_date),
-        lambda: evidence.kev_edition(feeds, run_date),
-        lambda: evidence.epss_file(feeds, run_date),
+        lambda: non_empty("kev", evidence.kev_edition(feeds, run_date)),
+        lambda: non_empty("epss", evidence.epss_file(feeds, run_date)),
         mentions,
     )
     return catalogue.Evidence(*tables)

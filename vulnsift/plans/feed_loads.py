@@ -29,18 +29,21 @@ def require_rows(**feeds: DataFrame) -> None:
         raise EmptyFeedError(*empty)
 
 
+def non_empty(feed: str, rows: DataFrame) -> DataFrame:
+    """The rows of one feed, once it is known to have some."""
+    if rows.isEmpty():
+        raise EmptyFeedError(feed)
+    return rows
+
+
 def load_kev(feeds: Feeds, run_date: date) -> DataFrame:
     """The latest known-exploited edition not after the run date, one row per CVE."""
-    edition = evidence.kev_edition(feeds, run_date)
-    require_rows(kev=edition)
-    return kev.one_per_cve(edition)
+    return kev.one_per_cve(non_empty("kev", evidence.kev_edition(feeds, run_date)))
 
 
 def load_epss(feeds: Feeds, run_date: date, threshold: float = EPSS_THRESHOLD) -> DataFrame:
     """The run date's exploit probabilities, or else the previous day's, one row per CVE."""
-    lines = evidence.epss_file(feeds, run_date)
-    require_rows(epss=lines)
-    return epss.as_signals(lines, threshold)
+    return epss.as_signals(non_empty("epss", evidence.epss_file(feeds, run_date)), threshold)
 
 
 def store_downloads(downloads: Sequence[DataFrame], warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -56,10 +59,10 @@ def load_mentions(feed: MentionFeed, feeds: Feeds, warehouse: Warehouse, run_dat
     """One mention feed as one row per id, with its signal and ``n_mentions``."""
     landed = feeds.table(feed.table)
     if feed.download:
-        found = mentions_in([store_downloads([feed.findings(feed.without_repeats(landed))], warehouse, run_date)])
-        require_rows(**{feed.name: found})
-        return feed.count(found)
-    require_rows(**{feed.name: mentions_in([feed.findings(landed)])})
+        stored = store_downloads([feed.findings(feed.without_repeats(landed))], warehouse, run_date)
+        return feed.count(non_empty(feed.name, mentions_in([stored])))
+    # The check leaves repeats in, so that it can stop at the first mention and needs no shuffle.
+    non_empty(feed.name, mentions_in([feed.findings(landed)]))
     return feed.count(mentions_in([feed.findings(feed.without_repeats(landed))]))
 
 

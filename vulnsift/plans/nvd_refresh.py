@@ -79,6 +79,9 @@ def refresh_nvd(
     if not (cycle := calendar.cycle(run_date)):
         raise EmptyFeedError("nvd")
     day, stored = cycle[-1], snapshots.published()
+    if day < run_date and day in stored:
+        log.warning("no NVD entries landed on %s; using the snapshot of %s", run_date, day)
+        return snapshots.read(day)
     missed = [each for each in calendar.days if each < day and each not in stored] if catch_up else []
 
     def store() -> DataFrame:
@@ -98,5 +101,5 @@ def keep_ledger(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     rows = _snapshots_of(missed, feeds.table("nvd_entries"), calendar, snapshots, DEFAULT_POLICY)
     if missed:
         snapshots.stage(rows, *missed).publish()
-    stored = snapshots.read(*calendar.days, schema=rows.schema) if calendar.days else rows
-    return nvd_snapshots.ledger(stored, calendar)
+    stored_dates = list(snapshots.published())
+    return nvd_snapshots.ledger(snapshots.read(schema=rows.schema) if stored_dates else rows, stored_dates, calendar)

@@ -47,10 +47,6 @@ class DatedTable:
         revisions = (marker.split("/")[:2] for marker in markers)
         return {date.fromisoformat(day.split("=")[1]): self.folder / f"{day}/{revision}" for day, revision in revisions}
 
-    def newest_before(self, day: date) -> date | None:
-        """The latest published date that is earlier than ``day``."""
-        return max((each for each in self.published() if each < day), default=None)
-
     def read(self, *days: date, schema: StructType | None = None) -> DataFrame:
         """The published rows of the given dates, or of all. Passing the schema saves reading a file for it."""
         published = self.published()

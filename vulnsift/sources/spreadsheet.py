@@ -8,6 +8,9 @@ from vulnsift.functions.sql import literal, one_of
 _TEXT_MARK = "'"
 _ACTIVE_STARTS = ("=", "+", "-", "@", "\t", "\r", _TEXT_MARK)
 
+# Without this at the start of a file, spreadsheets read UTF-8 as a legacy code page.
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def _as_plain_text(column: str) -> str:
     needs_mark = one_of(f"left(`{column}`, 1)", _ACTIVE_STARTS)
@@ -21,8 +24,10 @@ def as_spreadsheet_csv(rows: DataFrame) -> DataFrameWriter:
     leading apostrophe restores any cell. Null is an empty field and empty text is ``""``.
     """
     cells = [_as_plain_text(name) if kind == "string" else f"`{name}`" for name, kind in rows.dtypes]
+    first = rows.columns[0]
     return (
         rows.selectExpr(*cells)
+        .withColumnRenamed(first, _BYTE_ORDER_MARK + first)
         .write.format("csv")
         .options(
             header=True,

@@ -15,7 +15,7 @@ from vulnsift.streaming.job import StreamJob, appending, each_batch
 from vulnsift.streaming.live_table import LiveTable
 
 
-def urgent_alerts(listings: DataFrame, location: str, report: DataFrame, hot: HotKeys = HotKeys()) -> StreamJob:
+def urgent_alerts(listings: DataFrame, location: str, report: DataFrame, hot: HotKeys) -> StreamJob:
     """Append one alert for each listing whose CVE is still urgent in ``report``, however often it is resent."""
     # Every batch reads the urgent CVEs again, so they are written out once, which also tells Spark their size.
     urgent = report.where(is_urgent("temporal_severity"))
@@ -33,7 +33,7 @@ def _latest_counts(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["hour_start", "cve_id"], "batch_id DESC")
 
 
-def hourly_counts(listings: DataFrame, location: str, edition: DataFrame, hot: HotKeys = HotKeys()) -> StreamJob:
+def hourly_counts(listings: DataFrame, location: str, edition: DataFrame, hot: HotKeys) -> StreamJob:
     """Keep, per hour and known-exploited CVE, the listings and the distinct teams. Late rows correct past hours.
 
     Streams have no distinct count. So each listing is split into itself and its team, repeats of either are
