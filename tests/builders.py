@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vulnsift.sources.schemas import TABLES
+from vulnsift.schemas import TABLES
 
 RUN_DATE = date(2025, 3, 7)
 ARCHIVE_MEMBER = "vulncheck_known_exploited_vulnerabilities.json"

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from tests.builders import ARCHIVE_MEMBER, as_bytes, cve, envelope, file_row, zipped
 from vulnsift.functions.cvss.vectors import FAMILIES
 from vulnsift.policy import SIGNALS
-from vulnsift.sources.schemas import NVD_METRIC_LISTS
+from vulnsift.schemas import NVD_METRIC_LISTS
 
 ODD_TEXTS = (
     *("", " ", "\t", "null", "NaN", "ALL", "#x", "=1+1", "'", '"', '""', 'a"b,c', "a\\", '\\"', "a;b|c"),

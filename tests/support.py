@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.sources.schemas import TABLES
+from vulnsift.schemas import TABLES
 
 
 def local_session() -> SparkSession:

@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.builders import V3_CRITICAL, column, cve, frame
 from tests.support import shared_tables, sql_views
 from vulnsift.models import IS_HOLDOUT, kev_likelihood, severity_text, signal_weights
-from vulnsift.operators.sensitivity import first_submissions
+from vulnsift.operators.scoring import first_submissions
 from vulnsift.plans import evidence
 from vulnsift.queries import RUN_DATE, feeds, models, watchlist
 from vulnsift.queries.specs import spec

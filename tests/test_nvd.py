@@ -116,6 +116,11 @@ def test_a_day_without_entries_uses_the_last_snapshot_untouched(land, warehouse)
     assert warehouse.nvd_snapshots().published() == stored
 
 
+def test_a_month_without_runs_falls_back_on_the_last_one(land):
+    snapshot = evidence.nvd_snapshot(land(nvd_entries=HISTORY), date(2025, 4, 9))
+    assert sorted(winners(snapshot).values()) == [2, 3, 4, 5, 8]
+
+
 def test_the_ledger_describes_what_is_stored(land, warehouse):
     load_full_listing(land(nvd_entries=[nvd_entry(0, cve(9), march(1))]), warehouse, march(1))
     expected = [

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import V2_HIGH, V3_CRITICAL, column, cve, epss_line, file_row, frame, march, nvd_entry, record
 from tests.support import assert_same_rows
-from vulnsift.operators.frames import first_per_key
+from vulnsift.frames import first_per_key
 from vulnsift.sources.tables import stream_table
 from vulnsift.streaming import catalogues, scores, signals, watchlist
 from vulnsift.streaming.live_table import LiveTable

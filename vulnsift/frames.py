@@ -1,15 +1,13 @@
-"""Relational patterns that several operators share. Expressions are SQL text."""
+"""Relational patterns that the whole package shares. Expressions are SQL text."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnsift.functions.decoding import json_file
-from vulnsift.functions.sql import literal, lookup, one_of, rows_of, struct
+from vulnsift.functions.sql import literal, rows_of, struct
 
 
 def _aliased(columns: Mapping[str, str]) -> list[str]:
@@ -80,60 +78,6 @@ def parse_json_files(files: DataFrame, schema: str, result: str = "value") -> Da
     return files.selectExpr("*", rows_of([json_file("content", schema, result)]))
 
 
-def distinct_days(rows: DataFrame, column: str, day: str | None = None) -> list[date]:
-    """The dates that a column holds, or that the expression ``day`` finds in its distinct values, in order.
-
-    The calendar bounds their number, however many rows there are.
-    """
-    found = extend_once(rows.select(column).distinct(), day=day or column).where("day IS NOT NULL")
-    return sorted(row.day for row in found.collect())
-
-
 def one_row(spark: SparkSession) -> DataFrame:
     """A frame to select constants from, for rows that a report must show even when nothing falls under them."""
     return spark.range(0, 1, numPartitions=1).select()
-
-
-def each_day(spark: SparkSession, days: Sequence[date], name: str) -> DataFrame:
-    """One row per date."""
-    return one_row(spark).selectExpr(f"explode(CAST({literal(list(days))} AS ARRAY<DATE>)) AS {name}")
-
-
-def days_served(days: Iterable[date], source_of: Callable[[date], date | None]) -> dict[date, list[date]]:
-    """Group dates by the dated input that each uses, leaving out those that have none."""
-    served = {}
-    for day in days:
-        if source := source_of(day):
-            served.setdefault(source, []).append(day)
-    return served
-
-
-def repeat_for_days(rows: DataFrame, day: str, served: Mapping[date, Sequence[date]], name: str) -> DataFrame:
-    """Repeat each row for all the dates that its own ``day`` serves, as column ``name``; drop the other rows."""
-    days = lookup(day, {source: list(targets) for source, targets in served.items()})
-    return rows.where(one_of(day, served)).selectExpr("*", f"explode(CAST({days} AS ARRAY<DATE>)) AS {name}")
-
-
-def previous_day(day: str, days: Sequence[date]) -> str:
-    """The date before ``day`` in an ordered list; null for the first."""
-    return f"CAST({lookup(day, {later: earlier for earlier, later in pairwise(days)})} AS DATE)"
-
-
-def compare_with_previous(
-    rows: DataFrame, days: Sequence[date], *, day: str, key: str, value: str, order: str = "0"
-) -> DataFrame:
-    """Line up each key's value on consecutive ``days`` as ``old`` and ``new``, null where the key is absent.
-
-    Every row is sent to its own day and to the next, so one aggregation does the work of a self-join. Of a key's
-    rows on one day, the lowest in ``order`` counts. The first day gives no rows.
-    """
-    next_day = f"CAST({lookup(day, dict(pairwise(days)))} AS DATE)"
-    roles = rows_of([struct(**{day: day}, is_new="true"), struct(**{day: next_day}, is_new="false")])
-    sent = project(rows, key, roles, value=value, position=order).where(f"{day} > {literal(min(days, default=None))}")
-    return aggregate(
-        sent,
-        day,
-        key,
-        old="min_by(value, IF(is_new, NULL, position))",
-        new="min_by(value, IF(is_new, position, NULL))",
-    )

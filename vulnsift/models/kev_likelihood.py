@@ -5,9 +5,9 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, project
 from vulnsift.functions.sql import rows_of, struct
 from vulnsift.models import IS_HOLDOUT, report_quality
-from vulnsift.operators.frames import aggregate, extend, project
 from vulnsift.policy import KNOWN_EXPLOITED_SIGNALS, SIGNALS
 from vulnsift.session import checkpoint_and_count
 

@@ -4,10 +4,10 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import extend, project
 from vulnsift.functions.cvss.severity import SEVERITIES, severity
 from vulnsift.functions.sql import literal, lookup
 from vulnsift.models import IS_HOLDOUT, report_quality
-from vulnsift.operators.frames import extend, project
 from vulnsift.operators.scoring import with_base_score
 from vulnsift.session import checkpoint_and_count
 

@@ -3,8 +3,8 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, one_row, project
 from vulnsift.functions.sql import flag, literal, rows_of, struct
-from vulnsift.operators.frames import aggregate, one_row, project
 from vulnsift.policy import SIGNALS
 
 INPUTS = tuple(signal.lower() for signal in SIGNALS if signal not in ("KEV", "Ransomware_Affiliation"))

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, project, union_by_name
 from vulnsift.functions.sql import lookup, struct
 from vulnsift.operators import epss
-from vulnsift.operators.frames import aggregate, project, union_by_name
 from vulnsift.operators.mentions import MENTION_FEEDS
 from vulnsift.policy import EPSS_THRESHOLD, SIGNALS
 

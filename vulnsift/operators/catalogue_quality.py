@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.cvss.severity import score, severity
+from vulnsift.frames import aggregate, extend, one_row, project, union_by_name
 from vulnsift.functions.cve_ids import id_year, is_well_formed, tidied
+from vulnsift.functions.cvss.severity import score, severity
 from vulnsift.functions.sql import literal, rows_of, struct
 from vulnsift.operators.catalogue import Evidence, feed_holdings
-from vulnsift.operators.frames import aggregate, extend, one_row, project, union_by_name
 from vulnsift.operators.mentions import MENTION_FEEDS
 from vulnsift.operators.scoring import with_base_score
 from vulnsift.policy import SIGNALS

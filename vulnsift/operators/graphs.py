@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, project, union_by_name
 from vulnsift.functions.nested import each
 from vulnsift.functions.sql import literal, rows_of, struct
 from vulnsift.operators import mentions, mitre
-from vulnsift.operators.frames import aggregate, project, union_by_name
 from vulnsift.operators.skew import find_hot_keys, look_up
 from vulnsift.session import checkpoint_and_count
 from vulnsift.tasks.links import LINK_COLUMNS, contract

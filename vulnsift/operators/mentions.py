@@ -11,11 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.functions import paths
 from vulnsift.functions.decoding import base64_bytes, json_string, on_json, utf8_text, without_white_space
 from vulnsift.functions.nested import each
 from vulnsift.functions.sql import let, literal, matches, struct
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.tasks import archives
 
 # How each feed spells an id, and the fixed texts of the notes and archives.

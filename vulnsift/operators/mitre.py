@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, first_per_key, parse_json_files, project
 from vulnsift.functions import paths
+from vulnsift.functions.cvss.keys import split_cvss_keys
 from vulnsift.functions.decoding import file_status, json_string
 from vulnsift.functions.nested import last_wins_map
 from vulnsift.functions.sql import let, literal, struct
-from vulnsift.operators.cvss_keys import WideTable, split_cvss_keys
-from vulnsift.operators.frames import aggregate, extend, first_per_key, parse_json_files, project
+from vulnsift.operators.widening import WideTable
 
 # Within one element of a record's metrics, the first of these that is present counts.
 _CVSS_VERSIONS = ("cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0")

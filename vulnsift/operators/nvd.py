@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, first_per_key, project
+from vulnsift.functions.cvss.keys import CVSS_KEYS
 from vulnsift.functions.dates import leading_date
 from vulnsift.functions.decoding import on_json
 from vulnsift.functions.nested import first_with, last_wins_map
 from vulnsift.functions.sql import first_match, literal, matches, struct
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project
 from vulnsift.policy import DEFAULT_POLICY, Policy
-from vulnsift.sources.schemas import CVSS_KEYS, NVD_METRIC_LISTS
+from vulnsift.schemas import NVD_METRIC_LISTS
 
 # A run asks again for the changes of this many days before the previous run, to catch those that came late.
 OVERLAP_DAYS = 2

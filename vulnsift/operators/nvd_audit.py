@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, first_per_key, project
 from vulnsift.functions.dates import leading_date
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators import nvd
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project
 from vulnsift.operators.nvd_snapshots import NEWEST_FIRST
 from vulnsift.operators.temporal import PENDING_STATUSES
 

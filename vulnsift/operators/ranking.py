@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vulnsift.operators.frames import aggregate, project
+from vulnsift.frames import aggregate, project
 from vulnsift.operators.skew import find_hot_keys, look_up
 from vulnsift.session import checkpoint_and_count
 

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, extend_once, first_per_key, project
 from vulnsift.functions.cvss import v2, v3, v4
 from vulnsift.functions.cvss.severity import score, severity
 from vulnsift.functions.cvss.vectors import V4, Family, family_of, metric, slashed, verdict, without_temporal_metrics
 from vulnsift.functions.sql import matches
-from vulnsift.operators.frames import aggregate, extend, extend_once, project
 from vulnsift.operators.temporal import temporal_metrics, with_temporal_vector, with_vector_used
 from vulnsift.policy import DEFAULT_POLICY, Policy
 
 SCORE_COLUMNS = ("base_score", "base_severity", "temporal_score", "temporal_severity")
 
 
+def first_submissions(rows: DataFrame) -> DataFrame:
+    """Reduce rows handed in for scoring to one per ``cve_id``: that with the smallest ``row_id``."""
+    return first_per_key(rows.where("cve_id != ''"), ["cve_id"], "row_id")
+
+
 def _with_base_tenths(rows: DataFrame, vector: str, family: str) -> DataFrame:
     """Append ``cvss_verdict``, ``base_tenths`` and ``threat_tenths``, which holds a v4 vector's three scores.
 
@@ -61,6 +66,12 @@ def _score_columns(base_tenths: str, temporal_tenths: str, family: str) -> dict[
     }
 
 
+def _temporal_verdict(policy: Policy) -> str:
+    """A legacy vector may keep its publisher's temporal metrics, which clash with those appended."""
+    clash = f"IF(cvss_verdict = 'valid', {verdict('temporal_vector', 'cvss_family')}, cvss_verdict)"
+    return clash if policy.legacy else "cvss_verdict"
+
+
 def rescore(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Re-score any table that has the scoring columns, keeping its rows and its other columns.
 
@@ -71,9 +82,7 @@ def rescore(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     has no temporal score. Base scores are computed from the vector; what a publisher claims is never used.
     """
     based = _with_base_tenths(with_temporal_vector(rows, policy), "cvss_vector_used", "cvss_family")
-    # A legacy vector may keep its publisher's temporal metrics, which clash with those appended.
-    clash = f"IF(cvss_verdict = 'valid', {verdict('temporal_vector', 'cvss_family')}, cvss_verdict)"
-    judged = extend(based, temporal_verdict=clash if policy.legacy else "cvss_verdict")
+    judged = extend(based, temporal_verdict=_temporal_verdict(policy))
     scored = extend_once(
         judged,
         verdict="temporal_verdict",
@@ -87,6 +96,12 @@ def rescore(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
+def unscored(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows that `rescore` leaves without a temporal score, with their ``verdict``. Nothing is scored to tell."""
+    checked = extend(with_temporal_vector(rows, policy), cvss_verdict=verdict("cvss_vector_used", "cvss_family"))
+    return extend_once(checked, verdict=_temporal_verdict(policy)).where("verdict != 'valid'").drop("cvss_verdict")
+
+
 def score_scenarios(rows: DataFrame, policy: Policy = DEFAULT_POLICY, **maturity_levels: str) -> DataFrame:
     """Score each row under several maturity levels while reading its vector once.
 

@@ -9,10 +9,10 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend, project, tally
 from vulnsift.functions.cvss.severity import is_urgent, or_unscored, severity
 from vulnsift.functions.sql import first_match
 from vulnsift.operators import epss
-from vulnsift.operators.frames import aggregate, extend, first_per_key, project, tally
 from vulnsift.operators.scoring import rescore, score_scenarios
 from vulnsift.operators.temporal import maturity_by_count, maturity_by_rules
 from vulnsift.policy import KNOWN_EXPLOITED_SIGNALS, SIGNALS, Policy
@@ -21,11 +21,6 @@ _BITS = {signal: 1 << position for position, signal in enumerate(SIGNALS)}
 _SIGNAL_BITS = " + ".join(f"{signal} * {bit}" for signal, bit in _BITS.items())
 
 
-def first_submissions(rows: DataFrame) -> DataFrame:
-    """Reduce rows handed in for scoring to one per ``cve_id``: that with the smallest ``row_id``."""
-    return first_per_key(rows.where("cve_id != ''"), ["cve_id"], "row_id")
-
-
 def severity_transitions(rows: DataFrame) -> DataFrame:
     """Per CVSS family, how many CVEs go from each base severity to each temporal one, and by how much."""
     cells = aggregate(

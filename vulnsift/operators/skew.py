@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend
 from vulnsift.functions.sql import lookup, one_of
-from vulnsift.operators.frames import aggregate, extend
 
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 1000

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import extend, project
 from vulnsift.functions.cvss.vectors import Family, by_family, family_of, without_temporal_metrics
 from vulnsift.functions.sql import flag, lookup, one_of
-from vulnsift.operators.frames import extend, project
 from vulnsift.policy import DEFAULT_POLICY, SIGNALS, Policy
 
 # NVD statuses of a CVE whose analysis is not finished.

@@ -7,11 +7,11 @@ key first. Rows with the same ``watch_id`` are resent copies. Ids are matched ex
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.cvss.severity import is_urgent
+from vulnsift.frames import aggregate, extend, project, top_per_key
 from vulnsift.functions.cve_ids import is_well_formed, tidied, with_plain_hyphens
+from vulnsift.functions.cvss.severity import is_urgent
 from vulnsift.functions.sql import one_of, rows_of, struct
 from vulnsift.operators import epss, kev
-from vulnsift.operators.frames import aggregate, extend, project, top_per_key
 from vulnsift.operators.skew import HotKeys, find_hot_keys, look_up
 
 

@@ -1,7 +1,4 @@
-"""The keys of a publisher's CVSS object: four have typed columns, and the rest travel in a map.
-
-Stored tables thus keep one schema whatever publishers add. `widen` gives every key its own column on request.
-"""
+"""Give every key of the publishers' CVSS objects a column of its own."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,20 +6,12 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from vulnsift.functions.sql import literal, one_of, struct
-from vulnsift.sources.schemas import CVSS_KEYS
+from vulnsift.functions.cvss.keys import CVSS_KEYS
+from vulnsift.functions.sql import literal, struct
 
 MAX_CVSS_COLUMNS = 2000
 
 
-def split_cvss_keys(keys: str) -> dict[str, str]:
-    """Expressions for the typed keys and ``otherKeys``, from a CVSS object parsed as a map of texts."""
-    return {key: f"{keys}['{key}']" for key in CVSS_KEYS} | {
-        "baseScore": f"try_cast({keys}['baseScore'] AS DOUBLE)",
-        "otherKeys": f"map_filter({keys}, (name, text) -> NOT {one_of('name', CVSS_KEYS)})",
-    }
-
-
 @dataclass(frozen=True)
 class WideTable:
     """The result of `widen`.

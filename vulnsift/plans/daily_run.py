@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
 from vulnsift.operators import catalogue, reports
+from vulnsift.operators.days import dates_between
 from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
 from vulnsift.plans import evidence
 from vulnsift.plans.feed_loads import non_empty, store_downloads
@@ -28,11 +29,6 @@ InputFormat = Literal["tables", "downloads"]
 Step = Literal["snapshots_published", "full_report_written", "all_reports_written"]
 
 
-def dates_between(first: date, last: date) -> list[date]:
-    """Every date from ``first`` through ``last``."""
-    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
-
-
 def _open_feeds(spark: SparkSession, location: str, input_format: InputFormat, first: date, last: date) -> Feeds:
     match input_format:
         case "tables":

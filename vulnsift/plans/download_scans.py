@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.frames import project, union_by_name
 from vulnsift.functions import paths
 from vulnsift.functions.sql import literal
-from vulnsift.operators.frames import project, union_by_name
 from vulnsift.session import counted
 from vulnsift.sources import downloads
 

@@ -9,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import extend
 from vulnsift.functions.sql import literal
 from vulnsift.operators import catalogue, epss, kev, mitre, nvd_snapshots, reports
 from vulnsift.operators.catalogue import Evidence
-from vulnsift.operators.frames import days_served, distinct_days, extend, repeat_for_days
+from vulnsift.operators.days import days_served, distinct_days, repeat_for_days
 from vulnsift.operators.mentions import MENTION_FEEDS, MentionFeed, mentions_in
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.policy import DEFAULT_POLICY, Policy
@@ -21,12 +22,20 @@ from vulnsift.sources.tables import Feeds
 
 
 def nvd_calendar(feeds: Feeds) -> RunCalendar:
+    """Every NVD run that has landed."""
     return RunCalendar(distinct_days(feeds.nvd_runs(), "run_date"))
 
 
+def nvd_calendar_for(feeds: Feeds, run_date: date) -> RunCalendar:
+    """As much of the calendar as one day's snapshot needs. Cycles end with the month, so older runs are not read."""
+    this_month = f"run_date >= {literal(run_date.replace(day=1))} AND run_date <= {literal(run_date)}"
+    days = distinct_days(feeds.nvd_runs().where(this_month), "run_date")
+    return RunCalendar(days) if days else nvd_calendar(feeds)
+
+
 def nvd_rows(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The flat rows behind the day's NVD snapshot, older versions of a CVE included."""
-    calendar = nvd_calendar(feeds)
+    calendar = nvd_calendar_for(feeds, run_date)
     return nvd_snapshots.applied_rows(feeds.table("nvd_entries"), calendar, calendar.cycle(run_date), policy)
 
 

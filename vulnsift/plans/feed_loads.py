@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vulnsift.errors import EmptyFeedError
+from vulnsift.frames import project, union_by_name
 from vulnsift.functions.sql import literal
 from vulnsift.operators import catalogue, epss, kev
-from vulnsift.operators.frames import project, union_by_name
 from vulnsift.operators.mentions import MENTION_FEEDS, WRAPPED_FEEDS, MentionFeed, mentions_in
 from vulnsift.plans import evidence
 from vulnsift.policy import DEFAULT_POLICY, EPSS_THRESHOLD, Policy
@@ -83,5 +82,5 @@ def _damaged(feeds: Feeds, feed: MentionFeed) -> DataFrame:
 
 def quarantine_downloads(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Copy each damaged envelope and archive, content unchanged, into the quarantine table with its reason."""
-    damaged = union_by_name(map(partial(_damaged, feeds), WRAPPED_FEEDS))
+    damaged = union_by_name(_damaged(feeds, feed) for feed in WRAPPED_FEEDS)
     return warehouse.quarantine.write(damaged.dropDuplicates(["feed", "download"]), run_date)

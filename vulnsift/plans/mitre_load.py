@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from vulnsift.errors import EmptyFeedError
+from vulnsift.frames import extend, project
 from vulnsift.functions import paths
 from vulnsift.functions.sql import matches
 from vulnsift.operators import mitre
-from vulnsift.operators.cvss_keys import WideTable, widen
-from vulnsift.operators.frames import extend, project
+from vulnsift.operators.widening import WideTable, widen
 from vulnsift.session import counted
 from vulnsift.sources.dated_table import DatedTable
 from vulnsift.sources.tables import Feeds

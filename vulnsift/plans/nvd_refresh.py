@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from vulnsift.errors import EmptyFeedError
+from vulnsift.frames import extend, first_per_key
 from vulnsift.functions.sql import literal, one_of
 from vulnsift.operators import nvd_audit, nvd_snapshots
-from vulnsift.operators.frames import extend, first_per_key
 from vulnsift.operators.nvd_snapshots import RunCalendar
-from vulnsift.plans.evidence import nvd_calendar
+from vulnsift.plans.evidence import nvd_calendar, nvd_calendar_for
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import concurrently, counted
 from vulnsift.sources.dated_table import DatedTable
@@ -75,7 +75,8 @@ def refresh_nvd(
         catch_up: First store the snapshots of earlier runs that have none, all in one job. Without it their
             changes still go into the new snapshot, but they get none of their own.
     """
-    entries, calendar, snapshots = feeds.table("nvd_entries"), nvd_calendar(feeds), warehouse.nvd_snapshots(policy)
+    entries, snapshots = feeds.table("nvd_entries"), warehouse.nvd_snapshots(policy)
+    calendar = nvd_calendar(feeds) if catch_up else nvd_calendar_for(feeds, run_date)
     if not (cycle := calendar.cycle(run_date)):
         raise EmptyFeedError("nvd")
     day, stored = cycle[-1], snapshots.published()

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
+from vulnsift.frames import aggregate, extend
 from vulnsift.functions.cvss.severity import or_unscored
 from vulnsift.operators import reports
-from vulnsift.operators.cvss_keys import widen
-from vulnsift.operators.frames import aggregate, extend
 from vulnsift.operators.mentions import MENTION_FEEDS
+from vulnsift.operators.widening import widen
 from vulnsift.session import concurrently
 from vulnsift.sources.dated_table import Draft
 from vulnsift.sources.warehouse import Warehouse

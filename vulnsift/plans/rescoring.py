@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vulnsift.operators.scoring import rescore
+from vulnsift.operators.scoring import rescore, unscored
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import counted
 from vulnsift.sources.warehouse import Warehouse
@@ -21,10 +21,9 @@ def rescore_and_report(
 
     That first pass reads and checks the vectors only.
     """
-    scored = rescore(rows, policy)
-    rejects = scored.where("verdict != 'valid'").selectExpr(*keys, "cvss_vector_used", "cvss_version_used", "verdict")
-    unscored, counts = counted(rejects)
-    warehouse.unscored_rows.stage(unscored, run_date).publish()
+    shown = (*keys, "cvss_vector_used", "cvss_version_used", "verdict")
+    rejects, counts = counted(unscored(rows, policy).selectExpr(*shown))
+    warehouse.unscored_rows.stage(rejects, run_date).publish()
     if n_unscored := counts.get["n_rows"]:
         log.warning("%d rows cannot be scored, listed in %s", n_unscored, warehouse.unscored_rows.folder.location)
-    return scored
+    return rescore(rows, policy)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.models import kev_likelihood, severity_text, signal_weights
-from vulnsift.operators.sensitivity import first_submissions
+from vulnsift.operators.scoring import first_submissions
 from vulnsift.plans import evidence
 from vulnsift.queries import RUN_DATE
 from vulnsift.session import scratch_folder

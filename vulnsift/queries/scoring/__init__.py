@@ -17,6 +17,10 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_inputs")
 
 
+def _one_per_cve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.first_submissions(_submissions(spark, data_dir))
+
+
 def rescore_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-score every row, with exploit maturity set by how many sources flag it, and list those left unscored."""
     scored = rescore_and_report(_submissions(spark, data_dir), ["row_id", "cve_id"], scratch_warehouse(spark), RUN_DATE)
@@ -66,19 +70,19 @@ def cvss4_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CVSS version, how many CVEs move from each base severity to each temporal severity."""
-    return sensitivity.severity_transitions(sensitivity.first_submissions(_submissions(spark, data_dir)))
+    return sensitivity.severity_transitions(_one_per_cve(spark, data_dir))
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severities under the counting policy against those under the rule policy."""
-    return sensitivity.policy_comparison(sensitivity.first_submissions(_submissions(spark, data_dir)))
+    return sensitivity.policy_comparison(_one_per_cve(spark, data_dir))
 
 
 def legacy_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How severities move for a user who gives up the legacy policy."""
-    return sensitivity.legacy_impact(sensitivity.first_submissions(_submissions(spark, data_dir)))
+    return sensitivity.legacy_impact(_one_per_cve(spark, data_dir))
 
 
 def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What losing each intelligence source would do to the scores."""
-    return sensitivity.signal_ablation(sensitivity.first_submissions(_submissions(spark, data_dir)))
+    return sensitivity.signal_ablation(_one_per_cve(spark, data_dir))

@@ -2,9 +2,7 @@
 
 NVD_METRIC_LISTS = ("cvssMetricV40", "cvssMetricV4", "cvssMetricV31", "cvssMetricV30", "cvssMetricV2")
 
-# The CVSS keys that have typed columns. Whatever else a publisher supplies travels in a map.
-CVSS_KEYS = ("version", "vectorString", "baseScore", "baseSeverity")
-
+# Tables may lack otherKeys, which holds whatever a publisher supplies beyond the four typed keys.
 _NVD_METRIC = """STRUCT<
     source: STRING,
     type: STRING,

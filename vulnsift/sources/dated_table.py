@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from vulnsift.errors import NotPublishedError
-from vulnsift.functions.sql import literal
 from vulnsift.sources.storage import Folder, sortable_id
 
 MARKER = "_PUBLISHED"
@@ -68,19 +67,18 @@ class DatedTable:
         With several dates the rows must carry the date column.
         """
         revision = sortable_id()
-        draft = Draft(self, {day: f"{self.date_column}={day}/revision={revision}" for day in days}, rows.schema)
+        folders = {day: f"{self.date_column}={day}/revision={revision}" for day in days}
         if len(days) == 1:
             writer = self._writer(rows.drop(self.date_column))
-            writer.save(self.folder / draft.folders[days[0]], partitionBy=list(partition_by) or None)
+            writer.save(self.folder / folders[days[0]], partitionBy=list(partition_by) or None)
         else:
-            # The revision is new, so nothing is overwritten; this mode gives the job a staging folder of its own.
-            writer = self._writer(rows.selectExpr("*", f"{literal(revision)} AS revision"))
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.save(self.folder.location, partitionBy=[self.date_column, "revision", *partition_by])
-            written = self.folder.find(f"{self.date_column}=*/revision={revision}")
-            for empty in set(draft.folders.values()).difference(written):
-                self.folder.make_folder(empty)
-        return draft
+            staging = f"_staging/{revision}"
+            self._writer(rows).save(self.folder / staging, partitionBy=[self.date_column, *partition_by])
+            for day in days:
+                staged = f"{staging}/{self.date_column}={day}"
+                self.folder.make_folder(staged)  # A date without rows has none yet.
+                self.folder.move(staged, folders[day])
+        return Draft(self, folders, rows.schema)
 
     def write(self, rows: DataFrame, *days: date, partition_by: Sequence[str] = ()) -> DataFrame:
         """Stage and publish at once. Returns the rows as read back."""

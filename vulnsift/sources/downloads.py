@@ -22,13 +22,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
+from vulnsift.frames import extend, extend_once, parse_json_files, project
 from vulnsift.functions import paths
+from vulnsift.functions.cvss.keys import split_cvss_keys
 from vulnsift.functions.decoding import file_status
 from vulnsift.functions.sql import literal, one_of, struct
-from vulnsift.operators.cvss_keys import split_cvss_keys
-from vulnsift.operators.frames import extend, extend_once, parse_json_files, project
+from vulnsift.schemas import NVD_METRIC_LISTS
 from vulnsift.sources.file_tree import read_file_tree
-from vulnsift.sources.schemas import NVD_METRIC_LISTS
 from vulnsift.sources.storage import Folder
 
 _NVD_METRICS = "ARRAY<STRUCT<source: STRING, type: STRING, cvssData: MAP<STRING, STRING>>>"
@@ -210,7 +210,7 @@ class Downloads:
             raise EmptyFeedError("nvd")
 
     def _location(self, feed: str) -> str:
-        if not self._folder.find(feed):
+        if not self._folder.has(feed):
             raise EmptyFeedError(feed)
         return self._folder / feed
 

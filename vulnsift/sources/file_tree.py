@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.operators.frames import one_row, project
+from vulnsift.frames import one_row, project
 from vulnsift.sources.storage import Folder
 from vulnsift.tasks import files
 

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.operators.frames import first_per_key
+from vulnsift.frames import first_per_key
 from vulnsift.sources.storage import Folder, sortable_id
 
 log = logging.getLogger(__name__)

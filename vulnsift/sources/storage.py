@@ -3,6 +3,7 @@
 import re
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,19 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def find_last_first(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match a glob, in descending order. Stopping early saves fetching the rest."""
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        in_order = self._storage.globStatus(self._hadoop_path(f"{root}/{pattern}")) or ()
+        for status in reversed(in_order):
+            yield status.getPath().toString()[len(self.location) + 1 :]
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, in order."""
-        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
-        found = self._storage.globStatus(self._hadoop_path(f"{root}/{pattern}")) or ()
-        return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in found)
+        return sorted(self.find_last_first(pattern))
+
+    def has(self, name: str) -> bool:
+        return self._storage.exists(self._hadoop_path(self / name))
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file that does not exist yet, and its parent folders."""
@@ -42,6 +51,7 @@ class Folder:
         self._storage.mkdirs(self._hadoop_path(self / name))
 
     def move(self, source: str, target: str) -> None:
-        """Rename within this folder, to a name that is still free."""
+        """Rename within this folder, to a name that is still free. Parent folders are made as needed."""
+        self.make_folder(target.rpartition("/")[0])
         if not self._storage.rename(self._hadoop_path(self / source), self._hadoop_path(self / target)):
             raise OSError(f"cannot move {self / source} to {self / target}")

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.sources.schemas import TABLES
+from vulnsift.schemas import TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import project
 from vulnsift.operators import mitre, nvd, nvd_snapshots
-from vulnsift.operators.frames import project
 from vulnsift.session import concurrently
 from vulnsift.streaming.job import StreamJob, appending, each_batch
 from vulnsift.streaming.live_table import LiveTable

@@ -5,7 +5,8 @@
 
 An upsert writes only its own batch, so its cost does not grow with the table; readers merge the parts, and now and
 then the writer does that for them. A part counts once it has its marker, so readers see whole batches only, and a
-batch that is replayed after a restart is recognised and skipped.
+batch that is replayed after a restart is recognised and skipped. Parts before the newest whole one are never read
+again, and may be removed.
 """
 
 from collections.abc import Callable
@@ -22,7 +23,6 @@ Merge = Callable[[DataFrame], DataFrame]
 
 class _Part(NamedTuple):
     batch_id: int
-    is_whole: bool
     name: str
 
 
@@ -52,11 +52,12 @@ class LiveTable:
     def _parts(self) -> list[_Part]:
         """The newest whole part and the changes since, oldest first."""
         parts = []
-        for marker in self._folder.find(f"*/{MARKER}"):
-            name = marker.split("/")[0]
-            batch_id, kind, _ = name.split("-", 2)
-            part = _Part(int(batch_id), kind == "whole", name)
-            parts = [part] if part.is_whole else [*parts, part]
+        for name in self._folder.find_last_first("[0-9]*"):
+            if self._folder.has(f"{name}/{MARKER}"):
+                batch_id, kind, _ = name.split("-", 2)
+                parts.insert(0, _Part(int(batch_id), name))
+                if kind == "whole":
+                    break
         return parts
 
     def _scan(self, parts: list[_Part]) -> DataFrame:

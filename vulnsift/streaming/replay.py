@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.operators.frames import extend
+from vulnsift.frames import extend
 from vulnsift.session import concurrently, scratch_folder
 from vulnsift.sources.storage import Folder
 from vulnsift.sources.tables import read_table, stream_table

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, one_row, project, union_by_name
 from vulnsift.functions.cvss.severity import SEVERITIES, UNSCORED, or_unscored
 from vulnsift.functions.sql import literal, rows_of, struct
-from vulnsift.operators.frames import aggregate, one_row, project, union_by_name
-from vulnsift.operators.scoring import SCORE_COLUMNS, rescore
-from vulnsift.operators.sensitivity import first_submissions
+from vulnsift.operators.scoring import SCORE_COLUMNS, first_submissions, rescore
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.streaming.job import StreamJob, appending, each_batch
 from vulnsift.streaming.live_table import LiveTable

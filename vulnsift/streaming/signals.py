@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, extend
 from vulnsift.operators import epss
 from vulnsift.operators.catalogue import mention_flags
-from vulnsift.operators.frames import aggregate, extend
 from vulnsift.operators.mentions import MENTION_FEEDS, mentions_in
 from vulnsift.policy import EPSS_THRESHOLD
 from vulnsift.streaming.job import StreamJob, each_batch

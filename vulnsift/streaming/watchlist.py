@@ -5,10 +5,10 @@ A stream cannot be counted in advance, so ``hot`` takes the famous CVEs found in
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate, first_per_key, project
 from vulnsift.functions.cvss.severity import is_urgent
 from vulnsift.functions.dates import hour_start
 from vulnsift.functions.sql import rows_of, struct
-from vulnsift.operators.frames import aggregate, first_per_key, project
 from vulnsift.operators.skew import HotKeys, look_up
 from vulnsift.sources.storage import sortable_id
 from vulnsift.streaming.job import StreamJob, appending, each_batch
