@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.errors import EmptyFeedError
+from vulnsift.frames import union_by_name
 from vulnsift.operators import catalogue, reports
 from vulnsift.operators.days import dates_between
 from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
@@ -43,7 +44,9 @@ def _store_evidence(feeds: Feeds, warehouse: Warehouse, run_date: date, policy:
 
     def mentions() -> DataFrame:
         unreadable = feeds.unreadable_files(nvd_days=dates_between(run_date.replace(day=1), run_date))
-        stored = store_downloads([*evidence.findings(feeds, WRAPPED_FEEDS), *unreadable], warehouse, run_date)
+        # Little is left of a download once it is unwrapped; without rebalancing, each task would write a tiny file.
+        unwrapped = union_by_name([*evidence.findings(feeds, WRAPPED_FEEDS), *unreadable]).hint("rebalance")
+        stored = store_downloads(unwrapped, warehouse, run_date)
         return mentions_in([stored, *evidence.findings(feeds, PLAIN_FEEDS)])
 
     tables = concurrently(

@@ -1,7 +1,6 @@
 """Load the intelligence feeds, refusing empty ones and keeping account of damaged downloads."""
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -45,9 +44,9 @@ def load_epss(feeds: Feeds, run_date: date, threshold: float = EPSS_THRESHOLD) -
     return epss.as_signals(non_empty("epss", evidence.epss_file(feeds, run_date)), threshold)
 
 
-def store_downloads(downloads: Sequence[DataFrame], warehouse: Warehouse, run_date: date) -> DataFrame:
+def store_downloads(downloads: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store unwrapped downloads, as the record of which were skipped and why, and return them as read back."""
-    rows, counts = counted(union_by_name(downloads), n_damaged="problem IS NOT NULL")
+    rows, counts = counted(downloads, n_damaged="problem IS NOT NULL")
     stored = warehouse.downloads.write(rows, run_date)
     if n_damaged := counts.get["n_damaged"]:
         log.warning("%d damaged downloads, listed in %s", n_damaged, warehouse.downloads.folder.location)
@@ -58,7 +57,7 @@ def load_mentions(feed: MentionFeed, feeds: Feeds, warehouse: Warehouse, run_dat
     """One mention feed as one row per id, with its signal and ``n_mentions``."""
     landed = feeds.table(feed.table)
     if feed.download:
-        stored = store_downloads([feed.findings(feed.without_repeats(landed))], warehouse, run_date)
+        stored = store_downloads(feed.findings(feed.without_repeats(landed)), warehouse, run_date)
         return feed.count(non_empty(feed.name, mentions_in([stored])))
     # The check leaves repeats in, so that it can stop at the first mention and needs no shuffle.
     non_empty(feed.name, mentions_in([feed.findings(landed)]))

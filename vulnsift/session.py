@@ -10,22 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No result depends on these. Master, memory and shuffle width are left to spark-submit.
+RECOMMENDED_SETTINGS = {
+    # A repeat may come any time later, so stream state never expires and must be free to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One daily run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(app_name: str = "vulnsift") -> SparkSession:
-    """The session of the command line. Master, memory and shuffle width are left to ``spark-submit``.
-
-    Streams keep their state in RocksDB: a repeat may come any time later, so the state never expires and
-    must be free to outgrow the heap.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
-    )
+    """The session of the command line."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
