@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from vulnsift.functions.sql import first_match, literal, lookup, matches
+from vulnsift.functions.sql import first_match, let, literal, lookup, matches
 
 
 @dataclass(frozen=True)
@@ -94,18 +94,21 @@ def by_family(family: str, expression: Callable[[Family], str]) -> str:
 def verdict(vector: str, family: str) -> str:
     """``valid``, or the first reason why the vector cannot be scored as that family."""
     pieces = f"split(IF({family} = 2, {vector}, substr({vector}, {_PREFIX_LENGTH + 1})), '/')"
-    names = f"transform({pieces}, piece -> substring_index(piece, ':', 1))"
     known = by_family(family, lambda each: f"split({literal('/'.join(each.components))}, '/')")
     required = by_family(family, lambda each: f"split({literal('/'.join(each.base))}, '/')")
+    diagnosis = f"""CASE
+        WHEN size(array_except(pieces, {known})) > 0 THEN 'bad_component'
+        WHEN size(array_distinct(names)) < size(names) THEN 'repeated_metric'
+        WHEN size(array_except({required}, names)) > 0 THEN 'missing_metric'
+        ELSE 'valid'
+    END"""
+    names = "transform(pieces, piece -> substring_index(piece, ':', 1))"
     return f"""CASE
         WHEN {vector} IS NULL OR {vector} = '' THEN 'no_vector'
         WHEN {family} IS NULL THEN 'no_family'
         WHEN {by_family(family, lambda each: matches(vector, each.standard_order_pattern))} THEN 'valid'
         WHEN NOT {by_family(family, lambda each: matches(vector, each.prefix_pattern))} THEN 'bad_prefix'
-        WHEN size(array_except({pieces}, {known})) > 0 THEN 'bad_component'
-        WHEN size(array_distinct({names})) < size({pieces}) THEN 'repeated_metric'
-        WHEN size(array_except({required}, {names})) > 0 THEN 'missing_metric'
-        ELSE 'valid'
+        ELSE {let("pieces", pieces, let("names", names, diagnosis))}
     END"""
 
 

@@ -29,12 +29,9 @@ def _offers_metric(name: str) -> str:
 
 def chosen_metric(policy: Policy = DEFAULT_POLICY) -> str:
     """An entry's metric: the newest CVSS version on offer, and there the first Primary, else the first Secondary."""
-    candidates = [
-        first_with(f"metrics.{name}", "type", kind)
-        for name in _metric_lists(policy)
-        for kind in ("Primary", "Secondary")
-    ]
-    return f"coalesce({', '.join(candidates)})"
+    lists = ", ".join(f"metrics.{name}" for name in _metric_lists(policy))
+    best = f"coalesce({first_with('items', 'type', 'Primary')}, {first_with('items', 'type', 'Secondary')})"
+    return f"get(array_compact(transform(array({lists}), items -> {best})), 0)"
 
 
 def outcome(policy: Policy = DEFAULT_POLICY) -> str:

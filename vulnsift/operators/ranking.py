@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import aggregate, project
+from vulnsift.frames import aggregate, extend, project
+from vulnsift.functions.sql import lookup
 from vulnsift.operators.skew import find_hot_keys, look_up
-from vulnsift.session import checkpoint_and_count
+from vulnsift.session import checkpoint
 
 
 def with_global_rank(rows: DataFrame, *counts: str, spread_by: str) -> DataFrame:
     """Append ``place``: the rank by some count columns, largest first, with ties sharing a place.
 
-    Only the histogram of the counts goes through the ordered window. It stays small because distinct counts add up
-    quickly: two counts that total N over the table take fewer than 2 * N ** (2 / 3) distinct pairs of values.
+    Only the histogram of the counts is sorted, and each order of magnitude of the first count by itself. There are
+    at most 63 of those, so the rows ahead of each enter the plan as constants.
     """
-    stored, totals = checkpoint_and_count(rows)
+    stored = checkpoint(rows)
+    histogram = extend(aggregate(stored, *counts, n_rows="count(*)"), magnitude=f"length(bin({counts[0]}))")
+    sizes = dict(aggregate(histogram, "magnitude", n_rows="sum(n_rows)").collect())
+    above = {magnitude: sum(size for other, size in sizes.items() if other > magnitude) for magnitude in sizes}
+
     order = ", ".join(f"{name} DESC" for name in counts)
-    ahead = f"sum(n_rows) OVER (ORDER BY {order} ROWS UNBOUNDED PRECEDING) - n_rows"
-    places = project(aggregate(stored, *counts, n_rows="count(*)"), *counts, place=f"1 + {ahead}")
-    hot = find_hot_keys(stored, counts[0], totals["n_rows"])
+    ahead = f"sum(n_rows) OVER (PARTITION BY magnitude ORDER BY {order} ROWS UNBOUNDED PRECEDING) - n_rows"
+    places = project(histogram, *counts, place=f"{ahead} + {lookup('magnitude', above)} + 1")
+    hot = find_hot_keys(stored, counts[0], n_rows=sum(sizes.values()))
     return look_up(stored, places, counts, "inner", hot=hot, spread_by=spread_by).select(*rows.columns, "place")
