@@ -47,6 +47,7 @@ DOWNLOADS = {
     },
     "kev/trailing.json": '{"catalogVersion": "2025.03.07", "vulnerabilities": [{"cveID": "x"}]} and more',
     "epss/epss_scores-2025-03-06.csv.gz": probabilities(f"{cve(1)},0.7,0.9", f"{cve(1)},0.1,0.2"),
+    "epss/epss_scores-2025-03-07.csv.gz": probabilities(f"{cve(1)},0.2,0.3", f"{cve(9)},0.2,0.3")[:-9],
     "epss/epss_scores-2025-03-01.csv.gz": b"an old file, which must not even be opened",
     "exploitdb/index.csv": f'id,description,codes\r\n1,"two\r\nlines, ""quoted""",{cve(1)}\r\n',
     "metasploit/a.json": envelope("a", {"module": {"references": [cve(1)]}}),
@@ -65,7 +66,8 @@ def test_the_daily_job_reads_every_format(spark, tmp_path, warehouse):
     assert (row.CVE_ID, row.Sum_of_Flagging_Sources, row.EPSS, row.temporal_score) == (cve(1), 10, 0.7, 9.8)
     assert (row.NVD_CPEs, row.NVD_baseScore, row.NVD_otherKeys) == ('[{"nodes":[]}]', 9.8, {"attackVector": "NETWORK"})
     damaged = column(warehouse.downloads.read().where("problem IS NOT NULL"), "feed", "download")
-    assert {feed: Path(path).name for feed, path in damaged.items()} == {"nvd": "cut.json", "kev": "trailing.json"}
+    names = {"nvd": "cut.json", "kev": "trailing.json", "epss": "epss_scores-2025-03-07.csv.gz"}
+    assert {feed: Path(path).name for feed, path in damaged.items()} == names
 
 
 @pytest.mark.parametrize("feed", ["nvd", "exploitdb", "vulncheck"])

@@ -105,6 +105,11 @@ def test_the_legacy_policy_keeps_its_defects(spark):
     assert scores(Policy(legacy=True, maturity="rules")) == [(9.8, 8.6), (9.8, None), (9.8, None), (9.3, 8.1)]
 
 
+def test_a_scored_table_can_be_scored_again(spark):
+    rows, rules = table(spark, submission("Metasploit_Module")), Policy(maturity="rules")
+    assert rescore(rescore(rows), rules).collect() == rescore(rows, rules).collect() != rescore(rows).collect()
+
+
 def test_other_columns_are_kept_and_unscored_rows_reported(spark, warehouse):
     rows = table(spark, submission(), submission(vector=""), submission(version="9")).selectExpr("*", "'me' AS owner")
     result = rescore_and_report(rows, ["row_id"], warehouse, RUN_DATE)

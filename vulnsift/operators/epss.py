@@ -5,10 +5,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import compare_with_previous, days_served, distinct_days, each_day, repeat_for_days
 from vulnsift.frames import aggregate, extend, project, top_per_key, union_by_name
 from vulnsift.functions.paths import epss_file_date, epss_file_name
 from vulnsift.functions.sql import literal, lookup, one_of
-from vulnsift.operators.days import compare_with_previous, days_served, distinct_days, each_day, repeat_for_days
 from vulnsift.policy import EPSS_THRESHOLD
 
 FILE_DATE = epss_file_date("file_name")

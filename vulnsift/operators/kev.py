@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import compare_with_previous, distinct_days, previous_day
 from vulnsift.frames import first_per_key, project
 from vulnsift.functions.dates import dotted_date, leading_date
 from vulnsift.functions.sql import literal, lookup, one_of
-from vulnsift.operators.days import compare_with_previous, distinct_days, previous_day
 
 EDITION_DATE = dotted_date("catalog_version")
 

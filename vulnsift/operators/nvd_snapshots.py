@@ -7,10 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import compare_with_previous, each_day, previous_day, repeat_for_days
 from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators import nvd
-from vulnsift.operators.days import compare_with_previous, each_day, previous_day, repeat_for_days
 from vulnsift.policy import DEFAULT_POLICY, Policy
 
 # Position in the feed decides between versions of a CVE, whatever their own timestamps say.

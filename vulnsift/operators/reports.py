@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import compare_with_previous
 from vulnsift.frames import aggregate, extend, project, tally, union_by_name
 from vulnsift.functions.cvss.severity import SEVERITIES, is_urgent, or_unscored
 from vulnsift.functions.dates import leading_date
 from vulnsift.functions.nested import each
 from vulnsift.functions.sql import literal, one_of, rows_of, struct
 from vulnsift.operators import mentions, nvd
-from vulnsift.operators.days import compare_with_previous
 from vulnsift.operators.ranking import with_global_rank
 from vulnsift.operators.scoring import rescore
 from vulnsift.policy import DEFAULT_POLICY, SIGNALS, Policy

@@ -55,9 +55,8 @@ def policy_comparison(rows: DataFrame) -> DataFrame:
 
 def legacy_impact(rows: DataFrame) -> DataFrame:
     """Cross the temporal severities under the legacy policy and the current one, unscored CVEs included."""
-    legacy = project(
+    legacy = extend(
         rescore(rows, Policy(legacy=True)),
-        *rows.columns,
         legacy_score="temporal_score",
         legacy_severity=or_unscored("temporal_severity"),
     )

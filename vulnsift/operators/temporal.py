@@ -25,6 +25,13 @@ CONFIDENCE_CODES = {
     3: {"confirmed": "RC:C", "reasonable": "RC:R", "unknown": "RC:U"},
 }
 
+# All that scoring adds to a table. They are dropped beforehand, so that a published report can be scored again.
+DERIVED_COLUMNS = (
+    *("cvss_vector_used", "cvss_version_used", "cvss_report_confidence", "cvss_has_reference", "cvss_family"),
+    *("Sum_of_Flagging_Sources", "maturity_level", "remediation_level", "confidence_level", "exploit_maturity"),
+    *("temporal_vector", "verdict", "base_score", "base_severity", "temporal_score", "temporal_severity"),
+)
+
 _REMEDIATION_LEVEL = """CASE
     WHEN NVD_Patch THEN 'official'
     WHEN cvss_has_reference THEN 'temporary'
@@ -91,7 +98,7 @@ def _has_reference(policy: Policy) -> str:
 def with_vector_used(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Append the four ``cvss_`` inputs of scoring, each NVD's value unless that is null, else MITRE's."""
     return extend(
-        rows,
+        rows.drop(*DERIVED_COLUMNS),
         cvss_vector_used=_vector_used(policy),
         cvss_version_used="coalesce(NVD_version, Mitre_version)",
         cvss_report_confidence="coalesce(NVD_Vulnerability_Status, Mitre_Report_State)",

@@ -25,6 +25,11 @@ def _answer_each(listings: DataFrame, answers: DataFrame, hot: HotKeys, *more_ke
     return look_up(listings.distinct(), answers, ["cve_id", *more_keys], "left", hot=hot, spread_by="watch_id")
 
 
+def listed_rows(listings: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of any loaded feed or report whose ``CVE_ID`` is listed, each once however often it is."""
+    return table.join(project(listings, CVE_ID="cve_id").distinct(), "CVE_ID", "left_semi")
+
+
 def feeds_knowing(listings: DataFrame, holdings: DataFrame, hot: HotKeys) -> DataFrame:
     """Per team, listed CVE and feed that holds it, the team's listings. ``holdings`` has ``(feed, CVE_ID)`` rows."""
     listed = aggregate(listings.where("cve_id != ''"), "team_id", "cve_id", n_listings="count(DISTINCT watch_id)")

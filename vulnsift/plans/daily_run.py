@@ -8,10 +8,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.days import dates_between
 from vulnsift.errors import EmptyFeedError
 from vulnsift.frames import union_by_name
 from vulnsift.operators import catalogue, reports
-from vulnsift.operators.days import dates_between
 from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
 from vulnsift.plans import evidence
 from vulnsift.plans.feed_loads import non_empty, store_downloads

@@ -9,11 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import days_served, distinct_days, repeat_for_days
 from vulnsift.frames import extend
 from vulnsift.functions.sql import literal
 from vulnsift.operators import catalogue, epss, kev, mitre, nvd_snapshots, reports
 from vulnsift.operators.catalogue import Evidence
-from vulnsift.operators.days import days_served, distinct_days, repeat_for_days
 from vulnsift.operators.mentions import MENTION_FEEDS, MentionFeed, mentions_in
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.policy import DEFAULT_POLICY, Policy

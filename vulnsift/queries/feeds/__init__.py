@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.days import dates_between
 from vulnsift.operators import epss, graphs, kev, mentions
-from vulnsift.operators.days import dates_between
 from vulnsift.plans import feed_loads
 from vulnsift.policy import EPSS_THRESHOLD
 from vulnsift.queries import RUN_DATE, scratch_warehouse

@@ -21,6 +21,7 @@ from datetime import date, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.days import dates_between, distinct_days
 from vulnsift.errors import EmptyFeedError
 from vulnsift.frames import extend, extend_once, parse_json_files, project
 from vulnsift.functions import paths
@@ -30,6 +31,7 @@ from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.schemas import NVD_METRIC_LISTS
 from vulnsift.sources.file_tree import read_file_tree
 from vulnsift.sources.storage import Folder
+from vulnsift.tasks import archives
 
 _NVD_METRICS = "ARRAY<STRUCT<source: STRING, type: STRING, cvssData: MAP<STRING, STRING>>>"
 NVD_PAGE = f"""STRUCT<
@@ -56,6 +58,7 @@ TREE_LISTING = "STRUCT<tree: ARRAY<STRUCT<path: STRING, type: STRING, sha: STRIN
 EPSS_LINE = "cve STRING, epss DOUBLE, percentile DOUBLE"
 EXPLOIT_INDEX_COLUMNS = {"exploit_id": "BIGINT", "date_published": "STRING", "platform": "STRING", "codes": "STRING"}
 
+_EPSS_FILES = "epss_scores-*.csv.gz"
 _QUOTED_CSV = dict(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
 
 
@@ -143,17 +146,29 @@ def tree_listing_nodes(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("inline(value.tree) AS (tree_path, node_type, sha, byte_size)")
 
 
+def _is_epss_file_of(days: Iterable[date]) -> str:
+    return one_of("_metadata.file_name", map(paths.epss_file_name, days))
+
+
 def read_epss_files(spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> DataFrame:
     """The data lines of the daily probability files, of all dates or only of ``days``."""
-    reader = spark.read.schema(EPSS_LINE).options(comment="#", pathGlobFilter="epss_scores-*.csv.gz", **_QUOTED_CSV)
+    reader = spark.read.schema(EPSS_LINE).options(comment="#", pathGlobFilter=_EPSS_FILES, **_QUOTED_CSV)
     lines = reader.csv(folder)
     if days is not None:
-        lines = lines.where(one_of("_metadata.file_name", map(paths.epss_file_name, days)))
+        lines = lines.where(_is_epss_file_of(days))
     # A gzip file is read by one task from start to end, so the counter orders its lines alike on every attempt.
     position = struct(path="_metadata.file_path", line="monotonically_increasing_id()")
     return extend(lines, file_name="_metadata.file_name", line_id=position)
 
 
+def damaged_epss_files(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
+    """Rows of ``(feed, download, problem)`` for those days' probability files that are cut short or no gzip at all."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=_EPSS_FILES, recursiveFileLookup=True).load(folder)
+    in_use = files.where(_is_epss_file_of(days)).select("path", "content")
+    damaged = in_use.mapInArrow(archives.damaged_gzip_paths, "path STRING")
+    return project(damaged, feed="'epss'", download="path", problem="'bad_gzip'")
+
+
 def read_exploit_index(
     spark: SparkSession, folder: str, columns: Mapping[str, str] = EXPLOIT_INDEX_COLUMNS
 ) -> DataFrame:
@@ -201,7 +216,7 @@ class Downloads:
     def __init__(self, spark: SparkSession, folder: str, first_run: date, last_run: date):
         self.spark = spark
         self._folder = Folder(spark, folder)
-        self._epss_days = [first_run + timedelta(offset) for offset in range(-1, (last_run - first_run).days + 1)]
+        self._epss_days = dates_between(first_run - timedelta(1), last_run)
         self._files = {
             feed: list_documents(spark, self._location(feed), partitioned=feed == "nvd")
             for feed, _, _ in _DOCUMENT_FEEDS.values()
@@ -214,6 +229,15 @@ class Downloads:
             raise EmptyFeedError(feed)
         return self._folder / feed
 
+    def _damaged_epss_files(self) -> DataFrame:
+        return damaged_epss_files(self.spark, self._location("epss"), self._epss_days)
+
+    def _sound_epss_days(self) -> list[date]:
+        """A day with a damaged file counts as having none, so that the run falls back rather than use part of it."""
+        file_date = paths.epss_file_date(paths.file_name("download"))
+        spoiled = distinct_days(self._damaged_epss_files(), "download", file_date)
+        return [day for day in self._epss_days if day not in spoiled]
+
     def table(self, name: str) -> DataFrame:
         match name:
             case "mitre_files":
@@ -225,7 +249,7 @@ class Downloads:
             case "exploitdb_rows":
                 return read_exploit_index(self.spark, self._location("exploitdb"), {"codes": "STRING"})
             case "epss_scores":
-                return read_epss_files(self.spark, self._location("epss"), self._epss_days)
+                return read_epss_files(self.spark, self._location("epss"), self._sound_epss_days())
         feed, schema, to_rows = _DOCUMENT_FEEDS[name]
         return to_rows(parse_documents(self._files[feed], schema))
 
@@ -234,4 +258,4 @@ class Downloads:
 
     def unreadable_files(self, nvd_days: Iterable[date]) -> list[DataFrame]:
         in_use = self._files | {"nvd": self._files["nvd"].where(one_of("run_date", nvd_days))}
-        return [damaged_documents(files, feed) for feed, files in in_use.items()]
+        return [self._damaged_epss_files(), *(damaged_documents(files, feed) for feed, files in in_use.items())]

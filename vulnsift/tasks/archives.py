@@ -1,5 +1,6 @@
-"""Opening zip archives, for which Spark has no built-in function."""
+"""Opening zip archives and testing gzip files, for which Spark has no built-in functions."""
 
+import gzip
 import io
 import lzma
 import struct
@@ -16,7 +17,7 @@ _MEMBER_SCHEMA = pa.schema(
     dict(file_path=pa.string(), content=pa.binary(), zip_problem=pa.string(), payload=pa.binary())
 )
 
-# What the zip module and its decompressors raise on damaged, encrypted or unsupported archives.
+# What the archive modules and their decompressors raise on damaged, encrypted or unsupported input.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -48,3 +49,20 @@ def extract_member(member: str, archives: Iterator[pa.RecordBatch]) -> Iterator[
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
     )
     return in_batches(rows, _MEMBER_SCHEMA)
+
+
+def _is_whole_gzip(content: bytes) -> bool:
+    try:
+        with gzip.open(io.BytesIO(content)) as opened:
+            while opened.read(1 << 20):
+                pass
+    except _DAMAGE:
+        return False
+    return True
+
+
+def damaged_gzip_paths(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``path`` of each ``(path, content)`` that cannot be decompressed to its end."""
+    for batch in files:
+        is_damaged = pa.array((not _is_whole_gzip(content.as_py()) for content in batch["content"]), pa.bool_())
+        yield batch.select(["path"]).filter(is_damaged)
