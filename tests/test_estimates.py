@@ -112,3 +112,6 @@ def test_only_severities_seen_in_training_are_suggested(spark, tmp_path, trained
     reconciled = spark.createDataFrame(rows, schema).selectExpr("*", *others)
     result = severity_text.train_and_predict(reconciled, str(tmp_path))
     assert column(result, "CVE_ID", "predicted_severity") == dict.fromkeys([trained_id, cve(1), cve(6)], prediction)
+    if prediction:
+        later = severity_text.predict(reconciled.where(f"CVE_ID = '{cve(6)}'"), str(tmp_path))
+        assert column(later, "CVE_ID", "predicted_severity") == {cve(6): prediction}

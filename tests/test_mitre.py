@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.builders import RUN_DATE, column, cve, file_row, frame, record, record_file
 from vulnsift.operators import mitre
 from vulnsift.plans import mitre_load
@@ -52,6 +54,14 @@ def test_the_last_of_repeated_keys_counts(spark):
     assert (row.Mitre_version, row.Mitre_otherKeys) == ("3.1", {"scope": "b"})
 
 
+@pytest.mark.parametrize("mistyped", ["text", 3, {"a": 1}, [1, {"value": "x"}], [[1], 2]])
+def test_a_record_survives_repeated_keys_and_a_mistyped_value_together(spark, mistyped):
+    content = record(cve(1), descriptions=mistyped, references=[{"url": "kept"}])
+    text = '{"dataVersion": 1, "dataVersion": 2, ' + json.dumps(content, sort_keys=True)[1:]
+    (row,) = mitre.flatten_files(frame(spark, "mitre_files", [file_row("2099/a.json", text)])).collect()
+    assert (row.Mitre_CVE_ID, row.Mitre_Description, row.Mitre_References) == (cve(1), "", "kept")
+
+
 def test_the_snapshot_lists_the_files_that_it_skipped(land, warehouse):
     ignored = [file_row("root.json", record(cve(2))), file_row("2099/list.json", [record(cve(3))])]
     feeds = land(mitre_files=[record_file(cve(1)), *ignored, *DAMAGED_FILES])

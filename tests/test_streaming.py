@@ -41,6 +41,8 @@ def test_a_live_table_merges_compacts_and_ignores_replays(spark, tmp_path):
     for batch_id in range(4):
         table.upsert(rows((0, batch_id), (batch_id + 1, batch_id)), batch_id)
     table.upsert(rows((0, -1)), 3)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.upsert(rows((0, -1)), 0)
     rows((0, -2)).write.parquet(f"{tmp_path}/000000000004-changes-unfinished")
     assert column(table.read(), "key", "value") == {0: 3, 1: 0, 2: 1, 3: 2, 4: 3}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

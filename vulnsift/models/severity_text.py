@@ -10,6 +10,7 @@ from vulnsift.functions.sql import literal, lookup
 from vulnsift.models import IS_HOLDOUT, report_quality
 from vulnsift.operators.scoring import with_base_score
 from vulnsift.session import checkpoint_and_count
+from vulnsift.sources.storage import Folder
 
 N_FEATURES = 1 << 15
 
@@ -34,33 +35,48 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True).transform(terms)
 
 
+def _train(examples: DataFrame, classes: list[str], location: str) -> None:
+    """Save the model, and beside it the severity that each of its class numbers stands for."""
+    label = lookup("base_severity", {band: number for number, band in enumerate(classes)})
+    training = extend(examples.where("row_use = 'train'"), label=label)
+    NaiveBayes().fit(_with_features(training)).save(f"{location}/model")
+    Folder(examples.sparkSession, location).write_text("classes.txt", " ".join(classes))
+
+
+def _predict(examples: DataFrame, location: str) -> DataFrame:
+    classes = examples.sparkSession.read.text(f"{location}/classes.txt").first().value.split()
+    return project(
+        NaiveBayesModel.load(f"{location}/model").transform(_with_features(examples)),
+        "CVE_ID",
+        "row_use",
+        "base_severity",
+        predicted_severity=f"{literal(classes)}[int(prediction)]",
+    )
+
+
+def predict(reconciled: DataFrame, location: str) -> DataFrame:
+    """Suggest severities for the described CVEs of any day's catalogue with the model saved at ``location``."""
+    return _predict(_examples(reconciled), location).drop("row_use")
+
+
 def train_and_predict(reconciled: DataFrame, location: str) -> DataFrame:
     """Fit naive Bayes in one pass, save it at a new ``location``, and predict every described CVE with the saved copy.
 
-    ``row_use`` tells whether a CVE was learned from, held out, or has no severity to compare with. The severity
-    that each of the model's classes stands for is recorded with the holdout figures.
+    ``row_use`` tells whether a CVE was learned from, held out, or has no severity to compare with. With nothing to
+    learn from, no model is saved and the predictions are null.
     """
     trained_on = {band: f"row_use = 'train' AND base_severity = '{band}'" for band in SEVERITIES}
     examples, counts = checkpoint_and_count(_examples(reconciled), **trained_on)
     if not (classes := [band for band in SEVERITIES if counts[band]]):
         return project(examples, "CVE_ID", "row_use", "base_severity", predicted_severity="string(NULL)")
 
-    featured = _with_features(examples)
-    labelled = extend(featured, label=lookup("base_severity", {band: number for number, band in enumerate(classes)}))
-    NaiveBayes().fit(labelled.where("row_use = 'train'")).save(f"{location}/model")
-    predicted = project(
-        NaiveBayesModel.load(f"{location}/model").transform(featured),
-        "CVE_ID",
-        "row_use",
-        "base_severity",
-        predicted_severity=f"{literal(classes)}[int(prediction)]",
-    )
-
+    _train(examples, classes, location)
+    predicted = _predict(examples, location)
     quality = project(
         predicted.where("row_use = 'holdout'"),
         n_cves="count(*)",
         accuracy="avg(int(predicted_severity = base_severity))",
         accuracy_of_guessing=f"avg(int(base_severity = '{max(classes, key=counts.get)}'))",
     )
-    report_quality(reconciled.sparkSession, location, dict(quality.first().asDict(), classes=classes))
+    report_quality(reconciled.sparkSession, location, quality.first().asDict())
     return predicted

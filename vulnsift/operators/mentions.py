@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_name
-from vulnsift.functions import paths
-from vulnsift.functions.decoding import base64_bytes, json_string, on_json, utf8_text, without_white_space
+from vulnsift.functions import paths, unwrapping
+from vulnsift.functions.decoding import json_string, on_json
 from vulnsift.functions.nested import each
-from vulnsift.functions.sql import let, literal, matches, struct
+from vulnsift.functions.sql import let, literal, matches
 from vulnsift.tasks import archives
 
 # How each feed spells an id, and the fixed texts of the notes and archives.
@@ -26,70 +26,64 @@ NOTE_LIST_START = r"(?i)#### Github\s*-"
 NOTE_WITHOUT_REPOSITORIES = "No PoCs found on GitHub currently."
 ARCHIVE_MEMBER = "vulncheck_known_exploited_vulnerabilities.json"
 
+# Ids are VARIANT where a number or a list could otherwise pass for one.
+_MODULES = "MAP<STRING, STRUCT<references: ARRAY<STRING>>>"
+_CHECK = "STRUCT<ID: VARIANT>"
+_EXPLOITED_LIST = "ARRAY<STRUCT<cve: ARRAY<VARIANT>>>"
 
-def _first_id(text: str, pattern: str) -> str:
-    """An array of the first match; empty if there is none."""
-    return f"array_remove(array(regexp_extract({text}, {literal(pattern)}, 0)), '')"
+
+def _first_match(text: str, pattern: str) -> str:
+    return f"regexp_extract({text}, {literal(pattern)}, 0)"
+
+
+def _if_any(cve_id: str) -> str:
+    """An array of the id; empty if it is null or empty."""
+    return f"array_remove(array(coalesce({cve_id}, '')), '')"
 
 
 def read_exploit_codes(rows: DataFrame) -> DataFrame:
     """A row of the exploit index mentions the first id among its codes."""
-    return extend(rows, cve_ids=_first_id("coalesce(codes, '')", EXPLOIT_INDEX_ID))
+    return extend(rows, cve_ids=_if_any(_first_match("codes", EXPLOIT_INDEX_ID)))
 
 
 def read_analysis_paths(nodes: DataFrame) -> DataFrame:
     """A file or folder of the analysis repository mentions the first id in its path."""
-    return extend(nodes, cve_ids=_first_id("coalesce(tree_path, '')", ANALYSIS_PATH_ID))
+    return extend(nodes, cve_ids=_if_any(_first_match("tree_path", ANALYSIS_PATH_ID)))
 
 
 def read_notes(notes: DataFrame) -> DataFrame:
     """A note mentions the CVE that it is named after if its list of repositories opens with that id."""
-    listed = f"regexp_extract(get(split(content, {literal(NOTE_LIST_START)}, 2), 1), {literal(NOTE_ID)}, 0)"
-    own_id = f"regexp_extract(file_path, {literal(rf'/({NOTE_ID})\.md\z')})"
+    repositories = f"get(split(content, {literal(NOTE_LIST_START)}, 2), 1)"
+    own_id = _first_match("file_path", rf"(?<=/){NOTE_ID}(?=\.md\z)")
     counts = f"""{paths.is_note_file("file_path")}
         AND NOT contains(content, {literal(NOTE_WITHOUT_REPOSITORIES)})
-        AND {listed} = {own_id}"""
-    return extend(notes, cve_ids=f"array_remove(array(IF({counts}, {own_id}, '')), '')")
-
-
-def _damaged(problem: str) -> str:
-    return struct(problem=problem, cve_ids="NULL")
-
-
-def _with_ids(cve_ids: str, is_sound: str = "value IS NOT NULL") -> str:
-    return struct(problem=f"IF({is_sound}, NULL, 'bad_json')", cve_ids=cve_ids)
-
+        AND {_first_match(repositories, NOTE_ID)} = {own_id}"""
+    return extend(notes, cve_ids=_if_any(f"IF({counts}, {own_id}, NULL)"))
 
-def _from_bytes(payload: str, from_text: str) -> str:
-    return let("text", utf8_text(payload), f"IF(text IS NULL, {_damaged(literal('bad_utf8'))}, {from_text})")
 
-
-def _from_envelope(from_text: str) -> str:
-    """What ``from_text`` makes of the ``text`` inside base64 ``content``."""
-    decoded = f"IF(payload IS NULL, {_damaged(literal('bad_base64'))}, {_from_bytes('payload', from_text)})"
-    opened = f"IF(packed != '', {let('payload', base64_bytes('packed'), decoded)}, {_damaged(literal('no_content'))})"
-    return let("packed", without_white_space("content"), opened)
+def _with_outcome(rows: DataFrame, outcome: str) -> DataFrame:
+    return extend(rows, outcome=outcome).selectExpr("* EXCEPT (outcome)", "outcome.*")
 
 
-def _unwrapped(rows: DataFrame, outcome: str) -> DataFrame:
-    return extend(rows, outcome=outcome).selectExpr("* EXCEPT (outcome)", "outcome.*")
+def _non_empty_strings(variants: str) -> str:
+    return f"filter(transform({variants}, item -> {json_string('item')}), id -> id != '')"
 
 
 def read_modules(envelopes: DataFrame, by_module: bool = False) -> DataFrame:
     """An envelope of module metadata mentions every CVE reference; if ``by_module``, in one list per module."""
     ids = "filter(listed, item -> startswith(item, 'CVE-'))"
     lists = f"transform(array_compact(map_values(value).references), listed -> {ids})"
-    found = _with_ids(lists if by_module else f"flatten({lists})")
-    schema = "MAP<STRING, STRUCT<references: ARRAY<STRING>>>"
-    return _unwrapped(envelopes, _from_envelope(on_json("text", schema, found, _damaged(literal("bad_json")))))
+    modules = unwrapping.from_document(_MODULES, lists if by_module else f"flatten({lists})")
+    return _with_outcome(envelopes, unwrapping.from_base64("content", modules))
 
 
 def read_checks(envelopes: DataFrame) -> DataFrame:
     """An envelope of scanner checks has one JSON object per line. A broken line spares the others."""
-    lines = rf"filter(split(text, '\n'), line -> {matches('line', r'\S')})"
-    checks = f"transform({lines}, line -> {on_json('line', 'STRUCT<ID: VARIANT>')})"
-    found = _with_ids(_strings_among("checks.ID"), is_sound="forall(checks, item -> item IS NOT NULL)")
-    return _unwrapped(envelopes, _from_envelope(let("checks", checks, found)))
+    is_not_blank = matches("line", r"\S")
+    lines = rf"filter(split(text, '\n'), line -> {is_not_blank})"
+    parsed = f"transform({lines}, line -> {on_json('line', _CHECK)})"
+    found = unwrapping.opened(_non_empty_strings("checks.ID"), is_sound="forall(checks, item -> item IS NOT NULL)")
+    return _with_outcome(envelopes, unwrapping.from_base64("content", let("checks", parsed, found)))
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -97,13 +91,9 @@ def read_archives(files: DataFrame) -> DataFrame:
     members = files.select("file_path", "content").mapInArrow(
         partial(archives.extract_member, ARCHIVE_MEMBER), archives.MEMBER_COLUMNS
     )
-    found = _with_ids(_strings_among("flatten(array_compact(value.cve))"))
-    from_text = on_json("text", "ARRAY<STRUCT<cve: ARRAY<VARIANT>>>", found, _damaged(literal("bad_json")))
-    return _unwrapped(members, f"IF(payload IS NULL, {_damaged('zip_problem')}, {_from_bytes('payload', from_text)})")
-
-
-def _strings_among(variants: str) -> str:
-    return f"filter(transform({variants}, item -> {json_string('item')}), id -> id != '')"
+    listed = unwrapping.from_document(_EXPLOITED_LIST, _non_empty_strings("flatten(array_compact(value.cve))"))
+    outcome = f"IF(payload IS NULL, {unwrapping.damaged('zip_problem')}, {unwrapping.from_utf8('payload', listed)})"
+    return _with_outcome(members, outcome)
 
 
 @dataclass(frozen=True)

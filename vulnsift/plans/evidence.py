@@ -45,22 +45,27 @@ def nvd_snapshot(feeds: Feeds, run_date: date) -> DataFrame:
 
 
 def mitre_records(feeds: Feeds) -> DataFrame:
+    """The flat MITRE table. Files that cannot be decoded are passed over."""
     return mitre.records(mitre.flatten_files(feeds.table("mitre_files")))
 
 
 def kev_edition(feeds: Feeds, run_date: date) -> DataFrame:
+    """The listings of the known-exploited edition that the run uses."""
     return kev.current_edition(feeds.table("kev_entries"), run_date)
 
 
 def epss_file(feeds: Feeds, run_date: date) -> DataFrame:
+    """The lines of the probability file that the run uses."""
     return epss.current_file(feeds.table("epss_scores"), run_date)
 
 
 def findings(feeds: Feeds, among: Iterable[MentionFeed]) -> list[DataFrame]:
+    """The ids in each landed row of some mention feeds."""
     return [feed.findings(feeds.table(feed.table)) for feed in among]
 
 
 def mentions(feeds: Feeds) -> DataFrame:
+    """Every mention in all six mention feeds."""
     return mentions_in(findings(feeds, MENTION_FEEDS))
 
 

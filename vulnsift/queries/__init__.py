@@ -18,4 +18,5 @@ RUN_DATE = date(2025, 3, 7)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -17,6 +17,8 @@ _SCHEMA = "attempt STRING, job STRING, run_date DATE, status STRING, error STRIN
 
 
 class RunLog:
+    """One small JSON file per event, written without a Spark job so that it works when jobs no longer do."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)

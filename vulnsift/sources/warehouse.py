@@ -62,6 +62,7 @@ class Warehouse:
 
     @cached_property
     def full_reports(self) -> DatedTable:
+        """Every CVE with both catalogues' fields, its signals and its scores."""
         return self._table("full_reports", "report_date")
 
     @cached_property
@@ -71,10 +72,12 @@ class Warehouse:
 
     @cached_property
     def partial_reports(self) -> DatedTable:
+        """The 25 columns for daily use."""
         return self._table("partial_reports", "report_date")
 
     @cached_property
     def partial_reports_csv(self) -> DatedTable:
+        """The partial report for spreadsheets; `published` gives the folder to fetch it from."""
         return DatedTable(self.spark, f"{self.location}/partial_reports_csv", "report_date", as_spreadsheet_csv)
 
     @cached_property

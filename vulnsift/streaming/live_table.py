@@ -27,6 +27,7 @@ class _Part(NamedTuple):
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge of a table that is only appended to."""
     return rows
 
 
@@ -65,6 +66,13 @@ class LiveTable:
             return self._spark.createDataFrame([], self._stored_schema).where("false")
         return self._spark.read.schema(self._stored_schema).parquet(*(self._folder / part.name for part in parts))
 
+    def _is_replay(self, batch_id: int, parts: list[_Part]) -> bool:
+        """Only the last batch can come again. Skipping an older one would silently drop new rows."""
+        last = parts[-1].batch_id if parts else -1
+        if batch_id < last:
+            raise RuntimeError(f"{self._folder.location} is at batch {last}, not {batch_id}: was the checkpoint lost?")
+        return batch_id == last
+
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"{batch_id:012}-{kind}-{sortable_id()}"
         rows.selectExpr(*self._columns, f"{batch_id}L AS batch_id").write.parquet(self._folder / name)
@@ -83,7 +91,7 @@ class LiveTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch that has at most one row per key."""
         parts = self._parts()
-        if parts and parts[-1].batch_id >= batch_id:
+        if self._is_replay(batch_id, parts):
             return
         if len(parts) >= self._max_parts:
             self._write(self._merge(self._scan(parts)), parts[-1].batch_id, "whole")
@@ -91,6 +99,5 @@ class LiveTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch."""
-        parts = self._parts()
-        if not parts or parts[-1].batch_id < batch_id:
+        if not self._is_replay(batch_id, self._parts()):
             self._write(rows, batch_id, "whole")
