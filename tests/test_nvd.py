@@ -3,12 +3,13 @@ from datetime import date
 import pytest
 
 from tests.builders import RUN_DATE, V2_HIGH, V4_CRITICAL, column, cve, frame, march, metric, nvd_entry
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 from vulnsift import EmptyFeedError, Policy
 from vulnsift.operators import nvd, nvd_audit
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.plans import evidence
 from vulnsift.plans.nvd_refresh import keep_ledger, load_full_listing, refresh_nvd
+from vulnsift.queries.specs import spec
 from vulnsift.sources.tables import LandedTables
 from vulnsift.sources.warehouse import Warehouse
 
@@ -76,6 +77,12 @@ def test_a_lost_page_shows_as_a_gap(spark):
     assert_same_rows(found, [(0, 2, 0, False), (4, 4, 2, False)])
 
 
+@pytest.mark.parametrize("block_bits", [0, 3])
+def test_progress_carries_over_from_block_to_block(spark, odd_dir, block_bits):
+    pages = nvd_audit.page_completeness(LandedTables(spark, odd_dir).table("nvd_entries"), block_bits)
+    assert_matches_sql(pages, odd_dir, spec("nvd_page_completeness"))
+
+
 def test_rebuilds_fall_on_the_first_and_after_a_gap():
     calendar = RunCalendar([date(2025, 2, 27), date(2025, 2, 28), march(1), march(2), march(4), march(5)])
     assert calendar.rebuilds == [date(2025, 2, 27), march(1), march(4)]

@@ -10,6 +10,9 @@ from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators import nvd
 from vulnsift.operators.nvd_snapshots import NEWEST_FIRST
 from vulnsift.operators.temporal import PENDING_STATUSES
+from vulnsift.session import checkpoint
+
+_BLOCK = ("run_date", "fetch_id", "block")
 
 
 def _positions(entries: DataFrame) -> DataFrame:
@@ -28,31 +31,49 @@ def short_fetches(entries: DataFrame) -> DataFrame:
     return fetches.where("n_received < n_announced")
 
 
-def page_completeness(entries: DataFrame) -> DataFrame:
+def _block_context(pages: DataFrame) -> DataFrame:
+    """What each block of pages needs to know about the rest of its fetch."""
+    blocks = aggregate(
+        pages,
+        *_BLOCK,
+        n_entries="sum(n_entries)",
+        announced="min_by(announced, start_index)",
+        end_index="max_by(start_index + n_entries, start_index)",
+    )
+    fetch = "PARTITION BY run_date, fetch_id ORDER BY block"
+    return project(
+        blocks,
+        *_BLOCK,
+        n_before=f"sum(n_entries) OVER ({fetch}) - n_entries",
+        end_before=f"lag(end_index, 1, 0) OVER ({fetch})",
+        n_announced=f"first(announced) OVER ({fetch})",
+        n_in_fetch=f"sum(n_entries) OVER ({fetch} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    )
+
+
+def page_completeness(entries: DataFrame, block_bits: int = 22) -> DataFrame:
     """Per page: its entries, the fetch's progress towards the announced total, and the gap before it.
 
-    The windows run over pages, a few numbers for each 2,000 entries, and never over the entries themselves.
+    A full listing is a single fetch, so running totals are taken within blocks of ``2 ** block_bits`` offsets, and
+    only one summary row per block is ever gathered by fetch.
     """
-    pages = aggregate(
-        _positions(entries),
-        "run_date",
-        "fetch_id",
-        "start_index",
-        n_entries="count(*)",
-        announced="min_by(total_results, entry_id)",
-    )
-    fetch = "PARTITION BY run_date, fetch_id ORDER BY start_index"
-    so_far = f"{fetch} ROWS UNBOUNDED PRECEDING"
+    sizes = dict(n_entries="count(*)", announced="min_by(total_results, entry_id)")
+    stored = checkpoint(aggregate(_positions(entries), "run_date", "fetch_id", "start_index", **sizes))
+    pages = extend(stored, block=f"shiftright(start_index, {block_bits})")
+    in_block = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY start_index)"
     progress = extend(
-        pages,
-        n_received=f"sum(n_entries) OVER ({so_far})",
-        n_announced=f"first(announced) OVER ({so_far})",
-        expected_index=f"lag(start_index + n_entries, 1, 0) OVER ({fetch})",
-        n_in_fetch=f"sum(n_entries) OVER ({fetch} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        pages.join(_block_context(pages), list(_BLOCK)),
+        n_received=f"n_before + sum(n_entries) {in_block}",
+        expected_index=f"coalesce(lag(start_index + n_entries) {in_block}, end_before)",
     )
     return project(
         progress,
-        "* EXCEPT (announced, expected_index, n_in_fetch)",
+        "run_date",
+        "fetch_id",
+        "start_index",
+        "n_entries",
+        "n_received",
+        "n_announced",
         pct_done="try_divide(100D * n_received, n_announced)",
         gap_before="start_index - expected_index",
         fetch_complete="(n_in_fetch >= n_announced) IS TRUE",
