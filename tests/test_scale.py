@@ -52,14 +52,20 @@ def lopsided(spark):
 
 
 def test_hot_keys_are_found_and_sized(lopsided):
-    assert find_hot_keys(lopsided, "key", rows_per_slice=100) == {"it's hot": 30, None: 30}
-    assert find_hot_keys(lopsided, "key") == {}
+    assert find_hot_keys(lopsided, "key") == {"it's hot": 6, None: 6}
+    assert find_hot_keys(lopsided, "id") == {}
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(15_000).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 1500}):
+        assert find_hot_keys(rows, "key") == dict.fromkeys(range(1500), 2)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_lookup_is_balanced_and_changes_nothing(spark, lopsided, how):
     table = spark.createDataFrame([("it's hot", 1), ("it's hot", 2), ("4", 3), (None, 4)], "key STRING, value INT")
-    hot = find_hot_keys(lopsided, "key", rows_per_slice=100)
+    hot = find_hot_keys(lopsided, "key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
         rows = look_up(lopsided, table, ["key"], how, hot=hot, spread_by="id").selectExpr("spark_partition_id()", "*")
         tasks, *columns = zip(*rows.collect())

@@ -11,9 +11,11 @@ from vulnsift.frames import aggregate, project, union_by_name
 from vulnsift.functions.nested import each
 from vulnsift.functions.sql import literal, rows_of, struct
 from vulnsift.operators import mentions, mitre
-from vulnsift.operators.skew import find_hot_keys, look_up
+from vulnsift.operators.skew import find_hot_keys, hot_among, look_up
 from vulnsift.session import checkpoint_and_count
-from vulnsift.tasks.links import LINK_COLUMNS, contract
+from vulnsift.tasks.links import contract
+
+LINKS_AT_ONCE = 1_000_000
 
 
 def _contracted(links: DataFrame, links_at_once: int) -> tuple[DataFrame, int]:
@@ -22,9 +24,11 @@ def _contracted(links: DataFrame, links_at_once: int) -> tuple[DataFrame, int]:
     The first contraction leaves a node one link per buffer, so a node with very many sends few into the shuffle.
     Its input is sorted so that a task that is run again cuts the same buffers, and sends the same links.
     """
+    id_type = dict(links.dtypes)["node"]
+    columns = f"node {id_type}, parent {id_type}"
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("node", "parent").mapInArrow(partial(contract, links_at_once), LINK_COLUMNS)
+        return rows.sortWithinPartitions("node", "parent").mapInArrow(partial(contract, links_at_once), columns)
 
     stored, totals = checkpoint_and_count(in_tasks(in_tasks(links).repartition("node")))
     return stored, totals["n_rows"]
@@ -37,27 +41,33 @@ def _inner_nodes(links: DataFrame) -> DataFrame:
     return nodes.where("lowest IS NOT NULL AND n_links > 1").drop("n_links")
 
 
-def connected_groups(sets: DataFrame, links_at_once: int = 2_000_000) -> DataFrame:
-    """Group the ids that share an ``ids`` array, directly or through others.
+def components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Give each end of the ``(node, parent)`` links, as ``node``, its ``group_id``: the smallest id it can reach.
 
-    Gives each ``node`` its ``group_id``, the smallest id in the group, and the ``group_size``. The members of an
-    array are linked to its smallest, never to each other. Passes then alternate the two steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond": hand a node's children to its lowest parent, and join its
-    parents. That takes about log n passes, and no group is ever gathered in one task.
+    Passes alternate the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond": hand a node's
+    children to its lowest parent, and join its parents. That takes about log n passes, and no group is ever gathered
+    in one task.
     """
-    spokes = project(project(sets, "ids", parent="array_min(ids)"), node="explode(ids)", parent="parent")
-    links, n_links = _contracted(spokes, links_at_once)
+    links, n_links = _contracted(links.select("node", "parent"), links_at_once)
     while not (inner := _inner_nodes(links)).isEmpty():
         hot = find_hot_keys(links, "parent", n_links)
         raised = look_up(links, inner, ["parent"], "left", hot=hot, spread_by="node")
         links, n_links = _contracted(project(raised, "node", parent="coalesce(lowest, parent)"), links_at_once)
+    return aggregate(links, "node", group_id="min(parent)")
+
 
-    members = aggregate(links, "node", group_id="min(parent)")
-    others = project(links.where("node != parent"), group_id="parent")
-    sizes = aggregate(others, "group_id", n_others="count(*)")
-    hot = find_hot_keys(others, "group_id", n_links)
-    sized = look_up(members, sizes, ["group_id"], "left", hot=hot, spread_by="node")
-    return project(sized, "node", "group_id", group_size="1 + coalesce(n_others, 0)")
+def connected_groups(sets: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Group the ids that share an ``ids`` array, directly or through others.
+
+    Gives each ``node`` its ``group_id``, the smallest id in the group, and the ``group_size``. The members of an
+    array are linked to its smallest, never to each other.
+    """
+    spokes = project(project(sets, "ids", parent="array_min(ids)"), node="explode(ids)", parent="parent")
+    members, totals = checkpoint_and_count(components(spokes, links_at_once))
+    sizes = aggregate(members, "group_id", n_rows="count(*)")
+    hot = hot_among(sizes, "group_id", totals["n_rows"])
+    sized = look_up(members, sizes, ["group_id"], "inner", hot=hot, spread_by="node")
+    return project(sized, "node", "group_id", group_size="n_rows")
 
 
 def exploit_chain_groups(exploits: DataFrame, module_envelopes: DataFrame) -> DataFrame:

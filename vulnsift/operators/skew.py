@@ -12,29 +12,26 @@ from pyspark.sql import DataFrame
 
 from vulnsift.frames import aggregate, extend
 from vulnsift.functions.sql import lookup, one_of
-
-ROWS_PER_SLICE = 50_000
-MAX_HOT_KEYS = 1000
+from vulnsift.session import shuffle_partitions
 
 # Key values, null among them, and the number of slices that each one's rows are dealt into.
 HotKeys = Mapping[object, int]
 
 
-def find_hot_keys(
-    rows: DataFrame, key: str, n_rows: int | None = None, rows_per_slice: int = ROWS_PER_SLICE
-) -> HotKeys:
-    """The keys with more rows than one slice should hold, from a count that reads only the key column.
+def hot_among(sizes: DataFrame, key: str, n_rows: int) -> HotKeys:
+    """The hot keys of a table of ``n_rows`` rows, given one row per key with its own ``n_rows``.
 
-    A key that is not among the `MAX_HOT_KEYS` largest holds under a thousandth of the rows, and is joined unsalted.
-    Passing a known ``n_rows`` saves the count when the whole table fits one slice.
+    A key is hot if it would fill more than half of an even shuffle partition. However large the table, fewer than
+    two keys per partition can do that, which bounds the list.
     """
-    if n_rows is not None and n_rows <= rows_per_slice:
-        return {}
-    sizes = aggregate(rows, key, n_rows="count(*)").where(f"n_rows > {rows_per_slice}")
-    largest = sizes.orderBy("n_rows", ascending=False).take(MAX_HOT_KEYS)
-    # A few slices per task even out the load; more would only mean more copies.
-    most = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {value: min(math.ceil(size / rows_per_slice), most) for value, size in largest}
+    per_slice = max(1, math.ceil(n_rows / (2 * shuffle_partitions(sizes.sparkSession))))
+    hot = sizes.where(f"n_rows > {per_slice}").select(key, "n_rows")
+    return {value: math.ceil(size / per_slice) for value, size in hot.collect()}
+
+
+def find_hot_keys(rows: DataFrame, key: str, n_rows: int | None = None) -> HotKeys:
+    """`hot_among` the keys of ``rows``, reading only the key column. Passing a known ``n_rows`` saves a count."""
+    return hot_among(aggregate(rows, key, n_rows="count(*)"), key, rows.count() if n_rows is None else n_rows)
 
 
 def look_up(

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
+_ROW_BYTES = 200
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -12,7 +13,7 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, (str, bytes)))
         if size >= BATCH_BYTES:
             yield pa.record_batch(list(zip(*pending)), schema=schema)
             pending, size = [], 0

@@ -6,8 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LINK_COLUMNS = "node STRING, parent STRING"
-
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Point every node, in ascending order, at the smallest one that these links connect it to."""
