@@ -6,7 +6,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import count, groupby
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -43,10 +43,9 @@ def _member(headers: dict[str, object], block: bytes) -> bytes:
     return _GZIP_HEADER + zlib.compress(record, wbits=31)[len(_GZIP_HEADER) :]
 
 
-def _page_member(page: dict, repeat: int, date: str) -> bytes:
-    is_revisit = page["original_key"] is not None
+def _page_member(page: dict, repeat: int, revisit: dict | None, date: str) -> bytes:
     headers = {
-        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(page["sort_key"], repeat),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
@@ -54,22 +53,27 @@ def _page_member(page: dict, repeat: int, date: str) -> bytes:
         "WARC-Payload-Digest": _labelled(bytes.fromhex(page["digest"])),
         "Content-Type": "application/http; msgtype=response",
     }
-    if is_revisit:
+    if revisit:
         headers |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(page["original_key"], 0),
-            "WARC-Refers-To-Target-URI": _target(page["original_url"]),
+            "WARC-Refers-To": _record_id(revisit["original_key"], 0),
+            "WARC-Refers-To-Target-URI": _target(revisit["original_url"]),
             "WARC-Refers-To-Date": date,
         }
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['n_bytes']}"
-    return _member(headers, http.encode() + _BLANK_LINE + page["payload"])
+    return _member(headers, http.encode() + _BLANK_LINE + (b"" if revisit else page["payload"]))
 
 
 def _page_members(parts: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[str, bytes]]:
-    pages = (page for part in parts for rows in small_slices(part["payload"]) for page in part[rows].to_pylist())
-    for _, equal_pages in groupby(pages, lambda page: page["sort_key"]):
-        for repeat, page in enumerate(equal_pages):
-            yield _target(page["url"]), _page_member(page, repeat, date)
+    """The URL and record of each page. Rows with an ``original_key`` are notes that make revisits of their pages."""
+    rows = (row for part in parts for some in small_slices(part["payload"]) for row in part[some].to_pylist())
+    for _, equal_rows in groupby(rows, lambda row: row["sort_key"]):
+        revisit, repeats = None, count()
+        for row in equal_rows:
+            if row["original_key"] is None:
+                yield _target(row["url"]), _page_member(row, next(repeats), revisit, date)
+            else:
+                revisit = row
 
 
 def _info_member(stem: str, first_member: bytes, date: str) -> bytes:

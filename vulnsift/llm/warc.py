@@ -9,12 +9,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vulnsift.frames import aggregate, extend, project
+from vulnsift.frames import aggregate, extend, project, union_by_name
 from vulnsift.functions.sql import literal
-from vulnsift.llm.columns import join_side, map_to_rows
+from vulnsift.llm.columns import map_to_rows
 from vulnsift.llm.tasks import warc_files
-from vulnsift.operators.skew import find_hot_keys, look_up
+from vulnsift.operators.skew import find_hot_keys, hot_among, look_up
 from vulnsift.session import checkpoint, checkpoint_and_count, shuffle_partitions
 from vulnsift.sources.storage import Folder, sortable_id
 
@@ -36,6 +37,24 @@ def _described(pages: DataFrame) -> DataFrame:
     return extend(rows, sort_key=f"concat_ws(chr(0), coalesce(url, ''), coalesce({ordered_id}, ''), digest)")
 
 
+def _index(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page's ``sort_key``, about how many bytes it will take, and for a revisit its response's key and URL."""
+    pages, totals = checkpoint_and_count(described)
+    latest = "max(struct(page_id, sort_key, url))"
+    copies = checkpoint(aggregate(pages, "digest", "n_bytes", n_rows="count(*)", latest=latest).where("n_rows > 1"))
+    hot = hot_among(copies, "digest", totals["n_rows"])
+    pages = look_up(pages, copies, ["digest", "n_bytes"], "left", hot=hot, spread_by="sort_key")
+    original = f"IF(n_bytes >= {min_revisit_bytes} AND latest.sort_key != sort_key, latest, NULL)"
+    index = project(
+        extend(pages, original=original),
+        "sort_key",
+        stored_bytes=f"{_HEADER_BYTES} + IF(original IS NULL, n_bytes, 0)",
+        original_key="original.sort_key",
+        original_url="original.url",
+    )
+    return checkpoint(index)
+
+
 def _boundaries(index: DataFrame, n_shards: int) -> list[str]:
     """The sort keys that cut the pages into ranges of about equal bytes.
 
@@ -85,32 +104,13 @@ def write_warc(
     if folder.has(_COMMITTED):
         raise FileExistsError(f"{location} already holds an archive")
     described = _described(pages)
-    index = checkpoint(described.drop("payload"))
-    copies = aggregate(
-        index.where(f"n_bytes >= {min_revisit_bytes}"),
-        "digest",
-        "n_bytes",
-        n_copies="count(*)",
-        original="max(struct(page_id, sort_key, url))",
-    )
-    originals = project(
-        copies.where("n_copies > 1"), "digest", "n_bytes", response_key="original.sort_key", original_url="original.url"
-    )
-    originals = join_side(originals, "64 + 2 * octet_length(response_key)")
-
-    def with_originals(rows: DataFrame) -> DataFrame:
-        joined = rows.join(originals, ["digest", "n_bytes"], "left")
-        return extend(joined, original_key="nullif(response_key, sort_key)")
-
-    sizes = extend(with_originals(index), stored_bytes=f"{_HEADER_BYTES} + IF(original_key IS NULL, n_bytes, 0)")
-    boundaries = _boundaries(sizes, n_shards or shuffle_partitions(spark))
-    records = project(
-        with_originals(described),
-        "* EXCEPT (payload, response_key)",
-        payload="IF(original_key IS NULL, payload, X'')",
-        shard=_shard(boundaries),
-    )
-    in_order = records.repartitionById(len(boundaries) + 1, "shard").sortWithinPartitions("shard", "sort_key")
+    index = _index(described.drop("payload"), min_revisit_bytes)
+    boundaries = _boundaries(index, n_shards or shuffle_partitions(spark))
+    # A join would shuffle the payloads once more. Instead, a note sorted just ahead of each revisit tells the writer.
+    notes = index.where("original_key IS NOT NULL").select("sort_key", "original_key", "original_url")
+    records = extend(union_by_name([described, notes]), shard=_shard(boundaries))
+    in_order = records.repartitionById(len(boundaries) + 1, "shard")
+    in_order = in_order.sortWithinPartitions("shard", "sort_key", F.isnull("original_key"))
 
     date = f"{captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at:%Y-%m-%dT%H:%M:%SZ}"
     folder.make_folder("")
