@@ -47,6 +47,11 @@ def test_every_payload_reads_back(spark, archive):
     assert_same_rows(described, brute_force.archive_records(crawl()))
 
 
+def test_records_are_not_broadcast_on_the_strength_of_a_small_manifest(spark, archive, capsys):
+    resolve_revisits(read_warc(spark, str(archive[0]))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_files_are_sorted_bounded_and_as_the_manifest_says(archive):
     folder, manifest = archive
     assert {path.name for path in folder.iterdir()} == {"manifest", *(line.file for line in manifest)}

@@ -141,7 +141,9 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     n_files, n_bytes = manifest.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
     n_tasks = max(1, min(n_files, max(shuffle_partitions(spark), n_bytes >> 27)))
     read = partial(warc_files.read_files, Folder(spark, location).location)
-    return map_to_rows(manifest.repartitionByRange(n_tasks, "file"), read, RECORDS)
+    # Spark would take the records to be as small as the manifest, and broadcast them in joins. This hides its size.
+    of_unknown_size = spark.createDataFrame(manifest.rdd, MANIFEST)
+    return map_to_rows(of_unknown_size.repartitionByRange(n_tasks, "file"), read, RECORDS)
 
 
 def resolve_revisits(records: DataFrame, **of_payload: str) -> DataFrame:
