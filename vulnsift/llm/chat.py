@@ -51,7 +51,7 @@ def _in_segments(turns: DataFrame, max_bytes: int) -> DataFrame:
     # The serial lets a range end among equal rows. Both checkpoints keep a retried task from dealing differently.
     numbered = checkpoint(extend(large, serial="monotonically_increasing_id()"))
     ranges = numbered.repartitionByRange(math.ceil(n_bytes / max_bytes), "conv_id", *_ORDER, "serial")
-    cut = checkpoint(extend(ranges, segment="spark_partition_id()").drop("serial"))
+    cut = checkpoint(extend(ranges, segment="1 + spark_partition_id()").drop("serial"))
     return extend(usual, segment="0").unionByName(cut)
 
 
@@ -93,7 +93,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", max_
 
     Args:
         max_bytes: A conversation is one row, with ``segment`` 0, unless it outweighs this. It then becomes several
-            rows of about this size, each complete in itself, which follow each other in the order of ``segment``.
+            rows of about this size, each complete in itself, whose positive ``segment`` numbers give their order.
     """
     rows = project(
         turns, "conv_id", "turn", unnumbered="turn IS NULL", role="coalesce(role, '')", text="coalesce(text, '')"

@@ -9,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.frames import aggregate, project
-from vulnsift.functions.sql import literal
+from vulnsift.frames import aggregate, extend, project
+from vulnsift.functions.sql import literal, struct
 from vulnsift.llm import (
     chat,
     decontamination,
@@ -75,7 +75,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the result.
 
-    A digest covers a whole conversation, so this is the one step that brings the segments of a long one together.
+    A digest covers a whole conversation, so this is the one step that brings the segments of an oversized one
+    together. All others are digested where they are formatted.
     """
     read_back = project(
         chat.format_conversations(turns),
@@ -86,22 +87,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         trained=chat.masked_text("text", "loss_spans"),
     )
     spelled = r"array_join(transform(turns, one -> concat(one.role, '\n', one.text, '\n')), '')"
+    texts = dict(turns_sha256=spelled, loss_sha256="trained")
+    early = {name: f"IF(segment = 0, sha2({text}, 256), {text})" for name, text in texts.items()}
     whole = aggregate(
         read_back,
         "conv_id",
         n_turns="sum(size(turns))",
         loss_chars="sum(length(trained))",
         formatted_chars="sum(formatted_chars)",
-        parts=f"sort_array(collect_list(struct(segment, {spelled} AS spelled, trained)))",
-    )
-    return whole.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.spelled, ''), 256) AS turns_sha256",
-        "loss_chars",
-        "sha2(array_join(parts.trained, ''), 256) AS loss_sha256",
-        "formatted_chars",
+        parts=f"sort_array(collect_list({struct(segment='segment', **early)}))",
     )
+    late = "IF(parts[0].segment = 0, parts[0].{0}, sha2(array_join(parts.{0}, ''), 256))"
+    digested = extend(whole, **{name: late.format(name) for name in texts})
+    return digested.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
