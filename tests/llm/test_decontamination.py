@@ -51,7 +51,8 @@ def test_hits_equal_brute_force(spark, window, coverage, bytes_per_automaton):
     assert_same_rows(found(documents(spark, docs), automata), brute_force.overlap(docs, items, window, coverage))
 
 
-def test_spans_are_cut_and_covered_documents_go(spark):
+@pytest.mark.parametrize("bytes_per_automaton", [1 << 20, 20])
+def test_spans_are_cut_and_covered_documents_go(spark, bytes_per_automaton):
     filler = "é😀 " + " ".join(words(random.Random(2), 30))
     first, rest = QUESTION[:25], QUESTION[25:]
     docs = [
@@ -61,7 +62,7 @@ def test_spans_are_cut_and_covered_documents_go(spark):
         (4, f"{filler} {first}"),
         (5, None),
     ]
-    automata = build_automata(table(spark, [(7, QUESTION)], ITEMS))
+    automata = build_automata(table(spark, [(7, QUESTION)], ITEMS), bytes_per_automaton=bytes_per_automaton)
     rows = remove_contamination(with_clashing_columns(documents(spark, docs)), automata).collect()
     assert {row.doc_id: row.text for row in rows} == {1: f"{filler} ? {filler}", 4: docs[3][1], 5: None}
     assert_passed_through(rows)

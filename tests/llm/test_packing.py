@@ -66,12 +66,12 @@ def count_gapless_sequences(rows: list, capacity: int) -> int:
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.text(" \n\r\t'sltAé1.\x1c\x85\u00a0\u2003\u3000’あ😀", max_size=30), min_size=1, max_size=4))
 def test_encoding_by_fragments_changes_no_id(texts):
-    assert tokenizer_and_encoder()[1].encode(pa.array(texts), {}) == [plain_ids(text) for text in texts]
+    assert tokenizer_and_encoder()[1].encode(pa.array(texts)) == [plain_ids(text) for text in texts]
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
     texts, name = ["It's  a TEST.\nNext line", None], "word_bpe_49k.json"
-    assert tokenizer_and_encoder(name)[1].encode(pa.array(texts), {}) == [plain_ids(text, name) for text in texts]
+    assert tokenizer_and_encoder(name)[1].encode(pa.array(texts)) == [plain_ids(text, name) for text in texts]
 
 
 def test_the_fit_meets_the_conditions_for_an_optimum():

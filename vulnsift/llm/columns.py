@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from vulnsift.frames import project
-from vulnsift.llm.tasks.texts import small_slices
+from vulnsift.llm.tasks.texts import small_slices, then_release_memory
 from vulnsift.session import checkpoint
 from vulnsift.tasks.batches import in_batches
 
 BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 # Ids may repeat or be null, so a result finds its way back to a row by the id and a hash of the text together.
 ROW_KEY = ("doc_id", "text_hash")
@@ -38,6 +39,13 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def _use_small_batches() -> None:
+    """Unless the session says otherwise. Spark's 64 MB of text would be held several times over, outside the heap."""
+    setting, configuration = "spark.sql.execution.arrow.maxBytesPerBatch", SparkSession.active().conf
+    if configuration.get(setting, None) is None:
+        configuration.set(setting, ARROW_BATCH_BYTES)
+
+
 def per_text(compute: Callable[..., Iterable[tuple]], fields: str, *columns: Column) -> Column:
     """A struct of ``fields`` for every ``text``.
 
@@ -48,8 +56,9 @@ def per_text(compute: Callable[..., Iterable[tuple]], fields: str, *columns: Col
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         rows = (row for part in small_slices(arrays[0]) for row in compute(*(array[part] for array in arrays)))
-        return pa.array(list(rows), in_arrow)
+        return pa.array(list(then_release_memory(rows)), in_arrow)
 
+    _use_small_batches()
     # Spark would otherwise run the function once more for every filter on its result.
     function = F.arrow_udf(on_batch, result).asNondeterministic()
     return function(F.make_valid_utf8("text"), *columns)
@@ -58,7 +67,8 @@ def per_text(compute: Callable[..., Iterable[tuple]], fields: str, *columns: Col
 def map_to_rows(rows: DataFrame, compute: Callable[[Iterator], Iterable[tuple]], columns: str) -> DataFrame:
     """`DataFrame.mapInArrow` for a function that turns a task's batches into tuples."""
     schema = to_arrow_schema(DataType.fromDDL(columns))
-    return rows.mapInArrow(lambda batches: in_batches(compute(batches), schema), columns)
+    _use_small_batches()
+    return rows.mapInArrow(lambda batches: then_release_memory(in_batches(compute(batches), schema)), columns)
 
 
 def free_name(rows: DataFrame, name: str) -> str:

@@ -20,7 +20,7 @@ from vulnsift.llm.tasks.automaton import ItemMatcher
 from vulnsift.session import checkpoint
 
 _SPANS = "ARRAY<STRUCT<start INT, end INT, first_word INT, end_word INT>>"
-_SCAN = f"n_words BIGINT, longest_match BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>"
+_SCAN = f"n_words BIGINT, longest_match BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>, rejoins BOOLEAN"
 
 
 def build_automata(
@@ -76,6 +76,7 @@ def _with_hits(docs: DataFrame, automata: Sequence[Broadcast], name: str) -> Dat
         longest_match=f"greatest({name}.longest_match, {earlier}.longest_match)",
         spans=f"{name}.spans",
         item_ids=f"sort_array(array_union({name}.item_ids, coalesce({earlier}.item_ids, array())))",
+        rejoins=f"{name}.rejoins",
     )
     return docs.withColumn(name, _scan(last, f"{earlier}.spans")).withColumn(name, F.expr(hits)).drop(earlier)
 
@@ -88,7 +89,7 @@ def find_contamination(docs: DataFrame, automata: Sequence[Broadcast]) -> DataFr
     has no words and no hits.
     """
     name = free_name(docs, "hits")
-    return with_fields(_with_hits(docs, automata, name), F.col(name)).drop(name)
+    return with_fields(_with_hits(docs, automata, name), F.col(name).dropFields("rejoins")).drop(name)
 
 
 def remove_contamination(docs: DataFrame, automata: Sequence[Broadcast], max_coverage: float = 0.5) -> DataFrame:
@@ -98,7 +99,11 @@ def remove_contamination(docs: DataFrame, automata: Sequence[Broadcast], max_cov
     a cut form another window.
     """
     hits, again, cleaned = (free_name(docs, name) for name in ("hits", "again", "cleaned"))
-    found = _with_hits(docs, automata, hits).where(f"{hits}.n_hit <= {literal(max_coverage)} * {hits}.n_words")
-    cut = found.withColumn(cleaned, F.expr(replace_spans("text", f"{hits}.spans", "''")))
-    rechecked = _with_hits(cut.withColumn("text", F.expr(f"IF({hits}.n_hit > 0, {cleaned}, NULL)")), automata, again)
-    return rechecked.where(f"{again}.n_hit = 0").withColumn("text", F.col(cleaned)).drop(hits, again, cleaned)
+    is_mendable = f"{hits}.n_hit <= {literal(max_coverage)} * {hits}.n_words AND NOT {hits}.rejoins"
+    cut = _with_hits(docs, automata, hits).where(is_mendable)
+    cut = cut.withColumn(cleaned, F.expr(replace_spans("text", f"{hits}.spans", "''")))
+    # The last automaton saw all the cuts and has checked them itself.
+    if others := automata[:-1]:
+        edited_only = cut.withColumn("text", F.expr(f"IF({hits}.n_hit > 0, {cleaned}, NULL)"))
+        cut = _with_hits(checkpoint(edited_only), others, again).where(f"{again}.n_hit = 0")
+    return cut.withColumn("text", F.col(cleaned)).drop(hits, again, cleaned)

@@ -121,9 +121,8 @@ class ItemMatcher:
         for text, place, start, end in zip(texts.tolist(), (starts - words.bounds[texts]).tolist(), starts, ends):
             yield text, place, tokens[start:end].tolist()
 
-    def scan(self, texts: pa.Array, earlier_spans: pa.Array) -> Iterator[tuple]:
-        """Per text: its word count, its longest match, its hit spans merged with the earlier ones, and the item ids."""
-        words = split_words(texts, ALPHANUMERIC)
+    def _find(self, words: Words) -> tuple[dict[int, list], dict[int, set], dict[int, int]]:
+        """By text: the ranges of words that are windows, which windows they are, and the longest match with one."""
         hits, windows, longest = defaultdict(list), defaultdict(set), defaultdict(int)
         for text, place, tokens in self._known_runs(words):
             for end, (state, matched) in enumerate(self._automaton.matches(tokens), place + 1):
@@ -134,9 +133,27 @@ class ItemMatcher:
                             windows[text].add((state, size))
                             longest[text] = max(longest[text], matched)
                     state = self._automaton.link[state]
+        return hits, windows, longest
+
+    def _rejoining(self, words: Words, hits: list[list[tuple[int, int]]]) -> set[int]:
+        """The texts in which the words that are not hit would form a window if the others were cut out."""
+        is_left = np.repeat(list(map(bool, hits)), np.diff(words.bounds))
+        for first, spans in zip(words.bounds, hits):
+            for start, end in spans:
+                is_left[first + start : first + end] = False
+        left = np.flatnonzero(is_left)
+        return set(self._find(words._replace(ids=words.ids[left], bounds=np.searchsorted(left, words.bounds)))[0])
 
-        for text, (n_words, earlier) in enumerate(zip(np.diff(words.bounds).tolist(), earlier_spans.to_pylist())):
-            in_words = _merged(hits[text] + [(span["first_word"], span["end_word"]) for span in earlier or ()])
+    def scan(self, texts: pa.Array, earlier_spans: pa.Array) -> Iterator[tuple]:
+        """Per text: its words, longest match, spans merged with the earlier ones, item ids, and whether it rejoins."""
+        words = split_words(texts, ALPHANUMERIC)
+        own, windows, longest = self._find(words)
+        hits = [
+            _merged(own[text] + [(span["first_word"], span["end_word"]) for span in earlier or ()])
+            for text, earlier in enumerate(earlier_spans.to_pylist())
+        ]
+        rejoining = self._rejoining(words, hits)
+        for text, (n_words, in_words) in enumerate(zip(np.diff(words.bounds).tolist(), hits)):
             spans = [(*ends, *word_ends) for ends, word_ends in zip(words.character_spans(text, in_words), in_words)]
             item_ids = set().union(*(self._windows[state][size] for state, size in windows[text]))
-            yield n_words, longest[text], spans, list(item_ids - {None})
+            yield n_words, longest[text], spans, list(item_ids - {None}), text in rejoining

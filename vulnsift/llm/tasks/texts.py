@@ -62,6 +62,13 @@ def small_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
 
 
+def then_release_memory(results: Iterable) -> Iterator:
+    """Pass the results on, and then hand freed memory back. A worker outlives its task, and would keep it all."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of word bytes in each text, with A-Z lower-cased."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))

@@ -7,12 +7,13 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from vulnsift.llm.tasks.texts import cut_strings, flat_bytes, offsets_of, small_slices
 
 ID = np.dtype("<u4")
-_MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED = 500_000
 
 _LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # First bytes of characters that cannot be white space. Those left out open U+0085, U+00A0, U+1680, U+2000 and U+3000.
@@ -56,13 +57,14 @@ class Encoder:
     """A tokenizer that adds no special tokens and reads their spellings as ordinary text.
 
     Most of a corpus is words that have been seen before. With a byte-level BPE, each distinct fragment is encoded once
-    and remembered, which gives the same ids several times faster.
+    and remembered, which gives the same ids several times faster. A worker keeps its encoder from task to task.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         self._token_bytes = None
         if _splits_like_byte_level_bpe(definition):
             vocabulary = self._tokenizer.get_vocab()
@@ -74,28 +76,36 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([fragments], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, ID)
 
-    def _remember(self, fragments: list[bytes], remembered: dict[bytes, bytes]) -> None:
-        for some in batched(fragments, 256):
+    def _learn(self, fragments: pa.Array) -> None:
+        encoded = []
+        for some in batched(fragments.to_numpy(zero_copy_only=False), 256):
             ids = self._ids([fragment.decode() for fragment in some])
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, some))))
-            packed = ids.tobytes()
-            remembered.update(zip(some, (packed[start:end] for start, end in pairwise((cuts * ID.itemsize).tolist()))))
-
-    def encode(self, texts: pa.Array, remembered: dict[bytes, bytes]) -> list[bytes]:
-        """The ids of each text. ``remembered`` carries known fragments from one call to the next."""
+            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, some)))) * ID.itemsize
+            encoded.append(pa.Array.from_buffers(pa.large_binary(), len(some), [None, *map(pa.py_buffer, (cuts, ids))]))
+        self._known = pa.concat_arrays([self._known, fragments])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+
+    def _fragment_ids(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments. When memory is full the latest are forgotten: common words come early."""
+        if len(self._known) > _MAX_REMEMBERED:
+            kept = slice(_MAX_REMEMBERED * 3 // 4)
+            self._known, self._known_ids = self._known[kept], self._known_ids[kept]
+        asked_for = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[asked_for[asked_for >= 0]] = np.flatnonzero(asked_for >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(fragments.take(new))
+        return self._known_ids.take(places)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
         if self._token_bytes is None:
             return [self._ids([text or ""]).tobytes() for text in texts.to_pylist()]
-        if len(remembered) > _MAX_REMEMBERED:
-            remembered.clear()
-
         data, text_offsets = flat_bytes(texts)
         offsets = _fragment_offsets(data, text_offsets)
         fragments = cut_strings(data, offsets).cast(pa.large_binary()).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._remember([fragment for fragment in distinct if fragment not in remembered], remembered)
-
-        encoded = pa.array([remembered[fragment] for fragment in distinct], pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(fragments.indices))
+        ids, id_offsets = flat_bytes(self._fragment_ids(fragments.dictionary).take(fragments.indices))
         return [ids[start:end].tobytes() for start, end in pairwise(id_offsets[np.searchsorted(offsets, text_offsets)])]
 
 
@@ -103,9 +113,9 @@ def pieces(encoder: Encoder, capacity: int, end_id: int, docs: Iterator[pa.Recor
     """``(doc_id, piece, start, length, ids)`` for every piece of every ``(doc_id, text)``."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ending, remembered = np.array(end_id, ID).tobytes(), {}
+    ending = np.array(end_id, ID).tobytes()
     for part in (batch[rows] for batch in docs for rows in small_slices(batch["text"])):
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"], remembered)):
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
             ids += ending
             ends = reversed(range(len(ids) // ID.itemsize, 0, -capacity))
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
