@@ -52,14 +52,14 @@ def lopsided(spark):
 
 
 def test_hot_keys_are_found_and_sized(lopsided):
-    assert find_hot_keys(lopsided, "key") == {"it's hot": 6, None: 6}
+    assert find_hot_keys(lopsided, "key") == {"it's hot": 22, None: 22}
     assert find_hot_keys(lopsided, "id") == {}
 
 
 def test_any_number_of_keys_can_be_hot(spark):
     rows = spark.range(15_000).selectExpr("id % 1500 AS key")
     with settings(spark, {"spark.sql.shuffle.partitions": 1500}):
-        assert find_hot_keys(rows, "key") == dict.fromkeys(range(1500), 2)
+        assert find_hot_keys(rows, "key") == dict.fromkeys(range(1500), 8)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -22,11 +22,12 @@ def hot_among(sizes: DataFrame, key: str, n_rows: int) -> HotKeys:
     """The hot keys of a table of ``n_rows`` rows, given one row per key with its own ``n_rows``.
 
     A key is hot if it would fill more than half of an even shuffle partition. However large the table, fewer than
-    two keys per partition can do that, which bounds the list.
+    two keys per partition can do that, which bounds the list. Slices are a quarter of that size, so that
+    the load stays even where several hash to one partition.
     """
-    per_slice = max(1, math.ceil(n_rows / (2 * shuffle_partitions(sizes.sparkSession))))
-    hot = sizes.where(f"n_rows > {per_slice}").select(key, "n_rows")
-    return {value: math.ceil(size / per_slice) for value, size in hot.collect()}
+    half_partition = max(1, math.ceil(n_rows / (2 * shuffle_partitions(sizes.sparkSession))))
+    hot = sizes.where(f"n_rows > {half_partition}").select(key, "n_rows")
+    return {value: math.ceil(4 * size / half_partition) for value, size in hot.collect()}
 
 
 def find_hot_keys(rows: DataFrame, key: str, n_rows: int | None = None) -> HotKeys:
