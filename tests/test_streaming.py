@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import V2_HIGH, V3_CRITICAL, column, cve, epss_line, file_row, frame, march, nvd_entry, record
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 from vulnsift.frames import first_per_key
 from vulnsift.sources.tables import stream_table
 from vulnsift.streaming import catalogues, scores, signals, watchlist
@@ -48,6 +48,30 @@ def test_a_live_table_merges_compacts_and_ignores_replays(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_batches_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
+    def rows(count: int):
+        return spark.range(0, count, 1, 1).selectExpr("id AS key", "xxhash64(id) AS value")
+
+    table = LiveTable(spark, str(tmp_path), rows(0).schema, max_parts=4, lookup_key="key")
+    table.upsert(rows(1_000_000), 0)
+    base = set(table.read().inputFiles())
+    for batch_id in range(1, 41):
+        table.upsert(rows(1), batch_id)
+    assert base < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 8
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        touched = table.touched_by_last_batch()
+        assert len(touched.collect()) == 41
+    table_scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 41 <= table_scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_a_batch_writes_only_its_own_alerts(spark, deliver):
+    deliver("epss_scores", signals.probability_alerts, *(epss_line(n, cve(n), 0.9) for n in range(50)))
+    alerts = deliver("epss_scores", signals.probability_alerts, epss_line(50, cve(1), 0.8, march(8))).read()
+    assert (alerts.count(), spark.read.parquet(*alerts.inputFiles()).where("batch_id = 1").count()) == (50, 1)
+
+
 def test_a_late_page_never_overwrites_a_newer_one(deliver):
     deliver("nvd_entries", catalogues.nvd_table, nvd_entry(1, cve(1), march(7)), nvd_entry(2, cve(2), march(5)))
     late = [nvd_entry(9, cve(1), march(6)), nvd_entry(3, cve(2), march(5))]

@@ -39,6 +39,18 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._storage.exists(self._hadoop_path(self / name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._storage.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The whole of a small file."""
+        stream = self._storage.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file that does not exist yet, and its parent folders."""
         stream = self._storage.create(self._hadoop_path(self / name), False)

@@ -1,29 +1,35 @@
 """A Parquet table that a stream upserts into.
 
-    <table>/<batch id>-changes-<attempt>/    what one batch brought
-    <table>/<batch id>-whole-<attempt>/      the whole table up to and including that batch
+    <table>/<batch id>-<attempt>/              what one batch brought, or several parts merged
+    <table>/<batch id>-<attempt>/_PUBLISHED    the parts that make up the table from then on
 
-An upsert writes only its own batch, so its cost does not grow with the table; readers merge the parts, and now and
-then the writer does that for them. A part counts once it has its marker, so readers see whole batches only, and a
-batch that is replayed after a restart is recognised and skipped. Parts before the newest whole one are never read
-again, and may be removed.
+An upsert writes only its own batch, and readers merge the parts. When there are too many, the writer merges the newest
+ones, and takes in an older one only if they rival it in size. So a row is rewritten about log n times, and small
+batches leave a large table alone. A part counts once it has its marker: readers see whole batches only, and a batch
+that is replayed after a restart is recognised and skipped. Parts that the newest marker does not list may be removed.
 """
 
+import json
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from vulnsift.functions.sql import one_of
 from vulnsift.sources.dated_table import MARKER
 from vulnsift.sources.storage import Folder, sortable_id
 
 Merge = Callable[[DataFrame], DataFrame]
 
+N_BUCKETS = 1024
+
 
 class _Part(NamedTuple):
     batch_id: int
     name: str
+    n_bytes: int
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -37,29 +43,36 @@ class LiveTable:
     Args:
         merge: Reduces rows to one per key. It must give the same result if applied to parts first and then to all.
             It may use ``batch_id``, the batch that wrote a row.
-        max_parts: How many parts readers are left to merge.
+        max_parts: How many parts readers are left to merge; at least two.
+        lookup_key: The column that `touched_by_last_batch` goes by. Files are sorted by a hash bucket of it, so that
+            Parquet's statistics let a lookup skip nearly all of each.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, merge: Merge = keep_all, max_parts: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        merge: Merge = keep_all,
+        max_parts: int = 16,
+        lookup_key: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._columns = schema.fieldNames()
-        self._stored_schema = StructType([*schema, StructField("batch_id", LongType())])
+        bookkeeping = StructField("batch_id", LongType()), StructField("key_bucket", IntegerType())
+        self._stored_schema = StructType([*schema, *bookkeeping])
         self._merge = merge
         self._max_parts = max_parts
+        self._lookup_key = lookup_key
 
     def _parts(self) -> list[_Part]:
-        """The newest whole part and the changes since, oldest first."""
-        parts = []
+        """The parts in force, oldest first. A marker that a failure cut short counts as none."""
         for name in self._folder.find_last_first("[0-9]*"):
             if self._folder.has(f"{name}/{MARKER}"):
-                batch_id, kind, _ = name.split("-", 2)
-                parts.insert(0, _Part(int(batch_id), name))
-                if kind == "whole":
-                    break
-        return parts
+                with suppress(json.JSONDecodeError):
+                    return [_Part(*part) for part in json.loads(self._folder.read_text(f"{name}/{MARKER}"))]
+        return []
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -73,14 +86,31 @@ class LiveTable:
             raise RuntimeError(f"{self._folder.location} is at batch {last}, not {batch_id}: was the checkpoint lost?")
         return batch_id == last
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        name = f"{batch_id:012}-{kind}-{sortable_id()}"
-        rows.selectExpr(*self._columns, f"{batch_id}L AS batch_id").write.parquet(self._folder / name)
-        self._folder.write_text(f"{name}/{MARKER}")
+    def _write(self, rows: DataFrame, batch_id: int, after: list[_Part]) -> list[_Part]:
+        """Make the table consist of the given parts and a new one of these rows."""
+        name = f"{batch_id:012}-{sortable_id()}"
+        bucket = f"int(pmod(xxhash64({self._lookup_key}), {N_BUCKETS}))" if self._lookup_key else "0"
+        stored = rows.selectExpr(*self._columns, f"{batch_id}L AS batch_id", f"{bucket} AS key_bucket")
+        stored.sortWithinPartitions("key_bucket").write.parquet(self._folder / name)
+        parts = [*after, _Part(batch_id, name, self._folder.size_of(name))]
+        self._folder.write_text(f"{name}/{MARKER}", json.dumps(parts))
+        return parts
 
-    def unmerged(self) -> DataFrame:
-        """All stored rows with their ``batch_id``, for callers that narrow them down before merging."""
-        return self._scan(self._parts())
+    def _compact(self, parts: list[_Part]) -> list[_Part]:
+        first = len(parts) - 2
+        while first and parts[first - 1].n_bytes <= 2 * sum(part.n_bytes for part in parts[first:]):
+            first -= 1
+        rows = self._scan(parts[first:])
+        merged = rows.hint("rebalance") if self._merge is keep_all else self._merge(rows)
+        return self._write(merged, parts[-1].batch_id, parts[:first])
+
+    def touched_by_last_batch(self) -> DataFrame:
+        """All stored rows, unmerged and with their ``batch_id``, whose lookup key occurs in the last batch."""
+        parts = self._parts()
+        stored, batch = self._scan(parts), self._scan(parts[-1:])
+        buckets = [bucket for (bucket,) in batch.select("key_bucket").distinct().collect()]
+        nearby = stored if len(buckets) == N_BUCKETS else stored.where(one_of("key_bucket", buckets))
+        return nearby.join(batch.select(self._lookup_key), self._lookup_key, "left_semi")
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -91,13 +121,10 @@ class LiveTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch that has at most one row per key."""
         parts = self._parts()
-        if self._is_replay(batch_id, parts):
-            return
-        if len(parts) >= self._max_parts:
-            self._write(self._merge(self._scan(parts)), parts[-1].batch_id, "whole")
-        self._write(rows, batch_id, "changes")
+        if not self._is_replay(batch_id, parts):
+            self._write(rows, batch_id, self._compact(parts) if len(parts) >= self._max_parts else parts)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch."""
         if not self._is_replay(batch_id, self._parts()):
-            self._write(rows, batch_id, "whole")
+            self._write(rows, batch_id, [])

@@ -17,9 +17,8 @@ def scored_rows(submissions: DataFrame, location: str, policy: Policy = DEFAULT_
     return appending(scored, location)
 
 
-def _corrections(counted: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch adds to the totals, and withdraws for the rows that it displaces. Only its own CVEs are grouped."""
-    touched = counted.join(counted.where(f"batch_id = {batch_id}").select("cve_id"), "cve_id", "left_semi")
+def _corrections(touched: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch adds to the totals, and withdraws for the rows that it displaces, from all rows of its CVEs."""
     bands = "struct(base, temporal)"
     rows = aggregate(
         touched,
@@ -48,7 +47,7 @@ def severity_totals(submissions: DataFrame, location: str, policy: Policy = DEFA
     )
     bands = f"explode({literal([*SEVERITIES, UNSCORED])})"
     zeros = project(one_row(spark), severity=bands, n_base="0L", n_temporal="0L")
-    counted = LiveTable(spark, f"{location}/counted", banded.schema, first_submissions)
+    counted = LiveTable(spark, f"{location}/counted", banded.schema, first_submissions, lookup_key="cve_id")
     totals = LiveTable(spark, f"{location}/table", zeros.schema)
 
     def add_up(*tables: DataFrame) -> DataFrame:
@@ -56,6 +55,6 @@ def severity_totals(submissions: DataFrame, location: str, policy: Policy = DEFA
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted.upsert(first_submissions(batch), batch_id)
-        totals.replace(add_up(zeros, totals.read(), _corrections(counted.unmerged(), batch_id)), batch_id)
+        totals.replace(add_up(zeros, totals.read(), _corrections(counted.touched_by_last_batch(), batch_id)), batch_id)
 
     return StreamJob(each_batch(banded, location, handle), lambda: add_up(zeros, totals.read()))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import aggregate, extend
+from vulnsift.frames import aggregate, extend, first_per_key
 from vulnsift.operators import epss
 from vulnsift.operators.catalogue import mention_flags
 from vulnsift.operators.mentions import MENTION_FEEDS, mentions_in
@@ -30,20 +30,24 @@ def mention_table(streams: Mapping[str, DataFrame], location: str) -> StreamJob:
     return StreamJob(each_batch(mentions, location, handle), lambda: extend(table.read(), n_feeds=" + ".join(_FLAGS)))
 
 
+def _latest_states(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["CVE_ID"], "batch_id DESC")
+
+
 def probability_alerts(lines: DataFrame, location: str, threshold: float = EPSS_THRESHOLD) -> StreamJob:
     """Keep an alert for every CVE whose daily probability has ever reached the threshold.
 
     A late line can displace any day's score and so withdraw an alert, which is why daily scores are kept. Only the
-    few CVEs that have a high line among them are summed up again.
+    batch's own CVEs are summed up again, and only those of them that have had a high line are written.
     """
     spark, dated = lines.sparkSession, epss.dated_lines(lines)
-    scores = LiveTable(spark, f"{location}/daily_scores", dated.schema, epss.daily_scores)
-    alerts = LiveTable(spark, f"{location}/table", epss.alert_states(dated, threshold).schema)
+    scores = LiveTable(spark, f"{location}/daily_scores", dated.schema, epss.daily_scores, lookup_key="CVE_ID")
+    alerts = LiveTable(spark, f"{location}/table", epss.alert_states(dated, threshold).schema, _latest_states)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scores.upsert(epss.daily_scores(batch), batch_id)
-        stored = scores.unmerged()
-        suspects = stored.join(stored.where(f"EPSS >= {threshold}D").select("CVE_ID"), "CVE_ID", "left_semi")
-        alerts.replace(epss.alert_states(epss.daily_scores(suspects), threshold).where("n_days_above > 0"), batch_id)
+        touched = extend(scores.touched_by_last_batch(), peak="max(EPSS) OVER (PARTITION BY CVE_ID)")
+        suspects = touched.where(epss.above("peak", threshold))
+        alerts.upsert(epss.alert_states(epss.daily_scores(suspects), threshold), batch_id)
 
-    return StreamJob(each_batch(dated, location, handle), alerts.read)
+    return StreamJob(each_batch(dated, location, handle), lambda: alerts.read().where("n_days_above > 0"))
