@@ -73,9 +73,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session whose VARIANT parser keeps the last value of a repeated key instead of giving up.
+
+    JSON allows such keys, and Spark offers no option for them but this setting.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return rows
+
+
 def parse_json_files(files: DataFrame, schema: str, result: str = "value") -> DataFrame:
     """Append the ``file_status`` of binary ``content``, and as ``value`` what ``result`` makes of a valid file."""
-    return files.selectExpr("*", rows_of([json_file("content", schema, result)]))
+    return accepting_repeated_keys(files).selectExpr("*", rows_of([json_file("content", schema, result)]))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

@@ -7,14 +7,20 @@ element in the list only if the text is exactly one JSON value.
 
 from vulnsift.functions.sql import let, literal, struct
 
-_RFC_8259 = literal(
-    {
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-        "maxStringLen": str(2**31 - 1),
-        "columnNameOfCorruptRecord": "trouble",
-    }
-)
+_UNLIMITED = str(2**31 - 1)
+_RFC_8259 = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "columnNameOfCorruptRecord": "trouble",
+}
+# Building a VARIANT recurses, and converts every number, so only schemas without one can do without these limits.
+_ANY_DEPTH_OR_NUMBER = {"maxNestingDepth": _UNLIMITED, "maxNumLen": _UNLIMITED}
+
+# The parser refuses keys of over 50,000 UTF-16 units, and has no setting for that.
+MAX_KEY_LENGTH = 25_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING_LESS_EXCESS_OF_KEY = rf'("{_CHARACTER}{{0,{MAX_KEY_LENGTH}}}+)(?:{_CHARACTER}*+(?="\s*:)|({_CHARACTER}*+))("?)'
 
 
 def without_white_space(text: str) -> str:
@@ -32,28 +38,53 @@ def utf8_text(content: str) -> str:
     return f"try_validate_utf8(CAST({content} AS STRING))"
 
 
+def _with_short_keys(text: str) -> str:
+    """The text with overlong keys cut, which makes it neither more nor less valid."""
+    shortened = f"regexp_replace({text}, {literal(_STRING_LESS_EXCESS_OF_KEY)}, {literal('$1$2$3')})"
+    return f"IF(octet_length({text}) > {2 * MAX_KEY_LENGTH}, {shortened}, {text})"
+
+
+def with_empty_strings(text: str) -> str:
+    """Valid JSON with every string emptied, so that none can pass for the object or list that it spells."""
+    return f"""regexp_replace({text}, {literal(f'"{_CHARACTER}*+"')}, '""')"""
+
+
 def _parse_sealed(text: str, schema: str) -> str:
     wrapped = f"""concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
-    return f"from_json({wrapped}, {literal(f'values ARRAY<{schema}>, seal BIGINT, trouble STRING')}, {_RFC_8259})"
+    options = literal(_RFC_8259 | ({} if "VARIANT" in schema else _ANY_DEPTH_OR_NUMBER))
+    return f"from_json({wrapped}, {literal(f'values ARRAY<{schema}>, seal BIGINT, trouble STRING')}, {options})"
 
 
 def _is_clean(parsed: str, text: str) -> str:
     return f"({parsed}.trouble IS NULL AND {parsed}.seal <=> xxhash64({text}) AND size({parsed}.values) <=> 1)"
 
 
+def _parses(text: str) -> str:
+    """Whether the parser can skip the text both as a list's element and as a key's value, as only one value can be.
+
+    Skipping checks the syntax at any depth, whereas reading a value as a string fails beyond 1,000 levels.
+    """
+    wrapped = f"""concat('{{"a":[', {text}, '],"b":{{"c":', {text}, '}},"seal":', xxhash64({text}), '}}')"""
+    parsed = f"from_json({wrapped}, 'seal BIGINT, trouble STRING', {literal(_RFC_8259 | _ANY_DEPTH_OR_NUMBER)})"
+    return let("skipped", parsed, f"skipped.trouble IS NULL AND skipped.seal <=> xxhash64({text})")
+
+
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value (RFC 8259); false for null."""
-    return let("untyped", _parse_sealed(text, "STRING"), _is_clean("untyped", text))
+    return let("short", _with_short_keys(text), _parses("short"))
 
 
 def on_json(text: str, schema: str, result: str = "value", otherwise: str = "NULL") -> str:
     """``result``, which sees the parsed text as ``value``, if the text is exactly one JSON value.
 
     Most texts fit the schema and are done after one parse. The others are looked at again, to tell broken syntax
-    from a mistyped value, which becomes null without harming its neighbours.
+    from a mistyped value, which becomes null without harming its neighbours; see `frames.accepting_repeated_keys`.
+    Where a text is too deep or a number too long for a VARIANT, such fields are read as strings.
     """
-    salvaged = f"coalesce(try_variant_get(try_parse_json({text}), '$', {literal(schema)}), get(typed.values, 0))"
-    found = f"CASE WHEN {_is_clean('typed', text)} THEN typed.values WHEN {is_json(text)} THEN array({salvaged}) END"
+    as_strings = f"CAST(get({_parse_sealed('short', schema.replace('VARIANT', 'STRING'))}.values, 0) AS {schema})"
+    salvaged = f"coalesce(try_variant_get(try_parse_json(short), '$', {literal(schema)}), {as_strings})"
+    second_look = let("short", _with_short_keys(text), f"IF({_parses('short')}, array({salvaged}), NULL)")
+    found = f"IF({_is_clean('typed', text)}, typed.values, {second_look})"
     outcome = f"transform({let('typed', _parse_sealed(text, schema), found)}, value -> {result})[0]"
     return f"coalesce({outcome}, {otherwise})"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import aggregate, extend, first_per_key, project
+from vulnsift.frames import accepting_repeated_keys, aggregate, extend, first_per_key, project
 from vulnsift.functions.cvss.keys import CVSS_KEYS
 from vulnsift.functions.dates import leading_date
 from vulnsift.functions.decoding import on_json
@@ -138,6 +138,7 @@ def affected_products(catalogue: DataFrame, *kept: str) -> DataFrame:
     vulnerable = f"filter({candidates}, item -> to_json(item.vulnerable) = 'true' AND item.criteria LIKE 'cpe:2.3:%')"
     unescaped_colon = literal(r"(?<!\\):")
     names = f"transform(array_distinct({vulnerable}.criteria), name -> split(name, {unescaped_colon}, 6))"
+    catalogue = accepting_repeated_keys(catalogue)
     criteria = project(catalogue, "CVE_ID", *kept, fields=f"explode({on_json('NVD_CPEs', _CONFIGURATIONS, names)})")
     products = project(criteria.where("size(fields) >= 5"), "CVE_ID", *kept, vendor="fields[3]", product="fields[4]")
     return aggregate(products, "CVE_ID", "vendor", "product", *kept, n_criteria="int(count(*))")

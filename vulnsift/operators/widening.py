@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from vulnsift.functions.cvss.keys import CVSS_KEYS
 from vulnsift.functions.sql import literal, struct
 
-MAX_CVSS_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class WideTable:
@@ -27,7 +25,7 @@ class WideTable:
 
 
 def _filled_keys(rows: DataFrame, prefixes: Sequence[str]) -> list[tuple[str, str]]:
-    """The ``(prefix, key)`` pairs that have a value in any row. They make up a schema, so their number is checked."""
+    """The ``(prefix, key)`` pairs that have a value in any row. They are collected because they make up a schema."""
     lists = []
     for prefix in prefixes:
         typed = ", ".join(f"IF({prefix}{key} IS NULL, NULL, '{key}')" for key in CVSS_KEYS)
@@ -35,10 +33,7 @@ def _filled_keys(rows: DataFrame, prefixes: Sequence[str]) -> list[tuple[str, st
         keys = f"concat(array({typed}), coalesce({others}, array()))"
         lists.append(f"transform({keys}, key -> {struct(prefix=literal(prefix), key='key')})")
     pairs = rows.selectExpr(f"inline(concat({', '.join(lists)}))").where("key IS NOT NULL").distinct()
-    found = pairs.orderBy("prefix", "key").take(MAX_CVSS_COLUMNS + 1)
-    if len(found) > MAX_CVSS_COLUMNS:
-        raise ValueError(f"over {MAX_CVSS_COLUMNS} distinct CVSS keys; read them from the otherKeys maps instead")
-    return [(row.prefix, row.key) for row in found]
+    return sorted(map(tuple, pairs.collect()))
 
 
 def widen(rows: DataFrame, *prefixes: str) -> WideTable:
@@ -50,12 +45,13 @@ def widen(rows: DataFrame, *prefixes: str) -> WideTable:
 
     typed = {prefix + key for prefix in prefixes for key in CVSS_KEYS}
     columns = {name: name for name in rows.columns if name not in {f"{prefix}otherKeys" for prefix in prefixes}}
-    stored_names = {}
+    stored_names, taken = {}, {name.lower() for name in columns}
     for name, values in sources.items():
-        stored_name, taken, numbers = name, {each.lower() for each in columns}, count(2)
+        stored_name, numbers = name, count(2)
         while stored_name not in typed and stored_name.lower() in taken:
             stored_name = f"{name}_{next(numbers)}"
         as_text = ", ".join(f"string({value})" for value in values)
         columns[stored_name] = values[0] if len(values) == 1 else f"coalesce({as_text})"
         stored_names[name] = stored_name
+        taken.add(stored_name.lower())
     return WideTable(rows.selectExpr(*columns.values()).toDF(*columns), stored_names)
