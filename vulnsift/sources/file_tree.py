@@ -9,23 +9,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.frames import one_row, project
+from vulnsift.session import checkpoint
 from vulnsift.sources.storage import Folder
 from vulnsift.tasks import files
 
+_MIN_LISTING_TASKS = 16
+# Opening a file on an object store takes about as long as reading this much of one.
+_OPENING_BYTES = 128 << 10
 
-def read_file_tree(spark: SparkSession, root: str, wanted: str = "true", spread_levels: int = 1) -> DataFrame:
+
+def read_file_tree(
+    spark: SparkSession, root: str, wanted: str = "true", spread_levels: int = 1, bytes_per_task: int = 128 << 20
+) -> DataFrame:
     """One row of ``(file_path, content)`` per file, the path relative to ``root``.
 
     Args:
         wanted: A condition on ``file_path``. Other files are never opened.
         spread_levels: How many levels of folders are dealt out to tasks before each lists all that lies beneath.
             Files are dealt out afresh by path, so a crowded folder is still read by every task.
+        bytes_per_task: The listing decides the number of reading tasks: each gets about this much work.
     """
     location = Folder(spark, root).location
-    n_tasks = spark.sparkContext.defaultParallelism
-    entries = project(one_row(spark), file_path="''", is_folder="true")
+    n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    entries = project(one_row(spark), file_path="''", is_folder="true", byte_size="0L")
     for level in range(spread_levels + 1):
         is_last = level == spread_levels
-        entries = entries.mapInArrow(partial(files.open_folders, location, is_last), files.ENTRY_COLUMNS)
-        entries = entries.where(f"IF(is_folder, {not is_last}, {wanted})").repartition(n_tasks, "file_path")
-    return entries.mapInArrow(partial(files.read_files, location), files.FILE_COLUMNS)
+        dealt = entries.repartition(n_tasks, "file_path") if level else entries
+        entries = dealt.mapInArrow(partial(files.open_folders, location, is_last), files.ENTRY_COLUMNS)
+        entries = entries.where(f"IF(is_folder, {not is_last}, {wanted})")
+
+    listing = checkpoint(entries)
+    (work,) = listing.selectExpr(f"coalesce(sum(byte_size + {_OPENING_BYTES}), 0)").first()
+    dealt = listing.repartition(max(spark.sparkContext.defaultParallelism, work // bytes_per_task), "file_path")
+    return dealt.mapInArrow(partial(files.read_files, location), files.FILE_COLUMNS)

@@ -17,6 +17,9 @@ _MEMBER_SCHEMA = pa.schema(
     dict(file_path=pa.string(), content=pa.binary(), zip_problem=pa.string(), payload=pa.binary())
 )
 
+# A member becomes one value, which the JVM could not parse if it were larger. Its archive is reported as unreadable.
+MAX_MEMBER_BYTES = 1 << 30
+
 # What the archive modules and their decompressors raise on damaged, encrypted or unsupported input.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -24,6 +27,7 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    MemoryError,
     OSError,
     OverflowError,
     RuntimeError,
@@ -34,7 +38,11 @@ _DAMAGE = (
 def _read_member(archive: bytes, member: str) -> tuple[str | None, bytes | None]:
     try:
         with zipfile.ZipFile(io.BytesIO(archive)) as opened:
-            return None, opened.read(member)
+            if (size := opened.getinfo(member).file_size) > MAX_MEMBER_BYTES:
+                return "bad_zip", None
+            # Asking for no more than is announced keeps a member that understates its size from being inflated.
+            with opened.open(member) as stream:
+                return None, stream.read(size + 1)
     except KeyError:
         return "no_member", None
     except _DAMAGE:

@@ -8,9 +8,9 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
 from vulnsift.tasks.batches import in_batches
 
-ENTRY_COLUMNS = "file_path STRING, is_folder BOOLEAN"
+ENTRY_COLUMNS = "file_path STRING, is_folder BOOLEAN, byte_size BIGINT"
 FILE_COLUMNS = "file_path STRING, content BINARY"
-_ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
+_ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_()), ("byte_size", pa.int64())])
 _FILE_SCHEMA = pa.schema([("file_path", pa.string()), ("content", pa.binary())])
 
 
@@ -25,12 +25,12 @@ def open_folders(root: str, recursive: bool, entries: Iterator[pa.RecordBatch])
     """Replace each folder among the entries by what it holds. Files pass through."""
     storage, base = open_location(root)
 
-    def contents(entry: dict) -> list[tuple[str, bool]]:
+    def contents(entry: dict) -> list[tuple[str, bool, int | None]]:
         if not entry["is_folder"]:
-            return [(entry["file_path"], False)]
+            return [(entry["file_path"], False, entry["byte_size"])]
         folder = f"{base}/{entry['file_path']}".rstrip("/")
         found = storage.get_file_info(FileSelector(folder, allow_not_found=True, recursive=recursive))
-        return [(each.path[len(base) + 1 :], each.type == FileType.Directory) for each in found]
+        return [(each.path[len(base) + 1 :], each.type == FileType.Directory, each.size) for each in found]
 
     rows = (row for batch in entries for entry in batch.to_pylist() for row in contents(entry))
     return in_batches(rows, _ENTRY_SCHEMA)
