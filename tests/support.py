@@ -45,7 +45,9 @@ def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
 
 
 def shared_tables(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 def _unzipped(file_path: str, content: bytes) -> dict:

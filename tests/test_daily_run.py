@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import RUN_DATE, column, cve, march, nvd_entry, record_file, smallest_feeds
+from tests.builders import RUN_DATE, column, cve, envelope, file_row, march, nvd_entry, record_file, smallest_feeds
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows, shared_tables, sql_views
 from vulnsift import EmptyFeedError
 from vulnsift.errors import NotPublishedError
+from vulnsift.plans import evidence
 from vulnsift.plans.daily_run import backfill, run_daily
 from vulnsift.plans.restart_drill import restart_drill
 from vulnsift.queries import reports
@@ -58,6 +59,30 @@ def test_a_rerun_replaces_its_own_date_unless_it_fails(spark, land, warehouse):
     assert statuses(warehouse) == ["succeeded", "failed", "failed", "succeeded"]
 
 
+def test_an_empty_mention_feed_stops_the_run_before_anything_counts(spark, land, warehouse):
+    with pytest.raises(EmptyFeedError, match="exploitdb"):
+        run_daily(spark, land(**smallest_feeds() | {"exploitdb_rows": []}).folder, warehouse.location, RUN_DATE)
+    assert warehouse.nvd_snapshots().published() == warehouse.mitre_snapshots.published() == {}
+    assert warehouse.full_reports.folder.find("*") == []
+
+
+def test_a_backfill_records_what_it_skips(spark, land, warehouse):
+    # The cut file and envelope are made up.
+    tables = smallest_feeds()
+    tables["mitre_files"].append(file_row("2099/cut.json", "{"))
+    tables["metasploit_blobs"].append(envelope("cut", "{"))
+    tables["nvd_entries"].append(nvd_entry(9, cve(9), march(6), fetch_id=2, total_results=5))
+    backfill(spark, land(**tables).folder, warehouse.location, march(6), march(7), full_only=True)
+    assert column(warehouse.damaged_downloads(), "feed", "download") == {"mitre": "2099/cut.json", "metasploit": "cut"}
+    assert column(warehouse.short_fetches.read(), "run_date", "n_received") == {march(6): 1}
+
+
+def test_rows_are_copied_to_their_dates_only_after_the_last_shuffle(land, capsys):
+    evidence.reports_for_dates(land(**smallest_feeds()), [march(6), march(7)]).explain()
+    above, below = capsys.readouterr().out.split("Exchange", 1)
+    assert "report_date#" in above and "report_date#" not in below
+
+
 def test_a_run_stopped_just_before_publishing_shows_nothing(spark, land, warehouse):
     folder = land(**smallest_feeds()).folder
     published = restart_drill(spark, folder, warehouse.location, RUN_DATE, stop_after="all_reports_written")

@@ -14,6 +14,7 @@ from vulnsift import EmptyFeedError
 from vulnsift.plans import download_scans
 from vulnsift.plans.daily_run import run_daily
 from vulnsift.sources import downloads
+from vulnsift.sources.file_tree import read_file_tree
 
 
 def write_files(root: Path, files: dict) -> str:
@@ -65,7 +66,7 @@ def test_the_daily_job_reads_every_format(spark, tmp_path, warehouse):
     (row,) = published.full.read().collect()
     assert (row.CVE_ID, row.Sum_of_Flagging_Sources, row.EPSS, row.temporal_score) == (cve(1), 10, 0.7, 9.8)
     assert (row.NVD_CPEs, row.NVD_baseScore, row.NVD_otherKeys) == ('[{"nodes":[]}]', 9.8, {"attackVector": "NETWORK"})
-    damaged = column(warehouse.downloads.read().where("problem IS NOT NULL"), "feed", "download")
+    damaged = column(warehouse.damaged_downloads(), "feed", "download")
     names = {"nvd": "cut.json", "kev": "trailing.json", "epss": "epss_scores-2025-03-07.csv.gz"}
     assert {feed: Path(path).name for feed, path in damaged.items()} == names
 
@@ -87,6 +88,20 @@ def test_entries_keep_their_place_in_the_fetch(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/damaged").count() == 1
 
 
+def test_documents_are_read_once_and_error_bodies_are_reported(spark, tmp_path):
+    files = DOWNLOADS | {"project_zero/error.json": {"message": "rate limit"}}
+    feeds = downloads.Downloads(spark, write_files(tmp_path, files), RUN_DATE, RUN_DATE)
+    write_files(tmp_path, dict.fromkeys(files, b""))
+    sizes = {"nvd_entries": 3, "kev_entries": 2, "epss_scores": 2, "nuclei_blobs": 1, "project_zero_tree": 1}
+    assert {table: feeds.table(table).count() for table in sizes} == sizes
+    assert [row.problem for row in feeds.unreadable_files()["project_zero"].collect()] == ["no_tree"]
+
+
+def test_a_tree_gets_tasks_by_its_size(spark, tmp_path):
+    root = write_files(tmp_path, {f"{n}.json": b" " * 10**6 for n in range(10)})
+    assert read_file_tree(spark, root, bytes_per_task=10**5).rdd.getNumPartitions() >= 100
+
+
 def test_the_trees_give_the_right_files_and_the_empty_ones(spark, tmp_path):
     manifest = download_scans.tree_manifest(spark, write_files(tmp_path / "with space", DOWNLOADS)).collect()
     wanted = [

@@ -1,5 +1,6 @@
 """The damaged downloads in these tests are made up."""
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import (
@@ -16,11 +17,15 @@ from tests.builders import (
     smallest_feeds,
     zipped,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 from vulnsift import EmptyFeedError
 from vulnsift.operators import mentions
 from vulnsift.plans import feed_loads
 from vulnsift.queries.catalogue import feed_status
+from vulnsift.queries.feeds import json_fault_locations
+from vulnsift.queries.specs import spec
+from vulnsift.queries.watchlist import watchlist_feed_records
+from vulnsift.tasks import archives as archive_tasks
 
 
 def mentioned(spark, feed: mentions.MentionFeed, rows: list[dict]) -> list[str]:
@@ -83,7 +88,76 @@ def test_a_broken_line_spares_the_others_and_is_reported(land, warehouse):
     lines = envelope("mixed", f'{{"ID": "{cve(1)}"}}\r\n\n{{"ID": "cut\n{{"ID": 7}}\n{{"ID": "{cve(1)}"}}')
     loaded = feed_loads.load_mentions(mentions.NUCLEI, land(nuclei_blobs=[lines, lines]), warehouse, RUN_DATE)
     assert_same_rows(loaded.collect(), [(cve(1), 1, 2)])
-    assert column(warehouse.downloads.read(), "download", "problem") == {"mixed": "bad_json"}
+    assert warehouse.damaged_downloads().collect() == [("nuclei", "mixed", "bad_json", 3, RUN_DATE)]
+
+
+def test_three_loads_leave_three_reports(land, warehouse):
+    tables = smallest_feeds()
+    tables["metasploit_blobs"].append(envelope("m", "{"))
+    tables["nuclei_blobs"].append(envelope("n", "{\n{}\n7"))
+    tables["vulncheck_archives"].append(file_row("v", b"no zip"))
+    feeds = land(**tables)
+    for feed in mentions.WRAPPED_FEEDS:
+        feed_loads.load_mentions(feed, feeds, warehouse, RUN_DATE)
+    reported = warehouse.damaged_downloads().select("download", "line_no").collect()
+    assert_same_rows(reported, [("m", None), ("n", 1), ("n", 3), ("v", None)])
+
+
+def test_repeated_keys_and_a_mistyped_element_together_lose_nothing(spark, land, warehouse):
+    modules = [envelope("m", '{"a":{"name":"x","name":"y","references":["CVE-1"]},"b":5,"c":{"references":["CVE-2"]}}')]
+    lists = [file_row("v", zipped('[{"p":1,"p":2,"cve":["A"]},7,{"cve":["C"]}]'))]
+    assert mentioned(spark, mentions.METASPLOIT, modules) == ["CVE-1", "CVE-2"]
+    assert mentioned(spark, mentions.VULNCHECK, lists) == ["A", "C"]
+    feeds = land(metasploit_blobs=modules, vulncheck_archives=lists)
+    assert feed_loads.quarantine_downloads(feeds, warehouse, RUN_DATE).collect() == []
+
+
+def test_a_member_too_large_to_parse_is_reported_and_not_inflated(monkeypatch):
+    monkeypatch.setattr(archive_tasks, "MAX_MEMBER_BYTES", 100)
+    batch = pa.RecordBatch.from_pylist([file_row("bomb", zipped(" " * 101)), file_row("sound", zipped(" " * 100))])
+    (members,) = archive_tasks.extract_member(mentions.ARCHIVE_MEMBER, [batch])
+    assert members["zip_problem"].to_pylist() == ["bad_zip", None]
+
+
+def test_faults_are_located(spark, land):
+    places = {
+        b"": (1, 1),
+        b"\xef\xbb\xbf{}": (1, 1),
+        b'{"a": 1}\n x': (2, 2),
+        b'{"a": [1,\n': (2, 1),
+        '["é", "open'.encode(): (1, 7),
+        b'["a\\x': (1, 4),
+        b'[1 "a\\x"]': (1, 4),
+        b"[1.]": (1, 3),
+        b'{"a": 1,}': (1, 9),
+        b'\n"\xc3\xa9\xe9"': (2, 3),
+    }
+    feeds = land(
+        mitre_files=[*(file_row(f"{n}.json", text) for n, text in enumerate(places)), file_row("sound.json", [{}])],
+        metasploit_blobs=[envelope("m", " []")] * 2,
+        nuclei_blobs=[envelope("n", '{"a":\r\n\n{}\n 7')],
+        vulncheck_archives=[file_row("v", zipped("[tru]")), file_row("w", b"no zip")],
+    )
+    expected = [(f"{n}.json", *place) for n, place in enumerate(places.values())]
+    found = json_fault_locations(spark, feeds.folder).where("message != ''").select("download", "line_no", "column_no")
+    assert_same_rows(found.collect(), [*expected, ("m", 1, 2), ("n", 1, 6), ("n", 4, 2), ("v", 1, 2)])
+
+
+def test_every_record_that_names_a_watched_cve_is_shown(spark, land):
+    tables = smallest_feeds() | {"watchlist": [{"watch_id": 1, "team_id": 1, "cve_id": cve(1)}] * 2}
+    tables["kev_entries"].append(kev_entry(2, cve(1)))
+    tables["nuclei_blobs"] += [envelope("c", {"ID": cve(1), "file_path": "check.yaml"})] * 2
+    names = [("exploitdb", "1"), ("metasploit", "module"), ("nuclei", ""), ("nuclei", "check.yaml")]
+    names += [("github_poc", f"2099/{cve(1)}.md"), ("project_zero", f"2099/{cve(1)}.md"), ("vulncheck", "list.zip")]
+    expected = [(*name, None, None, None, None) for name in names] + [("epss", "1", None, 0.9, "50.00%", True)]
+    expected += [("kev", "1", 1, None, None, None), ("kev", "2", 0, None, None, None)]
+    found = watchlist_feed_records(spark, land(**tables).folder).collect()
+    assert_same_rows(found, [(cve(1), *row) for row in expected])
+
+
+def test_records_exist_for_just_the_feeds_that_know_a_watched_cve(spark, odd_dir):
+    pairs = watchlist_feed_records(spark, odd_dir).select("cve_id", "feed").distinct()
+    assert_matches_sql(pairs, odd_dir, f"SELECT DISTINCT cve_id, feed FROM ({spec('watchlist_feed_lookup')})")
 
 
 def test_quarantine_keeps_each_damaged_download_unchanged(land, warehouse):

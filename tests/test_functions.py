@@ -10,6 +10,7 @@ from vulnsift.functions.decoding import base64_bytes, is_json, on_json
 from vulnsift.functions.nested import last_wins_map
 from vulnsift.functions.sql import literal
 from vulnsift.operators.epss import percent_text
+from vulnsift.tasks.json_faults import first_fault
 
 
 def evaluated(spark, expression: str, values) -> dict:
@@ -36,6 +37,7 @@ def test_json_is_judged_as_python_judges_it(spark):
         at = chance.randrange(len(sound) + 1)
         cases.add(sound[:at] + chance.choice(['', *'{}[]",:\\ \n\x0c0-.ex']) + sound[at + chance.choice((0, 1, 99)) :])
     expected = {text: python_accepts(text) for text in cases}
+    assert {text: first_fault(text) is None for text in cases} == expected
     assert evaluated(spark, is_json("text"), cases) == expected
     assert evaluated(spark, on_json("text", "STRUCT<a: ARRAY<STRING>>", "true", "false"), cases) == expected
 

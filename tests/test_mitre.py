@@ -78,11 +78,40 @@ def test_bundles_keep_records_whole_and_a_rerun_replaces_them(land, warehouse):
     assert column(stored.where("dataset != '2099'"), "file_path", "file_status") == REASONS
 
 
-def test_json_arrays_of_records_load_like_the_tree(spark):
-    arrays = [file_row("2099.json", [record(cve(2)), None, record(cve(1))]), file_row("2098.json", '[{"cut": 1},')]
-    table = mitre.records(mitre.flatten_files(mitre.files_in_json_arrays(frame(spark, "mitre_files", arrays))))
-    positions = {cve(2): "2099/0000000000.json", cve(1): "2099/0000000002.json"}
-    assert column(table, "Mitre_CVE_ID", "file_path") == positions
+def test_json_arrays_of_records_load_like_the_tree(warehouse, tmp_path):
+    mixed = [record(cve(2)), None, json.dumps(record(cve(8))), [record(cve(9))], record(cve(1))]
+    files = {"2099": json.dumps(mixed), "cut": f"[{json.dumps(mixed[0])},", "blank": "", "none": "[7]", "object": "{}"}
+    (tmp_path / "arrays").mkdir()
+    for bundle, text in files.items():
+        (tmp_path / "arrays" / f"{bundle}.json").write_text(text)
+    table = mitre_load.load_json_bundles(str(tmp_path / "arrays"), warehouse, RUN_DATE)
+    assert sorted(row[:3] for row in table.collect()) == [("2099", 0, cve(2)), ("2099", 4, cve(1))]
+    problems = {"cut": "bad_json", "blank": "bad_json", "none": "no_records", "object": "no_array"}
+    assert column(warehouse.damaged_downloads(), "download", "problem") == problems
+
+
+def test_an_element_survives_repeated_keys_and_a_mistyped_neighbour_together(spark):
+    links = ["x", {"url": "packetstorm.example/files/1"}]
+    content = record(cve(1), metrics=[7, {"cvssV3_1": {"vectorString": "kept"}}], references=links)
+    text = '{"dataVersion": 1, "dataVersion": 2, ' + json.dumps(content)[1:]
+    (row,) = mitre.flatten_files(frame(spark, "mitre_files", [file_row("2099/a.json", text)])).collect()
+    assert (row.Mitre_vectorString, row.Mitre_PacketStorm) == ("kept", True)
+
+
+def test_extreme_but_valid_json_is_loaded(spark):
+    extras = [f'"deep": {"[" * depth}{"]" * depth}' for depth in (1001, 100_000)]
+    extras += [f'"number": {"9" * 1200}', f'"{"k" * 60_000}": 1', f'"{"k" * 60_000}\t": 1']
+    texts = (f"{{{extra}, {json.dumps(record(cve(n)))[1:]}" for n, extra in enumerate(extras))
+    files = frame(spark, "mitre_files", [file_row(f"2099/{n}.json", text) for n, text in enumerate(texts)])
+    assert [row.file_status for row in sorted(mitre.audit_files(files).collect())] == ["valid"] * 4 + ["bad_json"]
+    loaded = mitre.records(mitre.flatten_files(files)).collect()
+    assert sorted(row.Mitre_CVE_ID for row in loaded) == [cve(n) for n in range(4)]
+
+
+def test_any_number_of_keys_become_columns(land, warehouse):
+    crowded = record_file(cve(1), metrics=[{"cvssV3_1": {f"key{n}": n for n in range(2500)}}])
+    wide = mitre_load.unite_years(land(mitre_files=[crowded, record_file(cve(2))]), warehouse, RUN_DATE)
+    assert sorted(mitre.column_fill(wide).collect()) == sorted(("2099", f"Mitre_key{n}", 2, 1) for n in range(2500))
 
 
 def test_keys_that_would_share_a_column_name_are_kept_apart(land, warehouse):

@@ -106,6 +106,18 @@ def test_updates_win_by_position_and_delete_nothing(land, warehouse):
     assert column(warehouse.short_fetches.read(), "run_date", "n_received") == {march(5): 4}
 
 
+def test_a_second_refresh_keeps_the_short_fetches_of_earlier_runs(land, warehouse):
+    for _ in range(2):
+        refresh_nvd(land(nvd_entries=HISTORY), warehouse, RUN_DATE)
+    assert column(warehouse.short_fetches.read(), "run_date", "n_received") == {march(5): 4}
+
+
+def test_a_refresh_after_a_full_listing_has_each_id_once(land, warehouse):
+    feeds = land(nvd_entries=[nvd_entry(1, cve(1)), nvd_entry(2, cve(1))])
+    load_full_listing(feeds, warehouse, RUN_DATE)
+    assert winners(refresh_nvd(feeds, warehouse, march(8))) == {cve(1): 2}
+
+
 def test_an_update_builds_on_the_stored_snapshot_and_replaces_only_its_own(land, warehouse):
     refresh_nvd(land(nvd_entries=HISTORY), warehouse, RUN_DATE)
     before = warehouse.nvd_snapshots().published()

@@ -39,10 +39,18 @@ def days_served(days: Iterable[date], source_of: Callable[[date], date | None])
     return served
 
 
+def _targets(day: str, served: Mapping[date, Sequence[date]]) -> str:
+    return f"CAST({lookup(day, {source: list(targets) for source, targets in served.items()})} AS ARRAY<DATE>)"
+
+
+def with_days_served(rows: DataFrame, day: str, served: Mapping[date, Sequence[date]], name: str) -> DataFrame:
+    """Give each row the dates that its own ``day`` serves, as the array ``name``; drop the rows that serve none."""
+    return rows.where(one_of(day, served)).selectExpr("*", f"{_targets(day, served)} AS {name}")
+
+
 def repeat_for_days(rows: DataFrame, day: str, served: Mapping[date, Sequence[date]], name: str) -> DataFrame:
     """Repeat each row for all the dates that its own ``day`` serves, as column ``name``; drop the other rows."""
-    days = lookup(day, {source: list(targets) for source, targets in served.items()})
-    return rows.where(one_of(day, served)).selectExpr("*", f"explode(CAST({days} AS ARRAY<DATE>)) AS {name}")
+    return rows.where(one_of(day, served)).selectExpr("*", f"explode({_targets(day, served)}) AS {name}")
 
 
 def previous_day(day: str, days: Sequence[date]) -> str:

@@ -1,7 +1,8 @@
 """Opening a download layer by layer: base64, then UTF-8, then JSON.
 
-Every function yields an *outcome*, a struct of the download's ``problem`` and the ``cve_ids`` found in it. Each layer
-takes the outcome of the layers inside it as ``inner``, and replaces it with a problem of its own if it is damaged.
+Every function yields an *outcome*, a struct of the download's ``problem``, the ``cve_ids`` found in it and the numbers
+of any ``broken_lines``. Each layer takes the outcome of the layers inside it as ``inner``, and replaces it with a
+problem of its own if it is damaged.
 """
 
 from vulnsift.functions.decoding import base64_bytes, on_json, utf8_text, without_white_space
@@ -10,12 +11,12 @@ from vulnsift.functions.sql import let, struct
 
 def damaged(problem: str) -> str:
     """The outcome of a download that gives nothing."""
-    return struct(problem=problem, cve_ids="NULL")
+    return struct(problem=problem, cve_ids="NULL", broken_lines="NULL")
 
 
-def opened(cve_ids: str, is_sound: str) -> str:
+def opened(cve_ids: str, is_sound: str, broken_lines: str = "CAST(NULL AS ARRAY<INT>)") -> str:
     """The outcome of a download whose JSON could be read, though perhaps not all of it."""
-    return struct(problem=f"IF({is_sound}, NULL, 'bad_json')", cve_ids=cve_ids)
+    return struct(problem=f"IF({is_sound}, NULL, 'bad_json')", cve_ids=cve_ids, broken_lines=broken_lines)
 
 
 def _layer(name: str, value: str, problem_if_null: str, inner: str) -> str:

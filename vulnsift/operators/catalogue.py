@@ -6,12 +6,13 @@ reduced on the map side.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import aggregate, project, union_by_name
-from vulnsift.functions.sql import lookup, struct
+from vulnsift.frames import aggregate, extend, project, union_by_name
+from vulnsift.functions.sql import let, literal, lookup, rows_of, struct
 from vulnsift.operators import epss
 from vulnsift.operators.mentions import MENTION_FEEDS
 from vulnsift.policy import EPSS_THRESHOLD, SIGNALS
@@ -159,22 +160,53 @@ def reconcile(nvd: DataFrame, mitre: DataFrame) -> DataFrame:
     return project(merged, "CVE_ID", CVE_TrueUp_Missing=_MISSING_SIDE, **columns)
 
 
-def enrich(evidence: Evidence, threshold: float = EPSS_THRESHOLD, within: Sequence[str] = ()) -> DataFrame:
-    """The reconciled catalogue with the ten signals as 0 or 1, and the exploit probability.
+def _with_signals(merged: DataFrame, columns: dict[str, str], *kept: str) -> DataFrame:
+    columns = columns | {"Mitre_PacketStorm": f"int({columns['Mitre_PacketStorm']} IS TRUE)"}
+    signals = {name: columns.pop(name) for name in SIGNALS}
+    return project(merged, "CVE_ID", *kept, CVE_TrueUp_Missing=_MISSING_SIDE, **signals, **columns)
 
-    An id that only a feed knows gets a row too, with a null ``CVE_TrueUp_Missing``. To enrich several dates at
-    once, give every table a date column and name it in ``within``.
-    """
-    sides = [
+
+def _all_sides(evidence: Evidence, threshold: float) -> list[_Side]:
+    return [
         *_catalogue_sides(evidence.nvd, evidence.mitre),
         _kev_side(evidence.kev),
         _epss_side(evidence.epss, threshold),
         _mention_side(evidence.mentions),
     ]
-    merged, columns = _merge(sides, within)
-    columns["Mitre_PacketStorm"] = f"int({columns['Mitre_PacketStorm']} IS TRUE)"
-    signals = {name: columns.pop(name) for name in SIGNALS}
-    return project(merged, "CVE_ID", *within, CVE_TrueUp_Missing=_MISSING_SIDE, **signals, **columns)
+
+
+def enrich(evidence: Evidence, threshold: float = EPSS_THRESHOLD) -> DataFrame:
+    """The reconciled catalogue with the ten signals as 0 or 1, and the exploit probability.
+
+    An id that only a feed knows gets a row too, with a null ``CVE_TrueUp_Missing``.
+    """
+    return _with_signals(*_merge(_all_sides(evidence, threshold), ()))
+
+
+def enrich_for_dates(evidence: Evidence, days: Sequence[date], threshold: float = EPSS_THRESHOLD) -> DataFrame:
+    """`enrich` for each ``report_date``. Rows of NVD, KEV and EPSS list the dates that use them as ``report_dates``.
+
+    Those three are first reduced to one version per CVE and run, edition or file, which the calendar bounds. A CVE
+    then gathers its versions with its undated evidence, and is copied to its dates only after that last shuffle.
+    """
+    sides = nvd, mitre, kev, lines, mentions = _all_sides(evidence, threshold)
+    dated = [name for side in (nvd, kev, lines) for name in side.reduced]
+    ranked = replace(nvd, reduced=nvd.reduced | {"newest": "max(nvd_rank)"})
+    versions = {name: struct(days="report_dates", newest="newest", value=name) for name in dated}
+    history = _Side(
+        _merge([ranked, kev, lines], ["report_dates"])[0],
+        sent={"CVE_ID": "CVE_ID"} | {name: f"IF({name} IS NULL, NULL, {sent})" for name, sent in versions.items()},
+        reduced={name: f"collect_list({name})" for name in dated},
+        columns={},
+    )
+    copies = extend(_merge([history, mitre, mentions], ())[0], report_date=f"explode({literal(list(days))})")
+
+    latest = "get(usable, int(coalesce(array_position(usable.newest, array_max(usable.newest)), 1)) - 1).value"
+    usable = "filter({}, version -> array_contains(version.days, report_date))"
+    in_force = {name: let("usable", usable.format(name), latest) for name in dated}
+    merged = copies.selectExpr(f"* EXCEPT ({', '.join(dated)})", rows_of([struct(**in_force)]))
+    known = merged.where("in_nvd OR in_mitre OR mentioned_by > 0 OR ransomware IS NOT NULL OR epss_line IS NOT NULL")
+    return _with_signals(known, {name: sql for side in sides for name, sql in side.columns.items()}, "report_date")
 
 
 def mention_flags(mentions: DataFrame) -> DataFrame:

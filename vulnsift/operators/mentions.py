@@ -11,11 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_name
+from vulnsift.frames import accepting_repeated_keys, aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.functions import paths, unwrapping
 from vulnsift.functions.decoding import json_string, on_json
 from vulnsift.functions.nested import each
-from vulnsift.functions.sql import let, literal, matches
+from vulnsift.functions.sql import let, literal, matches, rows_of
 from vulnsift.tasks import archives
 
 # How each feed spells an id, and the fixed texts of the notes and archives.
@@ -28,7 +28,7 @@ ARCHIVE_MEMBER = "vulncheck_known_exploited_vulnerabilities.json"
 
 # Ids are VARIANT where a number or a list could otherwise pass for one.
 _MODULES = "MAP<STRING, STRUCT<references: ARRAY<STRING>>>"
-_CHECK = "STRUCT<ID: VARIANT>"
+_CHECK = "STRUCT<ID: VARIANT, file_path: VARIANT>"
 _EXPLOITED_LIST = "ARRAY<STRUCT<cve: ARRAY<VARIANT>>>"
 
 
@@ -62,7 +62,7 @@ def read_notes(notes: DataFrame) -> DataFrame:
 
 
 def _with_outcome(rows: DataFrame, outcome: str) -> DataFrame:
-    return extend(rows, outcome=outcome).selectExpr("* EXCEPT (outcome)", "outcome.*")
+    return accepting_repeated_keys(rows).selectExpr("*", rows_of([outcome]))
 
 
 def _non_empty_strings(variants: str) -> str:
@@ -77,13 +77,34 @@ def read_modules(envelopes: DataFrame, by_module: bool = False) -> DataFrame:
     return _with_outcome(envelopes, unwrapping.from_base64("content", modules))
 
 
-def read_checks(envelopes: DataFrame) -> DataFrame:
-    """An envelope of scanner checks has one JSON object per line. A broken line spares the others."""
+def module_records(envelopes: DataFrame) -> DataFrame:
+    """``(record_name, CVE_ID)`` for each CVE reference of each module, which goes by its key in the envelope."""
+    modules = unwrapping.from_base64("content", unwrapping.from_document(_MODULES, "map_entries(value)"))
+    entries = project(_with_outcome(envelopes, modules), module=each("cve_ids"))
+    named = project(entries, record_name="module.key", CVE_ID="explode(module.value.references)")
+    return named.where("startswith(CVE_ID, 'CVE-')")
+
+
+def _opened_checks(envelopes: DataFrame, found: str) -> DataFrame:
+    """``found`` sees the lines as ``checks``: null where one is broken, and without fields where one is blank."""
     is_not_blank = matches("line", r"\S")
-    lines = rf"filter(split(text, '\n'), line -> {is_not_blank})"
+    lines = rf"transform(split(text, '\n'), line -> IF({is_not_blank}, line, '{{}}'))"
     parsed = f"transform({lines}, line -> {on_json('line', _CHECK)})"
-    found = unwrapping.opened(_non_empty_strings("checks.ID"), is_sound="forall(checks, item -> item IS NOT NULL)")
-    return _with_outcome(envelopes, unwrapping.from_base64("content", let("checks", parsed, found)))
+    broken_lines = "array_compact(transform(checks, (item, n) -> IF(item IS NULL, n + 1, NULL)))"
+    outcome = unwrapping.opened(found, "forall(checks, item -> item IS NOT NULL)", broken_lines)
+    return _with_outcome(envelopes, unwrapping.from_base64("content", let("checks", parsed, outcome)))
+
+
+def read_checks(envelopes: DataFrame) -> DataFrame:
+    """An envelope of scanner checks has one JSON object per line. A broken line spares the others."""
+    return _opened_checks(envelopes, _non_empty_strings("checks.ID"))
+
+
+def check_records(envelopes: DataFrame) -> DataFrame:
+    """``(record_name, CVE_ID)`` for each scanner check, which goes by its file's path; by '' if it has none."""
+    lines = project(_opened_checks(envelopes, "checks"), item=each("cve_ids"))
+    name = f"coalesce({json_string('item.file_path')}, '')"
+    return project(lines, record_name=name, CVE_ID=json_string("item.ID")).where("CVE_ID != ''")
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -116,10 +137,14 @@ class MentionFeed:
     repeats_by: str | None = None
 
     def findings(self, landed: DataFrame) -> DataFrame:
-        """``feed`` and ``cve_ids`` for each landed row; for a wrapped feed also ``download`` and ``problem``."""
-        account = dict(download=self.download, problem="problem") if self.download else {}
+        """``feed`` and ``cve_ids`` for each landed row; if wrapped, also ``download`` and what is wrong with it."""
+        account = dict(download=self.download, problem="problem", broken_lines="broken_lines") if self.download else {}
         return project(self.read(landed), feed=literal(self.name), **account, cve_ids="cve_ids")
 
+    def records(self, landed: DataFrame, name: str) -> DataFrame:
+        """``(record_name, CVE_ID)`` per mention, for a feed whose records are its landed rows."""
+        return project(self.read(landed), record_name=f"string({name})", CVE_ID=each("cve_ids"))
+
     def without_repeats(self, landed: DataFrame) -> DataFrame:
         """Only counts need this; flags are the same with repeats."""
         return first_per_key(landed, [self.repeats_by], self.repeats_by) if self.repeats_by else landed
@@ -143,4 +168,3 @@ VULNCHECK = MentionFeed("vulncheck", "vulncheck_archives", "Vulncheck_KEV", read
 
 MENTION_FEEDS = (EXPLOITDB, METASPLOIT, GITHUB_POC, PROJECT_ZERO, NUCLEI, VULNCHECK)
 WRAPPED_FEEDS = tuple(feed for feed in MENTION_FEEDS if feed.download)
-PLAIN_FEEDS = tuple(feed for feed in MENTION_FEEDS if not feed.download)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from vulnsift.frames import aggregate, extend, first_per_key, parse_json_files, project
 from vulnsift.functions import paths
 from vulnsift.functions.cvss.keys import split_cvss_keys
-from vulnsift.functions.decoding import file_status, json_string
+from vulnsift.functions.decoding import file_status, json_string, on_json, with_empty_strings
 from vulnsift.functions.nested import last_wins_map
 from vulnsift.functions.sql import let, literal, struct
 from vulnsift.operators.widening import WideTable
@@ -106,15 +106,38 @@ def files_in_bundles(bundled: DataFrame) -> DataFrame:
     return project(bundled.where("file_status = 'valid'"), "file_path", content="binary(record)")
 
 
-def files_in_json_arrays(arrays: DataFrame) -> DataFrame:
-    """The same for files that each hold a JSON array of records, such as ``2024.json``. A damaged one gives nothing.
+def elements_of_json_arrays(arrays: DataFrame) -> DataFrame:
+    """Take apart files that each hold a JSON array of records, such as ``2024.json``, whose ``bundle`` is ``2024``.
 
-    A record's path is the file's name without its extension, and then its position.
+    Each element is a row with its ``record_position``, and its text as ``record`` if it is an object. A file without
+    elements is one row, and so is a file that is not exactly one JSON array, which has a ``problem``.
     """
     parsed = parse_json_files(arrays.where(paths.is_json_file("file_path")), "ARRAY<STRING>")
-    elements = parsed.selectExpr("file_path", "posexplode(value) AS (position, record)")
-    path = "format_string('%s/%010d.json', left(file_path, length(file_path) - length('.json')), position)"
-    return project(elements, file_path=path, content="binary(record)")
+    outlines = on_json("outline", "ARRAY<STRING>")
+    outlines = let("outline", with_empty_strings("string(content)"), outlines)
+    files = project(
+        parsed,
+        bundle="left(file_path, length(file_path) - length('.json'))",
+        problem="CASE WHEN file_status != 'valid' THEN file_status WHEN value IS NULL THEN 'no_array' END",
+        objects=f"zip_with(value, {outlines}, (element, shape) -> IF(startswith(shape, '{{'), element, NULL))",
+    )
+    return files.selectExpr("bundle", "problem", "posexplode_outer(objects) AS (record_position, record)")
+
+
+def files_of_elements(elements: DataFrame) -> DataFrame:
+    """``(file_path, content)`` for each record. Its path is its bundle, and then its position."""
+    path = "format_string('%s/%010d.json', bundle, record_position)"
+    return project(elements.where("record IS NOT NULL"), file_path=path, content="binary(record)")
+
+
+def with_place_in_bundle(table: DataFrame) -> DataFrame:
+    """Turn the paths of `files_of_elements` back into ``bundle`` and ``record_position``."""
+    name = paths.file_name("file_path")
+    return table.selectExpr(
+        f"left(file_path, length(file_path) - length({name}) - 1) AS bundle",
+        f"bigint(substring_index({name}, '.', 1)) AS record_position",
+        "* EXCEPT (file_path)",
+    )
 
 
 def bundle_sizes(bundled: DataFrame) -> DataFrame:
@@ -132,12 +155,12 @@ def column_fill(wide: WideTable) -> DataFrame:
     """For each year folder and CVSS column of the widened MITRE table, how many of its rows fill the column."""
     # Column names come from the data, so they are replaced by plain ones before any expression mentions them.
     plain = {name: f"c{position}" for position, name in enumerate(wide.rows.columns)}
-    bundles = aggregate(
-        extend(wide.rows.toDF(*plain.values()), bundle=paths.top_folder(plain["file_path"])),
-        "bundle",
-        n_rows="count(*)",
-        filled=f"array({', '.join(f'count({plain[name]})' for name in wide.cvss_columns.values())})",
-    )
+    rows = extend(wide.rows.toDF(*plain.values()), bundle=paths.top_folder(plain["file_path"]))
+    is_filled = ", ".join(f"{plain[name]} IS NOT NULL" for name in wide.cvss_columns.values())
+    cells = rows.selectExpr("bundle", f"posexplode(CAST(array({is_filled}) AS ARRAY<BOOLEAN>)) AS (position, filled)")
+    filled = aggregate(cells.where("filled"), "bundle", "position", n_filled="count(*)")
+
     names = f"CAST({literal(list(wide.cvss_columns))} AS ARRAY<STRING>)"
-    cells = bundles.selectExpr("*", f"posexplode({names}) AS (position, column_name)")
-    return project(cells, "bundle", "column_name", "n_rows", n_filled="bigint(filled[position])")
+    grid = aggregate(rows, "bundle", n_rows="count(*)").selectExpr("*", f"posexplode({names}) AS (position, name)")
+    counted = grid.join(filled, ["bundle", "position"], "left")
+    return project(counted, "bundle", column_name="name", n_rows="n_rows", n_filled="coalesce(n_filled, 0)")

@@ -13,6 +13,7 @@ from vulnsift.functions.cvss.severity import is_urgent
 from vulnsift.functions.sql import one_of, rows_of, struct
 from vulnsift.operators import epss, kev
 from vulnsift.operators.skew import HotKeys, find_hot_keys, look_up
+from vulnsift.session import checkpoint
 
 
 def hot_cves(listings: DataFrame) -> HotKeys:
@@ -27,7 +28,8 @@ def _answer_each(listings: DataFrame, answers: DataFrame, hot: HotKeys, *more_ke
 
 def listed_rows(listings: DataFrame, table: DataFrame) -> DataFrame:
     """The rows of any loaded feed or report whose ``CVE_ID`` is listed, each once however often it is."""
-    return table.join(project(listings, CVE_ID="cve_id").distinct(), "CVE_ID", "left_semi")
+    # Stored, the ids reach the join straight from a shuffle, which lets Spark split a CVE that fills the table.
+    return table.join(checkpoint(project(listings, CVE_ID="cve_id").distinct()), "CVE_ID", "left_semi")
 
 
 def feeds_knowing(listings: DataFrame, holdings: DataFrame, hot: HotKeys) -> DataFrame:

@@ -9,17 +9,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.days import dates_between
-from vulnsift.errors import EmptyFeedError
-from vulnsift.frames import union_by_name
-from vulnsift.operators import catalogue, reports
-from vulnsift.operators.mentions import PLAIN_FEEDS, WRAPPED_FEEDS, mentions_in
+from vulnsift.operators import catalogue, mitre, reports
+from vulnsift.operators.mentions import mentions_in
 from vulnsift.plans import evidence
-from vulnsift.plans.feed_loads import non_empty, store_downloads
+from vulnsift.plans.feed_loads import account_for_mentions, non_empty, require_rows, store_downloads
 from vulnsift.plans.mitre_load import snapshot_mitre
-from vulnsift.plans.nvd_refresh import refresh_nvd
+from vulnsift.plans.nvd_refresh import refresh_nvd, report_short_fetches
 from vulnsift.plans.publishing import ReportSet, complete_reports, summarise
 from vulnsift.policy import DEFAULT_POLICY, Policy
-from vulnsift.session import concurrently
+from vulnsift.session import checkpoint, concurrently
 from vulnsift.sources.downloads import Downloads
 from vulnsift.sources.tables import Feeds, LandedTables
 from vulnsift.sources.warehouse import Warehouse
@@ -40,26 +38,52 @@ def _open_feeds(spark: SparkSession, location: str, input_format: InputFormat, f
 
 
 def _store_evidence(feeds: Feeds, warehouse: Warehouse, run_date: date, policy: Policy) -> catalogue.Evidence:
-    """Decode each costly feed once, into the warehouse, and return the day's evidence as read from there."""
+    """Decode each costly feed once, into the warehouse, and return the day's evidence as read from there.
+
+    The snapshots are published only once all ten feeds are known to have rows.
+    """
 
     def mentions() -> DataFrame:
-        unreadable = feeds.unreadable_files(nvd_days=dates_between(run_date.replace(day=1), run_date))
-        # Little is left of a download once it is unwrapped; without rebalancing, each task would write a tiny file.
-        unwrapped = union_by_name([*evidence.findings(feeds, WRAPPED_FEEDS), *unreadable]).hint("rebalance")
-        stored = store_downloads(unwrapped, warehouse, run_date)
-        return mentions_in([stored, *evidence.findings(feeds, PLAIN_FEEDS)])
+        findings = account_for_mentions(feeds, warehouse, run_date)
+        require_rows(**{feed: mentions_in([rows]) for feed, rows in findings.items()})
+        return mentions_in(findings.values())
 
+    snapshots = []
     tables = concurrently(
         feeds.spark,
-        lambda: refresh_nvd(feeds, warehouse, run_date, policy, catch_up=False),
-        lambda: snapshot_mitre(feeds, warehouse, run_date),
+        lambda: refresh_nvd(feeds, warehouse, run_date, policy, catch_up=False, publish=snapshots.append),
+        lambda: snapshot_mitre(feeds, warehouse, run_date, publish=snapshots.append),
         lambda: non_empty("kev", evidence.kev_edition(feeds, run_date)),
         lambda: non_empty("epss", evidence.epss_file(feeds, run_date)),
         mentions,
     )
+    for snapshot in snapshots:
+        snapshot.publish()
     return catalogue.Evidence(*tables)
 
 
+def _store_history(feeds: Feeds, warehouse: Warehouse, days: list[date], policy: Policy) -> catalogue.Evidence:
+    """The evidence of several dates. What the undated feeds skip is recorded under the last of them."""
+
+    def records() -> DataFrame:
+        flattened = checkpoint(mitre.flatten_files(feeds.table("mitre_files")))
+        store_downloads("mitre_files", mitre.skipped_files(flattened), warehouse, days[-1])
+        return mitre.records(flattened)
+
+    def short_fetches() -> None:
+        if runs := evidence.nvd_calendar(feeds).ingredients(days)[1]:
+            report_short_fetches(feeds.table("nvd_entries"), runs, warehouse)
+
+    dated, flat_records, findings, _ = concurrently(
+        feeds.spark,
+        lambda: evidence.dated_feeds(feeds, days, policy),
+        records,
+        lambda: account_for_mentions(feeds, warehouse, days[-1]),
+        short_fetches,
+    )
+    return catalogue.Evidence(mitre=flat_records, mentions=mentions_in(findings.values()), **dated)
+
+
 def run_daily(
     spark: SparkSession,
     input_location: str,
@@ -72,9 +96,10 @@ def run_daily(
 ) -> ReportSet:
     """Snapshot both catalogues, re-score every CVE, and publish the reports of the run date.
 
-    Damaged files and vectors are skipped and recorded. A feed without any rows fails the run before a report is
-    published. The job may be stopped anywhere and run again: readers never see unfinished output, and other dates
-    are never touched. Each attempt is recorded in the run log, with the severity counts if it got that far.
+    Damaged files and vectors are skipped and recorded. A feed without any rows fails the run before anything is
+    scored, and before a snapshot or report is published. The job may be stopped anywhere and run again: readers never
+    see unfinished output, and other dates' snapshots and reports are never touched. Each attempt is recorded in the
+    run log, with the severity counts if it got that far.
 
     Args:
         input_format: ``tables`` for a folder of landed Parquet tables, ``downloads`` for the publishers' own formats.
@@ -93,10 +118,7 @@ def run_daily(
         written = complete_reports(full, warehouse)
         on_step("all_reports_written")
 
-        summary = written.summaries[run_date]
-        record.update(asdict(summary), policy=asdict(policy))
-        if summary.empty_feeds:
-            raise EmptyFeedError(*summary.empty_feeds)
+        record.update(asdict(written.summaries[run_date]), policy=asdict(policy))
         written.publish(run_date)
     return written
 
@@ -115,7 +137,7 @@ def backfill(
     """Publish the reports of a range of dates as each day would have seen them, and return them as read back.
 
     All dates are computed together, so the feeds are decoded once. A date on which some feed has no rows publishes
-    nothing, is noted in the run log, and doesn't hold up the others.
+    nothing, is noted in the run log, and doesn't hold up the others. Damaged files and short fetches are recorded.
 
     Args:
         full_only: Leave out the partial reports and their exports, for a history that is only analysed.
@@ -125,7 +147,9 @@ def backfill(
     warehouse = Warehouse(spark, output_location)
     with warehouse.run_log.attempt("backfill", last_date) as record:
         feeds = _open_feeds(spark, input_location, input_format, first_date, last_date)
-        full = warehouse.full_reports.stage(evidence.reports_for_dates(feeds, days, policy), *days)
+        found = _store_history(feeds, warehouse, days, policy)
+        report = reports.full_report(catalogue.enrich_for_dates(found, days, policy.epss_threshold), policy)
+        full = warehouse.full_reports.stage(report, *days)
         written = None if full_only else complete_reports(full, warehouse)
         summaries = written.summaries if written else summarise(full.read(), days)
         record.update({str(day): asdict(summary) for day, summary in summaries.items()}, policy=asdict(policy))

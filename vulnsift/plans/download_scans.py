@@ -14,11 +14,12 @@ log = logging.getLogger(__name__)
 
 
 def _parse_and_report(files: DataFrame, schema: str, feed: str, report_location: str) -> DataFrame:
-    damaged, counts = counted(downloads.damaged_documents(files, feed))
+    documents = downloads.parse_documents(files, schema)
+    damaged, counts = counted(downloads.damaged_documents(documents, feed, "vulnerabilities"))
     damaged.write.parquet(report_location)
     if n_damaged := counts.get["n_rows"]:
         log.warning("%d %s files cannot be decoded, listed in %s", n_damaged, feed, report_location)
-    return downloads.parse_documents(files, schema)
+    return documents
 
 
 def scan_nvd_pages(spark: SparkSession, folder: str, report_location: str) -> DataFrame:

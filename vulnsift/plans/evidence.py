@@ -9,12 +9,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from vulnsift.days import days_served, distinct_days, repeat_for_days
-from vulnsift.frames import extend
+from vulnsift.days import days_served, distinct_days, with_days_served
+from vulnsift.frames import extend, project, union_by_name
 from vulnsift.functions.sql import literal
 from vulnsift.operators import catalogue, epss, kev, mitre, nvd_snapshots, reports
 from vulnsift.operators.catalogue import Evidence
-from vulnsift.operators.mentions import MENTION_FEEDS, MentionFeed, mentions_in
+from vulnsift.operators.mentions import (
+    EXPLOITDB,
+    GITHUB_POC,
+    MENTION_FEEDS,
+    METASPLOIT,
+    NUCLEI,
+    PROJECT_ZERO,
+    VULNCHECK,
+    MentionFeed,
+    check_records,
+    mentions_in,
+    module_records,
+)
 from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import concurrently
@@ -77,6 +89,27 @@ def holdings(feeds: Feeds, run_date: date) -> DataFrame:
     return catalogue.feed_holdings(*sources)
 
 
+def feed_records(feeds: Feeds, run_date: date) -> DataFrame:
+    """Every entry, line, exploit, module, check, note, path and archive that gives an id, with its ``record_name``."""
+    edition, lines = concurrently(feeds.spark, lambda: kev_edition(feeds, run_date), lambda: epss_file(feeds, run_date))
+    names = {EXPLOITDB: "exploit_id", GITHUB_POC: "file_path", PROJECT_ZERO: "tree_path", VULNCHECK: "file_path"}
+    by_feed = {
+        "kev": project(edition, "CVE_ID", "Ransomware_Affiliation", record_name="string(kev_entry_id)"),
+        "epss": project(
+            lines,
+            "CVE_ID",
+            "EPSS",
+            record_name="string(line_id)",
+            EPSS_Percentile=epss.percent_text("percentile"),
+            EPSS_Above_Threshold=epss.above("EPSS", DEFAULT_POLICY.epss_threshold),
+        ),
+        METASPLOIT.name: module_records(feeds.table(METASPLOIT.table)),
+        NUCLEI.name: check_records(feeds.table(NUCLEI.table)),
+        **{feed.name: feed.records(feeds.table(feed.table), name) for feed, name in names.items()},
+    }
+    return union_by_name(extend(rows, feed=literal(feed)) for feed, rows in by_feed.items())
+
+
 def gather(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> Evidence:
     """What all ten feeds say on the run date."""
     tables = concurrently(
@@ -90,37 +123,28 @@ def gather(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> Evi
     return Evidence(*tables)
 
 
-def gather_for_dates(feeds: Feeds, run_dates: Sequence[date], policy: Policy = DEFAULT_POLICY) -> Evidence:
-    """`gather` for several dates, each row once per ``report_date`` that uses it. Every feed is decoded only once."""
+def dated_feeds(feeds: Feeds, run_dates: Sequence[date], policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The `Evidence` that differs between dates, each row once, with the ``report_dates`` that use it."""
 
     def dated_nvd() -> DataFrame:
         calendar = nvd_calendar(feeds)
         _, served = calendar.ingredients(run_dates)
         applied = nvd_snapshots.applied_rows(feeds.table("nvd_entries"), calendar, served, policy)
-        return repeat_for_days(applied, "run_date", served, "report_date")
+        return with_days_served(applied, "run_date", served, "report_dates")
 
     def dated_kev() -> DataFrame:
         entries = feeds.table("kev_entries")
         editions = kev.edition_dates(entries)
         served = days_served(run_dates, lambda day: kev.edition_on(editions, day))
-        return repeat_for_days(kev.listings(entries, served), "data_date", served, "report_date")
+        return with_days_served(kev.listings(entries, served), "data_date", served, "report_dates")
 
     def dated_epss() -> DataFrame:
         lines = epss.lines_within_reach(feeds.table("epss_scores"), run_dates)
         files = epss.file_dates(lines)
         served = days_served(run_dates, lambda day: epss.file_on(files, day))
-        return repeat_for_days(epss.dated_lines(lines, served), "score_date", served, "report_date")
+        return with_days_served(epss.dated_lines(lines, served), "score_date", served, "report_dates")
 
-    every_date = f"explode({literal(list(run_dates))})"
-    tables = concurrently(
-        feeds.spark,
-        dated_nvd,
-        lambda: extend(mitre_records(feeds), report_date=every_date),
-        dated_kev,
-        dated_epss,
-        lambda: extend(mentions(feeds), report_date=every_date),
-    )
-    return Evidence(*tables)
+    return dict(zip(("nvd", "kev", "epss"), concurrently(feeds.spark, dated_nvd, dated_kev, dated_epss)))
 
 
 def reconciled(feeds: Feeds, run_date: date) -> DataFrame:
@@ -140,6 +164,12 @@ def report(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def reports_for_dates(feeds: Feeds, run_dates: Sequence[date], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full reports of several dates, told apart by ``report_date``, from a single shuffle."""
-    evidence = gather_for_dates(feeds, run_dates, policy)
-    return reports.full_report(catalogue.enrich(evidence, policy.epss_threshold, within=["report_date"]), policy)
+    """The full reports of several dates, told apart by ``report_date``. No row is shuffled once per date."""
+    dated, records, mentioned = concurrently(
+        feeds.spark,
+        lambda: dated_feeds(feeds, run_dates, policy),
+        lambda: mitre_records(feeds),
+        lambda: mentions(feeds),
+    )
+    found = Evidence(mitre=records, mentions=mentioned, **dated)
+    return reports.full_report(catalogue.enrich_for_dates(found, run_dates, policy.epss_threshold), policy)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -44,20 +45,45 @@ def load_epss(feeds: Feeds, run_date: date, threshold: float = EPSS_THRESHOLD) -
     return epss.as_signals(non_empty("epss", evidence.epss_file(feeds, run_date)), threshold)
 
 
-def store_downloads(downloads: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Store unwrapped downloads, as the record of which were skipped and why, and return them as read back."""
-    rows, counts = counted(downloads, n_damaged="problem IS NOT NULL")
-    stored = warehouse.downloads.write(rows, run_date)
+def store_downloads(feed: str, downloads: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Store one feed's downloads, as the record of which were skipped and why, and return them as read back."""
+    table = warehouse.downloads(feed)
+    # Little is left of a download once it is unwrapped; without rebalancing, each task would write a tiny file.
+    rows, counts = counted(downloads.hint("rebalance"), n_damaged="problem IS NOT NULL")
+    stored = table.write(rows, run_date)
     if n_damaged := counts.get["n_damaged"]:
-        log.warning("%d damaged downloads, listed in %s", n_damaged, warehouse.downloads.folder.location)
+        log.warning("%d damaged downloads or lines, listed in %s", n_damaged, table.folder.location)
     return stored
 
 
+def unwrap_downloads(feed: MentionFeed, landed: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Store a wrapped feed's findings, with a row for each broken line. A download's ids are on its first row."""
+    lines = feed.findings(landed).selectExpr("*", "posexplode_outer(broken_lines) AS (position, line_no)")
+    rows = project(lines, "feed", "download", "problem", "line_no", cve_ids="IF(position > 0, NULL, cve_ids)")
+    return store_downloads(feed.name, rows, warehouse, run_date)
+
+
+def account_for_mentions(feeds: Feeds, warehouse: Warehouse, run_date: date) -> dict[str, DataFrame]:
+    """The findings of each mention feed. Wrapped feeds are decoded once, and all damaged downloads are recorded."""
+
+    def findings(feed: MentionFeed) -> DataFrame:
+        landed = feeds.table(feed.table)
+        return unwrap_downloads(feed, landed, warehouse, run_date) if feed.download else feed.findings(landed)
+
+    unreadable = feeds.unreadable_files().items()
+    found = concurrently(
+        feeds.spark,
+        *(partial(findings, feed) for feed in MENTION_FEEDS),
+        *(partial(store_downloads, f"{feed}_files", files, warehouse, run_date) for feed, files in unreadable),
+    )
+    return {feed.name: rows for feed, rows in zip(MENTION_FEEDS, found)}
+
+
 def load_mentions(feed: MentionFeed, feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:
     """One mention feed as one row per id, with its signal and ``n_mentions``."""
     landed = feeds.table(feed.table)
     if feed.download:
-        stored = store_downloads(feed.findings(feed.without_repeats(landed)), warehouse, run_date)
+        stored = unwrap_downloads(feed, feed.without_repeats(landed), warehouse, run_date)
         return feed.count(non_empty(feed.name, mentions_in([stored])))
     # The check leaves repeats in, so that it can stop at the first mention and needs no shuffle.
     non_empty(feed.name, mentions_in([feed.findings(landed)]))

@@ -11,8 +11,10 @@ from vulnsift.functions import paths
 from vulnsift.functions.sql import matches
 from vulnsift.operators import mitre
 from vulnsift.operators.widening import WideTable, widen
-from vulnsift.session import counted
-from vulnsift.sources.dated_table import DatedTable
+from vulnsift.plans.feed_loads import store_downloads
+from vulnsift.session import checkpoint, counted, shuffle_partitions
+from vulnsift.sources.dated_table import DatedTable, Draft, Publish
+from vulnsift.sources.file_tree import read_file_tree
 from vulnsift.sources.tables import Feeds
 from vulnsift.sources.warehouse import Warehouse
 
@@ -28,7 +30,9 @@ def _log_skipped(n_skipped: int, table: DatedTable) -> None:
         log.warning("%d CVE record files cannot be decoded, listed in %s", n_skipped, table.folder.location)
 
 
-def snapshot_mitre(feeds: Feeds, warehouse: Warehouse, run_date: date, *, allow_empty: bool = False) -> DataFrame:
+def snapshot_mitre(
+    feeds: Feeds, warehouse: Warehouse, run_date: date, *, allow_empty: bool = False, publish: Publish = Draft.publish
+) -> DataFrame:
     """Store the flat MITRE table and the list of skipped files in one pass, and return the table as read back."""
     flattened, counts = counted(mitre.flatten_files(feeds.table("mitre_files")), n_skipped=_IS_SKIPPED)
     draft = warehouse.mitre_snapshots.stage(flattened, run_date, partition_by=["file_status"])
@@ -36,7 +40,7 @@ def snapshot_mitre(feeds: Feeds, warehouse: Warehouse, run_date: date, *, allow_
     _log_skipped(totals["n_skipped"], warehouse.mitre_snapshots)
     if totals["n_skipped"] == totals["n_rows"] and not allow_empty:
         raise EmptyFeedError("mitre")
-    draft.publish()
+    publish(draft)
     return mitre.records(draft.read()).drop("snapshot_date")
 
 
@@ -62,6 +66,24 @@ def bundle_years(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFram
     return stored
 
 
+def load_json_bundles(folder: str, warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Store the flat MITRE table of a folder of JSON arrays of records, and return it as read back.
+
+    Files that cannot be decoded or hold no record are listed among the downloads of ``mitre_bundles``. Records are
+    dealt out before they are flattened, so one crowded year does not hold up the job.
+    """
+    spark = warehouse.spark
+    elements = mitre.elements_of_json_arrays(read_file_tree(spark, folder, paths.is_json_file("file_path")))
+    elements = checkpoint(elements.repartition(shuffle_partitions(spark), "bundle", "record_position"))
+    table = mitre.with_place_in_bundle(mitre.records(mitre.flatten_files(mitre.files_of_elements(elements))))
+    stored = warehouse.mitre_from_bundles.write(table, run_date)
+
+    unused = elements.select("bundle", "problem").distinct().join(stored.select("bundle").distinct(), "bundle", "anti")
+    report = project(unused, feed="'mitre_bundles'", download="bundle", problem="coalesce(problem, 'no_records')")
+    store_downloads("mitre_bundles", report, warehouse, run_date)
+    return stored
+
+
 def unite_years(feeds: Feeds, warehouse: Warehouse, run_date: date) -> WideTable:
     """Store all years as one table with a column for every CVSS key that any of them uses."""
     wide = widen(snapshot_mitre(feeds, warehouse, run_date, allow_empty=True), "Mitre_")

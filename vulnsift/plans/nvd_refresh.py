@@ -14,27 +14,27 @@ from vulnsift.operators.nvd_snapshots import RunCalendar
 from vulnsift.plans.evidence import nvd_calendar, nvd_calendar_for
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import concurrently, counted
-from vulnsift.sources.dated_table import DatedTable
+from vulnsift.sources.dated_table import DatedTable, Draft, Publish
 from vulnsift.sources.tables import Feeds
 from vulnsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _report_short_fetches(entries: DataFrame, runs: Collection[date], warehouse: Warehouse, day: date) -> None:
+def report_short_fetches(entries: DataFrame, runs: Collection[date], warehouse: Warehouse) -> None:
     """A short fetch is used as it is; the overlap of later runs or the next rebuild fills its gaps."""
     short, counts = counted(nvd_audit.short_fetches(entries.where(one_of("run_date", runs))))
-    warehouse.short_fetches.stage(short, day).publish()
+    warehouse.short_fetches.stage(short, *runs).publish()
     if n_short := counts.get["n_rows"]:
         log.warning("%d NVD fetches came short, listed in %s", n_short, warehouse.short_fetches.folder.location)
 
 
-def _publish_unless_empty(rows: DataFrame, snapshots: DatedTable, day: date) -> DataFrame:
+def _publish_unless_empty(rows: DataFrame, snapshots: DatedTable, day: date, publish: Publish) -> DataFrame:
     observed, counts = counted(rows)
     draft = snapshots.stage(observed, day)
     if not counts.get["n_rows"]:
         raise EmptyFeedError("nvd")
-    draft.publish()
+    publish(draft)
     return draft.read()
 
 
@@ -60,20 +60,27 @@ def load_full_listing(feeds: Feeds, warehouse: Warehouse, run_date: date) -> Dat
     each_once = first_per_key(flat, ["entry_id"], "run_date")
     snapshot, _ = concurrently(
         feeds.spark,
-        lambda: _publish_unless_empty(each_once, warehouse.nvd_snapshots(), run_date),
-        lambda: _report_short_fetches(entries, [run_date], warehouse, run_date),
+        lambda: _publish_unless_empty(each_once, warehouse.nvd_snapshots(), run_date, Draft.publish),
+        lambda: report_short_fetches(entries, [run_date], warehouse),
     )
     return snapshot
 
 
 def refresh_nvd(
-    feeds: Feeds, warehouse: Warehouse, run_date: date, policy: Policy = DEFAULT_POLICY, *, catch_up: bool = True
+    feeds: Feeds,
+    warehouse: Warehouse,
+    run_date: date,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    catch_up: bool = True,
+    publish: Publish = Draft.publish,
 ) -> DataFrame:
     """Store the snapshot of the latest run up to ``run_date``, and return it as read back.
 
     Args:
         catch_up: First store the snapshots of earlier runs that have none, all in one job. Without it their
             changes still go into the new snapshot, but they get none of their own.
+        publish: Gets the new snapshot once it is written, for callers that have more to check before it counts.
     """
     entries, snapshots = feeds.table("nvd_entries"), warehouse.nvd_snapshots(policy)
     calendar = nvd_calendar(feeds) if catch_up else nvd_calendar_for(feeds, run_date)
@@ -82,16 +89,17 @@ def refresh_nvd(
     day, stored = cycle[-1], snapshots.published()
     if day < run_date and day in stored:
         log.warning("no NVD entries landed on %s; using the snapshot of %s", run_date, day)
-        return snapshots.read(day)
+        return nvd_snapshots.upsert(snapshots.read(day))
     missed = [each for each in calendar.days if each < day and each not in stored] if catch_up else []
 
     def store() -> DataFrame:
         if missed:
             snapshots.stage(_snapshots_of(missed, entries, calendar, snapshots, policy), *missed).publish()
-        return _publish_unless_empty(_snapshots_of([day], entries, calendar, snapshots, policy), snapshots, day)
+        rows = _snapshots_of([day], entries, calendar, snapshots, policy)
+        return _publish_unless_empty(rows, snapshots, day, publish)
 
     _, new_runs = calendar.ingredients([*missed, day], stored)
-    snapshot, _ = concurrently(feeds.spark, store, lambda: _report_short_fetches(entries, new_runs, warehouse, day))
+    snapshot, _ = concurrently(feeds.spark, store, lambda: report_short_fetches(entries, new_runs, warehouse))
     return snapshot
 
 

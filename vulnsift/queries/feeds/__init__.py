@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.days import dates_between
-from vulnsift.operators import epss, graphs, kev, mentions
+from vulnsift.operators import epss, faults, graphs, kev, mentions
 from vulnsift.plans import feed_loads
 from vulnsift.policy import EPSS_THRESHOLD
 from vulnsift.queries import RUN_DATE, scratch_warehouse
@@ -90,6 +90,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return damaged.select("feed", "download", "reason")
 
 
+def json_fault_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and why each undecodable record file, envelope, line or archive member is broken."""
+    tables = ("mitre_files", "metasploit_blobs", "nuclei_blobs", "vulncheck_archives")
+    return faults.fault_locations(*(read_table(spark, data_dir, table) for table in tables))
+
+
 def exploit_chain_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of CVEs that exploits and modules name together, directly or through others."""
     feeds = LandedTables(spark, data_dir)

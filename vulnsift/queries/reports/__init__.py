@@ -68,9 +68,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def report_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, n_days: int = 6) -> DataFrame:
-    """Publish the full reports of the last days as each would have seen them, and return the severity trend."""
+    """Publish the reports of the last days as each would have seen them, and return the severity trend."""
     first_date, location = run_date - timedelta(n_days - 1), scratch_warehouse(spark).location
-    return reports.severity_trend(backfill(spark, data_dir, location, first_date, run_date, full_only=True))
+    return reports.severity_trend(backfill(spark, data_dir, location, first_date, run_date))
 
 
 def report_day_diff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

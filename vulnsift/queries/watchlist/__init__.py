@@ -30,6 +30,14 @@ def watchlist_feed_lookup(spark: SparkSession, data_dir: str, run_date: date = R
     return _against(spark, data_dir, watchlist.feeds_knowing, lambda feeds: evidence.holdings(feeds, run_date))
 
 
+def watchlist_feed_records(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The evidence behind each watched CVE: every feed's own records that name it."""
+    feeds = LandedTables(spark, data_dir)
+    records = watchlist.listed_rows(feeds.table("watchlist"), evidence.feed_records(feeds, run_date))
+    details = ("Ransomware_Affiliation", "EPSS", "EPSS_Percentile", "EPSS_Above_Threshold")
+    return records.selectExpr("CVE_ID AS cve_id", "feed", "record_name", *details).distinct()
+
+
 def watchlist_ransomware_lookup(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every listing, whether its CVE is known to be exploited and used by ransomware."""
     return _against(spark, data_dir, watchlist.with_kev_flags, lambda feeds: evidence.kev_edition(feeds, run_date))

@@ -26,7 +26,12 @@ def as_parquet(rows: DataFrame) -> DataFrameWriter:
 
 
 class DatedTable:
-    """A table under one location. ``writer`` chooses the file format of exports that are never read back."""
+    """A table under one location.
+
+    Args:
+        writer: Chooses the file format of exports that are never read back.
+        columns: The schema, for a table that must be readable even if none of its dates has a file.
+    """
 
     def __init__(
         self,
@@ -34,11 +39,13 @@ class DatedTable:
         location: str,
         date_column: str,
         writer: Callable[[DataFrame], DataFrameWriter] = as_parquet,
+        columns: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.date_column = date_column
         self._writer = writer
+        self._columns = columns
 
     def published(self) -> dict[date, str]:
         """The location of the revision in force for each published date."""
@@ -52,6 +59,7 @@ class DatedTable:
         missing = [str(day) for day in days if day not in published]
         if missing or not published:
             raise NotPublishedError(f"{self.folder.location} has nothing for {', '.join(missing) or 'any date'}")
+        schema = schema or (StructType.fromDDL(self._columns) if self._columns else None)
         return self.read_revisions([published[day] for day in days or published], schema)
 
     def read_revisions(self, locations: Sequence[str], schema: StructType | None) -> DataFrame:
@@ -104,3 +112,7 @@ class Draft:
         """Put the given dates, or all, in force."""
         for day in days or self.folders:
             self.table.folder.write_text(f"{self.folders[day]}/{MARKER}")
+
+
+# What becomes of a finished draft: `Draft.publish`, or holding it back until other checks have passed.
+Publish = Callable[[Draft], None]

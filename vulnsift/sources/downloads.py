@@ -17,18 +17,20 @@ Where order decides between repeats, it is that of the file paths and then of th
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.days import dates_between, distinct_days
 from vulnsift.errors import EmptyFeedError
-from vulnsift.frames import extend, extend_once, parse_json_files, project
+from vulnsift.frames import extend, parse_json_files, project
 from vulnsift.functions import paths
 from vulnsift.functions.cvss.keys import split_cvss_keys
-from vulnsift.functions.decoding import file_status
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.schemas import NVD_METRIC_LISTS
+from vulnsift.session import checkpoint, concurrently
 from vulnsift.sources.file_tree import read_file_tree
 from vulnsift.sources.storage import Folder
 from vulnsift.tasks import archives
@@ -69,14 +71,20 @@ def list_documents(spark: SparkSession, folder: str, partitioned: bool = False)
 
 
 def parse_documents(files: DataFrame, schema: str) -> DataFrame:
-    """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file."""
-    return parse_json_files(files, schema).drop("content")
+    """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file.
 
+    The result is stored, so a file is read and parsed once however many jobs use it.
+    """
+    return checkpoint(parse_json_files(files, schema).drop("content"))
+
+
+def damaged_documents(documents: DataFrame, feed: str, field: str) -> DataFrame:
+    """Rows of ``(feed, download, problem)`` for the parsed documents that are not JSON or lack their main field.
 
-def damaged_documents(files: DataFrame, feed: str) -> DataFrame:
-    """Rows of ``(feed, download, problem)`` for the listed files that are not valid JSON."""
-    damaged = extend_once(files, file_status=file_status("content")).where("file_status != 'valid'")
-    return project(damaged, feed=literal(feed), download="path", problem="file_status")
+    The latter are mostly an API's error messages, saved in place of the data.
+    """
+    problem = f"IF(file_status = 'valid', 'no_{field}', file_status)"
+    return project(documents.where(f"value.{field} IS NULL"), feed=literal(feed), download="path", problem=problem)
 
 
 def _unfold(documents: DataFrame, items: str, names: str, **header: str) -> DataFrame:
@@ -198,45 +206,60 @@ def read_note_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def read_archive_tree(spark: SparkSession, root: str) -> DataFrame:
     """The zip archives, as bytes."""
-    return read_file_tree(spark, root, paths.is_archive_file("file_path"), spread_levels=0)
+    return read_file_tree(spark, root, paths.is_archive_file("file_path"))
+
+
+class _DocumentFeed(NamedTuple):
+    name: str
+    schema: str
+    main_field: str
+    to_rows: Callable[[DataFrame], DataFrame]
 
 
-_DOCUMENT_FEEDS: dict[str, tuple[str, str, Callable[[DataFrame], DataFrame]]] = {
-    "nvd_entries": ("nvd", NVD_PAGE, nvd_page_entries),
-    "kev_entries": ("kev", KEV_CATALOGUE, kev_catalogue_entries),
-    "metasploit_blobs": ("metasploit", ENVELOPE, envelope_contents),
-    "nuclei_blobs": ("nuclei", ENVELOPE, envelope_contents),
-    "project_zero_tree": ("project_zero", TREE_LISTING, tree_listing_nodes),
+_DOCUMENT_FEEDS = {
+    "nvd_entries": _DocumentFeed("nvd", NVD_PAGE, "vulnerabilities", nvd_page_entries),
+    "kev_entries": _DocumentFeed("kev", KEV_CATALOGUE, "vulnerabilities", kev_catalogue_entries),
+    "metasploit_blobs": _DocumentFeed("metasploit", ENVELOPE, "content", envelope_contents),
+    "nuclei_blobs": _DocumentFeed("nuclei", ENVELOPE, "content", envelope_contents),
+    "project_zero_tree": _DocumentFeed("project_zero", TREE_LISTING, "tree", tree_listing_nodes),
 }
 
 
 class Downloads:
-    """`Feeds` in a folder of downloads, for the runs from ``first_run`` through ``last_run``."""
+    """`Feeds` in a folder of downloads, for the runs from ``first_run`` through ``last_run``.
+
+    The documents and probability files that those runs can use are decoded at the outset, into the shared folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, first_run: date, last_run: date):
         self.spark = spark
         self._folder = Folder(spark, folder)
-        self._epss_days = dates_between(first_run - timedelta(1), last_run)
-        self._files = {
-            feed: list_documents(spark, self._location(feed), partitioned=feed == "nvd")
-            for feed, _, _ in _DOCUMENT_FEEDS.values()
-        }
-        if "run_date" not in self._files["nvd"].columns:
+        feeds = _DOCUMENT_FEEDS.values()
+        files = {feed.name: list_documents(spark, self._location(feed.name), feed.name == "nvd") for feed in feeds}
+        if "run_date" not in files["nvd"].columns:
             raise EmptyFeedError("nvd")
+        # No snapshot reaches back beyond the month of its latest run.
+        latest = max((day for day in distinct_days(files["nvd"], "run_date") if day <= first_run), default=first_run)
+        files["nvd"] = files["nvd"].where(f"run_date BETWEEN {literal(latest.replace(day=1))} AND {literal(last_run)}")
+
+        (self._damaged_epss_files, self._epss_lines), *parsed = concurrently(
+            spark,
+            lambda: self._decode_epss(dates_between(first_run - timedelta(1), last_run)),
+            *(partial(parse_documents, files[feed.name], feed.schema) for feed in feeds),
+        )
+        self._documents = dict(zip(files, parsed))
 
     def _location(self, feed: str) -> str:
         if not self._folder.has(feed):
             raise EmptyFeedError(feed)
         return self._folder / feed
 
-    def _damaged_epss_files(self) -> DataFrame:
-        return damaged_epss_files(self.spark, self._location("epss"), self._epss_days)
-
-    def _sound_epss_days(self) -> list[date]:
+    def _decode_epss(self, days: list[date]) -> tuple[DataFrame, DataFrame]:
         """A day with a damaged file counts as having none, so that the run falls back rather than use part of it."""
-        file_date = paths.epss_file_date(paths.file_name("download"))
-        spoiled = distinct_days(self._damaged_epss_files(), "download", file_date)
-        return [day for day in self._epss_days if day not in spoiled]
+        damaged = checkpoint(damaged_epss_files(self.spark, self._location("epss"), days))
+        spoiled = distinct_days(damaged, "download", paths.epss_file_date(paths.file_name("download")))
+        lines = read_epss_files(self.spark, self._location("epss"), [day for day in days if day not in spoiled])
+        return damaged, checkpoint(lines)
 
     def table(self, name: str) -> DataFrame:
         match name:
@@ -249,13 +272,15 @@ class Downloads:
             case "exploitdb_rows":
                 return read_exploit_index(self.spark, self._location("exploitdb"), {"codes": "STRING"})
             case "epss_scores":
-                return read_epss_files(self.spark, self._location("epss"), self._sound_epss_days())
-        feed, schema, to_rows = _DOCUMENT_FEEDS[name]
-        return to_rows(parse_documents(self._files[feed], schema))
+                return self._epss_lines
+        feed = _DOCUMENT_FEEDS[name]
+        return feed.to_rows(self._documents[feed.name])
 
     def nvd_runs(self) -> DataFrame:
-        return self._files["nvd"].select("run_date")
+        return self._documents["nvd"].select("run_date")
 
-    def unreadable_files(self, nvd_days: Iterable[date]) -> list[DataFrame]:
-        in_use = self._files | {"nvd": self._files["nvd"].where(one_of("run_date", nvd_days))}
-        return [self._damaged_epss_files(), *(damaged_documents(files, feed) for feed, files in in_use.items())]
+    def unreadable_files(self) -> dict[str, DataFrame]:
+        return {"epss": self._damaged_epss_files} | {
+            feed.name: damaged_documents(self._documents[feed.name], feed.name, feed.main_field)
+            for feed in _DOCUMENT_FEEDS.values()
+        }

@@ -1,8 +1,6 @@
 """Feeds that have landed as Parquet tables."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +31,8 @@ class Feeds(Protocol):
     def nvd_runs(self) -> DataFrame:
         """The cheapest rows to read that show every landed NVD ``run_date``."""
 
-    def unreadable_files(self, nvd_days: Iterable[date]) -> list[DataFrame]:
-        """Rows of ``(feed, download, problem)`` for files that `table` skips; for NVD, those of the given runs."""
+    def unreadable_files(self) -> dict[str, DataFrame]:
+        """By feed, rows of ``(feed, download, problem)`` for the files that `table` skips."""
 
 
 @dataclass(frozen=True)
@@ -50,5 +48,5 @@ class LandedTables:
     def nvd_runs(self) -> DataFrame:
         return self.table("nvd_entries").select("run_date")
 
-    def unreadable_files(self, nvd_days: Iterable[date]) -> list[DataFrame]:
-        return []
+    def unreadable_files(self) -> dict[str, DataFrame]:
+        return {}

@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.errors import NotPublishedError
+from vulnsift.frames import union_by_name
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.sources.dated_table import DatedTable
 from vulnsift.sources.run_log import RunLog
 from vulnsift.sources.spreadsheet import as_spreadsheet_csv
+from vulnsift.sources.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,9 @@ class Warehouse:
 
     @cached_property
     def short_fetches(self) -> DatedTable:
-        """The NVD fetches behind a snapshot that brought fewer entries than announced."""
-        return self._table("short_fetches", "snapshot_date")
+        """The NVD fetches that brought fewer entries than announced, each under the date of its own run."""
+        columns = "fetch_id BIGINT, n_received BIGINT, n_announced BIGINT"
+        return DatedTable(self.spark, f"{self.location}/short_fetches", "run_date", columns=columns)
 
     @cached_property
     def mitre_snapshots(self) -> DatedTable:
@@ -40,15 +44,27 @@ class Warehouse:
         """The MITRE records, whole, in one dataset per year folder."""
         return self._table("mitre_bundles", "snapshot_date")
 
+    @cached_property
+    def mitre_from_bundles(self) -> DatedTable:
+        """The flat MITRE table as loaded from JSON arrays of records."""
+        return self._table("mitre_from_bundles", "snapshot_date")
+
     @cached_property
     def mitre_wide(self) -> DatedTable:
         """The flat MITRE table with a column for every CVSS key."""
         return self._table("mitre_wide", "snapshot_date")
 
-    @cached_property
-    def downloads(self) -> DatedTable:
-        """Per envelope and archive, the ids that it gave and its ``problem``, if any."""
-        return self._table("downloads", "run_date")
+    def downloads(self, feed: str) -> DatedTable:
+        """One feed's downloads with their ``problem``, if any, and the ids that they gave; a row per broken line."""
+        columns = "feed STRING, download STRING, problem STRING, line_no INT, cve_ids ARRAY<STRING>"
+        return DatedTable(self.spark, f"{self.location}/downloads/{feed}", "run_date", columns=columns)
+
+    def damaged_downloads(self) -> DataFrame:
+        """What was skipped and why, for all feeds and dates."""
+        tables = [self.downloads(feed) for feed in Folder(self.spark, f"{self.location}/downloads").find("*")]
+        if not (reports := [table.read() for table in tables if table.published()]):
+            raise NotPublishedError(f"{self.location} has no account of any download")
+        return union_by_name(reports).where("problem IS NOT NULL").drop("cve_ids")
 
     @cached_property
     def quarantine(self) -> DatedTable:
