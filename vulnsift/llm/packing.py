@@ -73,7 +73,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     plan = plan_sequences(np.array([counts.get(size, 0) for size in range(largest + 1)]))
 
-    dealt = extend(stored, lane=f"pmod(xxhash64(serial), {4 * shuffle_partitions(spark)})")
+    dealt = extend(stored, lane=f"pmod(xxhash64(serial), {shuffle_partitions(spark)})")
     lanes = project(
         aggregate(dealt, "size", "lane", n_pieces="count(*)"),
         "size",
