@@ -10,6 +10,7 @@
    it. So no candidate is lost, while a huge group that is already connected costs linear work.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,7 @@ from vulnsift.operators.skew import find_hot_keys, hot_among, look_up
 from vulnsift.session import checkpoint, checkpoint_and_count, shuffle_partitions
 
 _TILE_COLUMNS = "tile BIGINT, node BIGINT, label BIGINT, signature BINARY"
+_LINK_COLUMNS = "node BIGINT, parent BIGINT"
 
 
 @dataclass(frozen=True)
@@ -107,21 +109,17 @@ def _remaining_tiles(crowded: DataFrame, groups: DataFrame, similarity: Similari
     return project(dealt, tile=tile, node="node", label="label", signature="signature")
 
 
-def _links(tiles: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Screen the tiles by their signatures, then confirm on the texts of the nodes that remain."""
+def _in_tiles(rows: DataFrame, step: Callable, columns: str) -> DataFrame:
+    """Comparing costs more than the bytes suggest, so adaptive execution is kept from merging these partitions."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "node")
+    return checkpoint(map_to_rows(dealt, step, columns))
 
-    def in_tiles(rows: DataFrame, step, columns: str) -> DataFrame:
-        # Comparing costs more than the bytes suggest, so adaptive execution must not merge these partitions.
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "node")
-        return checkpoint(map_to_rows(dealt, step, columns))
 
-    verifier = similarity.verifier()
-    remaining = in_tiles(tiles, verifier.screen, _TILE_COLUMNS)
-    wanted = join_side(nodes.select("node", *ROW_KEY).join(remaining.select("node").distinct(), "node"))
-    texts = attach(docs.select("doc_id", "text"), wanted, "wanted", "inner")
-    texts = project(texts, node="wanted.node", text="make_valid_utf8(text)")
-    with_texts = remaining.join(first_per_key(texts, ["node"], "node"), "node")
-    return in_tiles(with_texts, verifier.link, "node BIGINT, parent BIGINT")
+def _texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(node, text)`` once for each wanted node."""
+    keys = join_side(nodes.select("node", *ROW_KEY).join(wanted.distinct(), "node"))
+    texts = attach(docs.select("doc_id", "text"), keys, "wanted", "inner")
+    return checkpoint(first_per_key(project(texts, node="wanted.node", text="make_valid_utf8(text)"), ["node"], "node"))
 
 
 def _linked_groups(nodes: DataFrame, n_nodes: int, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,9 +130,15 @@ def _linked_groups(nodes: DataFrame, n_nodes: int, docs: DataFrame, similarity:
     hot = hot_among(large, "leader", totals["n_rows"])
     members = look_up(members, large, ["leader"], "left", hot=hot, spread_by="node").fillna(1, "n_blocks")
 
-    groups = components(_links(_first_tiles(members), nodes, docs, similarity))
+    verifier, crowded = similarity.verifier(), members.where("n_blocks > 1")
+    screened = _in_tiles(_first_tiles(members), verifier.screen, _TILE_COLUMNS)
+    # One pass over the documents fetches all the texts that either kind of tile can need.
+    texts = _texts_of(screened.select("node").union(crowded.select("node")), nodes, docs)
+
+    groups = components(_in_tiles(screened.join(texts, "node"), verifier.link, _LINK_COLUMNS))
     if found["n_rows"]:
-        more = _links(_remaining_tiles(members.where("n_blocks > 1"), groups, similarity), nodes, docs, similarity)
+        screened = _in_tiles(_remaining_tiles(crowded, groups, similarity), verifier.screen, _TILE_COLUMNS)
+        more = _in_tiles(screened.join(texts, "node"), verifier.link, _LINK_COLUMNS)
         if not more.isEmpty():
             groups = components(union_by_name([more, project(groups, "node", parent="group_id")]))
     return groups
