@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -39,6 +40,16 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+@contextmanager
+def lend(spark: SparkSession, model: Any) -> Iterator[Broadcast]:
+    """`share` an object for the jobs of one block, and then free it everywhere. Store their results within it."""
+    shared = share(spark, model)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _use_small_batches() -> None:
     """Unless the session says otherwise. Spark's 64 MB of text would be held several times over, outside the heap."""
     setting, configuration = "spark.sql.execution.arrow.maxBytesPerBatch", SparkSession.active().conf

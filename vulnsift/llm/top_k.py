@@ -6,13 +6,16 @@ reach, at most 2k rows per query, and ranks it. Two or three passes are usual; m
 """
 
 import math
+from collections.abc import Callable
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from vulnsift.frames import aggregate, extend, project, top_per_key
-from vulnsift.llm.columns import share
+from vulnsift.llm.columns import lend
 from vulnsift.llm.tasks.histograms import BIN_BITS, QueryBlock
 from vulnsift.session import checkpoint, scratch_folder
+from vulnsift.sources.storage import Folder
 
 _RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score BIGINT"
 _SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
@@ -29,23 +32,26 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return vectors.where(f"vec_id IS NOT NULL AND {_SQUARED_LENGTH} < {2**62}")
 
 
-def _search(block: QueryBlock, candidates: DataFrame) -> DataFrame:
-    def in_tasks(step, columns: str) -> DataFrame:
-        shared = share(candidates.sparkSession, block)
+def _search(block: QueryBlock, candidates: DataFrame, location: str) -> None:
+    """Write a block's results. Each pass frees its broadcast, so memory does not grow with the number of blocks."""
+
+    def in_tasks(step: Callable, shared: Broadcast, columns: str) -> DataFrame:
         return candidates.mapInArrow(lambda batches: step(shared.value, batches), columns)
 
     while len(block.open):
-        counts = in_tasks(QueryBlock.count, "query BIGINT, needed BIGINT, bin BIGINT, n_rows BIGINT")
-        histograms = extend(
-            aggregate(counts, "query", "needed", "bin", n_inside="sum(n_rows)"),
-            n_ahead="sum(n_inside) OVER (PARTITION BY query ORDER BY bin) - n_inside",
-        )
-        holding_kth = histograms.where("n_ahead < needed AND needed <= n_ahead + n_inside").toArrow()
+        with lend(candidates.sparkSession, block) as shared:
+            counts = in_tasks(QueryBlock.count, shared, "query BIGINT, needed BIGINT, bin BIGINT, n_rows BIGINT")
+            histograms = extend(
+                aggregate(counts, "query", "needed", "bin", n_inside="sum(n_rows)"),
+                n_ahead="sum(n_inside) OVER (PARTITION BY query ORDER BY bin) - n_inside",
+            )
+            holding_kth = histograms.where("n_ahead < needed AND needed <= n_ahead + n_inside").toArrow()
         block.narrow(*(holding_kth[name].to_numpy() for name in ("query", "bin", "n_ahead", "n_inside")))
 
-    in_reach = in_tasks(QueryBlock.select, "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
-    ranked = top_per_key(in_reach, ["query"], "score DESC, vec_id", block.k)
-    return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    with lend(candidates.sparkSession, block) as shared:
+        in_reach = in_tasks(QueryBlock.select, shared, "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
+        ranked = top_per_key(in_reach, ["query"], "score DESC, vec_id", block.k)
+        ranked.selectExpr("query_id", "place AS rank", "vec_id", "score").write.parquet(location)
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_bytes: int = 16 << 20) -> DataFrame:
@@ -68,8 +74,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_bytes: i
     if n_bytes is None or None in tuple(limits):
         return spark.createDataFrame([], _RESULT)
 
-    found, n_blocks = scratch_folder(spark, "top-k"), math.ceil(n_bytes / block_bytes)
-    for number in range(n_blocks):
-        if len(own := queries.where(f"pmod(xxhash64(serial), {n_blocks}) = {number}").toArrow()):
-            _search(QueryBlock(own, k, *limits), candidates).write.parquet(f"{found}/{number}")
-    return spark.read.schema(_RESULT).option("recursiveFileLookup", True).parquet(found)
+    folder, n_blocks = Folder(spark, scratch_folder(spark, "top-k")), math.ceil(n_bytes / block_bytes)
+    dealt = extend(queries, block=f"pmod(xxhash64(serial), {n_blocks})").repartition("block")
+    dealt.write.partitionBy("block").parquet(folder / "queries")
+    for number, name in enumerate(folder.find("queries/block=*")):
+        own = spark.read.schema(queries.schema).parquet(folder / name).toArrow()
+        _search(QueryBlock(own, k, *limits), candidates, folder / f"found/{number}")
+    return spark.read.schema(_RESULT).option("recursiveFileLookup", True).parquet(folder / "found")
