@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from tests.llm import brute_force
 from tests.llm.support import shared_rows, table, with_clashing_columns, words
 from tests.support import assert_same_rows, shared_tables
+from vulnsift.llm import warc
 from vulnsift.llm.queries import archived_pages
 from vulnsift.llm.warc import read_warc, resolve_revisits, write_warc
 
@@ -70,6 +71,12 @@ def test_files_are_sorted_bounded_and_as_the_manifest_says(archive):
         assert content == b""
 
 
+def test_shards_grow_in_number_with_the_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 10_000)
+    pages = table(spark, [(n, f"https://example.org/{n}", f"{n:400}") for n in range(200)], PAGES)
+    assert write_warc(pages, str(tmp_path), CAPTURED).count() == 20
+
+
 def test_the_files_do_not_depend_on_order_or_partitions(spark, archive, tmp_path):
     assert written(table(spark, crawl()[::-1], PAGES).repartition(3), tmp_path) == archive[1]
 

@@ -22,6 +22,9 @@ from vulnsift.sources.storage import Folder, sortable_id
 MANIFEST = "file STRING, n_records BIGINT, n_bytes BIGINT, sha256 STRING, first_url STRING, last_url STRING"
 RECORDS = "page_id BIGINT, url STRING, record_type STRING, record_id STRING, refers_to_record STRING, payload BINARY"
 
+# Uncompressed, which makes about one file of the usual size.
+SHARD_BYTES = 4 << 30
+
 _COMMITTED = "manifest/_COMMITTED"
 _HEADER_BYTES = 600
 _SAMPLES_PER_SHARD = 32
@@ -55,13 +58,14 @@ def _index(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return checkpoint(index)
 
 
-def _boundaries(index: DataFrame, n_shards: int) -> list[str]:
+def _boundaries(index: DataFrame, n_shards: int | None) -> list[str]:
     """The sort keys that cut the pages into ranges of about equal bytes.
 
     Spark's own range partitioning samples by chance. Here a page is drawn by the hash of its key, in proportion to its
     size, so the sample is the same in every run, and has about `_SAMPLES_PER_SHARD` keys for each shard.
     """
     (total,) = index.selectExpr("coalesce(sum(stored_bytes), 0)").first()
+    n_shards = n_shards or max(shuffle_partitions(index.sparkSession), total // SHARD_BYTES)
     stride = total // (n_shards * _SAMPLES_PER_SHARD) + 1
     drawn = index.where(f"pmod(xxhash64(sort_key), {stride}) < stored_bytes").select("sort_key").distinct()
     keys = sorted(key for (key,) in drawn.collect())
@@ -95,7 +99,8 @@ def write_warc(
     Args:
         location: A folder that holds no archive yet, which executors reach through PyArrow's file systems.
         captured_at: The date of all records; UTC if it has no zone.
-        n_shards: The ranges of URLs, each written by one task. By default, one per shuffle partition.
+        n_shards: The ranges of URLs, each written by one task. By default, one per `SHARD_BYTES` of records, and
+            at least one per shuffle partition.
         max_file_bytes: No file is larger, compressed, unless it holds one page only.
         min_revisit_bytes: Smaller payloads are always stored, since a revisit would save nothing.
     """
@@ -105,7 +110,7 @@ def write_warc(
         raise FileExistsError(f"{location} already holds an archive")
     described = _described(pages)
     index = _index(described.drop("payload"), min_revisit_bytes)
-    boundaries = _boundaries(index, n_shards or shuffle_partitions(spark))
+    boundaries = _boundaries(index, n_shards)
     # A join would shuffle the payloads once more. Instead, a note sorted just ahead of each revisit tells the writer.
     notes = index.where("original_key IS NOT NULL").select("sort_key", "original_key", "original_url")
     records = extend(union_by_name([described, notes]), shard=_shard(boundaries))
