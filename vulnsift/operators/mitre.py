@@ -106,22 +106,31 @@ def files_in_bundles(bundled: DataFrame) -> DataFrame:
     return project(bundled.where("file_status = 'valid'"), "file_path", content="binary(record)")
 
 
-def elements_of_json_arrays(arrays: DataFrame) -> DataFrame:
-    """Take apart files that each hold a JSON array of records, such as ``2024.json``, whose ``bundle`` is ``2024``.
+def objects_of_json_arrays(parts: DataFrame) -> DataFrame:
+    """Turn ``content`` into its ``file_status`` and ``objects``: each element's text, or null if it is no object."""
+    outlines = let("outline", with_empty_strings("string(content)"), on_json("outline", "ARRAY<STRING>"))
+    return project(
+        parse_json_files(parts, "ARRAY<STRING>"),
+        "* EXCEPT (content, value)",
+        objects=f"zip_with(value, {outlines}, (element, shape) -> IF(startswith(shape, '{{'), element, NULL))",
+    )
+
+
+def elements_of_json_arrays(parts: DataFrame) -> DataFrame:
+    """Unfold the `objects_of_json_arrays` of files such as ``2024.json``, whose ``bundle`` is ``2024``.
 
     Each element is a row with its ``record_position``, and its text as ``record`` if it is an object. A file without
     elements is one row, and so is a file that is not exactly one JSON array, which has a ``problem``.
     """
-    parsed = parse_json_files(arrays.where(paths.is_json_file("file_path")), "ARRAY<STRING>")
-    outlines = on_json("outline", "ARRAY<STRING>")
-    outlines = let("outline", with_empty_strings("string(content)"), outlines)
-    files = project(
-        parsed,
+    judged = project(
+        parts,
+        "first_position",
         bundle="left(file_path, length(file_path) - length('.json'))",
-        problem="CASE WHEN file_status != 'valid' THEN file_status WHEN value IS NULL THEN 'no_array' END",
-        objects=f"zip_with(value, {outlines}, (element, shape) -> IF(startswith(shape, '{{'), element, NULL))",
+        problem="CASE WHEN file_status != 'valid' THEN file_status WHEN objects IS NULL THEN 'no_array' END",
+        objects="IF(file_status = 'valid', objects, NULL)",
     )
-    return files.selectExpr("bundle", "problem", "posexplode_outer(objects) AS (record_position, record)")
+    elements = judged.selectExpr("* EXCEPT (objects)", "posexplode_outer(objects) AS (part_position, record)")
+    return project(elements, "bundle", "problem", "record", record_position="first_position + part_position")
 
 
 def files_of_elements(elements: DataFrame) -> DataFrame:

@@ -13,25 +13,25 @@ from vulnsift.sources import downloads
 log = logging.getLogger(__name__)
 
 
-def _parse_and_report(files: DataFrame, schema: str, feed: str, report_location: str) -> DataFrame:
-    documents = downloads.parse_documents(files, schema)
+def _report_damage(documents: DataFrame, feed: str, report_location: str) -> None:
     damaged, counts = counted(downloads.damaged_documents(documents, feed, "vulnerabilities"))
     damaged.write.parquet(report_location)
     if n_damaged := counts.get["n_rows"]:
         log.warning("%d %s files cannot be decoded, listed in %s", n_damaged, feed, report_location)
-    return documents
 
 
 def scan_nvd_pages(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
     """One row per entry of the sound pages. Damaged pages are listed in a new table at ``report_location``."""
-    files = downloads.list_documents(spark, folder, partitioned=True)
-    return downloads.nvd_page_entries(_parse_and_report(files, downloads.NVD_PAGE, "nvd", report_location))
+    pages = downloads.parse_documents(downloads.list_documents(spark, folder, partitioned=True), downloads.NVD_PAGE)
+    _report_damage(pages, "nvd", report_location)
+    return downloads.nvd_page_entries(pages)
 
 
 def scan_kev_catalogues(spark: SparkSession, folder: str, report_location: str) -> DataFrame:
     """One row per entry of the sound editions. Damaged ones are listed in a new table at ``report_location``."""
-    files = downloads.list_documents(spark, folder)
-    return downloads.kev_catalogue_entries(_parse_and_report(files, downloads.KEV_CATALOGUE, "kev", report_location))
+    editions = downloads.parse_kev_catalogues(spark, folder)
+    _report_damage(editions, "kev", report_location)
+    return downloads.kev_catalogue_entries(editions)
 
 
 def tree_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,9 @@ from vulnsift.functions.sql import matches
 from vulnsift.operators import mitre
 from vulnsift.operators.widening import WideTable, widen
 from vulnsift.plans.feed_loads import store_downloads
-from vulnsift.session import checkpoint, counted, shuffle_partitions
+from vulnsift.session import counted
 from vulnsift.sources.dated_table import DatedTable, Draft, Publish
-from vulnsift.sources.file_tree import read_file_tree
+from vulnsift.sources.long_documents import judge_as_wholes, read_parts
 from vulnsift.sources.tables import Feeds
 from vulnsift.sources.warehouse import Warehouse
 
@@ -69,12 +69,11 @@ def bundle_years(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFram
 def load_json_bundles(folder: str, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the flat MITRE table of a folder of JSON arrays of records, and return it as read back.
 
-    Files that cannot be decoded or hold no record are listed among the downloads of ``mitre_bundles``. Records are
-    dealt out before they are flattened, so one crowded year does not hold up the job.
+    Files that cannot be decoded or hold no record are listed among the downloads of ``mitre_bundles``. Files are read in
+    parts, so a crowded year need not fit in a task and does not hold up the job.
     """
-    spark = warehouse.spark
-    elements = mitre.elements_of_json_arrays(read_file_tree(spark, folder, paths.is_json_file("file_path")))
-    elements = checkpoint(elements.repartition(shuffle_partitions(spark), "bundle", "record_position"))
+    parts = judge_as_wholes(mitre.objects_of_json_arrays(read_parts(warehouse.spark, folder)))
+    elements = mitre.elements_of_json_arrays(parts)
     table = mitre.with_place_in_bundle(mitre.records(mitre.flatten_files(mitre.files_of_elements(elements))))
     stored = warehouse.mitre_from_bundles.write(table, run_date)
 

@@ -32,6 +32,7 @@ from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.schemas import NVD_METRIC_LISTS
 from vulnsift.session import checkpoint, concurrently
 from vulnsift.sources.file_tree import read_file_tree
+from vulnsift.sources.long_documents import judge_as_wholes, read_parts
 from vulnsift.sources.storage import Folder
 from vulnsift.tasks import archives
 
@@ -78,6 +79,19 @@ def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     return checkpoint(parse_json_files(files, schema).drop("content"))
 
 
+def parse_kev_catalogues(spark: SparkSession, folder: str) -> DataFrame:
+    """`parse_documents` for editions of any size. A long one is several rows, each with its ``first_position``."""
+    parsed = parse_json_files(read_parts(spark, folder, "vulnerabilities"), KEV_CATALOGUE)
+    parts = judge_as_wholes(parsed.select("file_path", "first_position", "file_status", "value.*"), "catalogVersion")
+    return project(
+        parts,
+        "first_position",
+        "file_status",
+        path=f"concat({literal(Folder(spark, folder) / '')}, file_path)",
+        value="IF(file_status = 'valid', struct(catalogVersion, vulnerabilities), NULL)",
+    )
+
+
 def damaged_documents(documents: DataFrame, feed: str, field: str) -> DataFrame:
     """Rows of ``(feed, download, problem)`` for the parsed documents that are not JSON or lack their main field.
 
@@ -126,11 +140,11 @@ def nvd_page_entries(pages: DataFrame) -> DataFrame:
 
 
 def kev_catalogue_entries(catalogues: DataFrame) -> DataFrame:
-    """One row per entry of the sound `KEV_CATALOGUE` documents, with its ``entry_position``."""
-    header = dict(path="path", catalog_version="value.catalogVersion")
-    entries = _unfold(catalogues, "value.vulnerabilities", "entry_position, entry", **header)
+    """One row per entry of the sound editions of `parse_kev_catalogues`, with its ``entry_position``."""
+    header = dict(path="path", first_position="first_position", catalog_version="value.catalogVersion")
+    entries = _unfold(catalogues, "value.vulnerabilities", "part_position, entry", **header)
     return project(
-        entries,
+        extend(entries, entry_position="first_position + part_position"),
         "catalog_version",
         "entry_position",
         kev_entry_id="struct(path, entry_position)",
@@ -234,7 +248,7 @@ class Downloads:
     def __init__(self, spark: SparkSession, folder: str, first_run: date, last_run: date):
         self.spark = spark
         self._folder = Folder(spark, folder)
-        feeds = _DOCUMENT_FEEDS.values()
+        feeds = [feed for feed in _DOCUMENT_FEEDS.values() if feed.name != "kev"]
         files = {feed.name: list_documents(spark, self._location(feed.name), feed.name == "nvd") for feed in feeds}
         if "run_date" not in files["nvd"].columns:
             raise EmptyFeedError("nvd")
@@ -242,12 +256,13 @@ class Downloads:
         latest = max((day for day in distinct_days(files["nvd"], "run_date") if day <= first_run), default=first_run)
         files["nvd"] = files["nvd"].where(f"run_date BETWEEN {literal(latest.replace(day=1))} AND {literal(last_run)}")
 
-        (self._damaged_epss_files, self._epss_lines), *parsed = concurrently(
+        (self._damaged_epss_files, self._epss_lines), editions, *parsed = concurrently(
             spark,
             lambda: self._decode_epss(dates_between(first_run - timedelta(1), last_run)),
+            lambda: parse_kev_catalogues(spark, self._location("kev")),
             *(partial(parse_documents, files[feed.name], feed.schema) for feed in feeds),
         )
-        self._documents = dict(zip(files, parsed))
+        self._documents = dict(zip(files, parsed), kev=editions)
 
     def _location(self, feed: str) -> str:
         if not self._folder.has(feed):

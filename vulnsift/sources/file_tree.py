@@ -18,10 +18,10 @@ _MIN_LISTING_TASKS = 16
 _OPENING_BYTES = 128 << 10
 
 
-def read_file_tree(
+def list_file_tree(
     spark: SparkSession, root: str, wanted: str = "true", spread_levels: int = 1, bytes_per_task: int = 128 << 20
-) -> DataFrame:
-    """One row of ``(file_path, content)`` per file, the path relative to ``root``.
+) -> tuple[DataFrame, int]:
+    """The ``file_path`` of every file, relative to ``root`` and dealt out to reading tasks, and the number of those.
 
     Args:
         wanted: A condition on ``file_path``. Other files are never opened.
@@ -40,5 +40,11 @@ def read_file_tree(
 
     listing = checkpoint(entries)
     (work,) = listing.selectExpr(f"coalesce(sum(byte_size + {_OPENING_BYTES}), 0)").first()
-    dealt = listing.repartition(max(spark.sparkContext.defaultParallelism, work // bytes_per_task), "file_path")
-    return dealt.mapInArrow(partial(files.read_files, location), files.FILE_COLUMNS)
+    n_readers = max(spark.sparkContext.defaultParallelism, work // bytes_per_task)
+    return listing.repartition(n_readers, "file_path"), n_readers
+
+
+def read_file_tree(spark: SparkSession, root: str, wanted: str = "true", **dealing: int) -> DataFrame:
+    """One row of ``(file_path, content)`` per file that `list_file_tree` finds with these arguments."""
+    listing, _ = list_file_tree(spark, root, wanted, **dealing)
+    return listing.mapInArrow(partial(files.read_files, Folder(spark, root).location), files.FILE_COLUMNS)

@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
 from vulnsift.tasks.batches import in_batches
+from vulnsift.tasks.json_parts import cut_document
 
 ENTRY_COLUMNS = "file_path STRING, is_folder BOOLEAN, byte_size BIGINT"
 FILE_COLUMNS = "file_path STRING, content BINARY"
+PART_COLUMNS = "file_path STRING, first_position INT, content BINARY"
 _ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_()), ("byte_size", pa.int64())])
 _FILE_SCHEMA = pa.schema([("file_path", pa.string()), ("content", pa.binary())])
+_PART_SCHEMA = _FILE_SCHEMA.insert(1, pa.field("first_position", pa.int32()))
 
 
 def open_location(location: str) -> tuple[FileSystem, str]:
@@ -46,3 +49,17 @@ def read_files(root: str, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
     rows = ((path, content(path)) for batch in entries for path in batch["file_path"].to_pylist())
     return in_batches(rows, _FILE_SCHEMA)
+
+
+def read_json_parts(
+    root: str, field: str | None, part_bytes: int, entries: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream each listed file through `cut_document`."""
+    storage, base = open_location(root)
+
+    def parts(path: str) -> Iterator[tuple[int, bytes]]:
+        with storage.open_input_file(f"{base}/{path}") as stream:
+            yield from cut_document(iter(lambda: stream.read(part_bytes), b""), field, part_bytes)
+
+    rows = ((path, *part) for batch in entries for path in batch["file_path"].to_pylist() for part in parts(path))
+    return in_batches(rows, _PART_SCHEMA)
