@@ -178,3 +178,33 @@ def test_the_wide_report_has_a_plain_column_for_every_key(spark, land):
     (row,) = wide.where(f"CVE_ID = '{cve(2)}'").collect()
     assert (row.NVD_scope, row.Mitre_scope, row.Mitre_baseScore, row.temporal_score) == ("UNCHANGED", "CHANGED", 5, 8.5)
     assert json.loads(row.NVD_Reference_Urls) == {"https://vendor.example/fix": ["Patch"]}
+
+
+def test_the_wide_report_takes_further_keys_from_the_metric_in_use(spark, land):
+    tables = smallest_feeds()
+    tables["nvd_entries"][2]["metrics"]["cvssMetricV31"].insert(0, {"type": "Secondary"})
+    # These rows, the damaged ones too, are made up for the test.
+    extras = [
+        (1, 0, '{"scope": "own", "Scope": "rare"}'),
+        (2, 0, '{"ofAnOlderEntry": 1}'),
+        (3, 1, '{"superseded": 1}'),
+        (3, 1, '{"scope": "first", "scope": "last", "a.b c": [1], "Patch": 7, "vectorString": "x", "unset": null}'),
+        (3, 1, '{"cut": '),
+        (3, 1, '[{"inList": 1}]'),
+        (3, 1, None),
+        (3, 0, '{"ofAnotherMetric": 1}'),
+    ]
+    tables["nvd_cvss_extras"] = [
+        dict(extra_id=n, entry_id=entry_id, metric_key="cvssMetricV31", metric_position=position, cvss_json=text)
+        for n, (entry_id, position, text) in enumerate(extras)
+    ]
+    rows = {row.CVE_ID: row for row in reports.full_report_wide(spark, land(**tables).folder).collect()}
+    further = ("NVD_scope", "NVD_Scope_2", "NVD_a.b c", "NVD_Patch_2")
+    assert {cve_id: tuple(row[name] for name in further) for cve_id, row in rows.items()} == {
+        cve(1): ("own", "rare", None, None),
+        cve(2): ("last", None, "[1]", "7"),
+        cve(3): (None,) * 4,
+    }
+    unused = ("ofAnOlderEntry", "superseded", "unset", "cut", "inList", "ofAnotherMetric", "vectorString_2")
+    assert not any(f"NVD_{key}" in rows[cve(2)] for key in unused)
+    assert (rows[cve(2)].NVD_Patch, rows[cve(2)].NVD_vectorString) == (True, rows[cve(1)].NVD_vectorString)

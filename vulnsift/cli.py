@@ -50,7 +50,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = dict(policy=_policy(options), input_format=options.input_format)
     published = run_daily(spark, options.input, options.output, options.run_date, **settings)
     if options.wide:
-        publish_wide_report(published.full.read(), Warehouse(spark, options.output), options.run_date)
+        warehouse, landed = Warehouse(spark, options.output), LandedTables(spark, options.input)
+        publish_wide_report(published.full.read(), warehouse, options.run_date, landed, settings["policy"])
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

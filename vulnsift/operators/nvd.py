@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from vulnsift.frames import accepting_repeated_keys, aggregate, extend, first_per_key, project
-from vulnsift.functions.cvss.keys import CVSS_KEYS
+from vulnsift.frames import accepting_repeated_keys, aggregate, extend, extend_once, first_per_key, project
+from vulnsift.functions.cvss.keys import CVSS_KEYS, split_cvss_keys
 from vulnsift.functions.dates import leading_date
 from vulnsift.functions.decoding import on_json
 from vulnsift.functions.nested import first_with, last_wins_map
@@ -34,6 +34,18 @@ def chosen_metric(policy: Policy = DEFAULT_POLICY) -> str:
     return f"get(array_compact(transform(array({lists}), items -> {best})), 0)"
 
 
+def _chosen_list(policy: Policy) -> str:
+    return first_match((_offers_metric(name), literal(name)) for name in _metric_lists(policy))
+
+
+def _chosen_position(policy: Policy) -> str:
+    def position(name: str) -> str:
+        primary, secondary = (f"array_position(metrics.{name}.type, '{kind}')" for kind in ("Primary", "Secondary"))
+        return f"int(IF({primary} > 0, {primary}, {secondary})) - 1"
+
+    return first_match((_offers_metric(name), position(name)) for name in _metric_lists(policy))
+
+
 def outcome(policy: Policy = DEFAULT_POLICY) -> str:
     """``usable``, or why an entry is left out of the NVD table."""
     return f"""CASE
@@ -90,7 +102,7 @@ def metric_choices(entries: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         "entry_id",
         "cve_id",
         outcome=outcome(policy),
-        metric_key=first_match((_offers_metric(name), literal(name)) for name in _metric_lists(policy)),
+        metric_key=_chosen_list(policy),
         metric_type="metric.type",
         cvss_version="metric.cvssData.version",
         vector_string="metric.cvssData.vectorString",
@@ -98,6 +110,25 @@ def metric_choices(entries: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return choices.distinct()
 
 
+def with_extra_cvss_keys(
+    report: DataFrame, entries: DataFrame, extras: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Fill in a missing ``NVD_otherKeys`` from the CVSS keys that have landed apart from their entries.
+
+    Only rows for the metric that a CVE is scored by count, and of those the last that holds a JSON object. A repeated
+    key keeps its last value, values become text, and the four typed keys stay as the entry has them.
+    """
+    place = dict(metric_key=_chosen_list(policy), metric_position=_chosen_position(policy))
+    chosen = project(entries, "entry_id", CVE_ID="cve_id", **place).distinct()
+    in_use = chosen.join(report.where("entry_id IS NOT NULL"), ["CVE_ID", "entry_id"], "semi")
+    keys = on_json("cvss_json", "MAP<STRING, STRING>", last_wins_map("map_entries(value)"))
+    parsed = extend_once(accepting_repeated_keys(extras).join(in_use, ["entry_id", *place]), keys=keys)
+    readable = parsed.where("keys IS NOT NULL").select("CVE_ID", "extra_id", "keys")
+    last = first_per_key(readable, ["CVE_ID"], "extra_id DESC")
+    joined = report.join(project(last, "CVE_ID", extra_keys=split_cvss_keys("keys")["otherKeys"]), "CVE_ID", "left")
+    return project(joined, "* EXCEPT (NVD_otherKeys, extra_keys)", NVD_otherKeys="coalesce(NVD_otherKeys, extra_keys)")
+
+
 def change_sets(entries: DataFrame) -> DataFrame:
     """The entries inside their run's change window, each once, with its ``modified_date``."""
     kept = entries.where(in_change_window())

@@ -6,6 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from vulnsift.frames import aggregate
 from vulnsift.functions.cvss.keys import CVSS_KEYS
 from vulnsift.functions.sql import literal, struct
 
@@ -25,15 +26,20 @@ class WideTable:
 
 
 def _filled_keys(rows: DataFrame, prefixes: Sequence[str]) -> list[tuple[str, str]]:
-    """The ``(prefix, key)`` pairs that have a value in any row. They are collected because they make up a schema."""
+    """The ``(prefix, key)`` pairs that have a value in any row. They are collected because they make up a schema.
+
+    Of keys that differ only in case, the most used comes first, so that it is the one to keep its name.
+    """
     lists = []
     for prefix in prefixes:
         typed = ", ".join(f"IF({prefix}{key} IS NULL, NULL, '{key}')" for key in CVSS_KEYS)
         others = f"map_keys(map_filter({prefix}otherKeys, (key, value) -> value IS NOT NULL))"
         keys = f"concat(array({typed}), coalesce({others}, array()))"
         lists.append(f"transform({keys}, key -> {struct(prefix=literal(prefix), key='key')})")
-    pairs = rows.selectExpr(f"inline(concat({', '.join(lists)}))").where("key IS NOT NULL").distinct()
-    return sorted(map(tuple, pairs.collect()))
+    pairs = rows.selectExpr(f"inline(concat({', '.join(lists)}))").where("key IS NOT NULL")
+    uses = aggregate(pairs, "prefix", "key", n_rows="count(*)").collect()
+    uses.sort(key=lambda use: (use.prefix, not use.key.startswith(use.prefix), use.key.lower(), -use.n_rows, use.key))
+    return [(use.prefix, use.key) for use in uses]
 
 
 def widen(rows: DataFrame, *prefixes: str) -> WideTable:

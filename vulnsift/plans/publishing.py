@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Row
 
 from vulnsift.frames import aggregate, extend
 from vulnsift.functions.cvss.severity import or_unscored
-from vulnsift.operators import reports
+from vulnsift.operators import nvd, reports
 from vulnsift.operators.mentions import MENTION_FEEDS
 from vulnsift.operators.widening import widen
-from vulnsift.session import concurrently
+from vulnsift.policy import DEFAULT_POLICY, Policy
+from vulnsift.session import checkpoint, concurrently
 from vulnsift.sources.dated_table import Draft
+from vulnsift.sources.tables import LandedTables
 from vulnsift.sources.warehouse import Warehouse
 
 # How a row of the full report shows that a feed contributed to it.
@@ -80,7 +82,19 @@ def complete_reports(full: Draft, warehouse: Warehouse) -> ReportSet:
     return ReportSet(full, *derived)
 
 
-def publish_wide_report(full: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Publish one date's stored full report with only plain columns, one for each CVSS key of either catalogue."""
+def publish_wide_report(
+    full: DataFrame,
+    warehouse: Warehouse,
+    run_date: date,
+    landed: LandedTables | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Publish one date's stored full report with only plain columns, one for each CVSS key of either catalogue.
+
+    If the report's ``landed`` tables include ``nvd_cvss_extras``, the keys in there become columns too.
+    """
+    if landed and landed.has("nvd_cvss_extras"):
+        entries, extras = landed.table("nvd_entries"), landed.table("nvd_cvss_extras")
+        full = checkpoint(nvd.with_extra_cvss_keys(full, entries, extras, policy))
     wide = widen(reports.nested_as_json(full), "NVD_", "Mitre_")
     return warehouse.wide_reports.write(wide.rows, run_date)

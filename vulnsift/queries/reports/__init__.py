@@ -44,7 +44,7 @@ def full_report_wide(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     """Run the daily job, and publish its full report with a column for every CVSS key that any publisher supplies."""
     warehouse = scratch_warehouse(spark)
     published = run_daily(spark, data_dir, warehouse.location, run_date)
-    return publish_wide_report(published.full.read(), warehouse, run_date)
+    return publish_wide_report(published.full.read(), warehouse, run_date, LandedTables(spark, data_dir))
 
 
 def daily_run_legacy(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

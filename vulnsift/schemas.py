@@ -23,6 +23,7 @@ TABLES = {
         weaknesses ARRAY<STRUCT<description: ARRAY<STRUCT<value: STRING>>>>,
         configurations STRING
     """,
+    "nvd_cvss_extras": "extra_id BIGINT, entry_id BIGINT, metric_key STRING, metric_position INT, cvss_json STRING",
     "mitre_files": _FILES,
     "kev_entries": """
         kev_entry_id BIGINT, catalog_version STRING, cve_id STRING, vendor_project STRING, product STRING,

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.schemas import TABLES
+from vulnsift.sources.storage import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +46,9 @@ class LandedTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def nvd_runs(self) -> DataFrame:
         return self.table("nvd_entries").select("run_date")
 
