@@ -1,15 +1,18 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.support import assert_passed_through, documents, odd_documents, shared_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, shared_tables
-from vulnsift.llm import columns
+from vulnsift.llm import columns, near_duplicates
 from vulnsift.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from vulnsift.llm.queries import near_duplicate_components
-from vulnsift.llm.tasks.minhash import signature_of
+from vulnsift.llm.tasks.minhash import numbered_shingle_sets, signature_of
 
 
 def edited(chance: random.Random, text: list[str], n_edits: int) -> list[str]:
@@ -38,6 +41,24 @@ def test_groups_equal_brute_force_however_they_are_tiled(spark, block_documents)
     assert_same_rows(groups.drop("text_hash").collect(), brute_force.near_groups(corpus()))
 
 
+def test_documents_that_share_only_a_template_do_not_all_meet(spark, monkeypatch):
+    chance = random.Random(2)
+    template = words(chance, 100)
+    texts = [template + words(chance, 50) for _ in range(1200)]
+    docs = list(enumerate(map(" ".join, texts + [edited(chance, text, 2) for text in texts[:30]])))
+    dealt, in_tiles = [], near_duplicates._in_tiles
+
+    def counting(rows, *step):
+        dealt.append(rows.count())
+        return in_tiles(rows, *step)
+
+    monkeypatch.setattr(near_duplicates, "_in_tiles", counting)
+    groups = near_duplicate_groups(documents(spark, docs), Similarity(block_documents=10, direct_blocks=2))
+    assert_same_rows(groups.drop("text_hash").collect(), brute_force.near_groups(docs))
+    in_first_tiles, _, in_remaining_tiles, _ = dealt
+    assert in_remaining_tiles < in_first_tiles
+
+
 def test_one_document_of_each_group_stays_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(columns, "BROADCAST_BYTES", 0)
     rows = drop_near_duplicates(with_clashing_columns(documents(spark, corpus()))).collect()
@@ -58,6 +79,14 @@ def test_the_sequential_test_keeps_similar_pairs_and_drops_distant_ones():
     assert not any(survives(80) for _ in range(200))
 
 
+@given(st.lists(st.lists(st.sampled_from("abé"), min_size=1, max_size=9), min_size=1, max_size=4), st.integers(1, 5))
+def test_links_are_confirmed_on_the_words_themselves(texts, width):
+    spelled = [{tuple(text[n : n + width]) for n in range(max(1, len(text) - width + 1))} for text in texts]
+    numbered, _ = numbered_shingle_sets(pa.array(map(" ".join, texts)), width)
+    overlaps = [len(np.intersect1d(one, other, assume_unique=True)) for one in numbered for other in numbered]
+    assert overlaps == [len(one & other) for one in spelled for other in spelled]
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")], [(1, "alone")]])
 def test_tables_without_links(spark, docs):
     groups = near_duplicate_groups(documents(spark, docs))

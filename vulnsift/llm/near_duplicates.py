@@ -8,6 +8,8 @@
    forest of them goes on to a distributed search for connected components.
 5. Where a neighbourhood took several tiles and still holds several components, its other members meet all blocks of
    it. So no candidate is lost, while a huge group that is already connected costs linear work.
+6. If those other members are many, as when documents share a template, they are sifted first: one that has too few
+   of its shingles in other components cannot be linked with any of them, and meets nobody.
 """
 
 from collections.abc import Callable
@@ -26,6 +28,7 @@ from vulnsift.session import checkpoint, checkpoint_and_count, shuffle_partition
 
 _TILE_COLUMNS = "tile BIGINT, node BIGINT, label BIGINT, signature BINARY"
 _LINK_COLUMNS = "node BIGINT, parent BIGINT"
+_SHINGLE_COLUMNS = "node BIGINT, label BIGINT, n_shingles BIGINT, shingle BIGINT"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,8 @@ class Similarity:
         miss_probability: The posterior chance of being similar below which a pair is dropped.
         block_documents: A tile is one or two blocks, each of about this many documents at most, ...
         block_shingles: ... and about this many shingles at most. They bound a task's memory and change no result.
+        direct_blocks: A neighbourhood with more blocks outside its largest component is sifted before they meet.
+            This changes no result either.
     """
 
     shingle_words: int = 5
@@ -50,6 +55,7 @@ class Similarity:
     miss_probability: float = 1e-6
     block_documents: int = 400
     block_shingles: int = 500_000
+    direct_blocks: int = 16
 
     def __post_init__(self):
         if not 0 < self.bands * self.rows_per_band <= minhash.N_HASHES or not 0 < self.percent <= 100:
@@ -88,9 +94,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return project(dealt, tile="xxhash64(leader, block)", node="node", label="node", signature="signature")
 
 
-def _remaining_tiles(crowded: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every node outside a neighbourhood's largest component meets every other node of it."""
-    labelled = extend(crowded.join(groups, "node", "left"), label="coalesce(group_id, node)")
+def _divided(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of neighbourhoods that hold several components, with the blocks inside and outside the largest."""
     labelled, totals = checkpoint_and_count(labelled.select("leader", "node", "label", "load", "signature"))
     divided = aggregate(
         aggregate(labelled, "leader", "label", load="sum(load)"),
@@ -100,7 +105,30 @@ def _remaining_tiles(crowded: DataFrame, groups: DataFrame, similarity: Similari
         n_outside=similarity.blocks("sum(load) - max(load)"),
     ).where("n_outside > 0")
     hot = find_hot_keys(labelled, "leader", totals["n_rows"])
-    members = look_up(labelled, divided, ["leader"], "inner", hot=hot, spread_by="node")
+    return look_up(labelled, divided, ["leader"], "inner", hot=hot, spread_by="node")
+
+
+def _sifted(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still be linked with another component, found by counting shingles and not by pairs.
+
+    All that a node has in common with a partner occurs in two components, and the union is at least its own set.
+    """
+    labelled = texts.join(members.select("node", "label").distinct(), "node")
+    shingles = labelled.mapInArrow(partial(minhash.shingle_rows, similarity.shingle_words), _SHINGLE_COLUMNS)
+    spread = aggregate(shingles, "shingle", n_rows="count(*)", is_shared="min(label) < max(label)")
+    shared = join_side(spread.where("is_shared"))
+    (n_rows,) = shared.selectExpr("coalesce(sum(n_rows), 0)").first()
+    found = look_up(shingles, shared, ["shingle"], "semi", hot=hot_among(shared, "shingle", n_rows), spread_by="node")
+    counts = aggregate(found, "node", "n_shingles", n_shared="count(*)")
+    return members.join(counts.where(f"100 * n_shared >= {similarity.percent} * n_shingles"), "node", "semi")
+
+
+def _remaining_tiles(crowded: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which every node outside a neighbourhood's largest component meets all that it could be linked with."""
+    members = _divided(extend(crowded.join(groups, "node", "left"), label="coalesce(group_id, node)"), similarity)
+    is_vast = f"n_outside > {similarity.direct_blocks}"
+    if not (vast := members.where(is_vast)).isEmpty():
+        members = members.where(f"NOT {is_vast}").unionByName(_divided(_sifted(vast, texts, similarity), similarity))
 
     block = "IF(label = largest, n_outside + pmod(xxhash64(node), n_inside), pmod(xxhash64(node), n_outside))"
     others = "array_remove(sequence(0, n_outside + IF(label = largest, 0, n_inside) - 1), block)"
@@ -137,7 +165,7 @@ def _linked_groups(nodes: DataFrame, n_nodes: int, docs: DataFrame, similarity:
 
     groups = components(_in_tiles(screened.join(texts, "node"), verifier.link, _LINK_COLUMNS))
     if found["n_rows"]:
-        screened = _in_tiles(_remaining_tiles(crowded, groups, similarity), verifier.screen, _TILE_COLUMNS)
+        screened = _in_tiles(_remaining_tiles(crowded, groups, texts, similarity), verifier.screen, _TILE_COLUMNS)
         more = _in_tiles(screened.join(texts, "node"), verifier.link, _LINK_COLUMNS)
         if not more.isEmpty():
             groups = components(union_by_name([more, project(groups, "node", parent="group_id")]))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from vulnsift.llm.tasks.texts import NON_SPACE, offsets_of, sorted_distinct, sorted_groups, split_words
+from vulnsift.llm.tasks.texts import NON_SPACE, offsets_of, small_slices, sorted_distinct, sorted_groups, split_words
 
 # A signature keeps one byte of each minimum, and is compared in batches.
 N_HASHES = 256
@@ -38,6 +38,31 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield runs(hashes[start:end], end - start) if is_short else sorted_distinct(shingles[start : end - width + 1])
 
 
+def shingle_rows(width: int, nodes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(node, label, n_shingles, shingle)`` for every distinct shingle of each ``(node, label, text)``."""
+    for part in (batch[rows] for batch in nodes for rows in small_slices(batch["text"])):
+        sets = list(shingle_sets(part["text"], width))
+        sizes = np.array([len(each) for each in sets])
+        owners = dict(node=part["node"].to_numpy(), label=part["label"].to_numpy(), n_shingles=sizes)
+        repeated = {name: np.repeat(values, sizes) for name, values in owners.items()}
+        yield pa.record_batch(repeated | dict(shingle=np.concatenate(sets).view(np.int64)))
+
+
+def numbered_shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
+    """The shingle sets of some texts that have words, and a bound on the numbers that stand for the shingles.
+
+    Unlike hashes, two numbers are equal only if the words are.
+    """
+    words = split_words(texts, NON_SPACE)
+    padded = np.insert(words.ids, np.repeat(words.bounds[1:], width - 1), -1)
+    runs = np.lib.stride_tricks.sliding_window_view(padded, width).copy()
+    spelled = pa.Array.from_buffers(pa.binary(width * runs.itemsize), len(runs), [None, pa.py_buffer(runs)])
+    encoded = spelled.dictionary_encode()
+    numbers, starts = encoded.indices.to_numpy(), words.bounds[:-1] + (width - 1) * np.arange(len(texts))
+    ends = starts + np.maximum(np.diff(words.bounds) - width + 1, 1)
+    return [sorted_distinct(numbers[start:end]) for start, end in zip(starts, ends)], len(encoded.dictionary)
+
+
 def signature_of(shingles: np.ndarray) -> bytes:
     """One byte of the least shingle under each permutation (Li and König, "b-Bit Minwise Hashing")."""
     least = np.full(N_HASHES, 2**32 - 1, np.uint32)
@@ -114,10 +139,9 @@ class Verifier:
         """
         for tile, signatures, labels in self._tiles(rows):
             left, right = self.credible_pairs(signatures, labels)
-            nodes, sets = tile["node"].to_pylist(), list(shingle_sets(tile["text"], self._width))
+            sets, n_distinct = numbered_shingle_sets(tile["text"], self._width)
+            nodes, is_own = tile["node"].to_pylist(), np.zeros(n_distinct, bool)
             sizes = np.array([len(each) for each in sets])
-            distinct, ids = np.unique(np.concatenate(sets), return_inverse=True)
-            sets, is_own = np.split(ids, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
             bands = signatures[:, : math.prod(self._band_shape)].reshape(-1, *self._band_shape)
 
             for one, others in enumerate(np.split(right, np.searchsorted(left, np.arange(1, len(nodes))))):
