@@ -65,8 +65,9 @@ def test_cross_entropy_equals_the_definition(spark, training, identifier):
     assert (row.lang_pred, row.cross_entropy) == ("aa", pytest.approx(expected, abs=1e-4))
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark, training):
-    models = fit_languages(table(spark, training, TRAINING), order=4, max_grams=150).models.value
+@pytest.mark.parametrize("bound", [dict(max_grams=150), dict(max_total_grams=450)])
+def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark, training, bound):
+    models = fit_languages(table(spark, training, TRAINING), order=4, **bound).models.value
     assert all(0 < len(model.mass.hashes) <= 150 for model in models.models.values())
     alphabet = {*"".join(text for _, text in training), "?"}
     for context in (" ka", "sch", "zzz"):

@@ -10,19 +10,16 @@ lead is right, and how badly texts of a known language can fit it; a text that f
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnsift.frames import aggregate, extend, project
-from vulnsift.functions.sql import literal, lookup, struct
+from vulnsift.functions.sql import literal, lookup, rows_of, struct
 from vulnsift.llm.calibration import Sigmoid, fit_sigmoid
-from vulnsift.llm.columns import free_name, per_text, share, with_fields
-from vulnsift.llm.tasks.ngrams import MAX_ORDER, KneserNey, LanguageModels, count_grams
-from vulnsift.llm.tasks.texts import flat_bytes
+from vulnsift.llm.columns import free_name, lend, per_text, share, with_fields
+from vulnsift.llm.tasks import ngrams
+from vulnsift.llm.tasks.ngrams import MAX_ORDER, KneserNey, LanguageModels, SortedHashes
 from vulnsift.session import checkpoint
 
 UNDETERMINED = "und"
@@ -57,7 +54,8 @@ def _discounted_masses(texts: DataFrame, order: int, discount: float) -> DataFra
 
     The highest order counts occurrences. A lower one counts the distinct characters that come before the n-gram.
     """
-    counted = texts.mapInArrow(partial(count_grams, order), "lang STRING, set_aside BOOLEAN, gram STRING, n BIGINT")
+    columns = "lang STRING, set_aside BOOLEAN, gram STRING, n BIGINT"
+    counted = texts.mapInArrow(partial(ngrams.count_grams, order), columns)
     highest = checkpoint(aggregate(counted, "lang", "gram", n="sum(n)", n_rest="sum(IF(set_aside, 0, n))"))
 
     suffixes = ", ".join(f"substring(gram, {start})" for start in range(1, order))
@@ -80,28 +78,38 @@ def _discounted_masses(texts: DataFrame, order: int, discount: float) -> DataFra
     return checkpoint(project(grams, "lang", "gram", "frequency", mass=mass("n"), mass_of_rest=mass("n_rest")))
 
 
-def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
+def _most_frequent(grams: DataFrame, max_grams: int, max_total_grams: int) -> DataFrame:
     """Drop each language's rarest n-grams, one power of two of frequency after another, until the rest fit."""
     banded = extend(grams, band="length(bin(frequency))")
-    bands = aggregate(banded, "lang", "band", n_grams="count(*)")
+    bands = checkpoint(aggregate(banded, "lang", "band", n_grams="count(*)"))
+    (n_languages,) = bands.selectExpr("greatest(count(DISTINCT lang), 1)").first()
     fitting = extend(bands, n_kept="sum(n_grams) OVER (PARTITION BY lang ORDER BY band DESC)")
-    lowest = dict(aggregate(fitting.where(f"n_kept <= {max_grams}"), "lang", band="min(band)").collect())
+    fitting = fitting.where(f"n_kept <= {min(max_grams, max_total_grams // n_languages)}")
+    lowest = dict(aggregate(fitting, "lang", band="min(band)").collect())
     return banded.where(f"band >= {lookup('lang', lowest)}")
 
 
-def _models(table: pa.Table, mass: str, order: int) -> LanguageModels:
-    models, alphabet = {}, set()
-    table = table.filter(pc.greater(table[mass], 0))
-    for lang in sorted(pc.unique(table["lang"]).to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        grams = flat_bytes(own["codes"].combine_chunks())[0].view(">u4").reshape(-1, order)
-        models[lang] = KneserNey.of(grams, own[mass].to_numpy())
-        alphabet.update(np.unique(grams[:, -1]).tolist())
-    return LanguageModels(models, order, len(alphabet) + 1)
+def _packed_models(grams: DataFrame, order: int) -> DataFrame:
+    """Two rows per language, each built by a task: its model, and the trial model without the texts set aside."""
+    variants = rows_of([struct(is_trial="false", mass="mass"), struct(is_trial="true", mass="mass_of_rest")])
+    masses = project(grams, "lang", variants, codes=f"encode(lpad(gram, {order}, chr(0)), 'UTF-32')").where("mass > 0")
+    models = masses.groupBy("lang", "is_trial")
+    return checkpoint(models.applyInArrow(lambda own: ngrams.pack_model(order, own), ngrams.PACKED_MODEL))
+
+
+def _models(packed: DataFrame, order: int) -> LanguageModels:
+    rows = sorted(packed.collect())
+    models = {row.lang: KneserNey(*map(SortedHashes.from_bytes, (row.mass, row.backoff))) for row in rows}
+    return LanguageModels(models, order, len({code for row in rows for code in row.alphabet}) + 1)
 
 
 def fit_languages(
-    docs: DataFrame, order: int = 5, discount: float = 0.75, max_grams: int = 500_000, reject_rate: float = 0.01
+    docs: DataFrame,
+    order: int = 5,
+    discount: float = 0.75,
+    max_grams: int = 500_000,
+    reject_rate: float = 0.01,
+    max_total_grams: int = 16_000_000,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``. Rows without either teach nothing.
 
@@ -111,6 +119,7 @@ def fit_languages(
         max_grams: The bound on one language's broadcast model, at about 16 bytes each. All n-grams are counted; the
             mass of those beyond the bound goes to the lower orders, so the probabilities still sum to one.
         reject_rate: The share of texts in known languages that may be rejected.
+        max_total_grams: The bound on all models together. Where languages are many, they share it equally.
     """
     if not 2 <= order <= MAX_ORDER or not 0 < discount < 1:
         raise ValueError(f"order must be from 2 to {MAX_ORDER}, and discount between 0 and 1")
@@ -118,19 +127,18 @@ def fit_languages(
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     texts = project(known, "lang", set_aside="pmod(xxhash64(text), 10) = 0", text="make_valid_utf8(text)")
 
-    grams = _most_frequent(_discounted_masses(texts, order, discount), max_grams)
-    table = project(grams, "lang", "mass", "mass_of_rest", codes=f"encode(lpad(gram, {order}, chr(0)), 'UTF-32')")
-    table = table.toArrow()
+    grams = _most_frequent(_discounted_masses(texts, order, discount), max_grams, max_total_grams)
+    packed = _packed_models(grams, order)
 
-    trial_models = share(spark, _models(table, "mass_of_rest", order))
-    trials = texts.where("set_aside").select("lang", _scan(trial_models).alias("scan"))
-    trials = checkpoint(trials.where("scan.lang IS NOT NULL"))
+    with lend(spark, _models(packed.where("is_trial"), order)) as trial_models:
+        trials = texts.where("set_aside").select("lang", _scan(trial_models).alias("scan"))
+        trials = checkpoint(trials.where("scan.lang IS NOT NULL"))
     right = trials.where("scan.lang = lang")
     usual = dict(aggregate(right, "lang", usual="median(round(scan.cross_entropy, 3))").collect())
     (max_misfit,) = right.selectExpr(f"percentile({_misfit('scan', usual)}, {literal(1.0 - reject_rate)})").first()
 
     confidence = fit_sigmoid(trials, "log1p(scan.lead_bits)", "scan.lang = lang")
-    return LanguageIdentifier(share(spark, _models(table, "mass", order)), confidence, usual, max_misfit)
+    return LanguageIdentifier(share(spark, _models(packed.where("NOT is_trial"), order)), confidence, usual, max_misfit)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vulnsift.llm.tasks.texts import offsets_of, small_slices
+from vulnsift.llm.tasks.texts import flat_bytes, offsets_of, small_slices
 
 MAX_ORDER = 8
+PACKED_MODEL = "lang STRING, is_trial BOOLEAN, mass BINARY, backoff BINARY, alphabet ARRAY<BIGINT>"
+
 _MULTIPLIERS = np.random.PCG64(0).random_raw(MAX_ORDER) | np.uint64(1)
 _BLANK = ord(" ")
 _PLACES_AT_ONCE = 3 << 19
@@ -76,6 +78,14 @@ class SortedHashes(NamedTuple):
     hashes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "SortedHashes":
+        hashes = np.frombuffer(packed, np.uint64, len(packed) // 12)
+        return cls(hashes, np.frombuffer(packed, np.float32, offset=hashes.nbytes))
+
+    def __bytes__(self) -> bytes:
+        return self.hashes.tobytes() + self.values.tobytes()
+
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
         places = np.searchsorted(self.hashes[:-1], wanted)
         return np.where(self.hashes[places] == wanted, self.values[places], default)
@@ -100,6 +110,14 @@ class KneserNey(NamedTuple):
         )
 
 
+def pack_model(order: int, grams: pa.Table) -> pa.Table:
+    """One model's rows of ``(lang, is_trial, codes, mass)`` as a single row of `PACKED_MODEL`."""
+    codes = flat_bytes(grams["codes"].combine_chunks())[0].view(">u4").reshape(-1, order)
+    model = KneserNey.of(codes, grams["mass"].to_numpy())
+    packed = dict(mass=bytes(model.mass), backoff=bytes(model.backoff), alphabet=np.unique(codes[:, -1]).tolist())
+    return pa.Table.from_pylist([grams.select(["lang", "is_trial"])[:1].to_pylist()[0] | packed])
+
+
 class LanguageModels(NamedTuple):
     """The models by language. Below their lowest order, all characters of an alphabet are equally likely."""
 
