@@ -187,12 +187,12 @@ def test_the_wide_report_takes_further_keys_from_the_metric_in_use(spark, land):
     extras = [
         (1, 0, '{"scope": "own", "Scope": "rare"}'),
         (2, 0, '{"ofAnOlderEntry": 1}'),
-        (3, 1, '{"superseded": 1}'),
-        (3, 1, '{"scope": "first", "scope": "last", "a.b c": [1], "Patch": 7, "vectorString": "x", "unset": null}'),
+        (3, 0, '{"ofAnotherMetric": 1}'),
         (3, 1, '{"cut": '),
         (3, 1, '[{"inList": 1}]'),
         (3, 1, None),
-        (3, 0, '{"ofAnotherMetric": 1}'),
+        (3, 1, '{"scope": "first", "scope": "last", "a.b c": [1], "Patch": 7, "vectorString": "x", "unset": null}'),
+        (3, 1, '{"ofALaterRow": 1}'),
     ]
     tables["nvd_cvss_extras"] = [
         dict(extra_id=n, entry_id=entry_id, metric_key="cvssMetricV31", metric_position=position, cvss_json=text)
@@ -205,6 +205,6 @@ def test_the_wide_report_takes_further_keys_from_the_metric_in_use(spark, land):
         cve(2): ("last", None, "[1]", "7"),
         cve(3): (None,) * 4,
     }
-    unused = ("ofAnOlderEntry", "superseded", "unset", "cut", "inList", "ofAnotherMetric", "vectorString_2")
+    unused = ("ofAnOlderEntry", "ofALaterRow", "unset", "cut", "inList", "ofAnotherMetric", "vectorString_2")
     assert not any(f"NVD_{key}" in rows[cve(2)] for key in unused)
     assert (rows[cve(2)].NVD_Patch, rows[cve(2)].NVD_vectorString) == (True, rows[cve(1)].NVD_vectorString)

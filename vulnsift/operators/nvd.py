@@ -115,7 +115,7 @@ def with_extra_cvss_keys(
 ) -> DataFrame:
     """Fill in a missing ``NVD_otherKeys`` from the CVSS keys that have landed apart from their entries.
 
-    Only rows for the metric that a CVE is scored by count, and of those the last that holds a JSON object. A repeated
+    Only rows for the metric that a CVE is scored by count, and of those the first that holds a JSON object. A repeated
     key keeps its last value, values become text, and the four typed keys stay as the entry has them.
     """
     place = dict(metric_key=_chosen_list(policy), metric_position=_chosen_position(policy))
@@ -124,8 +124,8 @@ def with_extra_cvss_keys(
     keys = on_json("cvss_json", "MAP<STRING, STRING>", last_wins_map("map_entries(value)"))
     parsed = extend_once(accepting_repeated_keys(extras).join(in_use, ["entry_id", *place]), keys=keys)
     readable = parsed.where("keys IS NOT NULL").select("CVE_ID", "extra_id", "keys")
-    last = first_per_key(readable, ["CVE_ID"], "extra_id DESC")
-    joined = report.join(project(last, "CVE_ID", extra_keys=split_cvss_keys("keys")["otherKeys"]), "CVE_ID", "left")
+    first = first_per_key(readable, ["CVE_ID"], "extra_id")
+    joined = report.join(project(first, "CVE_ID", extra_keys=split_cvss_keys("keys")["otherKeys"]), "CVE_ID", "left")
     return project(joined, "* EXCEPT (NVD_otherKeys, extra_keys)", NVD_otherKeys="coalesce(NVD_otherKeys, extra_keys)")
 
 
