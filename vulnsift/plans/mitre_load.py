@@ -69,8 +69,8 @@ def bundle_years(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFram
 def load_json_bundles(folder: str, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the flat MITRE table of a folder of JSON arrays of records, and return it as read back.
 
-    Files that cannot be decoded or hold no record are listed among the downloads of ``mitre_bundles``. Files are read in
-    parts, so a crowded year need not fit in a task and does not hold up the job.
+    Files that cannot be decoded or hold no record are listed among the downloads of ``mitre_bundles``. Files are read
+    in parts, so a crowded year need not fit in a task and does not hold up the job.
     """
     parts = judge_as_wholes(mitre.objects_of_json_arrays(read_parts(warehouse.spark, folder)))
     elements = mitre.elements_of_json_arrays(parts)
