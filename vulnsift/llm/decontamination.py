@@ -3,29 +3,43 @@
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased, so case, spacing and
 punctuation hide nothing. A test item is covered by windows: its runs of ``window`` words, or the item itself if it is
 shorter. A document's word is hit if it lies inside any occurrence of a window.
+
+A large suite of items takes many automata. So that the corpus is not read once for each, they share sieves of window
+hashes: one pass per sieve sets aside the documents that may hold a window, and an automaton sees only its own of those.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from typing import NamedTuple
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnsift.frames import aggregate, project, union_by_name
+from vulnsift.frames import aggregate, extend, project, union_by_name
 from vulnsift.functions.sql import literal, struct
 from vulnsift.llm.columns import ROW_KEY, attach, free_name, join_side, keyed_texts, per_text, share, with_fields
 from vulnsift.llm.spans import replace_spans
 from vulnsift.llm.tasks.automaton import ItemMatcher
+from vulnsift.llm.tasks.sieve import AUTOMATA_PER_SIEVE, WindowSieve
 from vulnsift.session import checkpoint
 
 _SPANS = "ARRAY<STRUCT<start INT, end INT, first_word INT, end_word INT>>"
 _SCAN = f"n_words BIGINT, longest_match BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>, rejoins BOOLEAN"
 
 
+class Automaton(NamedTuple):
+    """The matcher of some items, and its bit in the masks of the sieve that it shares. A lone one has no sieve."""
+
+    matcher: Broadcast
+    sieve: Broadcast | None
+    bit: int
+
+
 def build_automata(
     items: DataFrame, window: int = 10, item_coverage: float = 1.0, bytes_per_automaton: int = 1 << 20
-) -> list[Broadcast]:
+) -> list[Automaton]:
     """Index test items ``(item_id, text)``.
 
     Items without words match nothing. Items that share an id count as one; one without an id hits words unnamed.
@@ -33,8 +47,9 @@ def build_automata(
     Args:
         window: A match of this many words is a hit.
         item_coverage: So is a shorter match that covers this share of an item.
-        bytes_per_automaton: About how much item text is collected and broadcast at a time; an automaton takes a
-            hundred times that in memory. More items make several automata, and each costs one pass over the documents.
+        bytes_per_automaton: About how much item text goes into one broadcast automaton, which takes a
+            hundred times that in memory. More items make several automata, and every `AUTOMATA_PER_SIEVE` of them
+            cost one more pass over the documents. This changes no result.
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window must be positive, and item_coverage above 0 and at most 1")
@@ -42,25 +57,47 @@ def build_automata(
     n_bytes = project(texts, n_bytes="sum(octet_length(concat_ws(' ', item_id, text)))").first().n_bytes
     n_parts = math.ceil((n_bytes or 1) / bytes_per_automaton)
 
-    def automaton(part: int) -> ItemMatcher:
-        own = texts.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow()
-        return ItemMatcher(own["item_id"].to_pylist(), own["text"].combine_chunks(), window, item_coverage)
+    spark, automata = items.sparkSession, []
+    dealt = extend(texts, part=f"pmod(xxhash64(item_id, text), {n_parts})")
+    for parts in batched(range(n_parts), AUTOMATA_PER_SIEVE):
+        collected = dealt.where(f"part BETWEEN {parts[0]} AND {parts[-1]}").toArrow()
+        matchers, own_texts = [], []
+        for part in parts:
+            own = collected.filter(collected["part"].to_numpy() == part)
+            own_texts.append(own["text"].combine_chunks())
+            matchers.append(share(spark, ItemMatcher(own["item_id"].to_pylist(), own_texts[-1], window, item_coverage)))
+        sieve = share(spark, WindowSieve(own_texts, window, item_coverage)) if n_parts > 1 else None
+        automata += (Automaton(matcher, sieve, bit) for bit, matcher in enumerate(matchers))
+    return automata
+
+
+def _scan(matcher: Broadcast, earlier_spans: str = f"CAST(NULL AS {_SPANS})") -> Column:
+    return per_text(lambda *arrays: matcher.value.scan(*arrays), _SCAN, F.expr(earlier_spans))
+
 
-    return [share(items.sparkSession, automaton(part)) for part in range(n_parts)]
+def _suspects(docs: DataFrame, sieve: Broadcast) -> DataFrame:
+    """The keyed texts that the sieve holds back, stored with the ``mask`` of the automata that have to see them."""
+    mask = per_text(lambda texts: sieve.value.scan(texts), "mask BIGINT")
+    # Few are left. Without rebalancing, every automaton would start a task for each partition of the corpus.
+    return checkpoint(with_fields(keyed_texts(docs), mask).where("mask != 0").hint("rebalance", *ROW_KEY))
 
 
-def _scan(automaton: Broadcast, earlier_spans: str = f"CAST(NULL AS {_SPANS})") -> Column:
-    return per_text(lambda *arrays: automaton.value.scan(*arrays), _SCAN, F.expr(earlier_spans))
+def _sieved_hits(docs: DataFrame, automata: Sequence[Automaton]) -> Iterator[DataFrame]:
+    """For each automaton, the stored scans of the documents in which it finds something."""
+    for sieve, sharing in groupby(automata, lambda automaton: automaton.sieve):
+        suspects = _suspects(docs, sieve)
+        for matcher, _, bit in sharing:
+            scans = with_fields(suspects.where(f"getbit(mask, {bit}) = 1"), _scan(matcher))
+            yield checkpoint(scans.where("size(spans) > 0").drop("text", "mask"))
 
 
-def _with_hits(docs: DataFrame, automata: Sequence[Broadcast], name: str) -> DataFrame:
+def _with_hits(docs: DataFrame, automata: Sequence[Automaton], name: str) -> DataFrame:
     """Append what all the automata find, as one struct. All but the last store their hits for it to merge."""
     *others, last = automata
     earlier = free_name(docs, "earlier")
     if others:
-        passes = (with_fields(keyed_texts(docs), _scan(other)).where("size(spans) > 0") for other in others)
         found = aggregate(
-            union_by_name(checkpoint(hits.drop("text")) for hits in passes),
+            union_by_name(_sieved_hits(docs, others)),
             *ROW_KEY,
             longest_match="max(longest_match)",
             spans="flatten(collect_set(spans))",
@@ -78,10 +115,10 @@ def _with_hits(docs: DataFrame, automata: Sequence[Broadcast], name: str) -> Dat
         item_ids=f"sort_array(array_union({name}.item_ids, coalesce({earlier}.item_ids, array())))",
         rejoins=f"{name}.rejoins",
     )
-    return docs.withColumn(name, _scan(last, f"{earlier}.spans")).withColumn(name, F.expr(hits)).drop(earlier)
+    return docs.withColumn(name, _scan(last.matcher, f"{earlier}.spans")).withColumn(name, F.expr(hits)).drop(earlier)
 
 
-def find_contamination(docs: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+def find_contamination(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:
     """Append what each document shares with the test items. With one automaton, nothing is shuffled.
 
     The columns are ``n_words``, ``n_hit``, the ``longest_match`` in words that holds a window, the hit ``spans`` in
@@ -92,7 +129,7 @@ def find_contamination(docs: DataFrame, automata: Sequence[Broadcast]) -> DataFr
     return with_fields(_with_hits(docs, automata, name), F.col(name).dropFields("rejoins")).drop(name)
 
 
-def remove_contamination(docs: DataFrame, automata: Sequence[Broadcast], max_coverage: float = 0.5) -> DataFrame:
+def remove_contamination(docs: DataFrame, automata: Sequence[Automaton], max_coverage: float = 0.5) -> DataFrame:
     """Cut every hit span out of ``text``, so that no window is left anywhere. Documents without hits are untouched.
 
     A document goes altogether if more than ``max_coverage`` of its words are hit, or if the words on both sides of

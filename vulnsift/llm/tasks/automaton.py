@@ -82,6 +82,11 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def window_size(n_words: int, window: int, item_coverage: float) -> int:
+    """How many consecutive words of an item with ``n_words`` make a hit."""
+    return min(window, math.ceil(item_coverage * n_words))
+
+
 class ItemMatcher:
     """The automaton of some test items, with the states of their windows marked."""
 
@@ -94,7 +99,7 @@ class ItemMatcher:
         self._windows: dict[int, dict[int, set]] = {}
         self._shortest = window
         for item_id, tokens in zip(item_ids, items):
-            size = min(window, math.ceil(item_coverage * len(tokens)))
+            size = window_size(len(tokens), window, item_coverage)
             for state, matched in automaton.matches(tokens, size):
                 if matched == size:
                     self._windows.setdefault(state, {}).setdefault(size, set()).add(item_id)

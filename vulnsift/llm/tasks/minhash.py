@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from vulnsift.llm.tasks.texts import NON_SPACE, offsets_of, small_slices, sorted_distinct, sorted_groups, split_words
+from vulnsift.llm.tasks.texts import (
+    NON_SPACE,
+    offsets_of,
+    small_slices,
+    sorted_distinct,
+    sorted_groups,
+    split_words,
+    word_hashes,
+)
 
 # A signature keeps one byte of each minimum, and is compared in batches.
 N_HASHES = 256
@@ -23,8 +31,7 @@ _SHINGLES_AT_ONCE = 512
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes. Fewer words, but some, make one run."""
     words = split_words(texts, NON_SPACE)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.ids]
+    hashes = word_hashes(words)
 
     def runs(values: np.ndarray, length: int) -> np.ndarray:
         mixed = values[: max(0, len(values) - length + 1)]

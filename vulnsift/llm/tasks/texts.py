@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 20
 
@@ -98,3 +99,9 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
             yield from (batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
 
     return groupby(parts(), lambda part: part[key][0].as_py())
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of every word, which is the same whatever texts it was split along with."""
+    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.ids]
