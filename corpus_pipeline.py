@@ -3,13 +3,24 @@
 Each stage is a function of ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder of
 tables that holds the labels and the test items. All but the last return the columns that they were given. Nulls, empty
 texts and repeated rows fare as the operator of each stage describes, and no documents give no rows.
+
+As a program, it writes the token ids of the sequences, and can be started again after a failure:
+
+    python corpus_pipeline.py --input /data/corpus --output /data/prepared
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnsift.llm import decontamination, line_dedup, near_duplicates, queries, toxicity
-from vulnsift.session import scratch_folder
+from vulnsift.llm.staging import run_stages
+from vulnsift.session import build_session, scratch_folder
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,8 +70,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written to the shared folder and read from there, so a lost executor never repeats an earlier stage.
     """
-    docs, results = queries.corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, TABLES, scratch_folder(spark, "corpus"))
+
+
+def prepare(spark: SparkSession, data_dir: str, output: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `run`, but ending in one row of token ids per sequence, and keeping every stage's result in ``output``.
+
+    Called again with the same tables and output, it runs only the stages that were not finished.
+    """
+    sequences = ("sequences", lambda _spark, docs, _data_dir: queries.packed_sequences(docs, tokenizer_dir))
+    return run_stages(spark, [*STAGES[:-1], sequences], data_dir, TABLES, output)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """`prepare` a corpus from the command line. The log tells how many rows each stage left, and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help=f"the folder of the Parquet tables {', '.join(TABLES)}")
+    parser.add_argument("--output", required=True, help="where to keep each stage's result")
+    parser.add_argument("--tokenizer-dir", help=f"the folder of {queries.TOKENIZER}; by default TOKENIZER_DIR")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("vulnsift").setLevel(logging.INFO)
+    prepare(spark or build_session("corpus"), options.input, options.output, options.tokenizer_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,15 @@
 """The documents, insults and test items here are made up."""
 
 import random
+import zlib
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import assert_passed_through, documents, odd_documents, table, with_clashing_columns, words
 from tests.support import assert_same_rows
+from vulnsift.llm import queries
 
 TOXIC, SHARES_A_LINE, NEAR_COPY, QUOTES_AN_ITEM = 1000, 1001, 1002, 1003
 
@@ -62,5 +65,20 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, folder, tmp_path
     assert_same_rows(([row.doc_id] for row in left["packing"] if row.piece == 0), (row[:1] for row in final))
 
 
+def test_the_command_line_writes_the_ids_of_every_document_that_is_left(spark, folder, tmp_path):
+    output = tmp_path / "prepared"
+    corpus_pipeline.main(["--input", f"{folder[0]}/full", "--output", str(output)], spark)
+    (cleaned,), (packed,) = (list((output / stage).iterdir()) for stage in ("decontamination", "sequences"))
+
+    pieces = [
+        (doc_id, zlib.crc32(row.ids[4 * start : 4 * end]))
+        for row in spark.read.parquet(str(packed)).collect()
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, 1024]))
+    ]
+    expected = queries.packed_pieces(spark.read.parquet(str(cleaned))).select("doc_id", "ids_crc32").collect()
+    assert_same_rows(pieces, expected)
+    assert {doc_id for doc_id, _ in pieces} & set(range(200, 2000)) == {SHARES_A_LINE, QUOTES_AN_ITEM}
+
+
 def test_empty_tables_give_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, f"{folder[0]}/empty").collect() == []

@@ -51,14 +51,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER)
+    return packing.cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer_file = str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
-    return packing.place_pieces(project(pieces, "* EXCEPT (ids)", ids_crc32="crc32(ids)"))
+    return packing.place_pieces(project(_pieces(docs, tokenizer_dir), "* EXCEPT (ids)", ids_crc32="crc32(ids)"))
+
+
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `packed_pieces`, but the sequences themselves, with the token ids that a trainer reads."""
+    return packing.build_sequences(packing.place_pieces(_pieces(docs, tokenizer_dir)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
