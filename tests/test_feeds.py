@@ -119,6 +119,15 @@ def test_a_member_too_large_to_parse_is_reported_and_not_inflated(monkeypatch):
     assert members["zip_problem"].to_pylist() == ["bad_zip", None]
 
 
+def test_only_the_quarantine_gets_archives_back_from_python(land, warehouse):
+    damaged = [("no zip", b"no zip"), ("cut list", zipped("[{"))]
+    feeds = land(vulncheck_archives=[file_row(*each) for each in [*damaged, ("sound", zipped("[]"))]])
+    read = mentions.VULNCHECK.read(feeds.table("vulncheck_archives"))
+    assert [row.content for row in read.collect()] == [None] * 3
+    quarantined = feed_loads.quarantine_downloads(feeds, warehouse, RUN_DATE).collect()
+    assert_same_rows(((row.download, bytes(row.content)) for row in quarantined), damaged)
+
+
 def test_faults_are_located(spark, land):
     places = {
         b"": (1, 1),

@@ -107,10 +107,13 @@ def check_records(envelopes: DataFrame) -> DataFrame:
     return project(lines, record_name=name, CVE_ID=json_string("item.ID")).where("CVE_ID != ''")
 
 
-def read_archives(files: DataFrame) -> DataFrame:
-    """A zipped list of known-exploited CVEs mentions all of them. Python only unzips; the JVM parses."""
+def read_archives(files: DataFrame, keep_content: bool = False) -> DataFrame:
+    """A zipped list of known-exploited CVEs mentions all of them. Python only unzips; the JVM parses.
+
+    The archive's own bytes are null in the result, unless ``keep_content``.
+    """
     members = files.select("file_path", "content").mapInArrow(
-        partial(archives.extract_member, ARCHIVE_MEMBER), archives.MEMBER_COLUMNS
+        partial(archives.extract_member, ARCHIVE_MEMBER, keep_content=keep_content), archives.MEMBER_COLUMNS
     )
     listed = unwrapping.from_document(_EXPLOITED_LIST, _non_empty_strings("flatten(array_compact(value.cve))"))
     outcome = f"IF(payload IS NULL, {unwrapping.damaged('zip_problem')}, {unwrapping.from_utf8('payload', listed)})"
@@ -127,6 +130,7 @@ class MentionFeed:
         signal: The column that it sets.
         download: For a wrapped feed, the column that names a download.
         repeats_by: The column by which landed rows are repeats that count once, if there can be any.
+        read_keeping_content: For a feed whose ``read`` spares itself the landed ``content``, a reader that does not.
     """
 
     name: str
@@ -135,6 +139,7 @@ class MentionFeed:
     read: Callable[[DataFrame], DataFrame]
     download: str | None = None
     repeats_by: str | None = None
+    read_keeping_content: Callable[[DataFrame], DataFrame] | None = None
 
     def findings(self, landed: DataFrame) -> DataFrame:
         """``feed`` and ``cve_ids`` for each landed row; if wrapped, also ``download`` and what is wrong with it."""
@@ -164,7 +169,14 @@ METASPLOIT = MentionFeed("metasploit", "metasploit_blobs", "Metasploit_Module",
 GITHUB_POC = MentionFeed("github_poc", "github_notes", "POC_In_Github", read_notes)
 PROJECT_ZERO = MentionFeed("project_zero", "project_zero_tree", "Google_Project_Zero", read_analysis_paths)
 NUCLEI = MentionFeed("nuclei", "nuclei_blobs", "Nuclei", read_checks, "sha", "sha")
-VULNCHECK = MentionFeed("vulncheck", "vulncheck_archives", "Vulncheck_KEV", read_archives, "file_path")
+VULNCHECK = MentionFeed(
+    "vulncheck",
+    "vulncheck_archives",
+    "Vulncheck_KEV",
+    read_archives,
+    "file_path",
+    read_keeping_content=partial(read_archives, keep_content=True),
+)
 
 MENTION_FEEDS = (EXPLOITDB, METASPLOIT, GITHUB_POC, PROJECT_ZERO, NUCLEI, VULNCHECK)
 WRAPPED_FEEDS = tuple(feed for feed in MENTION_FEEDS if feed.download)

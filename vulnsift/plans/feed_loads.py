@@ -99,7 +99,8 @@ def load_enriched(feeds: Feeds, run_date: date, policy: Policy = DEFAULT_POLICY)
 
 
 def _damaged(feeds: Feeds, feed: MentionFeed) -> DataFrame:
-    damaged = feed.read(feeds.table(feed.table)).where("problem IS NOT NULL")
+    read = feed.read_keeping_content or feed.read
+    damaged = read(feeds.table(feed.table)).where("problem IS NOT NULL")
     return project(
         damaged, feed=literal(feed.name), download=feed.download, reason="problem", content="binary(content)"
     )

@@ -49,10 +49,15 @@ def _read_member(archive: bytes, member: str) -> tuple[str | None, bytes | None]
         return "bad_zip", None
 
 
-def extract_member(member: str, archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each ``(file_path, content)`` the bytes of the named member or the reason why there are none."""
+def extract_member(
+    member: str, archives: Iterator[pa.RecordBatch], keep_content: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Add to each ``(file_path, content)`` the bytes of the named member or the reason why there are none.
+
+    Spark cannot prune what Python sends back, so ``content`` comes back null unless it is asked for.
+    """
     rows = (
-        (path, content, *_read_member(content, member))
+        (path, content if keep_content else None, *_read_member(content, member))
         for batch in archives
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist())
     )
