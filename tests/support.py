@@ -3,9 +3,10 @@
 import io
 import math
 import os
+import uuid
 import zipfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -44,6 +45,20 @@ def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run the action, and return Spark's metrics for each of its stages."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    in_jvm = context._jsc.sc()
+    in_jvm.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, in_jvm.statusTracker().getJobIdsForTag(tag))
+    return [in_jvm.statusStore().lastStageAttempt(stage) for stage in {each for job in jobs for each in job.stageIds}]
+
+
 def shared_tables(scale: str) -> str:
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.builders import RUN_DATE, V2_HIGH, V4_CRITICAL, column, cve, frame, march, metric, nvd_entry
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, stages_of
 from vulnsift import EmptyFeedError, Policy
 from vulnsift.operators import nvd, nvd_audit
 from vulnsift.operators.nvd_snapshots import RunCalendar
@@ -169,3 +169,19 @@ def test_an_empty_snapshot_is_not_published(land, warehouse, job):
 def test_an_empty_earlier_snapshot_can_be_built_on(land, warehouse):
     rows = [nvd_entry(1, None, march(5)), nvd_entry(2, None, march(6)), nvd_entry(3, cve(3))]
     assert winners(refresh_nvd(land(nvd_entries=rows), warehouse, RUN_DATE)) == {cve(3): 3}
+
+
+def assert_memory_does_not_grow_with_days(spark, land, tmp_path, job) -> None:
+    """One listing of 20 MB, which stays in force through three runs and through twelve."""
+    listing = [nvd_entry(n, cve(n), march(1), configurations="x" * 100_000) for n in range(200)]
+
+    def peak(n_days: int) -> int:
+        feeds = land(nvd_entries=listing + [nvd_entry(-day, cve(0), march(day)) for day in range(2, n_days + 1)])
+        stages = stages_of(spark, lambda: job(feeds, Warehouse(spark, str(tmp_path / str(n_days)))))
+        return max(stage.peakExecutionMemory() // max(stage.numTasks(), 1) for stage in stages)
+
+    assert peak(12) < 1.5 * peak(3)
+
+
+def test_the_ledger_needs_no_more_memory_for_more_days(spark, land, tmp_path):
+    assert_memory_does_not_grow_with_days(spark, land, tmp_path, keep_ledger)

@@ -12,6 +12,7 @@ from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators import nvd
 from vulnsift.policy import DEFAULT_POLICY, Policy
+from vulnsift.session import checkpoint
 
 # Position in the feed decides between versions of a CVE, whatever their own timestamps say.
 NEWEST_FIRST = "run_date DESC, entry_id DESC"
@@ -69,11 +70,11 @@ def upsert(*tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def many_snapshots(versions: DataFrame, served: Mapping[date, Sequence[date]]) -> DataFrame:
     """Several snapshots at once, from flat rows that have a ``source_date`` and the snapshots each source serves.
 
-    A row stays in force until its CVE's next source. That is settled first, so rows are copied to their snapshots
-    only after the last shuffle.
+    A row stays in force until its CVE's next source. That is settled first and stored, so any one snapshot can be
+    picked from the result without a further shuffle or sort.
     """
     next_source = "lead(source_date) OVER (PARTITION BY NVD_CVE_ID ORDER BY source_date)"
-    timed = extend(upsert(versions, within=["source_date"]), replaced_on=next_source)
+    timed = checkpoint(extend(upsert(versions, within=["source_date"]), replaced_on=next_source))
     copies = repeat_for_days(timed, "source_date", served, "snapshot_date")
     return copies.where("replaced_on IS NULL OR snapshot_date < replaced_on").drop("source_date", "replaced_on")
 

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from vulnsift.days import days_served
 from vulnsift.errors import EmptyFeedError
 from vulnsift.frames import extend, first_per_key
 from vulnsift.functions.sql import literal, one_of
@@ -53,6 +55,23 @@ def _snapshots_of(
     return nvd_snapshots.many_snapshots(versions, bases | runs)
 
 
+def _store_missed(
+    days: Sequence[date], entries: DataFrame, calendar: RunCalendar, snapshots: DatedTable, policy: Policy
+) -> None:
+    """Write the given snapshots a rebuild cycle at a time, which is a month at most, and then publish them all.
+
+    Each is streamed to its files by a write of its own. One write for all would sort by date, and so hold a copy of
+    each row for every day that it is in force.
+    """
+    drafts = []
+    for cycle in days_served(days, lambda day: calendar.cycle(day)[0]).values():
+        rows = _snapshots_of(cycle, entries, calendar, snapshots, policy)
+        writes = (partial(snapshots.stage, rows.where(f"snapshot_date = {literal(day)}"), day) for day in cycle)
+        drafts += concurrently(snapshots.spark, *writes)
+    for draft in drafts:
+        draft.publish()
+
+
 def load_full_listing(feeds: Feeds, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store every usable entry of one run as that day's snapshot, and return it. A CVE listed twice stays twice."""
     entries = feeds.table("nvd_entries")
@@ -105,10 +124,9 @@ def refresh_nvd(
 
 def keep_ledger(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Store a snapshot for every run that lacks one, and account for the stored snapshots run by run."""
-    calendar, snapshots = nvd_calendar(feeds), warehouse.nvd_snapshots()
+    entries, calendar, snapshots = feeds.table("nvd_entries"), nvd_calendar(feeds), warehouse.nvd_snapshots()
     missed = sorted(set(calendar.days).difference(snapshots.published()))
-    rows = _snapshots_of(missed, feeds.table("nvd_entries"), calendar, snapshots, DEFAULT_POLICY)
-    if missed:
-        snapshots.stage(rows, *missed).publish()
+    _store_missed(missed, entries, calendar, snapshots, DEFAULT_POLICY)
+    empty = extend(nvd_snapshots.applied_rows(entries, calendar, runs=[]), snapshot_date="run_date")
     stored_dates = list(snapshots.published())
-    return nvd_snapshots.ledger(snapshots.read(schema=rows.schema) if stored_dates else rows, stored_dates, calendar)
+    return nvd_snapshots.ledger(snapshots.read(schema=empty.schema) if stored_dates else empty, stored_dates, calendar)
