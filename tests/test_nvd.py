@@ -185,3 +185,7 @@ def assert_memory_does_not_grow_with_days(spark, land, tmp_path, job) -> None:
 
 def test_the_ledger_needs_no_more_memory_for_more_days(spark, land, tmp_path):
     assert_memory_does_not_grow_with_days(spark, land, tmp_path, keep_ledger)
+
+
+def test_catching_up_needs_no_more_memory_for_more_days(spark, land, tmp_path):
+    assert_memory_does_not_grow_with_days(spark, land, tmp_path, lambda *places: refresh_nvd(*places, march(31)))

@@ -97,8 +97,8 @@ def refresh_nvd(
     """Store the snapshot of the latest run up to ``run_date``, and return it as read back.
 
     Args:
-        catch_up: First store the snapshots of earlier runs that have none, all in one job. Without it their
-            changes still go into the new snapshot, but they get none of their own.
+        catch_up: First store the snapshots of earlier runs that have none. Without it their changes still go
+            into the new snapshot, but they get none of their own.
         publish: Gets the new snapshot once it is written, for callers that have more to check before it counts.
     """
     entries, snapshots = feeds.table("nvd_entries"), warehouse.nvd_snapshots(policy)
@@ -112,8 +112,7 @@ def refresh_nvd(
     missed = [each for each in calendar.days if each < day and each not in stored] if catch_up else []
 
     def store() -> DataFrame:
-        if missed:
-            snapshots.stage(_snapshots_of(missed, entries, calendar, snapshots, policy), *missed).publish()
+        _store_missed(missed, entries, calendar, snapshots, policy)
         rows = _snapshots_of([day], entries, calendar, snapshots, policy)
         return _publish_unless_empty(rows, snapshots, day, publish)
 
