@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from vulnsift import EmptyFeedError
 from vulnsift.plans import download_scans
 from vulnsift.plans.daily_run import run_daily
+from vulnsift.plans.feed_loads import non_empty, require_rows
 from vulnsift.sources import downloads
 from vulnsift.sources.file_tree import read_file_tree
 
@@ -102,6 +103,22 @@ def test_a_tree_gets_tasks_by_its_size(spark, tmp_path):
     assert read_file_tree(spark, root, bytes_per_task=10**5).rdd.getNumPartitions() >= 100
 
 
+def test_many_small_files_share_a_few_tasks_per_core(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    root = write_files(tmp_path, {f"{n}.json": {"sha": str(n)} for n in range(200 * n_cores)})
+    documents = downloads.parse_documents(downloads.list_documents(spark, root), downloads.ENVELOPE)
+    for rows in (documents, read_file_tree(spark, root, bytes_per_task=1 << 20)):
+        assert n_cores <= rows.rdd.getNumPartitions() <= 4 * n_cores
+        assert rows.count() == 200 * n_cores
+
+
+def test_a_feed_is_not_read_through_to_see_that_it_has_rows(spark):
+    rows = spark.range(0, 8, numPartitions=8).where("assert_true(id = 0, 'read too far') IS NULL")
+    require_rows(notes=rows)
+    assert non_empty("notes", rows) is rows
+    require_rows(notes=spark.range(0, 8, numPartitions=8).where("id = 7"))
+
+
 def test_the_trees_give_the_right_files_and_the_empty_ones(spark, tmp_path):
     manifest = download_scans.tree_manifest(spark, write_files(tmp_path / "with space", DOWNLOADS)).collect()
     wanted = [

@@ -31,7 +31,7 @@ from vulnsift.functions.cvss.keys import split_cvss_keys
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.schemas import NVD_METRIC_LISTS
 from vulnsift.session import checkpoint, concurrently
-from vulnsift.sources.file_tree import read_file_tree
+from vulnsift.sources.file_tree import most_readers, read_file_tree
 from vulnsift.sources.long_documents import judge_as_wholes, read_parts
 from vulnsift.sources.storage import Folder
 from vulnsift.tasks import archives
@@ -74,9 +74,12 @@ def list_documents(spark: SparkSession, folder: str, partitioned: bool = False)
 def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file.
 
-    The result is stored, so a file is read and parsed once however many jobs use it.
+    The result is stored, so a file is read and parsed once however many jobs use it. Left alone, Spark would start a
+    task for every 32 files, however small, in each of those jobs.
     """
-    return checkpoint(parse_json_files(files, schema).drop("content"))
+    spark = files.sparkSession
+    (n_bytes,) = files.coalesce(spark.sparkContext.defaultParallelism).selectExpr("coalesce(sum(length), 0)").first()
+    return checkpoint(parse_json_files(files.coalesce(most_readers(spark, n_bytes)), schema).drop("content"))
 
 
 def parse_kev_catalogues(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,20 @@ from vulnsift.tasks import files
 _MIN_LISTING_TASKS = 16
 # Opening a file on an object store takes about as long as reading this much of one.
 _OPENING_BYTES = 128 << 10
+_TASK_BYTES = 128 << 20
+_TASKS_PER_CORE = 4
+
+
+def most_readers(spark: SparkSession, n_bytes: int, bytes_per_task: int = _TASK_BYTES) -> int:
+    """The most tasks worth starting for files of this total size.
+
+    A few per core share out the cost of opening any number of files. Beyond that, only more bytes call for more tasks.
+    """
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism + n_bytes // bytes_per_task
 
 
 def list_file_tree(
-    spark: SparkSession, root: str, wanted: str = "true", spread_levels: int = 1, bytes_per_task: int = 128 << 20
+    spark: SparkSession, root: str, wanted: str = "true", spread_levels: int = 1, bytes_per_task: int = _TASK_BYTES
 ) -> tuple[DataFrame, int]:
     """The ``file_path`` of every file, relative to ``root`` and dealt out to reading tasks, and the number of those.
 
@@ -27,7 +37,8 @@ def list_file_tree(
         wanted: A condition on ``file_path``. Other files are never opened.
         spread_levels: How many levels of folders are dealt out to tasks before each lists all that lies beneath.
             Files are dealt out afresh by path, so a crowded folder is still read by every task.
-        bytes_per_task: The listing decides the number of reading tasks: each gets about this much work.
+        bytes_per_task: The listing decides the number of reading tasks: each gets about this much work, unless
+            that would take more than `most_readers`.
     """
     location = Folder(spark, root).location
     n_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
@@ -39,8 +50,9 @@ def list_file_tree(
         entries = entries.where(f"IF(is_folder, {not is_last}, {wanted})")
 
     listing = checkpoint(entries)
-    (work,) = listing.selectExpr(f"coalesce(sum(byte_size + {_OPENING_BYTES}), 0)").first()
-    n_readers = max(spark.sparkContext.defaultParallelism, work // bytes_per_task)
+    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(byte_size), 0)").first()
+    by_work = max(spark.sparkContext.defaultParallelism, (n_bytes + n_files * _OPENING_BYTES) // bytes_per_task)
+    n_readers = min(by_work, most_readers(spark, n_bytes, bytes_per_task))
     return listing.repartition(n_readers, "file_path"), n_readers
 
 
