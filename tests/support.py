@@ -25,6 +25,8 @@ def local_session() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Beyond this many, Spark forgets skipped stages first, even the latest, and `stages_of` would not find them.
+        .config("spark.ui.retainedStages", "100000")
         # A zone with a half-hour offset and summer time shows up anything that depends on the session's.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -6,7 +6,7 @@ from tests.builders import RUN_DATE, V2_HIGH, V4_CRITICAL, column, cve, frame, m
 from tests.support import assert_matches_sql, assert_same_rows, stages_of
 from vulnsift import EmptyFeedError, Policy
 from vulnsift.operators import nvd, nvd_audit
-from vulnsift.operators.nvd_snapshots import RunCalendar
+from vulnsift.operators.nvd_snapshots import RunCalendar, many_snapshots
 from vulnsift.plans import evidence
 from vulnsift.plans.nvd_refresh import keep_ledger, load_full_listing, refresh_nvd
 from vulnsift.queries.specs import spec
@@ -189,3 +189,35 @@ def test_the_ledger_needs_no_more_memory_for_more_days(spark, land, tmp_path):
 
 def test_catching_up_needs_no_more_memory_for_more_days(spark, land, tmp_path):
     assert_memory_does_not_grow_with_days(spark, land, tmp_path, lambda *places: refresh_nvd(*places, march(31)))
+
+
+SERVED = {march(1): [march(1), march(2)], march(2): [march(2)]}
+
+
+def versions(spark, cve_id: str):
+    """6,000 rows, the even ones from 1 March and the odd ones from 2 March."""
+    day = "date_add(DATE'2025-03-01', int(id % 2))"
+    columns = ("id AS entry_id", f"{cve_id} AS NVD_CVE_ID", f"{day} AS run_date", f"{day} AS source_date")
+    return spark.range(0, 6000, numPartitions=4).selectExpr(*columns)
+
+
+def test_versions_cross_one_shuffle(spark):
+    stages = stages_of(spark, lambda: many_snapshots(versions(spark, "string(id DIV 2)"), SERVED))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 6100
+
+
+def test_a_hot_cve_is_cut_before_its_versions_are_brought_together(spark):
+    lopsided, found = versions(spark, "IF(id < 5000, 'hot', string(id))"), []
+    stages = stages_of(spark, lambda: found.append(many_snapshots(lopsided, SERVED)))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 1100
+    hot = found[0].where("NVD_CVE_ID = 'hot'")
+    assert column(hot, "snapshot_date", "entry_id") == {march(1): 4998, march(2): 4999}
+    assert found[0].count() == 501 + 1001
+
+
+def test_snapshots_of_copies_null_ids_and_no_rows(spark):
+    odd = versions(spark, "CASE WHEN id < 3000 THEN NULL WHEN id < 5999 THEN 'it\\'s hot' ELSE '' END")
+    found = many_snapshots(odd.union(odd), SERVED).select("snapshot_date", "NVD_CVE_ID", "entry_id").collect()
+    first, second = [(None, 2998), ("it's hot", 5998)], [(None, 2999), ("it's hot", 5997), ("", 5999)]
+    assert_same_rows(found, [(march(1), *row) for row in first] + [(march(2), *row) for row in second])
+    assert many_snapshots(odd.where("entry_id < 0"), SERVED).count() == 0

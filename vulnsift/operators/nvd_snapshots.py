nvd_snapshot_ledger: shuffle the wide NVD rows once

Symptom: Storing missed snapshots shuffled about seven times the size of the input.
Evidence: Every flat row was shuffled by CVE and source, then again by CVE; those two made 137 of 176 MB at 10 x sf0.1.
Fix: One shuffle and sort by CVE serve both steps. A sketch of the ids finds hot CVEs, which are still cut to a row per source first. Catching up in nvd_daily_refresh shares the step. The test session retains more stages, so that tests of stage metrics find theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1006 s, shuffle 1.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 243 -> 105 MB; at 6 GB of input CPU 3210 -> 2403 s, shuffle 11.81 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.87 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 554 -> 210 MB; with hot keys, at 1 GB of input CPU 1031 -> 1143 s, shuffle 1.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 243 -> 105 MB.

@@ -11,6 +11,7 @@ from vulnsift.days import compare_with_previous, each_day, previous_day, repeat_
 from vulnsift.frames import aggregate, extend, first_per_key, project, union_by_name
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.operators import nvd
+from vulnsift.operators.skew import likely_hot_keys
 from vulnsift.policy import DEFAULT_POLICY, Policy
 from vulnsift.session import checkpoint
 
@@ -67,14 +68,23 @@ def upsert(*tables: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_per_key(union_by_name(tables), ["NVD_CVE_ID", *within], NEWEST_FIRST)
 
 
+def _dealt_by_cve(versions: DataFrame) -> DataFrame:
+    """Bring each CVE's versions together. A hot CVE is first cut to a row per source, so that it fills no task."""
+    if hot := likely_hot_keys(versions, "NVD_CVE_ID"):
+        is_hot = one_of("NVD_CVE_ID", hot)
+        newest = upsert(versions.where(is_hot), within=["source_date"])
+        versions = versions.where(f"({is_hot}) IS NOT TRUE").unionByName(newest)
+    return versions.repartition("NVD_CVE_ID")
+
+
 def many_snapshots(versions: DataFrame, served: Mapping[date, Sequence[date]]) -> DataFrame:
     """Several snapshots at once, from flat rows that have a ``source_date`` and the snapshots each source serves.
 
-    A row stays in force until its CVE's next source. That is settled first and stored, so any one snapshot can be
-    picked from the result without a further shuffle or sort.
+    A source's newest row stays in force until its CVE's next source. One shuffle and one sort settle both, and the
+    result is stored, so any one snapshot can be picked from it without a further shuffle or sort.
     """
     next_source = "lead(source_date) OVER (PARTITION BY NVD_CVE_ID ORDER BY source_date)"
-    timed = checkpoint(extend(upsert(versions, within=["source_date"]), replaced_on=next_source))
+    timed = checkpoint(extend(upsert(_dealt_by_cve(versions), within=["source_date"]), replaced_on=next_source))
     copies = repeat_for_days(timed, "source_date", served, "snapshot_date")
     return copies.where("replaced_on IS NULL OR snapshot_date < replaced_on").drop("source_date", "replaced_on")
 

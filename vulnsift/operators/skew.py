@@ -17,6 +17,9 @@ from vulnsift.session import shuffle_partitions
 # Key values, null among them, and the number of slices that each one's rows are dealt into.
 HotKeys = Mapping[object, int]
 
+# The largest sketch that approx_top_k allows.
+_MOST_TRACKED = 1_000_000
+
 
 def hot_among(sizes: DataFrame, key: str, n_rows: int) -> HotKeys:
     """The hot keys of a table of ``n_rows`` rows, given one row per key with its own ``n_rows``.
@@ -35,6 +38,14 @@ def find_hot_keys(rows: DataFrame, key: str, n_rows: int | None = None) -> HotKe
     return hot_among(aggregate(rows, key, n_rows="count(*)"), key, rows.count() if n_rows is None else n_rows)
 
 
+def likely_hot_keys(rows: DataFrame, key: str) -> list:
+    """About the keys of `find_hot_keys`, from a sketch: the key column is read once, and no row is shuffled."""
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    n_tracked = min(4 * most, _MOST_TRACKED)
+    n_rows, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {n_tracked // 4}, {n_tracked})").first()
+    return [value for value, size in commonest if size > math.ceil(n_rows / most)]
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, hot: HotKeys, spread_by: str
 ) -> DataFrame:
