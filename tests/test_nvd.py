@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -5,8 +6,9 @@ import pytest
 from tests.builders import RUN_DATE, V2_HIGH, V4_CRITICAL, column, cve, frame, march, metric, nvd_entry
 from tests.support import assert_matches_sql, assert_same_rows, stages_of
 from vulnsift import EmptyFeedError, Policy
+from vulnsift.days import compare_with_previous
 from vulnsift.operators import nvd, nvd_audit
-from vulnsift.operators.nvd_snapshots import RunCalendar, many_snapshots
+from vulnsift.operators.nvd_snapshots import RunCalendar, ledger, many_snapshots
 from vulnsift.plans import evidence
 from vulnsift.plans.nvd_refresh import keep_ledger, load_full_listing, refresh_nvd
 from vulnsift.queries.specs import spec
@@ -221,3 +223,24 @@ def test_snapshots_of_copies_null_ids_and_no_rows(spark):
     first, second = [(None, 2998), ("it's hot", 5998)], [(None, 2999), ("it's hot", 5997), ("", 5999)]
     assert_same_rows(found, [(march(1), *row) for row in first] + [(march(2), *row) for row in second])
     assert many_snapshots(odd.where("entry_id < 0"), SERVED).count() == 0
+
+
+def test_the_ledger_shuffles_each_stored_row_once(spark):
+    days, found = [march(1), march(2)], []
+    snapshots = versions(spark, "string(id % 2999)").where("id < 5998").withColumnRenamed("run_date", "snapshot_date")
+    stages = stages_of(spark, lambda: found.extend(ledger(snapshots, days, RunCalendar(days)).collect()))
+    expected = [(march(1), "rebuild", None, 2999, 2999, 0, 0), (march(2), "update", march(1), 2999, 0, 2999, 0)]
+    assert_same_rows(found, expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 6100
+
+
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_days_compare_alike_in_sequence_despite_gaps_nulls_and_repeats(spark, n_rows):
+    days, pick = [march(n) for n in (1, 2, 4, 5, 9)], random.Random(1).choice
+    keys = [None, "", *map(cve, range(40))]
+    listed = [(pick([*days, None]), pick(keys), pick([n, -n, None])) for n in range(n_rows)]
+    rows = spark.createDataFrame(listed + listed[::3], "day DATE, id STRING, entry BIGINT")
+    for order in ("~entry", "IF(entry < 0, NULL, entry)"):
+        columns = dict(day="day", key="id", value="entry", order=order)
+        in_sequence = compare_with_previous(rows, days, **columns, few_repeats=True)
+        assert_same_rows(in_sequence.collect(), compare_with_previous(rows, days, **columns).collect())

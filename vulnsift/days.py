nvd_snapshot_ledger: send each stored row through the shuffle once

Symptom: Comparing the stored snapshots shuffled more than the whole input, for three narrow columns.
Evidence: Each row went to its own day and to the next: 1,161,589 rows read became 1,949,488 shuffled, 38 MB at 10 x sf0.1.
Fix: Snapshots hold about one row per CVE and day, so the ledger deals them once by CVE and compares each day with its neighbours. Feeds whose keys repeat within a day keep the aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1006 s, shuffle 1.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 243 -> 105 MB; at 6 GB of input CPU 3210 -> 2403 s, shuffle 11.81 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.87 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 554 -> 210 MB; with hot keys, at 1 GB of input CPU 1031 -> 1143 s, shuffle 1.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 243 -> 105 MB.

@@ -10,8 +10,9 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.frames import aggregate, extend_once, one_row, project
+from vulnsift.frames import aggregate, extend, extend_once, first_per_key, one_row, project
 from vulnsift.functions.sql import literal, lookup, one_of, rows_of, struct
+from vulnsift.session import shuffle_partitions
 
 
 def dates_between(first: date, last: date) -> list[date]:
@@ -58,17 +59,48 @@ def previous_day(day: str, days: Sequence[date]) -> str:
     return f"CAST({lookup(day, {later: earlier for earlier, later in pairwise(days)})} AS DATE)"
 
 
+def _compare_in_sequence(rows: DataFrame, day: str, key: str, next_day: str) -> DataFrame:
+    """Sort each key's days. A day looks back for its old value, and adds a row for the next if the key is gone then."""
+    # These rows compress so well that partitions merged by their shuffled size would be large to sort.
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    daily = extend(first_per_key(dealt, [key, day], "position NULLS LAST"), next_day=next_day)
+    over_time = f"OVER (PARTITION BY {key} ORDER BY {day})"
+    linked = extend(
+        daily,
+        earlier=f"IF(lag(next_day) {over_time} = {day}, lag(value) {over_time}, NULL)",
+        gone_on=f"IF(lead({day}) {over_time} = next_day, NULL, next_day)",
+    )
+    present = struct(**{day: day}, old="earlier", new="value")
+    gone = struct(**{day: "gone_on"}, old="value", new="NULL")
+    return project(linked, key, rows_of([present, gone])).select(day, key, "old", "new")
+
+
 def compare_with_previous(
-    rows: DataFrame, days: Sequence[date], *, day: str, key: str, value: str, order: str = "0"
+    rows: DataFrame,
+    days: Sequence[date],
+    *,
+    day: str,
+    key: str,
+    value: str,
+    order: str = "0",
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Line up each key's value on consecutive ``days`` as ``old`` and ``new``, null where the key is absent.
 
     Every row is sent to its own day and to the next, so one aggregation does the work of a self-join. Of a key's
     rows on one day, the lowest in ``order`` counts. The first day gives no rows.
+
+    Args:
+        few_repeats: Send each row only once, by key, which halves the rows shuffled. The result is the same for rows
+            of those ``days``, but a key's repeats within a day are not reduced ahead of the shuffle.
     """
     next_day = f"CAST({lookup(day, dict(pairwise(days)))} AS DATE)"
+    after_first = f"{day} > {literal(min(days, default=None))}"
+    if few_repeats:
+        ranked = project(rows, key, day, value=f"IF(({order}) IS NULL, NULL, {value})", position=order)
+        return _compare_in_sequence(ranked, day, key, next_day).where(after_first)
     roles = rows_of([struct(**{day: day}, is_new="true"), struct(**{day: next_day}, is_new="false")])
-    sent = project(rows, key, roles, value=value, position=order).where(f"{day} > {literal(min(days, default=None))}")
+    sent = project(rows, key, roles, value=value, position=order).where(after_first)
     return aggregate(
         sent,
         day,

@@ -99,6 +99,7 @@ def ledger(snapshots: DataFrame, snapshot_dates: Sequence[date], calendar: RunCa
         key="NVD_CVE_ID",
         value="entry_id",
         order="~entry_id",
+        few_repeats=True,
     )
     counts = aggregate(
         union_by_name([changes, each_day(snapshots.sparkSession, calendar.days, "snapshot_date")]),
