@@ -7,11 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import RUN_DATE, V3_CRITICAL, as_bytes, column, cve, envelope, note, record, zipped
+from tests.builders import RUN_DATE, V3_CRITICAL, as_bytes, column, cve, envelope, march, note, record, zipped
 from tests.odd_tables import ODD_TEXTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_of
 from vulnsift import EmptyFeedError
-from vulnsift.plans import download_scans
+from vulnsift.plans import download_scans, evidence
 from vulnsift.plans.daily_run import run_daily
 from vulnsift.plans.feed_loads import non_empty, require_rows
 from vulnsift.sources import downloads
@@ -98,6 +98,38 @@ def test_documents_are_read_once_and_error_bodies_are_reported(spark, tmp_path):
     assert [row.problem for row in feeds.unreadable_files()["project_zero"].collect()] == ["no_tree"]
 
 
+def test_the_probabilities_of_the_day_before_are_not_parsed_in_vain(spark, tmp_path):
+    files = {
+        "epss/epss_scores-2025-03-06.csv.gz": probabilities(*(f"{cve(n)},0.7,0.9" for n in range(1000))),
+        "epss/epss_scores-2025-03-07.csv.gz": probabilities(f"{cve(1)},0.2,0.3"),
+    }
+    folder = write_files(tmp_path, DOWNLOADS | files)
+    stages = stages_of(spark, lambda: downloads.Downloads(spark, folder, RUN_DATE, RUN_DATE))
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 1000
+
+
+@pytest.mark.parametrize(
+    ("fifth", "sixth", "scores", "n_damaged"),
+    [
+        (probabilities("a,0.5,0"), probabilities("a,0.6,0", "a,0.6,0", "b,,"), [0.6, 0.6, None], 0),
+        (probabilities("a,0.5,0"), probabilities(",0.6,0"), [], 0),
+        (probabilities("a,0.5,0"), probabilities(), [0.5], 0),
+        (probabilities("a,0.5,0"), b"", [0.5], 0),
+        (probabilities("a,0.5,0"), b"no gzip", [0.5], 1),
+        (b"no gzip", probabilities("a,0.6,0"), [0.6], 1),
+        (b"no gzip", b"no gzip", [], 2),
+    ],
+    ids=["repeats", "no id", "no lines", "no bytes", "damaged", "damaged before", "both damaged"],
+)
+def test_the_first_run_falls_back_only_without_lines_of_its_own(spark, tmp_path, fifth, sixth, scores, n_damaged):
+    by_day = {5: fifth, 6: sixth, 7: probabilities("a,0.7,0")}
+    files = {f"epss/epss_scores-{march(day)}.csv.gz": content for day, content in by_day.items()}
+    feeds = downloads.Downloads(spark, write_files(tmp_path, DOWNLOADS | files), march(6), march(7))
+    for day, expected in ((6, scores), (7, [0.7])):
+        assert [row.EPSS for row in evidence.epss_file(feeds, march(day)).orderBy("line_id").collect()] == expected
+    assert feeds.unreadable_files()["epss"].count() == n_damaged
+
+
 def test_a_tree_gets_tasks_by_its_size(spark, tmp_path):
     root = write_files(tmp_path, {f"{n}.json": b" " * 10**6 for n in range(10)})
     assert read_file_tree(spark, root, bytes_per_task=10**5).rdd.getNumPartitions() >= 100

@@ -30,7 +30,7 @@ from vulnsift.functions import paths
 from vulnsift.functions.cvss.keys import split_cvss_keys
 from vulnsift.functions.sql import literal, one_of, struct
 from vulnsift.schemas import NVD_METRIC_LISTS
-from vulnsift.session import checkpoint, concurrently
+from vulnsift.session import checkpoint, checkpoint_and_count, concurrently
 from vulnsift.sources.file_tree import most_readers, read_file_tree
 from vulnsift.sources.long_documents import judge_as_wholes, read_parts
 from vulnsift.sources.storage import Folder
@@ -261,7 +261,7 @@ class Downloads:
 
         (self._damaged_epss_files, self._epss_lines), editions, *parsed = concurrently(
             spark,
-            lambda: self._decode_epss(dates_between(first_run - timedelta(1), last_run)),
+            lambda: self._decode_epss(first_run, last_run),
             lambda: parse_kev_catalogues(spark, self._location("kev")),
             *(partial(parse_documents, files[feed.name], feed.schema) for feed in feeds),
         )
@@ -272,12 +272,21 @@ class Downloads:
             raise EmptyFeedError(feed)
         return self._folder / feed
 
-    def _decode_epss(self, days: list[date]) -> tuple[DataFrame, DataFrame]:
-        """A day with a damaged file counts as having none, so that the run falls back rather than use part of it."""
-        damaged = checkpoint(damaged_epss_files(self.spark, self._location("epss"), days))
+    def _decode_epss(self, first_run: date, last_run: date) -> tuple[DataFrame, DataFrame]:
+        """A day with a damaged file counts as having none, so that the run falls back rather than use part of it.
+
+        The day before the first run is always checked for damage, but parsed only if that run falls back on it.
+        """
+        folder, days, day_before = self._location("epss"), dates_between(first_run, last_run), first_run - timedelta(1)
+        damaged = checkpoint(damaged_epss_files(self.spark, folder, [day_before, *days]))
         spoiled = distinct_days(damaged, "download", paths.epss_file_date(paths.file_name("download")))
-        lines = read_epss_files(self.spark, self._location("epss"), [day for day in days if day not in spoiled])
-        return damaged, checkpoint(lines)
+        lines, counts = checkpoint_and_count(
+            read_epss_files(self.spark, folder, [day for day in days if day not in spoiled]),
+            n_of_first_run=f"file_name = {literal(paths.epss_file_name(first_run))}",
+        )
+        if not counts["n_of_first_run"] and day_before not in spoiled:
+            lines = lines.unionByName(checkpoint(read_epss_files(self.spark, folder, [day_before])))
+        return damaged, lines
 
     def table(self, name: str) -> DataFrame:
         match name:
