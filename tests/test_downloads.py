@@ -15,7 +15,7 @@ from vulnsift.plans import download_scans, evidence
 from vulnsift.plans.daily_run import run_daily
 from vulnsift.plans.feed_loads import non_empty, require_rows
 from vulnsift.sources import downloads
-from vulnsift.sources.file_tree import read_file_tree
+from vulnsift.sources.file_tree import list_file_tree, read_file_tree
 
 
 def write_files(root: Path, files: dict) -> str:
@@ -130,6 +130,34 @@ def test_the_first_run_falls_back_only_without_lines_of_its_own(spark, tmp_path,
     assert feeds.unreadable_files()["epss"].count() == n_damaged
 
 
+def test_sound_downloads_are_not_read_again_for_damage(spark, tmp_path):
+    files = {name: content for name, content in DOWNLOADS.items() if not name.endswith(("cut.json", "07.csv.gz"))}
+    unreadable = downloads.Downloads(spark, write_files(tmp_path, files), RUN_DATE, RUN_DATE).unreadable_files()
+    for feed in ("nvd", "epss", "metasploit", "nuclei", "project_zero"):
+        assert stages_of(spark, unreadable[feed].collect) == unreadable[feed].collect() == []
+
+
+def test_run_dates_come_from_the_listing_even_if_their_pages_are_damaged(spark, tmp_path, capsys):
+    pages = {"02-28": page(0, {}), "03-01": page(0), "03-02": "{", "03-03": "null", "03-04": b"", "03-08": page(0, {})}
+    files = {f"nvd/run_date=2025-{day}/fetch_id=1/a.json": content for day, content in pages.items()}
+    feeds = downloads.Downloads(spark, write_files(tmp_path, DOWNLOADS | files), RUN_DATE, RUN_DATE)
+    assert evidence.nvd_calendar(feeds).days == [march(1), march(2), march(3), march(7)]
+    assert sorted(row.problem for row in feeds.unreadable_files()["nvd"].collect()) == [
+        "bad_json",
+        "bad_json",
+        "no_vulnerabilities",
+    ]
+    feeds.nvd_runs().explain()
+    assert "Scan" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("files", [{}, {"empty.json": b"", "a/b.json": b"{}"}])
+def test_a_tree_is_sized_while_it_is_listed(spark, tmp_path, files):
+    root = write_files(tmp_path, files)
+    assert column(read_file_tree(spark, root, spread_levels=2), "file_path", "content") == files
+    assert len(stages_of(spark, lambda: list_file_tree(spark, root, spread_levels=0))) == 1
+
+
 def test_a_tree_gets_tasks_by_its_size(spark, tmp_path):
     root = write_files(tmp_path, {f"{n}.json": b" " * 10**6 for n in range(10)})
     assert read_file_tree(spark, root, bytes_per_task=10**5).rdd.getNumPartitions() >= 100

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnsift.days import dates_between, distinct_days
+from vulnsift.days import dates_between, distinct_days, each_day
 from vulnsift.errors import EmptyFeedError
 from vulnsift.frames import extend, parse_json_files, project
 from vulnsift.functions import paths
@@ -71,15 +71,18 @@ def list_documents(spark: SparkSession, folder: str, partitioned: bool = False)
     return reader.load(folder)
 
 
-def parse_documents(files: DataFrame, schema: str) -> DataFrame:
+def parse_documents[Stored](files: DataFrame, schema: str, store: Callable[[DataFrame], Stored] = checkpoint) -> Stored:
     """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file.
 
     The result is stored, so a file is read and parsed once however many jobs use it. Left alone, Spark would start a
     task for every 32 files, however small, in each of those jobs.
+
+    Args:
+        store: Stores the result, for callers that also count something in that pass.
     """
     spark = files.sparkSession
     (n_bytes,) = files.coalesce(spark.sparkContext.defaultParallelism).selectExpr("coalesce(sum(length), 0)").first()
-    return checkpoint(parse_json_files(files.coalesce(most_readers(spark, n_bytes)), schema).drop("content"))
+    return store(parse_json_files(files.coalesce(most_readers(spark, n_bytes)), schema).drop("content"))
 
 
 def parse_kev_catalogues(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,13 +98,17 @@ def parse_kev_catalogues(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_damaged(field: str) -> str:
+    return f"value.{field} IS NULL"
+
+
 def damaged_documents(documents: DataFrame, feed: str, field: str) -> DataFrame:
     """Rows of ``(feed, download, problem)`` for the parsed documents that are not JSON or lack their main field.
 
     The latter are mostly an API's error messages, saved in place of the data.
     """
     problem = f"IF(file_status = 'valid', 'no_{field}', file_status)"
-    return project(documents.where(f"value.{field} IS NULL"), feed=literal(feed), download="path", problem=problem)
+    return project(documents.where(_is_damaged(field)), feed=literal(feed), download="path", problem=problem)
 
 
 def _unfold(documents: DataFrame, items: str, names: str, **header: str) -> DataFrame:
@@ -232,6 +239,11 @@ class _DocumentFeed(NamedTuple):
     main_field: str
     to_rows: Callable[[DataFrame], DataFrame]
 
+    def parse(self, files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The stored documents, and their ``n_damaged``."""
+        store = partial(checkpoint_and_count, n_damaged=_is_damaged(self.main_field))
+        return parse_documents(files, self.schema, store)
+
 
 _DOCUMENT_FEEDS = {
     "nvd_entries": _DocumentFeed("nvd", NVD_PAGE, "vulnerabilities", nvd_page_entries),
@@ -246,6 +258,7 @@ class Downloads:
     """`Feeds` in a folder of downloads, for the runs from ``first_run`` through ``last_run``.
 
     The documents and probability files that those runs can use are decoded at the outset, into the shared folder.
+    Their dates and damage are noted on the way, so a sound feed is not read again to look for either.
     """
 
     def __init__(self, spark: SparkSession, folder: str, first_run: date, last_run: date):
@@ -255,17 +268,20 @@ class Downloads:
         files = {feed.name: list_documents(spark, self._location(feed.name), feed.name == "nvd") for feed in feeds}
         if "run_date" not in files["nvd"].columns:
             raise EmptyFeedError("nvd")
+        landed = distinct_days(files["nvd"], "run_date")
         # No snapshot reaches back beyond the month of its latest run.
-        latest = max((day for day in distinct_days(files["nvd"], "run_date") if day <= first_run), default=first_run)
-        files["nvd"] = files["nvd"].where(f"run_date BETWEEN {literal(latest.replace(day=1))} AND {literal(last_run)}")
+        earliest = max((day for day in landed if day <= first_run), default=first_run).replace(day=1)
+        self._nvd_days = [day for day in landed if earliest <= day <= last_run]
+        files["nvd"] = files["nvd"].where(f"run_date BETWEEN {literal(earliest)} AND {literal(last_run)}")
 
         (self._damaged_epss_files, self._epss_lines), editions, *parsed = concurrently(
             spark,
             lambda: self._decode_epss(first_run, last_run),
             lambda: parse_kev_catalogues(spark, self._location("kev")),
-            *(partial(parse_documents, files[feed.name], feed.schema) for feed in feeds),
+            *(partial(feed.parse, files[feed.name]) for feed in feeds),
         )
-        self._documents = dict(zip(files, parsed), kev=editions)
+        self._documents = {name: documents for name, (documents, _) in zip(files, parsed)} | {"kev": editions}
+        self._sound = {name for name, (_, counts) in zip(files, parsed) if not counts["n_damaged"]}
 
     def _location(self, feed: str) -> str:
         if not self._folder.has(feed):
@@ -278,7 +294,8 @@ class Downloads:
         The day before the first run is always checked for damage, but parsed only if that run falls back on it.
         """
         folder, days, day_before = self._location("epss"), dates_between(first_run, last_run), first_run - timedelta(1)
-        damaged = checkpoint(damaged_epss_files(self.spark, folder, [day_before, *days]))
+        damaged, found = checkpoint_and_count(damaged_epss_files(self.spark, folder, [day_before, *days]))
+        damaged = damaged if found["n_rows"] else damaged.where("false")
         spoiled = distinct_days(damaged, "download", paths.epss_file_date(paths.file_name("download")))
         lines, counts = checkpoint_and_count(
             read_epss_files(self.spark, folder, [day for day in days if day not in spoiled]),
@@ -304,10 +321,11 @@ class Downloads:
         return feed.to_rows(self._documents[feed.name])
 
     def nvd_runs(self) -> DataFrame:
-        return self._documents["nvd"].select("run_date")
+        return each_day(self.spark, self._nvd_days, "run_date")
 
     def unreadable_files(self) -> dict[str, DataFrame]:
-        return {"epss": self._damaged_epss_files} | {
-            feed.name: damaged_documents(self._documents[feed.name], feed.name, feed.main_field)
-            for feed in _DOCUMENT_FEEDS.values()
-        }
+        unreadable = {"epss": self._damaged_epss_files}
+        for feed in _DOCUMENT_FEEDS.values():
+            damaged = damaged_documents(self._documents[feed.name], feed.name, feed.main_field)
+            unreadable[feed.name] = damaged.where("false") if feed.name in self._sound else damaged
+        return unreadable

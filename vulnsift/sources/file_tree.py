@@ -6,7 +6,8 @@ the listing as well as the reading, and an empty file is a row like any other, s
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vulnsift.frames import one_row, project
 from vulnsift.session import checkpoint
@@ -49,8 +50,9 @@ def list_file_tree(
         entries = dealt.mapInArrow(partial(files.open_folders, location, is_last), files.ENTRY_COLUMNS)
         entries = entries.where(f"IF(is_folder, {not is_last}, {wanted})")
 
-    listing = checkpoint(entries)
-    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(byte_size), 0)").first()
+    totals = Observation()
+    listing = checkpoint(entries.observe(totals, F.expr("count(*) AS n_files"), F.expr("sum(byte_size) AS n_bytes")))
+    n_files, n_bytes = totals.get["n_files"], totals.get["n_bytes"] or 0
     by_work = max(spark.sparkContext.defaultParallelism, (n_bytes + n_files * _OPENING_BYTES) // bytes_per_task)
     n_readers = min(by_work, most_readers(spark, n_bytes, bytes_per_task))
     return listing.repartition(n_readers, "file_path"), n_readers
