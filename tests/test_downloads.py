@@ -89,6 +89,27 @@ def test_entries_keep_their_place_in_the_fetch(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/damaged").count() == 1
 
 
+def test_page_files_are_scanned_once_whatever_they_hold(spark, tmp_path):
+    pages = [page(0, {"id": cve(1)}, {"id": cve(1)}, {"id": None}), page(3), "null", "{", b"\xff"]
+    files = {f"nvd/run_date=2025-03-07/fetch_id=1/{n}.json": content for n, content in enumerate([*pages, b""])}
+    folder, found = write_files(tmp_path, files), []
+
+    def scan() -> None:
+        entries = download_scans.scan_nvd_pages(spark, f"{folder}/nvd", f"{folder}/damaged")
+        found.extend(entries.select("seq", "cve_id").collect())
+
+    assert sum(stage.inputRecords() for stage in stages_of(spark, scan)) == len(pages)
+    assert_same_rows(found, [(0, cve(1)), (1, cve(1)), (2, None)])
+    problems = [row.problem for row in spark.read.parquet(f"{folder}/damaged").collect()]
+    assert sorted(problems) == ["bad_json", "bad_utf8", "no_vulnerabilities"]
+
+
+def test_no_documents_and_documents_of_unknown_size_can_be_parsed(spark, tmp_path):
+    assert downloads.parse_documents(downloads.list_documents(spark, str(tmp_path)), downloads.ENVELOPE).count() == 0
+    unlisted = spark.createDataFrame([(12, b'{"sha": "a"}')], "length BIGINT, content BINARY")
+    assert downloads.parse_documents(unlisted, downloads.ENVELOPE).first().value.sha == "a"
+
+
 def test_documents_are_read_once_and_error_bodies_are_reported(spark, tmp_path):
     files = DOWNLOADS | {"project_zero/error.json": {"message": "rate limit"}}
     feeds = downloads.Downloads(spark, write_files(tmp_path, files), RUN_DATE, RUN_DATE)

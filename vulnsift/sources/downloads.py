@@ -61,6 +61,7 @@ TREE_LISTING = "STRUCT<tree: ARRAY<STRUCT<path: STRING, type: STRING, sha: STRIN
 EPSS_LINE = "cve STRING, epss DOUBLE, percentile DOUBLE"
 EXPLOIT_INDEX_COLUMNS = {"exploit_id": "BIGINT", "date_published": "STRING", "platform": "STRING", "codes": "STRING"}
 
+_MOST_PARTITIONS = 2**31 - 1
 _EPSS_FILES = "epss_scores-*.csv.gz"
 _QUOTED_CSV = dict(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
 
@@ -71,6 +72,11 @@ def list_documents(spark: SparkSession, folder: str, partitioned: bool = False)
     return reader.load(folder)
 
 
+def _listed_bytes(files: DataFrame) -> int:
+    """The size of the files before any filter, which Spark knows from having listed them."""
+    return int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def parse_documents[Stored](files: DataFrame, schema: str, store: Callable[[DataFrame], Stored] = checkpoint) -> Stored:
     """Give each whole-file document its ``file_status`` and its ``value``, which is null for a damaged file.
 
@@ -80,9 +86,8 @@ def parse_documents[Stored](files: DataFrame, schema: str, store: Callable[[Data
     Args:
         store: Stores the result, for callers that also count something in that pass.
     """
-    spark = files.sparkSession
-    (n_bytes,) = files.coalesce(spark.sparkContext.defaultParallelism).selectExpr("coalesce(sum(length), 0)").first()
-    return store(parse_json_files(files.coalesce(most_readers(spark, n_bytes)), schema).drop("content"))
+    n_readers = min(most_readers(files.sparkSession, _listed_bytes(files)), _MOST_PARTITIONS)
+    return store(parse_json_files(files.coalesce(n_readers), schema).drop("content"))
 
 
 def parse_kev_catalogues(spark: SparkSession, folder: str) -> DataFrame:
